@@ -1,0 +1,129 @@
+"""All-or-nothing upserts on plain Parquet, which has no MERGE.
+
+A write puts its rows in a new folder and then adds a numbered JSON file that lists the folders making up the table.
+Readers follow the highest number, so they see a write entirely or not at all, and an upsert writes only the rows that
+it changes. Nothing is ever deleted: earlier versions stay readable.
+"""
+
+import bisect
+import json
+import uuid
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsift.errors import ConcurrentWriteError
+from starsift.operators.joins import join_null_safe
+from starsift.operators.ranking import top_rows
+from starsift.schema import Layout, ddl
+from starsift.sources.files import Files, join
+from starsift.sources.parquet import conform, no_rows
+
+# Beyond this many, the change folders are merged, so that reads do not slow down as upserts add up.
+MAX_CHANGE_FOLDERS = 16
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of the table: a base folder, the changes on top of it from oldest to newest, and the writers' notes."""
+
+    number: int = 0
+    base: str | None = None
+    changes: list[str] = field(default_factory=list)
+    progress: dict = field(default_factory=dict)
+
+
+class KeyedTable:
+    """A table with one row per key. It reads the version that it was opened at, until it publishes another."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: list[str], number: int | None = None):
+        self.spark, self.path, self.layout, self.keys = spark, str(path), layout, keys
+        self._files = Files(spark)
+        number = self._latest_number() if number is None else number
+        self.version = Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+
+    def read(self) -> DataFrame:
+        """The rows of the table."""
+        if self.version.base is None:
+            return self._changed_rows() if self.version.changes else no_rows(self.spark, self.layout)
+        base = self.read_folder(self.version.base)
+        if not self.version.changes:
+            return base
+        changed = self._changed_rows()
+        return join_null_safe(base, changed, self.keys, "left_anti").unionByName(changed)
+
+    def upsert(self, rows: DataFrame, **progress) -> None:
+        """Insert or replace ``rows``, which hold each key once, and save ``progress`` in the same step."""
+        self.publish(self.with_changes(self.stage(conform(rows, self.layout)), **progress))
+
+    def overwrite(self, rows: DataFrame, **progress) -> None:
+        """Make ``rows`` the whole table, and save ``progress`` in the same step."""
+        self.publish(self.with_base(self.stage(conform(rows, self.layout)), **progress))
+
+    def compact(self) -> None:
+        """Rewrite the table as one plain Parquet folder."""
+        self.overwrite(self.read())
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows to a new folder, which readers ignore until a published version names it."""
+        folder = f"data/{self.version.number + 1:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self.locate(folder))
+        return folder
+
+    def with_changes(self, folder: str, **progress) -> Version:
+        """The next version, with the rows of a staged folder on top of the table."""
+        return self._next(progress, changes=[*self.version.changes, folder])
+
+    def with_base(self, folder: str, **progress) -> Version:
+        """The next version, which consists of the rows of one folder."""
+        return self._next(progress, base=folder, changes=[])
+
+    def publish(self, version: Version) -> None:
+        """Make a version visible to readers."""
+        if not self._files.create_whole(self._version_file(version.number), json.dumps(asdict(version), indent=2)):
+            raise ConcurrentWriteError(f"Another job has written version {version.number} of {self.path}.")
+        self.version = version
+        if len(version.changes) > MAX_CHANGE_FOLDERS:
+            self._merge_changes()
+
+    def locate(self, folder: str) -> str:
+        """The path of a folder that a version names."""
+        return join(self.path, folder) if folder.startswith("data/") else folder
+
+    def read_folder(self, folder: str, layout: Layout | None = None) -> DataFrame:
+        """The rows of one folder."""
+        return self.spark.read.schema(ddl(layout or self.layout)).parquet(self.locate(folder))
+
+    def _changed_rows(self) -> DataFrame:
+        folders = [self.read_folder(folder) for folder in self.version.changes]
+        if len(folders) == 1:
+            return folders[0]
+        stacked = reduce(DataFrame.union, [rows.withColumn("step", F.lit(step)) for step, rows in enumerate(folders)])
+        return top_rows(stacked, self.keys, [F.desc("step")], 1).drop("step")
+
+    def _merge_changes(self) -> None:
+        """Merge the changes with each other. The base is rewritten only once they have outgrown it."""
+        base_bytes = self._files.size(self.locate(self.version.base)) if self.version.base else 0
+        if sum(self._files.size(self.locate(folder)) for folder in self.version.changes) >= base_bytes:
+            self.compact()
+        else:
+            self.publish(self._next({}, changes=[self.stage(self._changed_rows())]))
+
+    def _next(self, progress: dict, **parts) -> Version:
+        return replace(self.version, number=self.version.number + 1, progress=self.version.progress | progress, **parts)
+
+    def _version_file(self, number: int) -> str:
+        return join(self.path, "versions", f"{number:010d}.json")
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
