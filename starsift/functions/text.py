@@ -32,8 +32,8 @@ def title_and_text() -> Column:
 def lowered_without_links(text: Column | str) -> Column:
     """The text in lower case with each link replaced by a space; '' for null."""
     # The two capital I are lowered by hand, because a JVM in a Turkish locale would lower them differently.
-    plain = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("I"), F.lit("i")), F.lit("İ"), F.lit("i̇"))
-    lowered = F.lower(plain)
+    text = F.replace(F.coalesce(text, F.lit("")), F.lit("I"), F.lit("i"))
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("İ".lower())))
     may_hold_link = lowered.contains("://") | lowered.contains("www.")
     return F.when(may_hold_link, F.regexp_replace(lowered, _LINK, " ")).otherwise(lowered)
 

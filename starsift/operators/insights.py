@@ -116,8 +116,6 @@ def _wording(min_reviews: int) -> dict[str, str]:
     """
     most_negative = "- Most negative: %1$s, with %3$s%% negative among %2$s reviews"
     most_positive = "- Most positive: %1$s, with %3$s%% positive among %2$s reviews"
-    terms = {f"term_{rank}": f"{rank}. %1$s (%2$s)" for rank in range(1, FINDING_TERMS + 1)}
-    terms["term_1"] = "\n## Complaint terms\nWhat negative reviews say most often, which need not be why.\n\n" + terms["term_1"]
     return {
         "total": (
             "# Review insights\n\n"
@@ -133,7 +131,8 @@ def _wording(min_reviews: int) -> dict[str, str]:
         "first_month": "\n## Trend\n- First month: %1$s, with %3$s%% negative among %2$s reviews",
         "last_month": "- Last month: %1$s, with %3$s%% negative among %2$s reviews",
         "trend": "- Between the two, the negative share %1$s (%3$s points); this says nothing about the cause",
-        **terms,
+        "term_1": "\n## Complaint terms\nWhat negative reviews say most often; it need not be why.\n\n1. %1$s (%2$s)",
+        **{f"term_{rank}": f"{rank}. %1$s (%2$s)" for rank in range(2, FINDING_TERMS + 1)},
     }
 
 

@@ -76,7 +76,8 @@ def most_negative_first(keys: Sequence[str]) -> list[Column | str]:
 def rollup(reviews: DataFrame, keys: Sequence[str], min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Volume, sentiment mix and mean rating of every large enough group, the most negative first."""
     groups = large_enough(tally(reviews, *keys), min_reviews)
-    return groups.select(*keys, *COUNTS, average_rating(rounded=True), *percentages()).orderBy(most_negative_first(keys))
+    described = groups.select(*keys, *COUNTS, average_rating(rounded=True), *percentages())
+    return described.orderBy(most_negative_first(keys))
 
 
 def monthly_rollup(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:

@@ -111,7 +111,7 @@ def complaint_terms(
 
 
 def product_complaint_terms(reviews: DataFrame, stop_words: Iterable[str], limit: int = TERMS_PER_GROUP) -> DataFrame:
-    """Each product's leading complaint terms, with its number of negative reviews to judge them by."""
+    """Each product's leading complaint terms, with the number of negative reviews behind them."""
     negatives = reviews.where(F.col("sentiment") == NEGATIVE)
     sizes = negatives.groupBy("product").agg(F.count("*").alias("negative_count"))
     return complaint_terms(reviews, stop_words, limit, ["product"]).join(sizes, "product")

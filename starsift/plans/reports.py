@@ -14,6 +14,7 @@ from starsift.sources.parquet import open_parquet
 from starsift.sources.store import read_store
 from starsift.workspace import in_parallel, materialize
 
+REPORT_FILE = "business_insights.md"
 PAGE_TABLES = ("pages", "recent_reviews", "terms")
 
 
@@ -40,7 +41,7 @@ def analyse_store(
     def write_report() -> DataFrame:
         found = materialize(insights.findings(view))
         lines = sorted(insights.report_lines(found, min_reviews).collect())
-        output.text("business_insights.md", "".join(f"{row.line}\n" for row in lines))
+        output.text(REPORT_FILE, "".join(f"{row.line}\n" for row in lines))
         return found
 
     found, _ = in_parallel(spark, write_report, write_tables)

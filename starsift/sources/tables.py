@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.schema import EXPORT, INPUT_TABLES
-from starsift.sources.files import join
+from starsift.sources.files import Files, join
 from starsift.sources.parquet import open_parquet, read_parquet, require_columns
 from starsift.sources.store import read_store
 
@@ -49,8 +49,17 @@ def whole_export(spark: SparkSession, data_dir: str, name: str = CURRENT_EXPORT)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop word list."""
-    listed = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
+    """The stop word list of a data folder."""
+    return read_stop_words(spark, table_path(data_dir, "stop_words"))
+
+
+def read_stop_words(spark: SparkSession, path: str) -> list[str]:
+    """A stop word list: a .txt file with one word per line, or a Parquet table with the column ``word``."""
+    if str(path).endswith(".txt") and Files(spark).exists(path):
+        words = spark.read.text(str(path)).select(F.trim("value").alias("word"))
+    else:
+        words = read_parquet(spark, path, INPUT_TABLES["stop_words"])
+    listed = words.take(MAX_STOP_WORDS + 1)
     if len(listed) > MAX_STOP_WORDS:
         raise InputError(f"The stop word list may hold at most {MAX_STOP_WORDS:,} words.")
-    return sorted(row.word for row in listed if row.word is not None)
+    return sorted(row.word for row in listed if row.word)
