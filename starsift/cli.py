@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import os
 import sys
 from collections.abc import Callable, Sequence
 
@@ -12,12 +13,13 @@ from starsift import catalog
 from starsift.errors import InputError, StarsiftError
 from starsift.operators import scoring, upserts
 from starsift.operators.splitting import DEFAULT_SEED
-from starsift.plans import export_runs, exports, loads, predictions, reports
+from starsift.plans import analytics, export_runs, exports, loads, predictions, reports
 from starsift.schema import BATCH_ROW, MIN_REVIEWS
+from starsift.sources.database import read_database_table
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.parquet import read_parquet
-from starsift.sources.store import ReviewStore
+from starsift.sources.store import ReviewStore, read_store
 from starsift.sources.tables import read_stop_words
 from starsift.streaming import intake
 
@@ -30,11 +32,14 @@ _OPTIONS = {
     "model": "folder of a saved model",
     "submissions": "Parquet table with submission_id and review_text",
     "batches": "Parquet table of write batches",
+    "url": "JDBC address of a database; the login is read from STARSIFT_DB_USER and STARSIFT_DB_PASSWORD",
+    "table": "name of the review table in the database",
     "pages": "output folder of the job product_pages",
     "product": "product name",
     "data": "folder of the input tables",
     "every": "look for new files at this interval, such as '1 minute', instead of ending when caught up",
 }
+_NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 
 
 def _print_json(document: dict) -> None:
@@ -87,6 +92,22 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     intake.start_file_loading(files, model, args.store, OutputFolder(spark, args.output), args.every).awaitTermination()
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a store with the reviews of a table in a SQL database."""
+    variables = {"user": "STARSIFT_DB_USER", "password": "STARSIFT_DB_PASSWORD"}
+    login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+    loads.import_reviews(read_database_table(spark, args.url, args.table, login), ReviewStore(spark, args.store))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SELECT statement on a store, which it calls review_predictions; with --output, write all rows as CSV."""
+    result = analytics.query_reviews(read_store(spark, args.store), args.statement, dict(args.bind))
+    if args.output:
+        OutputFolder(spark, args.output).csv("answer", result)
+    else:
+        result.show(truncate=60)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a store as one plain Parquet folder, and print its path."""
     store = ReviewStore(spark, args.store)
@@ -109,7 +130,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         if name not in accepted:
             raise InputError(f"{args.job} has no setting {name}; it has: {', '.join(accepted) or 'none'}.")
         try:
-            settings[name] = value if accepted[name].default is None else json.loads(value)
+            settings[name] = value if isinstance(accepted[name].default, str | None) else json.loads(value)
         except json.JSONDecodeError:
             raise InputError(f"The setting {name} needs a value like {json.dumps(accepted[name].default)}.") from None
     result = job(spark, args.data, **settings)
@@ -120,6 +141,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Customer review analytics on Apache Spark.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that 'run' knows.")
 
@@ -137,14 +159,24 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, ["csv", "output"])
     add(_load, ["batches", "store", "output"])
     add(_watch, ["csv", "model", "store", "output"], ["every"])
+    add(_import, ["url", "table", "store"])
+    sql = add(_sql, ["store"], ["output"])
+    sql.add_argument("statement")
+    sql.add_argument("--bind", help="the value for the marker :NAME", **_NAMED_VALUES)
     add(_compact, ["store"])
     add(_page, ["pages", "product"])
     run = add(_run, ["data"], ["output"])
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
-    run.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a job's setting")
+    run.add_argument("--set", help="a setting of the job", **_NAMED_VALUES)
     return parser
 
 
+def _session(with_ui: bool) -> SparkSession:
+    # Recording the Python call site of every expression slows down building a plan several times over.
+    settings = {"spark.ui.enabled": with_ui, "spark.python.sql.dataFrameDebugging.enabled": False}
+    return SparkSession.builder.appName("starsift").config(map=settings).getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
@@ -153,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
     try:
-        return args.action(SparkSession.builder.appName("starsift").getOrCreate(), args) or 0
+        return args.action(_session(args.ui), args) or 0
     except StarsiftError as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1

@@ -1 +1,5 @@
-"""Column expressions, and the per-batch Arrow helpers that run inside tasks."""
+"""Column expressions, and the helpers that tasks apply to one Arrow batch.
+
+A parameter typed ``str`` takes a column name or any SQL expression. Longer expressions are written as SQL, which
+reaches the JVM in one call where a chain of ``Column`` operators takes hundreds.
+"""

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def month_start(day: Column | str) -> Column:
+def month_start(day: str) -> Column:
     """The first day of the month; cheaper to group by than its name."""
-    return F.trunc(day, "month")
+    return F.expr(f"trunc({day}, 'month')")
 
 
-def month_name(day: Column | str) -> Column:
+def month_name(day: str) -> Column:
     """The month as yyyy-MM."""
-    return F.date_format(day, "yyyy-MM")
+    return F.expr(f"date_format({day}, 'yyyy-MM')")
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(instant: str) -> Column:
     """The day on which a timestamp falls in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")

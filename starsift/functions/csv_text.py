@@ -7,35 +7,53 @@ delivery from a sound one. The quantifiers below are possessive: matching is lin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_OUTSIDE_QUOTES = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_OUTSIDE_QUOTES}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+
+# A quote opens only at the start of a field. Any other quote, and a CR without its LF, is an ordinary character.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
-def without_byte_order_mark(text: Column) -> Column:
+# One step through a quoted field: the text up to a quote, then either the quote's double or all after the closing one.
+_UP_TO_NEXT_QUOTE = r'(?s)(?:\A"|\G)([^"]*+)"("|.*)'
+
+
+def without_byte_order_mark(text: str) -> Column:
     """The text without the mark that some tools put at the start of a file."""
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.expr(f"CASE WHEN startswith({text}, '{_BYTE_ORDER_MARK}') THEN substr({text}, 2) ELSE {text} END")
 
 
-def records(content: Column) -> Column:
+def records(content: str) -> Column:
     """The records of a file, without line ends. Empty lines are skipped, and a quoted line break ends no record."""
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
 
 
-def fields(record: Column) -> Column:
+def fields(record: str) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.expr(_fields(record))
+
 
+def field_values(record: str) -> Column:
+    """The ``field_value`` of each field of a record."""
+    return F.expr(f"transform({_fields(record)}, field -> {_unquoted('field')})")
 
-def ends_inside_quotes(text: Column) -> Column:
+
+def field_value(field: str) -> Column:
+    """What a field stands for: no outer quotes, doubled inner ones single, and null if nothing is left."""
+    return F.expr(_unquoted(field))
+
+
+def ends_inside_quotes(text: str) -> Column:
     """Whether text that begins at the start of a field leaves a quote open."""
-    return text.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    return F.expr(rf"""{text} RLIKE r'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'""")
+
+
+def _fields(record: str) -> str:
+    return f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
 
 
-def field_value(field: Column) -> Column:
-    """What a field stands for: no outer quotes, and doubled inner ones single."""
-    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
+def _unquoted(field: str) -> str:
+    without_quotes = f"regexp_replace({field}, r'{_UP_TO_NEXT_QUOTE}', '$1$2')"
+    return f"""nullif(if(startswith({field}, '"'), {without_quotes}, {field}), '')"""

@@ -4,26 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def share(part: Column | str, whole: Column | str) -> Column:
+def share(part: str, whole: str) -> Column:
     """part / whole, and 0 if the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """100 * part / whole, and 0 if the whole is 0. Equal fractions give equal doubles."""
-    return share(_column(part) * 100, whole)
+    return share(f"100 * ({part})", whole)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def rounded_ratio(numerator: str, denominator: str) -> Column:
     """The quotient of two whole numbers to two decimals, halves away from zero, free of binary rounding error."""
-    exact = _column(numerator).cast("decimal(19,0)") / _column(denominator).cast("decimal(18,0)")
-    return F.round(exact, 2).cast("double")
+    return F.expr(f"double(round(CAST({numerator} AS DECIMAL(19, 0)) / CAST({denominator} AS DECIMAL(18, 0)), 2))")
 
 
-def direction(change: Column) -> Column:
+def direction(change: str) -> Column:
     """The word that a report uses for a change."""
-    return F.when(change > 0, "increased").when(change < 0, "decreased").when(change == 0, "was unchanged")
+    return F.expr(f"""
+        CASE sign({change}) WHEN 1 THEN 'increased' WHEN -1 THEN 'decreased' WHEN 0 THEN 'was unchanged' END
+    """)

@@ -3,48 +3,51 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_STARS = r"\A\+?0*[1-5](?:\.0*)?\z"
+_WHOLE_STARS = r"\A *\+?0*[1-5](?:\.0*)? *\z"
+
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_DATE = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
+_TIME = rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?"
+_IN_UTC = rf"\A *{_DAY}(?:{_TIME}Z?)? *\z"
+_WITH_OFFSET = rf"\A *{_DAY}{_TIME}[+-]{_HOUR_MINUTE} *\z"
 _MINUTES_PER_DAY = 24 * 60
 
 
-def trimmed(raw: Column | str) -> Column:
+def trimmed(raw: str) -> Column:
     """The value without outer spaces, '' for null. Tabs and line breaks stay."""
-    return F.trim(F.coalesce(raw, F.lit("")))
+    return F.expr(f"trim(coalesce({raw}, ''))")
 
 
-def filled(raw: Column | str) -> Column:
+def filled(raw: str) -> Column:
     """The value, with '' turned into null."""
-    return F.nullif(raw, F.lit(""))
+    return F.expr(f"nullif({raw}, '')")
 
 
-def star_rating(raw: Column | str) -> Column:
-    """A decimal number equal to 1, 2, 3, 4 or 5, as a double."""
-    text = F.trim(raw)
-    return F.when(text.rlike(_WHOLE_STARS), text.try_cast("double"))
+def star_rating(raw: str) -> Column:
+    """A decimal number equal to 1, 2, 3, 4 or 5, as a double. Plain digits skip the pattern."""
+    return F.expr(f"""
+        CASE WHEN {raw} IN ('5', '4', '3', '2', '1') OR {raw} RLIKE r'{_WHOLE_STARS}' THEN try_cast({raw} AS DOUBLE) END
+    """)
 
 
-def iso_day(raw: Column | str) -> Column:
+def iso_day(raw: str) -> Column:
     """The UTC day of an ISO-8601 date or timestamp. A time without a zone counts as UTC."""
-    text = F.trim(raw)
-
-    def minutes_at(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("int") * 60 + F.substring(text, position + 3, 2).try_cast("int")
-
-    offset_sign = F.when(F.substring(text, -3, 1) == ":", F.substring(text, -6, 1))
-    offset = F.when(offset_sign == "+", 1).when(offset_sign == "-", -1) * minutes_at(-5)
-    days_to_utc = F.coalesce(F.floor((minutes_at(12) - offset) / _MINUTES_PER_DAY).cast("int"), F.lit(0))
-    return F.when(text.rlike(_ISO_DATE), F.date_add(F.substring(text, 1, 10).try_cast("date"), days_to_utc))
-
-
-def flag(raw: Column | str) -> Column:
+    day = f"try_cast(left(ltrim({raw}), 10) AS DATE)"
+    time = f"try_cast(substr(ltrim({raw}), 12, 5) AS INTERVAL HOUR TO MINUTE)"
+    offset = f"try_cast(right(rtrim({raw}), 6) AS INTERVAL HOUR TO MINUTE)"
+    days_to_utc = f"int(floor(int({time} - {offset}) / {_MINUTES_PER_DAY}))"
+    return F.expr(f"""
+        CASE WHEN {raw} RLIKE r'{_IN_UTC}' THEN {day}
+             WHEN {raw} RLIKE r'{_WITH_OFFSET}' THEN date_add({day}, {days_to_utc})
+        END
+    """)
+
+
+def flag(raw: str) -> Column:
     """'true' or 'false' in any case, as a boolean."""
-    text = F.trim(raw)
-    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
+    return F.expr(rf"CASE WHEN {raw} RLIKE r'(?i)\A *(?:true|false) *\z' THEN try_cast({raw} AS BOOLEAN) END")
 
 
-def vote_count(raw: Column | str) -> Column:
+def vote_count(raw: str) -> Column:
     """One to nine digits, as a number."""
-    text = F.trim(raw)
-    return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("bigint"))
+    return F.expr(rf"CASE WHEN {raw} RLIKE r'\A *\d{{1,9}} *\z' THEN try_cast({raw} AS BIGINT) END")

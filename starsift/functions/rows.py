@@ -1,22 +1,31 @@
 """Expressions over several columns of a row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two bytes that never occur in UTF-8 text.
+_BETWEEN_VALUES, _IN_PLACE_OF_NULL = "string(X'FF')", "string(X'FE')"
+
 
-def fingerprint(*texts: Column | str) -> Column:
-    """32 bytes that are equal exactly when all the strings are; null equals null, but not ''.
+def fingerprint(*texts: str) -> Column:
+    """A SHA-256 that is equal exactly when all the strings are; null equals null, but not ''.
 
-    Grouping by the fingerprint keeps long texts out of a shuffle. Each value is preceded by its length, so no two
-    different rows are hashed from the same bytes.
+    Grouping by these 32 bytes keeps long texts out of a shuffle.
     """
-    parts = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text)]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+    values = ", ".join(f"coalesce({text}, {_IN_PLACE_OF_NULL})" for text in texts)
+    return F.expr(f"unhex(sha2(concat_ws({_BETWEEN_VALUES}, {values}), 256))")
+
+
+def as_rows(*rows: Mapping[str, Column | str]) -> Column:
+    """Turn each input row into one output row per mapping, with the mapping's keys as columns."""
 
+    def struct(row: Mapping[str, Column | str]) -> Column:
+        columns = {name: F.expr(value) if isinstance(value, str) else value for name, value in row.items()}
+        return F.named_struct(*[part for name, column in columns.items() for part in (F.lit(name), column)])
 
-def as_rows(*rows: dict[str, Column]) -> Column:
-    """Turn each input row into one output row per dictionary, with the dictionary's keys as columns."""
-    return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]))
+    return F.inline(F.array(*map(struct, rows)))
 
 
 def computed_once(**columns: Column) -> Column:
@@ -24,12 +33,12 @@ def computed_once(**columns: Column) -> Column:
     return as_rows(columns)
 
 
-def in_segments(**dimensions: Column) -> Column:
+def in_segments(**dimensions: Column | str) -> Column:
     """Repeat each row once per dimension, as ``dimension`` (its name) and ``segment`` (the row's value in it)."""
-    return as_rows(*[{"dimension": F.lit(name), "segment": value.cast("string")} for name, value in dimensions.items()])
+    return as_rows(*[{"dimension": F.lit(name), "segment": value} for name, value in dimensions.items()])
 
 
-def joined_in_order(value: Column | str, order: Column | str, separator: str) -> Column:
+def joined_in_order(value: str, order: str, separator: str) -> Column:
     """Aggregate: the values of a small group, sorted by ``order`` and joined. Nulls are skipped."""
-    entries = F.sort_array(F.collect_list(F.named_struct(F.lit("order"), order, F.lit("value"), value)))
-    return F.array_join(entries["value"], separator)
+    entries = f"sort_array(collect_list(struct({order} AS place, {value} AS value)))"
+    return F.array_join(F.expr(f"{entries}.value"), separator)

@@ -1,5 +1,6 @@
 """Normalising review text for the model and the term reports."""
 
+import re
 import unicodedata
 from collections.abc import Iterable
 
@@ -10,51 +11,43 @@ from pyspark.sql import functions as F
 # Negations turn the meaning of a review, so they are kept even if the stop word list holds them.
 NEGATIONS = ("no", "not", "nor", "never", "none", "neither", "cannot")
 
+# What the model reads of a review. New submissions have no title, and complaint terms leave it out.
+TITLE_AND_TEXT = "concat_ws(' ', review_title, review_text)"
+
 _LINK = r"(?:https?://|www\.)\P{IsWhite_Space}+"
 _WORD = "[a-z0-9]+"
 
 
 def removable_words(stop_words: Iterable[str]) -> list[str]:
-    """The stop words that are really dropped from a text."""
-    return sorted(set(stop_words).difference(NEGATIONS))
+    """The stop words that are really dropped: neither negations nor entries that no text can have as a word."""
+    return sorted(word for word in set(stop_words).difference(NEGATIONS) if re.fullmatch(_WORD, word))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """Whether the text is null, empty or only Unicode white space."""
-    return ~F.coalesce(text, F.lit("")).rlike(r"\P{IsWhite_Space}")
-
-
-def title_and_text() -> Column:
-    """What the model reads of a review."""
-    return F.concat_ws(" ", "review_title", "review_text")
+    return F.expr(rf"coalesce({text}, '') NOT RLIKE r'\P{{IsWhite_Space}}'")
 
 
-def lowered_without_links(text: Column | str) -> Column:
+def lowered_without_links(text: str) -> Column:
     """The text in lower case with each link replaced by a space; '' for null."""
     # The two capital I are lowered by hand, because a JVM in a Turkish locale would lower them differently.
-    text = F.replace(F.coalesce(text, F.lit("")), F.lit("I"), F.lit("i"))
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("İ".lower())))
-    may_hold_link = lowered.contains("://") | lowered.contains("www.")
-    return F.when(may_hold_link, F.regexp_replace(lowered, _LINK, " ")).otherwise(lowered)
+    lowered = f"lower(replace(replace(coalesce({text}, ''), 'I', 'i'), 'İ', '{'İ'.lower()}'))"
+    may_hold_link = " OR ".join(f"contains({text}, '{sign}')" for sign in ("://", "w.", "W."))
+    return F.expr(f"CASE WHEN {may_hold_link} THEN regexp_replace({lowered}, r'{_LINK}', ' ') ELSE {lowered} END")
 
 
-def words(text: Column | str) -> Column:
+def words(text: str) -> Column:
     """The runs of a-z and 0-9 in the lower-cased text, outside links."""
     return F.regexp_extract_all(lowered_without_links(text), F.lit(_WORD), 0)
 
 
-def clean_text(text: Column | str) -> Column:
-    """The words of the text, joined by single spaces."""
-    return F.array_join(words(text), " ")
-
-
-def without_stop_words(cleaned: Column | str, stop_words: Iterable[str]) -> Column:
-    """A result of ``clean_text`` without its stop words; negations stay."""
-    removable = removable_words(stop_words)
-    return F.array_join(F.filter(F.split(cleaned, " "), lambda word: ~word.isin(removable)), " ")
+def without_stop_words(word_list: str, stop_words: Iterable[str]) -> Column:
+    """A list of ``words`` without its stop words; negations stay."""
+    removable = "', '".join(removable_words(stop_words))
+    return F.expr(f"filter({word_list}, word -> word NOT IN ('{removable}'))")
 
 
-def folded(name: Column | str) -> Column:
+def folded(name: str) -> Column:
     """A name without case and accents. Spark cannot decompose Unicode, so apply this to distinct names only."""
 
     def fold(text: str) -> str:
@@ -65,4 +58,4 @@ def folded(name: Column | str) -> Column:
     def fold_names(names: pa.Array) -> pa.Array:
         return pa.array([text and fold(text) for text in names.to_pylist()], pa.string())
 
-    return fold_names(name)
+    return fold_names(F.expr(name))

@@ -2,15 +2,24 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import percentage
 from starsift.functions.parsing import iso_day, star_rating, trimmed
-from starsift.functions.rows import as_rows, computed_once, fingerprint
+from starsift.functions.rows import computed_once, fingerprint
 from starsift.operators.ranking import top_rows
 from starsift.schema import EXPORT, LABELLED_REVIEW, NEGATIVE, NEUTRAL, POSITIVE
 
+# The text columns of a review, each with the raw column that it is trimmed from.
+_TRIMMED_FROM = {
+    "product": "name",
+    "brand": "brand",
+    "category": "primary_categories",
+    "review_title": "reviews_title",
+    "review_text": "reviews_text",
+}
+
 # Why a raw row is unusable, in the order in which the reasons are tried.
 REJECTIONS = {
     "empty_text": "review_text = ''",
@@ -19,19 +28,13 @@ REJECTIONS = {
     "empty_product": "product = ''",
 }
 
-# Among rows with one review_id the greatest wins. The last three can differ only if a value holds the key's separator.
-VARIANT_ORDER = ("brand", "category", "product", "review_title", "review_text")
-
-
-def sentiment_of(rating: Column) -> Column:
-    """The label that a star rating stands for."""
-    return F.when(rating < 3, NEGATIVE).when(rating < 4, NEUTRAL).when(rating >= 4, POSITIVE)
+_SENTIMENT = f"CASE WHEN rating < 3 THEN '{NEGATIVE}' WHEN rating = 3 THEN '{NEUTRAL}' ELSE '{POSITIVE}' END"
 
+# A key that a review keeps across exports, since the shops' own review numbers are mostly missing.
+_REVIEW_ID = "sha2(concat_ws('||', id, product, review_title, review_text, rating, review_date), 256)"
 
-def review_key() -> Column:
-    """A key that a review keeps across exports, since the shops' own review numbers are mostly missing."""
-    identity = ("id", "product", "review_title", "review_text", "rating", "review_date")
-    return F.sha2(F.concat_ws("||", *identity), 256)
+# Among rows with one review_id the greatest wins. The last three can differ only if a value holds the key's separator.
+VARIANT_ORDER = ("brand", "category", "product", "review_title", "review_text")
 
 
 def standardise(export: DataFrame) -> DataFrame:
@@ -39,22 +42,14 @@ def standardise(export: DataFrame) -> DataFrame:
 
     Rows with the same ``row_key`` are duplicates: they agree in all used columns, apart from spaces around the brand.
     """
-    parsed = export.select(
-        "*", computed_once(rating=star_rating("reviews_rating"), review_date=iso_day("reviews_date"))
-    ).withColumns(
+    parsed = computed_once(rating=star_rating("reviews_rating"), review_date=iso_day("reviews_date"))
+    reviews = export.select("*", parsed).withColumns({name: trimmed(raw) for name, raw in _TRIMMED_FROM.items()})
+    rejections = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
+    return reviews.withColumns(
         {
-            "product": trimmed("name"),
-            "brand": trimmed("brand"),
-            "category": trimmed("primary_categories"),
-            "review_title": trimmed("reviews_title"),
-            "review_text": trimmed("reviews_text"),
-        }
-    )
-    return parsed.withColumns(
-        {
-            "rejection": F.coalesce(*[F.when(F.expr(test), reason) for reason, test in REJECTIONS.items()]),
-            "sentiment": sentiment_of(F.col("rating")),
-            "review_id": review_key(),
+            "rejection": F.expr(f"CASE {rejections} END"),
+            "sentiment": F.expr(_SENTIMENT),
+            "review_id": F.expr(_REVIEW_ID),
             "row_key": fingerprint(*EXPORT),
         }
     )
@@ -62,64 +57,71 @@ def standardise(export: DataFrame) -> DataFrame:
 
 def usable_rows(export: DataFrame) -> DataFrame:
     """The standardised rows that pass every test, duplicates included. Needs no shuffle."""
-    return standardise(export).where(F.col("rejection").isNull()).drop("rejection")
+    return standardise(export).where("rejection IS NULL").drop("rejection")
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:
     """The raw rows that fail a test, unchanged, with the first ``reason`` that applies."""
     rows = standardise(export.withColumn("raw", F.struct("*")))
-    return rows.where(F.col("rejection").isNotNull()).select(F.col("rejection").alias("reason"), "raw.*")
+    return rows.where("rejection IS NOT NULL").selectExpr("rejection AS reason", "raw.*")
 
 
 def clean(export: DataFrame, columns: Iterable[str] = tuple(LABELLED_REVIEW)) -> DataFrame:
-    """One row per distinct usable raw row.
+    """One row per distinct usable raw row, after one shuffle.
 
-    Only the row key and ``columns`` are shuffled, so ask for no more than the next step needs. They may be columns of a
-    labelled review, used raw columns, or ``row_key``.
+    ``columns`` may be those of a labelled review, used raw columns, or ``row_key``. Ask for no more than the next step
+    needs: without the text, only they and the row key are shuffled.
     """
     columns = list(columns)
+    if "review_text" in columns:
+        # The bulk of each row is shuffled in any case, so the keys, which do not compress, are added afterwards.
+        return usable_rows(export.select(*EXPORT).withColumn("brand", trimmed("brand")).distinct()).select(*columns)
     return usable_rows(export).select(*dict.fromkeys(["row_key", *columns])).distinct().select(*columns)
 
 
 def one_per_review_id(reviews: DataFrame) -> DataFrame:
     """The row that represents each review_id: the greatest brand, then the greatest category."""
-    return top_rows(reviews, ["review_id"], [F.desc(name) for name in VARIANT_ORDER if name in reviews.columns], 1)
+    present = reviews.columns
+    return top_rows(reviews, ["review_id"], [f"{name} DESC" for name in VARIANT_ORDER if name in present], 1)
 
 
 def funnel(export: DataFrame) -> DataFrame:
     """How many raw rows end in each outcome: one of the rejections, 'duplicate' or 'kept'."""
-    usable = F.col("rejection").isNull()
-    copies = standardise(export).groupBy("rejection", F.when(usable, F.col("row_key")).alias("row_key")).count()
-    outcomes = {reason: F.when(F.col("rejection") == reason, F.col("count")) for reason in REJECTIONS}
-    outcomes |= {"duplicate": F.when(usable, F.col("count") - 1), "kept": F.when(usable, 1)}
-    totals = copies.agg(
-        F.sum("count").alias("all_rows"),
-        *[F.coalesce(F.sum(rows), F.lit(0)).alias(outcome) for outcome, rows in outcomes.items()],
+    copies = standardise(export).groupBy("rejection", F.expr("CASE WHEN rejection IS NULL THEN row_key END")).count()
+    outcomes = {reason: f"sum(count) FILTER (WHERE rejection = '{reason}')" for reason in REJECTIONS} | {
+        "duplicate": "sum(count - 1) FILTER (WHERE rejection IS NULL)",
+        "kept": "count_if(rejection IS NULL)",
+    }
+    totals = copies.selectExpr(
+        "sum(count) AS all_rows", *[f"coalesce({rows}, 0) AS {outcome}" for outcome, rows in outcomes.items()]
     )
-    listed = totals.select("all_rows", as_rows(*[{"outcome": F.lit(o), "row_count": F.col(o)} for o in outcomes]))
-    return listed.select("outcome", "row_count", percentage("row_count", "all_rows").alias("percentage"))
+    listed = totals.unpivot("all_rows", list(outcomes), "outcome", "row_count")
+    return listed.withColumn("percentage", percentage("row_count", "all_rows")).drop("all_rows")
 
 
 def key_collisions(reviews: DataFrame) -> DataFrame:
-    """The review_ids that several cleaned rows hold, and whether those rows disagree in brand or category."""
-    shared = reviews.groupBy("review_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("brand").alias("brand_count"),
-        F.count_distinct("category").alias("category_count"),
+    """The review_ids that several cleaned rows hold, and whether those rows disagree in brand or category.
+
+    Most ids occur once, and are dropped before the costly distinct counts.
+    """
+    variants = reviews.groupBy("review_id", "brand", "category").count()
+    shared = (
+        variants.selectExpr("*", "sum(count) OVER (PARTITION BY review_id) AS row_count")
+        .where("row_count > 1")
+        .groupBy("review_id", "row_count")
+        .agg(F.count_distinct("brand").alias("brand_count"), F.count_distinct("category").alias("category_count"))
     )
-    return shared.where("row_count > 1").withColumn("conflicting", F.greatest("brand_count", "category_count") > 1)
+    return shared.selectExpr("*", "brand_count > 1 OR category_count > 1 AS conflicting")
 
 
-def drop_repeated_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per product, title, text, rating and date, with its number of ``copies``.
+def distinct_reviews(export: DataFrame) -> DataFrame:
+    """One cleaned row per product, title, text, rating and date, with the number of cleaned rows as ``copies``.
 
-    The smallest review_id stands for the group, with its greatest brand and then category.
+    The smallest review_id stands for the group, with its greatest brand and then category. Duplicate raw rows cannot
+    change that choice, so only the count has to drop them, and the texts are shuffled once.
     """
-    content = ["product", "review_title", "review_text", "rating", "review_date", "sentiment"]
-    per_id = reviews.groupBy("review_id", *content).agg(
-        F.max(F.struct("brand", "category")).alias("variant"), F.count("*").alias("copies")
-    )
-    kept = per_id.groupBy(*content).agg(
-        F.min(F.struct("review_id", "variant.brand", "variant.category")).alias("kept"), F.sum("copies").alias("copies")
-    )
-    return kept.select("*", "kept.*").select(*LABELLED_REVIEW, "copies")
+    content = fingerprint("product", "review_title", "review_text", "string(rating)", "string(review_date)")
+    rows = usable_rows(export).withColumn("content", content)
+    copies = rows.groupBy("content").agg(F.count_distinct("row_key").alias("copies"))
+    kept = top_rows(rows, ["content"], ["review_id", "brand DESC", "category DESC"], 1)
+    return kept.join(copies, "content").select(*LABELLED_REVIEW, "copies")

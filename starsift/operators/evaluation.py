@@ -21,49 +21,49 @@ def _cell(true: str, predicted: str) -> str:
     return f"{true}_as_{predicted}"
 
 
+def _support(label: str) -> str:
+    return " + ".join(_cell(label, predicted) for predicted in LABELS)
+
+
+def _predicted_as(label: str) -> str:
+    return " + ".join(_cell(true, label) for true in LABELS)
+
+
 def confusion_counts(scored: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group, ``all_rows`` and one count for each pair of a true and a predicted label."""
     cells = [
-        F.expr(f"count_if(sentiment = '{true}' AND predicted_sentiment = '{predicted}')").alias(_cell(true, predicted))
+        F.expr(f"count_if(sentiment = '{true}' AND predicted_sentiment = '{predicted}') AS {_cell(true, predicted)}")
         for true in LABELS
         for predicted in LABELS
     ]
-    return scored.groupBy(*keys).agg(F.count("*").alias("all_rows"), *cells)
+    return scored.groupBy(*keys).agg(F.expr("count(*) AS all_rows"), *cells)
 
 
 def _with_label_scores(counts: DataFrame) -> DataFrame:
-    """Add ``evaluated_rows``, and for each label a struct of that name with its row counts and ``LABEL_SCORES``."""
-
-    def label_scores(label: str) -> Column:
-        correct = F.col(_cell(label, label))
-        support = F.expr(" + ".join(_cell(label, other) for other in LABELS))
-        predicted = F.expr(" + ".join(_cell(other, label) for other in LABELS))
-        return F.struct(
-            support.alias("support"),
-            predicted.alias("predicted"),
-            share(correct, predicted).alias("precision_score"),
-            share(correct, support).alias("recall_score"),
-            share(2 * correct, support + predicted).alias("f1_score"),
-        )
-
-    scored = counts.withColumns({label: label_scores(label) for label in LABELS})
-    return scored.withColumn("evaluated_rows", F.expr(" + ".join(f"{label}.support" for label in LABELS)))
+    """Add ``evaluated_rows``, and the ``LABEL_SCORES`` of each label under names like ``Negative_f1_score``."""
+    columns = {"evaluated_rows": F.expr(" + ".join(map(_support, LABELS)))}
+    for label in LABELS:
+        correct = _cell(label, label)
+        columns[f"{label}_precision_score"] = share(correct, _predicted_as(label))
+        columns[f"{label}_recall_score"] = share(correct, _support(label))
+        columns[f"{label}_f1_score"] = share(f"2 * {correct}", f"{_support(label)} + {_predicted_as(label)}")
+    return counts.withColumns(columns)
 
 
 def _macro(score: str) -> Column:
-    return F.expr(" + ".join(f"{label}.{score}" for label in LABELS)) / len(LABELS)
+    return share(" + ".join(f"{label}_{score}" for label in LABELS), str(len(LABELS)))
 
 
 def _weighted(score: str) -> Column:
-    return share(F.expr(" + ".join(f"{label}.{score} * {label}.support" for label in LABELS)), "evaluated_rows")
+    return share(" + ".join(f"{label}_{score} * ({_support(label)})" for label in LABELS), "evaluated_rows")
 
 
 def with_scores(counts: DataFrame) -> DataFrame:
     """Add ``evaluated_rows``, ``skipped_rows`` and the five ``SCORES`` to confusion counts."""
     return _with_label_scores(counts).withColumns(
         {
-            "skipped_rows": F.col("all_rows") - F.col("evaluated_rows"),
-            "accuracy": share(F.expr(" + ".join(_cell(label, label) for label in LABELS)), "evaluated_rows"),
+            "skipped_rows": F.expr("all_rows - evaluated_rows"),
+            "accuracy": share(" + ".join(_cell(label, label) for label in LABELS), "evaluated_rows"),
             "precision_macro": _macro("precision_score"),
             "recall_macro": _macro("recall_score"),
             "f1_macro": _macro("f1_score"),
@@ -75,9 +75,9 @@ def with_scores(counts: DataFrame) -> DataFrame:
 def label_table(counts: DataFrame) -> DataFrame:
     """One row per true label: its support, how it was predicted, and its ``LABEL_SCORES``."""
     rows = [
-        {"sentiment": F.lit(label), "support": F.col(f"{label}.support")}
-        | {name: F.col(_cell(label, predicted)) for name, predicted in zip(PREDICTED_COUNTS, LABELS)}
-        | {score: F.col(f"{label}.{score}") for score in LABEL_SCORES}
+        {"sentiment": F.lit(label), "support": _support(label)}
+        | {name: _cell(label, predicted) for name, predicted in zip(PREDICTED_COUNTS, LABELS)}
+        | {score: f"{label}_{score}" for score in LABEL_SCORES}
         for label in LABELS
     ]
     return _with_label_scores(counts).select(as_rows(*rows))
@@ -88,26 +88,30 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
     return label_table(counts).select("sentiment", *PREDICTED_COUNTS)
 
 
-def class_report(counts: DataFrame) -> DataFrame:
-    """The ``LABEL_SCORES`` and support of each label, followed by their macro and weighted averages."""
+def _report_rows() -> Column:
     rows = [
-        {"report_row": F.lit(label)} | {name: F.col(f"{label}.{name}") for name in (*LABEL_SCORES, "support")}
+        {"report_row": F.lit(label), **{s: f"{label}_{s}" for s in LABEL_SCORES}, "support": _support(label)}
         for label in LABELS
     ]
     rows += [
-        {"report_row": F.lit(name)} | {s: average(s) for s in LABEL_SCORES} | {"support": F.col("evaluated_rows")}
+        {"report_row": F.lit(name), **{s: average(s) for s in LABEL_SCORES}, "support": "evaluated_rows"}
         for name, average in (("macro avg", _macro), ("weighted avg", _weighted))
     ]
-    return _with_label_scores(counts).select(as_rows(*rows))
+    return as_rows(*rows)
+
+
+def class_report(counts: DataFrame) -> DataFrame:
+    """The ``LABEL_SCORES`` and support of each label, followed by their macro and weighted averages."""
+    return _with_label_scores(counts).select(_report_rows())
 
 
 def metrics_document(counts: DataFrame) -> dict:
-    """Scores, class report and confusion matrix of one materialised row of confusion counts, ready for JSON."""
-    totals = with_scores(counts).first()
-    report = [row.asDict() for row in class_report(counts).collect()]
+    """Scores, class report and confusion matrix of one row of confusion counts, ready for JSON."""
+    report = with_scores(counts).select("*", _report_rows()).collect()
+    totals = report[0]
     return {
         **{name: totals[name] for name in ("evaluated_rows", "skipped_rows", *SCORES)},
-        "classification_report": {row.pop("report_row"): row for row in report},
+        "classification_report": {row.report_row: {n: row[n] for n in (*LABEL_SCORES, "support")} for row in report},
         "labels": list(LABELS),
         "confusion_matrix": [[totals[_cell(true, predicted)] for predicted in LABELS] for true in LABELS],
     }
@@ -117,23 +121,19 @@ def segment_quality(scored: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFr
     """Scores, and true and predicted negative share, of each large enough month, category, brand and product."""
     keys = ("product", "brand", "category", "review_date")
     counts = confusion_counts(scored.withColumn("review_date", month_start("review_date")), *keys)
-    segments = in_segments(
-        month=month_name("review_date"), category=F.col("category"), brand=F.col("brand"), product=F.col("product")
-    )
+    segments = in_segments(month=month_name("review_date"), category="category", brand="brand", product="product")
     summed = (
         counts.select("*", segments)
         .groupBy("dimension", "segment")
-        .agg(*[F.sum(name).alias(name) for name in counts.columns if name not in keys])
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys])
     )
+    negative_shares = {
+        "negative_percentage": percentage(_support(NEGATIVE), "evaluated_rows"),
+        "predicted_negative_percentage": percentage(_predicted_as(NEGATIVE), "evaluated_rows"),
+    }
     return (
         with_scores(summed)
-        .where(F.col("evaluated_rows") >= min_reviews)
-        .select(
-            "dimension",
-            "segment",
-            "evaluated_rows",
-            *SCORES,
-            percentage(f"{NEGATIVE}.support", "evaluated_rows").alias("negative_percentage"),
-            percentage(f"{NEGATIVE}.predicted", "evaluated_rows").alias("predicted_negative_percentage"),
-        )
+        .where(f"evaluated_rows >= {min_reviews:d}")
+        .withColumns(negative_shares)
+        .selectExpr("dimension", "segment", "evaluated_rows", *SCORES, *negative_shares)
     )

@@ -4,14 +4,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import direction, percentage
-from starsift.functions.parsing import filled
 from starsift.functions.rows import as_rows
 from starsift.operators import rollups
-from starsift.operators.ranking import number_rows, top_rows
+from starsift.operators.ranking import number_rows, row_number, top_rows
 from starsift.operators.terms import complaint_terms
 from starsift.schema import LABELS, MIN_REVIEWS
 from starsift.workspace import in_parallel, materialize
@@ -21,6 +20,9 @@ CHART_CATEGORIES = 12
 CHART_TERMS = 15
 FINDING_TERMS = 10
 
+# The measure in which a group must lead to earn each verdict.
+_VERDICTS = {"worst": "negative_percentage", "best": "positive_percentage"}
+
 
 @dataclass(frozen=True)
 class Overview:
@@ -33,76 +35,68 @@ class Overview:
 
 
 def overview(reviews: DataFrame, stop_words: Iterable[str], min_reviews: int = MIN_REVIEWS) -> Overview:
-    """Reduce the store in three column-pruned scans: by product, by month, and over the negative texts."""
-    by_product, by_month, terms = in_parallel(
-        reviews.sparkSession,
-        lambda: materialize(rollups.tally(reviews, *ROLLUP_KEYS["product"])),
-        lambda: materialize(rollups.monthly_tally(reviews)),
-        lambda: materialize(complaint_terms(reviews, stop_words)),
-    )
-    return Overview(
-        totals=rollups.tally(by_month),
-        groups={name: rollups.rollup(by_product, keys, min_reviews) for name, keys in ROLLUP_KEYS.items()},
-        months=rollups.monthly_rollup(by_month, min_reviews),
-        terms=terms,
+    """Reduce the store in three column-pruned scans: over the negative texts, by product, and by month."""
+
+    def by_product() -> dict[str, DataFrame]:
+        counts = materialize(rollups.tally(reviews, *ROLLUP_KEYS["product"]))
+        return {name: rollups.rollup(counts, keys, min_reviews) for name, keys in ROLLUP_KEYS.items()}
+
+    def by_month() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(rollups.monthly_tally(reviews))
+        return rollups.tally(counts), rollups.monthly_rollup(counts, min_reviews)
+
+    terms, groups, (totals, months) = in_parallel(
+        reviews.sparkSession, lambda: materialize(complaint_terms(reviews, stop_words)), by_product, by_month
     )
+    return Overview(totals, groups, months, terms)
 
 
-def _finding(name: Column | str, subject=None, item_count=None, percentage=None) -> dict[str, Column]:
-    return {
-        "finding": F.lit(name),
-        "subject": F.lit(subject).cast("string"),
-        "item_count": F.lit(item_count).cast("bigint"),
-        "percentage": F.lit(percentage).cast("double"),
-    }
+def _finding(
+    name: str, subject: Column | str = "string(NULL)", count: str = "bigint(NULL)", share: Column | str = "double(NULL)"
+) -> dict[str, Column | str]:
+    return {"finding": name, "subject": subject, "item_count": count, "percentage": share}
 
 
 def _label_findings(totals: DataFrame) -> DataFrame:
     labels = [
-        _finding(label.lower(), item_count=F.col(count), percentage=percentage(count, "review_count"))
+        _finding(f"'{label.lower()}'", count=count, share=percentage(count, "review_count"))
         for label, count in zip(LABELS, rollups.LABEL_COUNTS)
     ]
-    return totals.select(as_rows(_finding("total", item_count=F.col("review_count")), *labels))
+    return totals.select(as_rows(_finding("'total'", count="review_count"), *labels))
 
 
-def _extreme_findings(groups: DataFrame, dimension: str, **measures: str) -> DataFrame:
-    """For each verdict, such as 'worst', the group with the highest value of the verdict's measure."""
-    leaders = groups.agg(
-        *[
-            F.min_by(F.struct("*"), F.struct(-F.col(measure), *ROLLUP_KEYS[dimension])).alias(verdict)
-            for verdict, measure in measures.items()
-        ]
+def _extreme_findings(view: Overview, dimension: str, *verdicts: str) -> DataFrame:
+    """The group that earns each of the ``_VERDICTS``. Ties go to the smallest key."""
+    keys = ", ".join(ROLLUP_KEYS[dimension])
+    leaders = view.groups[dimension].selectExpr(
+        *[f"min(struct(-{_VERDICTS[v]}, {keys}, review_count, {_VERDICTS[v]} AS share)) AS {v}" for v in verdicts]
     )
-    rows = [
-        _finding(f"{verdict}_{dimension}", *[F.col(verdict)[name] for name in (dimension, "review_count", measure)])
-        for verdict, measure in measures.items()
-    ]
+    rows = [_finding(f"'{v}_{dimension}'", f"{v}.{dimension}", f"{v}.review_count", f"{v}.share") for v in verdicts]
     return leaders.dropna().select(as_rows(*rows))
 
 
 def _trend_findings(months: DataFrame) -> DataFrame:
-    details = ("review_month", "review_count", "negative_percentage")
-    ends = months.where(F.col("review_month").isNotNull()).agg(
-        F.min(F.struct(*details)).alias("first_month"), F.max(F.struct(*details)).alias("last_month")
+    month = "struct(review_month AS name, review_count, negative_percentage AS share)"
+    ends = months.where("review_month IS NOT NULL").selectExpr(
+        f"min({month}) AS first_month", f"max({month}) AS last_month"
     )
-    change = F.col("last_month.negative_percentage") - F.col("first_month.negative_percentage")
-    rows = [_finding(end, *[F.col(end)[name] for name in details]) for end in ("first_month", "last_month")]
-    return ends.dropna().select(as_rows(*rows, _finding("trend", direction(change), percentage=change)))
+    rows = [_finding(f"'{end}'", f"{end}.name", f"{end}.review_count", f"{end}.share") for end in ends.columns]
+    change = "last_month.share - first_month.share"
+    return ends.dropna().select(as_rows(*rows, _finding("'trend'", direction(change), share=change)))
 
 
 def _term_findings(terms: DataFrame) -> DataFrame:
-    finding = _finding(F.format_string("term_%d", "term_rank"), F.col("term"), F.col("occurrences"))
-    return terms.where(F.col("term_rank") <= FINDING_TERMS).select(as_rows(finding))
+    leading = terms.where(f"term_rank <= {FINDING_TERMS}")
+    return leading.select(as_rows(_finding("'term_' || term_rank", "term", "occurrences")))
 
 
 def findings(view: Overview) -> DataFrame:
-    """One row per finding. Those without a large enough group, or without a term, are left out."""
-    both_ends = {"worst": "negative_percentage", "best": "positive_percentage"}
+    """One row per finding, 22 at most. Those without a large enough group, or without a term, are left out."""
     parts = [
         _label_findings(view.totals),
-        _extreme_findings(view.groups["category"], "category", **both_ends),
-        _extreme_findings(view.groups["brand"], "brand", worst="negative_percentage"),
-        _extreme_findings(view.groups["product"], "product", **both_ends),
+        _extreme_findings(view, "category", "worst", "best"),
+        _extreme_findings(view, "brand", "worst"),
+        _extreme_findings(view, "product", "worst", "best"),
         _trend_findings(view.months),
         _term_findings(view.terms),
     ]
@@ -142,12 +136,12 @@ def report_lines(found: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     place = F.array_position(F.lit(list(wording)), F.col("finding")).cast("int")
     text = F.printf(
         F.element_at(F.lit(list(wording.values())), place),
-        F.coalesce(filled(F.trim(F.regexp_replace("subject", r"\s+", " "))), F.lit("(not given)")),
+        F.expr(r"coalesce(nullif(trim(regexp_replace(subject, r'\s+', ' ')), ''), '(not given)')"),
         F.format_number("item_count", 0),
         F.format_number(F.abs("percentage"), 2),
     )
     lines = found.select(place.alias("place"), F.posexplode(F.split(text, "\n")).alias("part", "line"))
-    return lines.select(F.row_number().over(Window.orderBy("place", "part")).alias("line_no"), "line")
+    return lines.select(row_number([], ["place", "part"]).alias("line_no"), "line")
 
 
 def chart_series(view: Overview) -> dict[str, DataFrame]:
@@ -158,7 +152,7 @@ def chart_series(view: Overview) -> dict[str, DataFrame]:
             view.groups["category"].limit(CHART_CATEGORIES).select("category", "negative_percentage")
         ),
         "sentiment_trend": view.months.select("review_month", *rollups.PERCENTAGES),
-        "negative_terms": view.terms.where(F.col("term_rank") <= CHART_TERMS).select("term", "occurrences"),
+        "negative_terms": view.terms.where(f"term_rank <= {CHART_TERMS}").select("term", "occurrences"),
     }
 
 
@@ -166,30 +160,28 @@ def panels(view: Overview) -> dict[str, DataFrame]:
     """The table behind each panel of the dashboard; ``place`` gives the order of its rows."""
 
     def leading(dimension: str, limit: int) -> DataFrame:
-        return top_rows(view.groups[dimension], [], rollups.most_negative_first(ROLLUP_KEYS[dimension]), limit, "place")
+        order = rollups.most_negative_first(*ROLLUP_KEYS[dimension])
+        return top_rows(view.groups[dimension], [], order, limit, "place")
 
     return {
-        "overall": view.totals.select(*rollups.COUNTS, *rollups.percentages(), F.lit(1).alias("place")),
+        "overall": rollups.with_ratios(view.totals).selectExpr(*rollups.COUNTS, *rollups.PERCENTAGES, "1 AS place"),
         "category": leading("category", CHART_CATEGORIES),
-        "brand": number_rows(view.groups["brand"], rollups.most_negative_first(["brand"]), "place"),
-        "month": view.months.withColumn("place", F.row_number().over(Window.orderBy("review_month"))),
+        "brand": number_rows(view.groups["brand"], rollups.most_negative_first("brand"), "place"),
+        "month": view.months.withColumn("place", row_number([], ["review_month"])),
         "product": leading("product", 1),
-        "term": view.terms.where(F.col("term_rank") <= CHART_TERMS).withColumnRenamed("term_rank", "place"),
+        "term": view.terms.where(f"term_rank <= {CHART_TERMS}").withColumnRenamed("term_rank", "place"),
     }
 
 
 def panel_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """All ``panels`` in one table of a common shape."""
-    captions = {"overall": F.lit(None).cast("string"), "month": F.col("review_month")}
+    captions = {"overall": "string(NULL)", "month": "review_month"}
 
     def common_shape(panel: str, rows: DataFrame) -> DataFrame:
         count, shares = ("occurrences", ()) if panel == "term" else ("review_count", rollups.PERCENTAGES)
-        return rows.select(
-            F.lit(panel).alias("panel"),
-            F.col("place").cast("int"),
-            captions.get(panel, F.col(panel)).alias("caption"),
-            F.col(count).alias("item_count"),
-            *shares,
+        caption = captions.get(panel, panel)
+        return rows.selectExpr(
+            f"'{panel}' AS panel", "int(place) AS place", f"{caption} AS caption", f"{count} AS item_count", *shares
         )
 
     shaped = [common_shape(panel, rows) for panel, rows in tables.items()]

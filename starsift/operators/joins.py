@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.workspace import materialize
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 2_000
 _BYTES_PER_VALUE = 16
@@ -24,12 +26,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    hot_keys = F.broadcast(facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key))
+    commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    hot_keys = F.broadcast(materialize(commonest.select(key)))
     hot = facts.join(hot_keys, key, "left_semi").join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key, how)
     return hot.unionByName(facts.join(hot_keys, key, "left_anti").join(lookup, key, how))
 
 
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A semi or anti join in which a null key matches a null key."""
-    other_keys = others.select(*[F.col(key).alias(f"other_{key}") for key in keys])
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+    other_keys = others.selectExpr(*[f"{key} AS other_{key}" for key in keys])
+    return rows.join(other_keys, F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys)), how)

@@ -29,14 +29,14 @@ class ProductSummary(KeyedTable):
         if seen is None:
             self.overwrite(_counted(store.read()), store_version=store.version.number)
         elif seen < store.version.number:
-            written = store.read().where(F.col("written_in") > seen)
-            overwritten = ReviewStore(self.spark, store.path, seen).matching(written)
-            removed = _counted(overwritten).select(*_KEYS, *[-F.col(name) for name in _SUMS])
+            earlier = ReviewStore(self.spark, store.path, seen)
+            written = store.written_since(earlier.version)
+            removed = _counted(earlier.matching(written)).selectExpr(*_KEYS, *[f"-{name}" for name in _SUMS])
             parts = self.read().union(_counted(written)).union(removed)
             summed = parts.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _SUMS])
             self.overwrite(summed.where("review_count > 0"), store_version=store.version.number)
 
     def report(self) -> DataFrame:
         """The summary with its mean ratings."""
-        mean = rollups.average_rating(rounded=False)
-        return self.read().select(*_KEYS, *rollups.COUNTS, "predicted_negative_count", mean)
+        rated = rollups.with_ratios(self.read(), round_rating=False)
+        return rated.select(*_KEYS, *rollups.COUNTS, "predicted_negative_count", "average_rating")

@@ -24,19 +24,18 @@ def _found_in() -> Column:
 def export_overlap(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per product, how many distinct reviews only one of two raw exports holds, and how many both do."""
     reviews = _usable_rows_of_both(current, legacy).groupBy("product", "review_id").agg(_found_in().alias("found_in"))
-    in_both = F.count_if(F.col("found_in") == "both")
     return reviews.groupBy("product").agg(
-        F.count_if(F.col("found_in") == "current").alias("only_current"),
-        F.count_if(F.col("found_in") == "legacy").alias("only_legacy"),
-        in_both.alias("in_both"),
-        (in_both / F.count("*")).alias("overlap_share"),
+        F.expr("count_if(found_in = 'current') AS only_current"),
+        F.expr("count_if(found_in = 'legacy') AS only_legacy"),
+        F.expr("count_if(found_in = 'both') AS in_both"),
+        F.expr("count_if(found_in = 'both') / count(*) AS overlap_share"),
     )
 
 
 def usual_categories(export: DataFrame) -> DataFrame:
     """Each product's commonest non-empty category among the cleaned rows of an export."""
     votes = clean(export, ["product", "category"]).where("category != ''").groupBy("product", "category").count()
-    winners = top_rows(votes, ["product"], [F.desc("count"), "category"], 1)
+    winners = top_rows(votes, ["product"], ["count DESC", "category"], 1)
     return winners.select("product", F.col("category").alias("usual_category"))
 
 
@@ -63,35 +62,21 @@ def reconcile(export: DataFrame, stored: DataFrame) -> DataFrame:
 
     Both sides are reduced to a fingerprint of their content first, so no text is shuffled.
     """
-    content = fingerprint(
-        "product",
-        "brand",
-        "category",
-        F.col("review_date").cast("string"),
-        F.col("rating").cast("double").cast("string"),
-        "review_title",
-        "review_text",
-        "sentiment",
-    )
-    cleaned = (
-        usable_rows(export)
-        .select("row_key", "review_id", "product", "brand", "category", content.alias("exported"))
-        .distinct()
-    )
-    cleaned = materialize(cleaned.drop("row_key"))
-    matched = one_per_review_id(cleaned).join(
+    texts = ("product", "brand", "category", "review_title", "review_text", "sentiment")
+    content = fingerprint(*texts, "string(review_date)", "string(double(rating))")
+    exported = usable_rows(export).select("review_id", "product", "brand", "category", content.alias("exported"))
+    matched = one_per_review_id(exported).join(
         stored.select("review_id", F.col("product").alias("stored_product"), content.alias("stored")),
         "review_id",
         "full",
     )
-    outcome = (
-        F.when(F.col("stored").isNull(), "not_stored")
-        .when(F.col("exported").isNull(), "store_only")
-        .when(F.col("exported") == F.col("stored"), "stored_equal")
-        .otherwise("stored_different")
-    )
-    outcomes = cleaned.select("product", F.lit("export_rows").alias("outcome")).union(
-        matched.select(F.coalesce("product", "stored_product"), outcome)
-    )
+    outcome = F.expr("""
+        CASE WHEN stored IS NULL THEN 'not_stored'
+             WHEN exported IS NULL THEN 'store_only'
+             WHEN exported = stored THEN 'stored_equal'
+             ELSE 'stored_different' END
+    """)
+    export_rows = clean(export, ["product"]).withColumn("outcome", F.lit("export_rows"))
+    outcomes = export_rows.union(matched.select(F.coalesce("product", "stored_product"), outcome))
     names = ("export_rows", "not_stored", "stored_equal", "stored_different", "store_only")
-    return outcomes.groupBy("product").agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in names])
+    return outcomes.groupBy("product").agg(*[F.expr(f"count_if(outcome = '{name}') AS {name}") for name in names])

@@ -8,7 +8,7 @@ from starsift.functions.parsing import filled
 from starsift.functions.rows import as_rows, joined_in_order
 from starsift.functions.text import is_blank
 from starsift.operators.ranking import top_rows
-from starsift.operators.rollups import COUNTS, count_by, percentages, tally
+from starsift.operators.rollups import COUNTS, PERCENTAGES, count_by, tally, with_ratios
 from starsift.schema import LABELS, MIN_REVIEWS, NEGATIVE
 
 RECENT_PER_SENTIMENT = 3
@@ -27,14 +27,13 @@ def directory(reviews: DataFrame) -> DataFrame:
 
     Values are reduced to their first appearance before they are gathered, so a product gathers only what its row shows.
     """
-    nothing = F.lit(None).cast("string")
     pairs = reviews.select("product", "brand", "category").distinct()
     values = pairs.select(
         "product",
         F.struct("brand", "category").alias("pair"),
         as_rows(
-            {"brands": F.when(~is_blank("brand"), F.col("brand")), "categories": nothing},
-            {"brands": nothing, "categories": F.when(~is_blank("category"), F.col("category"))},
+            {"brands": F.when(~is_blank("brand"), F.col("brand")), "categories": "string(NULL)"},
+            {"brands": "string(NULL)", "categories": F.when(~is_blank("category"), F.col("category"))},
         ),
     )
     lists = ("brands", "categories")
@@ -46,8 +45,7 @@ def directory(reviews: DataFrame) -> DataFrame:
 def most_recent(reviews: DataFrame, limit: int = RECENT_PER_SENTIMENT) -> DataFrame:
     """The newest reviews of each product and label, with their ``recency_rank``. Undated reviews come last."""
     labelled = reviews.where(F.col("sentiment").isin(*LABELS))
-    newest_first = [F.desc_nulls_last("review_date"), "review_id"]
-    return top_rows(labelled, ["product", "sentiment"], newest_first, limit, "recency_rank")
+    return top_rows(labelled, ["product", "sentiment"], ["review_date DESC", "review_id"], limit, "recency_rank")
 
 
 def recent_reviews(reviews: DataFrame, limit: int = RECENT_PER_SENTIMENT) -> DataFrame:
@@ -70,20 +68,29 @@ def most_reviewed(reviews: DataFrame) -> str | None:
     return leader.product if leader else None
 
 
-def negative_reviews(reviews: DataFrame, product: str | None) -> DataFrame:
-    """The negative reviews of one product. The name is compared as a value, and both tests reach the scan."""
-    chosen = reviews.where((F.col("product") == F.lit(product)) & (F.col("sentiment") == NEGATIVE))
-    return chosen.select("review_id", "product", "review_text")
+def names(reviews: DataFrame) -> DataFrame:
+    """The distinct products, sorted."""
+    return reviews.select("product").distinct().orderBy("product")
+
+
+def of_product(rows: DataFrame, product: str | None) -> DataFrame:
+    """The rows of one product. The name is compared as a value, and the test reaches the scan."""
+    return rows.where(F.col("product") == F.lit(product))
+
+
+def negative_reviews(reviews: DataFrame) -> DataFrame:
+    """The texts of the negative reviews, empty ones included."""
+    return reviews.where(F.col("sentiment") == NEGATIVE).select("review_id", "product", "review_text")
 
 
 def pages(reviews: DataFrame, terms: DataFrame, recent: DataFrame) -> DataFrame:
     """One row per product, from reviews or their tally, the products' leading terms and their recent reviews."""
-    summary = tally(reviews, "product").select(
-        "product", *COUNTS, *percentages(), (F.col("negative_count") < FEW_NEGATIVES).alias("few_negatives")
+    summary = with_ratios(tally(reviews, "product")).selectExpr(
+        "product", *COUNTS, *PERCENTAGES, f"negative_count < {FEW_NEGATIVES} AS few_negatives"
     )
     top_terms = terms.groupBy("product").agg(joined_in_order("term", "term_rank", ", ").alias("top_terms"))
     recent_ids = recent.groupBy("product").agg(
-        joined_in_order("review_id", F.struct("sentiment", "recency_rank"), ",").alias("recent_review_ids")
+        joined_in_order("review_id", "struct(sentiment, recency_rank)", ",").alias("recent_review_ids")
     )
     return (
         directory(reviews)

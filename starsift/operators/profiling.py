@@ -3,71 +3,71 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import percentage
-from starsift.functions.parsing import filled, flag, iso_day, vote_count
+from starsift.functions.parsing import flag, iso_day, vote_count
 from starsift.functions.rows import fingerprint
 
 # Rows that agree in these columns are the same review, whoever collected it.
 REVIEW_CONTENT = ("name", "reviews_text", "reviews_title", "reviews_rating", "reviews_date")
 
+OPTIONAL_COLUMNS = ("reviews_do_recommend", "reviews_did_purchase", "reviews_num_helpful")
+
 
-def _total(value: Column | str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
+def all_values(export: DataFrame) -> list[str]:
+    """Every column of an export as a string expression, whatever its name and type."""
+    return [f"string(`{name.replace('`', '``')}`)" for name in export.columns]
 
 
-def _copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``count`` of each distinct combination of the columns. Only fingerprints are shuffled."""
-    return rows.groupBy(fingerprint(*columns).alias("combination")).count()
+def _copies(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The ``count`` of each distinct combination of the values. Only fingerprints are shuffled."""
+    return rows.groupBy(fingerprint(*values)).count()
 
 
 def column_profile(export: DataFrame) -> DataFrame:
     """Missing values, distinct values and greatest length of every column, from one scan."""
-    names = export.columns
-    cells = export.select(F.posexplode(F.array(*names)).alias("position", "value"))
-    missing = filled("value").isNull()
+    cells = export.selectExpr(f"posexplode(array({', '.join(all_values(export))})) AS (place, value)")
+    missing = "sum(count) FILTER (WHERE coalesce(value, '') = '')"
     columns = (
-        cells.groupBy("position", "value")
+        cells.groupBy("place", "value")
         .count()
-        .groupBy("position")
+        .groupBy("place")
         .agg(
-            _total(F.when(missing, F.col("count"))).alias("missing_count"),
-            percentage(_total(F.when(missing, F.col("count"))), F.sum("count")).alias("missing_percentage"),
-            F.count_if(~missing).alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
+            F.expr(f"{missing} AS missing_count"),
+            percentage(missing, "sum(count)").alias("missing_percentage"),
+            F.expr("count_if(value != '') AS distinct_count"),
+            F.expr("max(length(value)) AS max_length"),
         )
     )
-    listed = export.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(names)).alias("position", "column_name")
-    )
-    return listed.join(columns, "position", "left").drop("position").fillna(0)
+    names = F.posexplode(F.lit(export.columns)).alias("place", "column_name")
+    listed = export.sparkSession.range(1, numPartitions=1).select(names)
+    return listed.join(columns, "place", "left").drop("place").fillna(0)
 
 
 def export_profile(export: DataFrame) -> DataFrame:
     """One row on an export's size, completeness, date range and duplicates. A column it lacks counts as missing."""
-    all_columns = export.columns
-    export = export.withColumns({n: F.lit(None).cast("string") for n in REVIEW_CONTENT if n not in all_columns})
+    values, present = all_values(export), export.columns
+    export = export.selectExpr("*", *[f"string(NULL) AS {name}" for name in REVIEW_CONTENT if name not in present])
     missing = {"names": "name", "ratings": "reviews_rating", "dates": "reviews_date", "texts": "reviews_text"}
-    day = iso_day("reviews_date")
     parts = [
-        export.agg(F.count("*").alias("row_count"), F.count_distinct(filled("name")).alias("product_count")),
-        export.withColumn("day", day).agg(
-            *[F.count_if(filled(column).isNull()).alias(f"missing_{kind}") for kind, column in missing.items()],
-            (F.count(filled("reviews_date")) - F.count("day")).alias("invalid_dates"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
+        export.selectExpr("count(*) AS row_count", "count(DISTINCT nullif(name, '')) AS product_count"),
+        export.withColumn("day", iso_day("reviews_date")).selectExpr(
+            *[f"count_if(coalesce({column}, '') = '') AS missing_{kind}" for kind, column in missing.items()],
+            "count_if(reviews_date != '' AND day IS NULL) AS invalid_dates",
+            "min(day) AS first_date",
+            "max(day) AS last_date",
         ),
-        _copies(export, all_columns).agg(_total(F.col("count") - 1).alias("duplicate_rows")),
-        _copies(export, REVIEW_CONTENT).agg(_total(F.col("count") - 1).alias("duplicate_reviews")),
+        _copies(export, values).selectExpr("coalesce(sum(count - 1), 0) AS duplicate_rows"),
+        _copies(export, REVIEW_CONTENT).selectExpr("coalesce(sum(count - 1), 0) AS duplicate_reviews"),
     ]
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    return stacked.selectExpr(*[f"max({name}) AS {name}" for name in stacked.columns])
 
 
 def _with_text(export: DataFrame) -> DataFrame:
-    return export.where(F.col("reviews_text") != "")
+    return export.where("reviews_text != ''")
 
 
 def repetition_profile(export: DataFrame) -> DataFrame:
@@ -76,11 +76,11 @@ def repetition_profile(export: DataFrame) -> DataFrame:
     parts = [
         _copies(_with_text(export), columns)
         .where("count > 1")
-        .agg(
-            F.lit(grouping).alias("grouped_by"),
-            F.count("*").alias("repeated_groups"),
-            _total("count").alias("rows_in_groups"),
-            _total(F.col("count") - 1).alias("extra_rows"),
+        .selectExpr(
+            f"'{grouping}' AS grouped_by",
+            "count(*) AS repeated_groups",
+            "coalesce(sum(count), 0) AS rows_in_groups",
+            "coalesce(sum(count - 1), 0) AS extra_rows",
         )
         for grouping, columns in groupings.items()
     ]
@@ -91,48 +91,39 @@ def repeated_texts(export: DataFrame) -> DataFrame:
     """Each text held by several rows, with the number of products, ratings and usernames it appears under.
 
     Every (text, attribute, value) is a shuffle key of its own, so even the commonest text spreads over all tasks. The
-    text travels once, as one more attribute; the others carry its fingerprint.
+    text travels once, as attribute 0; the others carry its fingerprint.
     """
     counted = {"product_count": "name", "rating_count": "reviews_rating", "user_count": "reviews_username"}
-    attributes = ["reviews_text", *counted.values()]
     values = (
         _with_text(export)
         .withColumn("text_key", fingerprint("reviews_text"))
-        .select("text_key", F.posexplode(F.array(*attributes)).alias("attribute", "value"))
-        .where(F.col("value") != "")
+        .select("text_key", F.posexplode(F.array("reviews_text", *counted.values())).alias("attribute", "value"))
+        .where("value != ''")
         .groupBy("text_key", "attribute", "value")
         .count()
     )
-
-    def is_of(column: str) -> Column:
-        return F.col("attribute") == attributes.index(column)
-
     texts = values.groupBy("text_key").agg(
-        F.max(F.when(is_of("reviews_text"), F.col("value"))).alias("reviews_text"),
-        F.max(F.when(is_of("reviews_text"), F.col("count"))).alias("row_count"),
-        *[F.count_if(is_of(column)).alias(name) for name, column in counted.items()],
+        F.expr("max(value) FILTER (WHERE attribute = 0 AND count > 1) AS reviews_text"),
+        F.expr("max(count) FILTER (WHERE attribute = 0) AS row_count"),
+        *[F.expr(f"count_if(attribute = {place}) AS {name}") for place, name in enumerate(counted, start=1)],
     )
     return texts.where("row_count > 1").drop("text_key")
 
 
-OPTIONAL_COLUMNS = ("reviews_do_recommend", "reviews_did_purchase", "reviews_num_helpful")
-
-
 def optional_metadata(reviews: DataFrame) -> DataFrame:
     """Per sentiment, how many of the sparse ``OPTIONAL_COLUMNS`` are known, and their mean over the known ones."""
     recommend, purchase, helpful = OPTIONAL_COLUMNS
-    known = reviews.select(
-        "sentiment",
-        flag(recommend).cast("int").alias("recommend"),
-        flag(purchase).cast("int").alias("purchase"),
-        vote_count(helpful).alias("helpful"),
-    )
-    return known.groupBy("sentiment").agg(
-        F.count("*").alias("review_count"),
-        F.count("recommend").alias("recommend_known"),
-        F.avg("recommend").alias("recommend_share"),
-        F.count("purchase").alias("purchase_known"),
-        F.avg("purchase").alias("purchase_share"),
-        F.count("helpful").alias("helpful_known"),
-        F.avg("helpful").alias("average_helpful"),
+    known = {"recommend": flag(recommend), "purchase": flag(purchase), "helpful": vote_count(helpful)}
+    return (
+        reviews.withColumns(known)
+        .groupBy("sentiment")
+        .agg(
+            F.expr("count(*) AS review_count"),
+            F.expr("count(recommend) AS recommend_known"),
+            F.expr("avg(int(recommend)) AS recommend_share"),
+            F.expr("count(purchase) AS purchase_known"),
+            F.expr("avg(int(purchase)) AS purchase_share"),
+            F.expr("count(helpful) AS helpful_known"),
+            F.expr("avg(helpful) AS average_helpful"),
+        )
     )

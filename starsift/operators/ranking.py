@@ -1,34 +1,54 @@
-"""Ranking rows without sending a whole group to one task."""
+"""Ranking rows without sending a whole group to one task. An order is a list of SQL sort keys like 'rating DESC'."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.workspace import materialize
 
-Order = Sequence[Column | str]
+# Spark applies a limit per group ahead of the shuffle only up to this size.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SALTS = 256
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str | None = None) -> DataFrame:
+def sort_keys(order: Sequence[str]) -> list[Column]:
+    """An order as columns for ``orderBy``. Nulls count as the smallest values."""
+    return [F.expr(key.removesuffix(" DESC")).desc() if key.endswith(" DESC") else F.expr(key) for key in order]
+
+
+def row_number(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Each row's place in its group, from 1. One task numbers a whole group, so groups must be known to be small."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return F.expr(f"row_number() OVER ({partition} ORDER BY {', '.join(order)})")
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str | None = None
+) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank`` if one is named.
 
     Spark applies the limit in every task before it shuffles (``WindowGroupLimit``, ``TakeOrderedAndProject``), so a hot
-    group sends at most ``limit`` rows per task.
+    group sends at most ``limit`` rows per task. For a limit too high for that, groups are first thinned out in salted
+    parts.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    name = rank or "place_in_group"
-    if keys:
-        ranked = rows.withColumn(name, place).where(F.col(name) <= limit)
-    else:
-        ranked = rows.orderBy(*order).limit(limit).withColumn(name, place)
-    return ranked if rank else ranked.drop(name)
+    place = rank or "place_in_group"
+
+    def first_of(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        return candidates.withColumn(place, row_number(group, order)).where(f"{place} <= {limit:d}")
+
+    if not keys:
+        rows = rows.orderBy(sort_keys(order)).limit(limit)
+    elif limit > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        rows = first_of(rows, [*keys, f"pmod(xxhash64({', '.join(rows.columns)}), {_SALTS})"])
+    ranked = first_of(rows, keys)
+    return ranked if rank else ranked.drop(place)
 
 
-def number_rows(rows: DataFrame, order: Order, rank: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
     """All rows, numbered from 1 in a total order: each sorted range numbers its own and adds the rows before it."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    one_offset_per_range = ranges.groupBy("range").count().select("range", before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
-    return ranges.join(F.broadcast(one_offset_per_range), "range").select(*rows.columns, place.alias(rank))
+    ranges = materialize(rows.repartitionByRange(*sort_keys(order)).withColumn("range_no", F.spark_partition_id()))
+    sizes = ranges.groupBy("range_no").count()
+    one_offset_per_range = sizes.selectExpr("range_no", "sum(count) OVER (ORDER BY range_no) - count AS rows_before")
+    place = F.col("rows_before") + row_number(["range_no"], order)
+    return ranges.join(F.broadcast(one_offset_per_range), "range_no").select(*rows.columns, place.alias(rank))

@@ -6,22 +6,26 @@ reviews once and derive all its tables from that one small result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import month_name, month_start
 from starsift.functions.measures import percentage, rounded_ratio, share
 from starsift.functions.rows import as_rows
 from starsift.functions.text import folded
-from starsift.operators.ranking import top_rows
+from starsift.operators.ranking import sort_keys, top_rows
 from starsift.schema import LABELS, MIN_REVIEWS
 
 LABEL_COUNTS = tuple(f"{label.lower()}_count" for label in LABELS)
 PERCENTAGES = tuple(f"{label.lower()}_percentage" for label in LABELS)
 COUNTS = ("review_count", *LABEL_COUNTS)
 
-# Ratings are summed as whole tenths of a star, which is exact in any order and cannot overflow.
-MEASURES = (*COUNTS, "rating_tenths")
+# What a tally holds. Ratings are summed as whole tenths of a star, which is exact in any order.
+MEASURES = {
+    "review_count": "count(*)",
+    **{name: f"count_if(sentiment = '{label}')" for name, label in zip(LABEL_COUNTS, LABELS)},
+    "rating_tenths": "sum(bigint(rint(double(rating) * 10)))",
+}
 
 STAR_RATINGS = range(1, 6)
 
@@ -29,11 +33,8 @@ STAR_RATINGS = range(1, 6)
 def measures(reviews: DataFrame) -> list[Column]:
     """The aggregates behind ``MEASURES``: counts if the rows are reviews, sums if they are tallies already."""
     if "review_count" in reviews.columns:
-        totals = [F.coalesce(F.sum(name), F.lit(0)) for name in MEASURES]
-    else:
-        tenths = F.rint(F.col("rating").cast("double") * 10).cast("bigint")
-        totals = [F.count("*"), *[F.count_if(F.col("sentiment") == label) for label in LABELS], F.sum(tenths)]
-    return [total.alias(name) for name, total in zip(MEASURES, totals)]
+        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()]
 
 
 def tally(reviews: DataFrame, *keys: Column | str) -> DataFrame:
@@ -43,7 +44,7 @@ def tally(reviews: DataFrame, *keys: Column | str) -> DataFrame:
 
 def monthly_tally(reviews: DataFrame, *keys: str) -> DataFrame:
     """The ``MEASURES`` per group and ``review_month``. Its ``review_date`` is the first of the month."""
-    months = tally(reviews, *keys, month_start("review_date").alias("review_date"))
+    months = tally(reviews.withColumn("review_date", month_start("review_date")), *keys, "review_date")
     return months.withColumn("review_month", month_name("review_date"))
 
 
@@ -52,68 +53,60 @@ def count_by(reviews: DataFrame, *keys: Column | str) -> DataFrame:
     return tally(reviews, *keys).drop(*LABEL_COUNTS, "rating_tenths")
 
 
-def percentages() -> list[Column]:
-    """Each label's share of a tally's reviews."""
-    return [percentage(count, "review_count").alias(name) for count, name in zip(LABEL_COUNTS, PERCENTAGES)]
-
-
-def average_rating(rounded: bool) -> Column:
-    """The mean rating of a tally, exact or to two decimals."""
-    ratio = rounded_ratio if rounded else share
-    return ratio("rating_tenths", F.col("review_count") * 10).alias("average_rating")
+def with_ratios(tallies: DataFrame, round_rating: bool = True) -> DataFrame:
+    """Add each label's percentage and the ``average_rating``, exact or to two decimals."""
+    ratios = {name: percentage(count, "review_count") for name, count in zip(PERCENTAGES, LABEL_COUNTS)}
+    mean = (rounded_ratio if round_rating else share)("rating_tenths", "10 * review_count")
+    return tallies.withColumns(ratios | {"average_rating": mean})
 
 
 def large_enough(tallies: DataFrame, min_reviews: int) -> DataFrame:
     """The groups that have enough reviews to be compared."""
-    return tallies.where(F.col("review_count") >= min_reviews)
+    return tallies.where(f"review_count >= {min_reviews:d}")
 
 
-def most_negative_first(keys: Sequence[str]) -> list[Column | str]:
+def most_negative_first(*keys: str) -> list[str]:
     """The order of a rollup."""
-    return [F.desc("negative_percentage"), *keys]
+    return ["negative_percentage DESC", *keys]
 
 
 def rollup(reviews: DataFrame, keys: Sequence[str], min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Volume, sentiment mix and mean rating of every large enough group, the most negative first."""
-    groups = large_enough(tally(reviews, *keys), min_reviews)
-    described = groups.select(*keys, *COUNTS, average_rating(rounded=True), *percentages())
-    return described.orderBy(most_negative_first(keys))
+    groups = with_ratios(large_enough(tally(reviews, *keys), min_reviews))
+    return groups.selectExpr(*keys, *COUNTS, "average_rating", *PERCENTAGES).sort(sort_keys(most_negative_first(*keys)))
 
 
 def monthly_rollup(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """The sentiment mix of every large enough month, in calendar order. Undated reviews form a month of their own."""
-    months = large_enough(monthly_tally(reviews), min_reviews)
-    return months.select("review_month", *COUNTS, *percentages()).orderBy("review_month")
+    months = with_ratios(large_enough(monthly_tally(reviews), min_reviews))
+    return months.selectExpr("review_month", *COUNTS, *PERCENTAGES).orderBy("review_month")
 
 
 def folded_rollup(reviews: DataFrame, key: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """A rollup that merges spellings differing in case or accents, and names each group by its commonest spelling."""
     spellings = tally(reviews, key).withColumn("folded", folded(key))
     groups = spellings.groupBy("folded").agg(
-        F.min(F.struct(-F.col("review_count"), key))[key].alias(key),
-        F.count(key).alias("spelling_count"),
+        F.expr(f"min(struct(-review_count, {key})).{key} AS {key}"),
+        F.expr(f"count({key}) AS spelling_count"),
         *measures(spellings),
     )
     return (
-        large_enough(groups, min_reviews)
-        .select(key, "spelling_count", *COUNTS, average_rating(rounded=True), *percentages())
-        .orderBy(most_negative_first([key]))
+        with_ratios(large_enough(groups, min_reviews))
+        .selectExpr(key, "spelling_count", *COUNTS, "average_rating", *PERCENTAGES)
+        .orderBy(sort_keys(most_negative_first(key)))
     )
 
 
 def sentiment_share(reviews: DataFrame) -> DataFrame:
     """Count and percentage, to two decimals, of each sentiment that occurs."""
-    all_reviews = F.sum("review_count").over(Window.partitionBy())
-    shares = count_by(reviews, "sentiment").withColumn(
-        "percentage", rounded_ratio(F.col("review_count") * 100, all_reviews)
-    )
-    return shares.orderBy("sentiment")
+    of_all = rounded_ratio("100 * review_count", "sum(review_count) OVER ()")
+    return count_by(reviews, "sentiment").withColumn("percentage", of_all).orderBy("sentiment")
 
 
 def label_overview(reviews: DataFrame) -> DataFrame:
     """Count and exact percentage of each of the three labels, absent ones included."""
     rows = [
-        {"sentiment": F.lit(label), "review_count": F.col(count), "percentage": percentage(count, "review_count")}
+        {"sentiment": F.lit(label), "review_count": count, "percentage": percentage(count, "review_count")}
         for label, count in zip(LABELS, LABEL_COUNTS)
     ]
     return tally(reviews).select(as_rows(*rows))
@@ -121,10 +114,10 @@ def label_overview(reviews: DataFrame) -> DataFrame:
 
 def negative_summary(reviews: DataFrame, keys: Sequence[str], min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Volume, exact mean rating and negative share (0 to 1) of every large enough group, the most negative first."""
-    negative_share = share("negative_count", "review_count").alias("negative_share")
     return (
-        large_enough(tally(reviews, *keys), min_reviews)
-        .select(*keys, "review_count", average_rating(rounded=False), "negative_count", negative_share)
+        with_ratios(large_enough(tally(reviews, *keys), min_reviews), round_rating=False)
+        .selectExpr(*keys, "review_count", "average_rating", "negative_count")
+        .withColumn("negative_share", share("negative_count", "review_count"))
         .orderBy(F.desc("negative_share"), F.desc("review_count"), *keys)
     )
 
@@ -136,7 +129,7 @@ def monthly_label_counts(reviews: DataFrame) -> DataFrame:
 
 def largest_groups(reviews: DataFrame, key: str, limit: int) -> DataFrame:
     """The label counts of the groups with the most reviews."""
-    ranked = top_rows(tally(reviews, key), [], [F.desc("review_count"), key], limit, "volume_rank")
+    ranked = top_rows(tally(reviews, key), [], ["review_count DESC", key], limit, "volume_rank")
     return ranked.select("volume_rank", key, *COUNTS)
 
 
@@ -144,17 +137,16 @@ def rating_crosstab(reviews: DataFrame) -> DataFrame:
     """The label counts and the percentage of each whole star rating, absent ones included."""
     stars = reviews.sparkSession.range(STAR_RATINGS.start, STAR_RATINGS.stop, numPartitions=1).toDF("rating")
     counts = stars.join(tally(reviews, "rating"), "rating", "left").fillna(0)
-    of_all = percentage("review_count", F.sum("review_count").over(Window.partitionBy()))
-    return counts.select(F.col("rating").cast("int"), *COUNTS, of_all.alias("percentage")).orderBy("rating")
+    of_all = percentage("review_count", "sum(review_count) OVER ()")
+    return counts.selectExpr("int(rating) AS rating", *COUNTS).withColumn("percentage", of_all).orderBy("rating")
 
 
 def detailed_category_rollup(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Sentiment per entry of the comma-separated ``categories``. Each distinct list is split once, after counting."""
-    entries = F.array_remove(F.array_distinct(F.transform(F.split("categories", ","), lambda e: F.trim(e))), "")
-    listed = tally(reviews, "categories").withColumn("detailed_category", F.explode(entries))
-    negative_percentage = percentage("negative_count", "review_count").alias("negative_percentage")
+    entries = "array_remove(array_distinct(transform(split(categories, ','), entry -> trim(entry))), '')"
+    listed = tally(reviews, "categories").selectExpr("*", f"explode({entries}) AS detailed_category")
     return (
-        large_enough(tally(listed, "detailed_category"), min_reviews)
-        .select("detailed_category", *COUNTS, average_rating(rounded=False), negative_percentage)
-        .orderBy(most_negative_first(["detailed_category"]))
+        with_ratios(large_enough(tally(listed, "detailed_category"), min_reviews), round_rating=False)
+        .selectExpr("detailed_category", *COUNTS, "average_rating", "negative_percentage")
+        .orderBy(sort_keys(most_negative_first("detailed_category")))
     )

@@ -9,15 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import utc_day
-from starsift.functions.rows import as_rows, computed_once
+from starsift.functions.rows import as_rows
 from starsift.functions.term_batches import find_terms
-from starsift.functions.text import is_blank, lowered_without_links, title_and_text
+from starsift.functions.text import TITLE_AND_TEXT, is_blank, lowered_without_links
 from starsift.operators.joins import lookup_join
-from starsift.operators.ranking import top_rows
+from starsift.operators.ranking import row_number, top_rows
 from starsift.operators.terms import terms_per_review
 from starsift.operators.tfidf import Vocabulary
 from starsift.schema import LABELS, NEGATIVE, POSITIVE, ddl
@@ -54,7 +54,7 @@ class SentimentModel:
         """The Euclidean norm of all coefficients, without intercepts."""
         return float(np.linalg.norm(self.parameters[:, :-1]))
 
-    def score(self, reviews: DataFrame, text: Column | str) -> DataFrame:
+    def score(self, reviews: DataFrame, text: str) -> DataFrame:
         """Score each row where it lies; needs no shuffle. Equal scores go to the earlier label."""
         spark, labels = reviews.sparkSession, self.labels
         vocabulary, weights = self.vocabulary.share(spark), spark.sparkContext.broadcast(self.parameters)
@@ -74,7 +74,7 @@ class SentimentModel:
             ]
             return pa.StructArray.from_arrays(columns, list(SCORES))
 
-        scored = reviews.select("*", computed_once(scores=predict(lowered_without_links(text))))
+        scored = reviews.withColumn("scores", predict(lowered_without_links(text)))
         return scored.drop(*SCORES).select("*", "scores.*").drop("scores")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -94,13 +94,12 @@ class JoinedModel:
     labels: tuple[str, ...]
     stop_words: list[str]
 
-    def score(self, reviews: DataFrame, text: Column | str) -> DataFrame:
+    def score(self, reviews: DataFrame, text: str) -> DataFrame:
         """As ``SentimentModel.score``. Each distinct text is scored once."""
         weights = weight_columns(self.labels)
         intercepts = self.table.where(F.col("term") == INTERCEPT).select(weights).first() or [0.0] * len(weights)
-        text = F.coalesce(text, F.lit(""))
-        keyed = reviews.withColumn("text_key", F.sha2(text, 256))
-        texts = keyed.select(F.col("text_key").alias("review_id"), text.alias("text")).distinct()
+        keyed = reviews.selectExpr("*", f"sha2(coalesce({text}, ''), 256) AS text_key")
+        texts = keyed.selectExpr("text_key AS review_id", f"{text} AS text").distinct()
 
         terms = materialize(terms_per_review(texts, "text", self.stop_words))
         value = (1 + F.log("occurrences")) * F.col("idf")
@@ -136,8 +135,8 @@ def coefficients(table: DataFrame, labels: Sequence[str]) -> DataFrame:
 def top_terms(weights: DataFrame, limit: int = TOP_TERMS_PER_LABEL) -> DataFrame:
     """Of ``coefficients``, the terms that speak most strongly for each label; the strongest of all are ``in_chart``."""
     terms = weights.where(F.col("term") != INTERCEPT)
-    strongest = top_rows(terms, ["sentiment"], [F.desc("coefficient"), "term"], limit, "term_rank")
-    overall_rank = F.row_number().over(Window.orderBy(F.desc("coefficient"), "term_label"))
+    strongest = top_rows(terms, ["sentiment"], ["coefficient DESC", "term"], limit, "term_rank")
+    overall_rank = row_number([], ["coefficient DESC", "term_label"])
     return (
         strongest.select("sentiment", "term_rank", "term", "coefficient")
         .withColumn("term_label", F.concat_ws(": ", "sentiment", "term"))
@@ -175,7 +174,7 @@ def daily_coverage(submissions: DataFrame, model: Model) -> DataFrame:
 def conflicts(reviews: DataFrame, model: Model, min_probability: float = CONFIDENT) -> DataFrame:
     """The reviews whose wording the model confidently reads as the opposite of their stars."""
     poles = (NEGATIVE, POSITIVE)
-    scored = model.score(reviews.where(F.col("sentiment").isin(*poles)), title_and_text())
+    scored = model.score(reviews.where(F.col("sentiment").isin(*poles)), TITLE_AND_TEXT)
     reading = F.col("predicted_sentiment")
     return scored.where(
         reading.isin(*poles) & (reading != F.col("sentiment")) & (F.col("probability") >= min_probability)

@@ -4,18 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.parsing import filled, trimmed
-from starsift.functions.rows import as_rows
+from starsift.functions.parsing import trimmed
+from starsift.functions.rows import as_rows, computed_once
 from starsift.functions.term_batches import find_terms, numbered
 from starsift.functions.text import removable_words
+from starsift.operators.profiling import all_values
 from starsift.operators.ranking import top_rows
 from starsift.operators.terms import REPORT_TERMS, prepared_texts
 
-# HyperLogLog with 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 0.8% per column, 1.6% per product.
+# A column keeps its 2^14 smallest hashes: exact up to that many values, and with a standard error of 0.8% beyond.
 COLUMN_SKETCH_BITS = 14
+
+# There are many products, so each gets a smaller HyperLogLog sketch, with a standard error of 1.6%.
 PRODUCT_SKETCH_BITS = 12
 
 # Quantiles are off by at most one position in this many.
@@ -24,41 +27,39 @@ QUANTILE_ACCURACY = 2_000
 # Term counts are too low by at most one in this many of all occurrences.
 TERM_COUNTERS = 10_000
 
+# Stands in the term summaries for all terms together.
 _ALL_TERMS = ""
 
 
-def _distinct_estimate(value: Column, bits: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+def _hashed(value: str) -> str:
+    return f"CASE WHEN {value} != '' THEN xxhash64({value}) END"
 
 
 def column_distincts(export: DataFrame) -> DataFrame:
-    """The exact number of filled values and the estimated number of distinct ones, for every column."""
-    names = export.columns
-    sketched = export.agg(
-        *[F.array(F.count(filled(n)), _distinct_estimate(filled(n), COLUMN_SKETCH_BITS)).alias(n) for n in names]
+    """The exact number of filled values and the estimated number of distinct ones, for every column.
+
+    Unlike HyperLogLog's, the estimate of a theta sketch depends only on the set of values, not on order or repeats.
+    """
+    hashes = export.selectExpr(*[f"{_hashed(value)} AS c{place}" for place, value in enumerate(all_values(export))])
+    sketched = hashes.selectExpr(
+        *[
+            f"array(count({c}), theta_sketch_estimate(theta_sketch_agg({c}, {COLUMN_SKETCH_BITS}))) AS {c}"
+            for c in hashes.columns
+        ]
     )
-    rows = [{"column_name": F.lit(n), "filled_count": F.col(n)[0], "distinct_estimate": F.col(n)[1]} for n in names]
+    rows = [
+        {"column_name": F.lit(name), "filled_count": f"{c}[0]", "distinct_estimate": f"{c}[1]"}
+        for name, c in zip(export.columns, hashes.columns)
+    ]
     return sketched.select(as_rows(*rows))
 
 
 def product_distincts(export: DataFrame) -> DataFrame:
     """Each product's number of raw rows, with estimates of its distinct usernames and texts."""
-
-    def hashed(column: str) -> Column:
-        return F.when(F.col(column) != "", F.xxhash64(column))
-
-    rows = export.select(
-        trimmed("name").alias("product"), hashed("reviews_username").alias("user"), hashed("reviews_text").alias("text")
-    )
-    return (
-        rows.where(F.col("product") != "")
-        .groupBy("product")
-        .agg(
-            F.count("*").alias("row_count"),
-            _distinct_estimate(F.col("user"), PRODUCT_SKETCH_BITS).alias("user_estimate"),
-            _distinct_estimate(F.col("text"), PRODUCT_SKETCH_BITS).alias("text_estimate"),
-        )
-    )
+    hashes = {"user_estimate": F.expr(_hashed("reviews_username")), "text_estimate": F.expr(_hashed("reviews_text"))}
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, PRODUCT_SKETCH_BITS)).alias(name) for name in hashes]
+    rows = export.select(computed_once(product=trimmed("name"), **hashes)).where("product != ''")
+    return rows.groupBy("product").agg(F.count("*").alias("row_count"), *estimates)
 
 
 def length_quantiles(reviews: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def length_quantiles(reviews: DataFrame) -> DataFrame:
 
 def frequent_terms(
     documents: DataFrame,
-    text: Column | str,
+    text: str,
     stop_words: Iterable[str],
     limit: int = REPORT_TERMS,
     counters: int = TERM_COUNTERS,
@@ -108,8 +109,8 @@ def frequent_terms(
     summaries = prepared_texts(documents, text).mapInArrow(summarise, "term string, count bigint")
     merged = summaries.groupBy("term").agg(F.greatest(F.sum("count"), F.lit(1)).alias("estimated_occurrences"))
     return (
-        top_rows(merged, [], [F.desc("estimated_occurrences"), "term"], limit + 1, "place")
-        .withColumn("total_occurrences", F.max("estimated_occurrences").over(Window.partitionBy()))
+        top_rows(merged, [], ["estimated_occurrences DESC", "term"], limit + 1, "place")
+        .selectExpr("*", "max(estimated_occurrences) OVER () AS total_occurrences")
         .where("place > 1")
-        .select((F.col("place") - 1).alias("term_rank"), "term", "estimated_occurrences", "total_occurrences")
+        .selectExpr("place - 1 AS term_rank", "term", "estimated_occurrences", "total_occurrences")
     )

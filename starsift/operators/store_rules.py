@@ -7,48 +7,52 @@ from pyspark.sql import functions as F
 
 from starsift.schema import LABELS
 
+# Rule names, each with the SQL condition under which the rule is broken.
+Rules = Mapping[str, str]
+
 # The store's required columns, and its limits in characters and in UTF-8 bytes.
 REQUIRED = ("review_id", "product", "rating", "review_text", "sentiment")
-MAX_CHARACTERS = {"review_id": 64, "product": 500, "brand": 100, "category": 200}
+MAX_ID_CHARACTERS = 64
+MAX_CHARACTERS = {"product": 500, "brand": 100, "category": 200}
 MAX_BYTES = {"review_title": 65_535, "review_text": 65_535}
 
-# Each rule with the condition under which it is broken. A rating of 9.95 would round to 10.0, which does not fit.
-RULES = {
-    **{f"{name}_null": f"{name} IS NULL" for name in REQUIRED},
+# The only rules that a cleaned review can break.
+TEXT_LIMITS = {
     **{f"{name}_length": f"length({name}) > {limit}" for name, limit in MAX_CHARACTERS.items()},
     **{f"{name}_length": f"octet_length({name}) > {limit}" for name, limit in MAX_BYTES.items()},
+}
+
+RULES = {
+    **{f"{name}_null": f"{name} IS NULL" for name in REQUIRED},
+    "review_id_length": f"length(review_id) > {MAX_ID_CHARACTERS}",
+    **TEXT_LIMITS,
+    # 9.95 would round to 10.0, which does not fit the stored type.
     "rating_range": "isnan(rating) OR abs(rating) >= 9.95D",
     **{f"{name}_domain": f"{name} NOT IN {LABELS}" for name in ("sentiment", "predicted_sentiment")},
 }
 
-# Only a warning: the later row of a batch overwrites the earlier.
+# In a batch this is only a warning, since the later row overwrites the earlier.
 DUPLICATE_KEY = "duplicate_key"
 
 
-def _rules_for(rows: DataFrame) -> dict[str, str]:
-    """Rows can be checked before they are scored."""
-    scored = "predicted_sentiment" in rows.columns
-    return {name: test for name, test in RULES.items() if scored or not name.startswith("predicted_")}
-
-
-def _broken(rules: Mapping[str, str]) -> Column:
+def _broken(rules: Rules) -> Column:
     names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in rules.items())
     return F.expr(f"array_compact(array({names}))")
 
 
-def is_refused(rows: DataFrame) -> Column:
-    """Whether a row breaks any rule."""
-    return F.expr(" OR ".join(f"({test})" for test in _rules_for(rows).values())).eqNullSafe(True)
+def is_refused(rules: Rules = RULES) -> Column:
+    """Whether a row breaks any of the rules."""
+    return F.expr(f"({' OR '.join(rules.values())}) IS TRUE")
 
 
-def storable(rows: DataFrame) -> DataFrame:
+def storable(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The rows that keep every rule."""
-    return rows.where(~is_refused(rows))
+    return rows.where(~is_refused(rules))
 
 
-def refused(rows: DataFrame) -> DataFrame:
-    """The rows that the store would refuse, with their ``broken_rules``."""
-    return rows.where(is_refused(rows)).withColumn("broken_rules", _broken(_rules_for(rows)))
+def refused(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The rows that break a rule, with their ``broken_rules``."""
+    return rows.where(is_refused(rules)).withColumn("broken_rules", _broken(rules))
 
 
 def offending_rows(batches: DataFrame) -> DataFrame:
@@ -57,21 +61,23 @@ def offending_rows(batches: DataFrame) -> DataFrame:
     First rows are matched by their unique ``row_seq``, so an id that is repeated very often is never a join key.
     """
     first_rows = batches.groupBy("batch_id", "review_id").agg(F.min("row_seq").alias("row_seq"))
-    marked = batches.join(first_rows.select("row_seq", F.lit(True).alias("is_first")), "row_seq", "left")
-    is_repeat = "review_id IS NOT NULL AND is_first IS NULL"
-    return (
-        marked.where(is_refused(batches) | F.expr(is_repeat))
-        .withColumn("broken_rules", _broken(RULES | {DUPLICATE_KEY: is_repeat}))
-        .drop("is_first")
-    )
+    marked = batches.join(first_rows.selectExpr("row_seq", "true AS is_first"), "row_seq", "left")
+    return refused(marked, RULES | {DUPLICATE_KEY: "review_id IS NOT NULL AND is_first IS NULL"}).drop("is_first")
 
 
 def rule_counts(offending: DataFrame) -> DataFrame:
     """For every rule, how many of the ``offending_rows`` break it and in how many batches."""
     counts = (
-        offending.select(F.explode("broken_rules").alias("rule_name"), "batch_id")
+        offending.selectExpr("explode(broken_rules) AS rule_name", "batch_id")
         .groupBy("rule_name")
         .agg(F.count("*").alias("row_count"), F.count_distinct("batch_id").alias("batch_count"))
     )
     names = F.explode(F.lit([*RULES, DUPLICATE_KEY])).alias("rule_name")
     return offending.sparkSession.range(1, numPartitions=1).select(names).join(counts, "rule_name", "left").fillna(0)
+
+
+def audit(reviews: DataFrame) -> DataFrame:
+    """For every rule, how many rows of a whole table break it. Each row of an id after the first is a duplicate."""
+    broken = reviews.selectExpr(*[f"count_if({test}) AS {name}" for name, test in RULES.items()])
+    repeats = reviews.selectExpr(f"'{DUPLICATE_KEY}'", "count(review_id) - count(DISTINCT review_id)")
+    return broken.unpivot([], list(RULES), "rule_name", "row_count").union(repeats)

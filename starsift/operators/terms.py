@@ -4,13 +4,13 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import month_name
 from starsift.functions.rows import in_segments
 from starsift.functions.term_batches import find_terms, first_of_group, numbered
-from starsift.functions.text import lowered_without_links, removable_words
+from starsift.functions.text import TITLE_AND_TEXT, lowered_without_links, removable_words, without_stop_words, words
 from starsift.operators.joins import join_null_safe
 from starsift.operators.ranking import top_rows
 from starsift.operators.rollups import large_enough, monthly_tally, tally
@@ -23,12 +23,21 @@ TERMS_PER_GROUP = 15
 ALL_DOCUMENTS = ""
 
 
-def prepared_texts(reviews: DataFrame, text: Column | str, keys: Sequence[str] = ()) -> DataFrame:
+def with_model_text(reviews: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """Add ``clean_text``, the words of title and body, and ``model_text``, the same without stop words."""
+    texts = {
+        "clean_text": F.array_join("words", " "),
+        "model_text": F.array_join(without_stop_words("words", stop_words), " "),
+    }
+    return reviews.withColumn("words", words(TITLE_AND_TEXT)).withColumns(texts).drop("words")
+
+
+def prepared_texts(reviews: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
     """What the term counting tasks receive: the keys, and the text as ``prepared``."""
     return reviews.select(*keys, lowered_without_links(text).alias("prepared"))
 
 
-def terms_per_review(reviews: DataFrame, text: Column | str, stop_words: Iterable[str]) -> DataFrame:
+def terms_per_review(reviews: DataFrame, text: str, stop_words: Iterable[str]) -> DataFrame:
     """One row per review_id and distinct term, with its number of words and occurrences. Needs no shuffle."""
     removable = removable_words(stop_words)
 
@@ -43,13 +52,10 @@ def terms_per_review(reviews: DataFrame, text: Column | str, stop_words: Iterabl
     listed = prepared_texts(reviews, text, ["review_id"]).mapInArrow(
         list_terms, "review_id string, term string, occurrences bigint"
     )
-    word_count = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    return listed.select("review_id", "term", word_count.alias("word_count"), "occurrences")
+    return listed.selectExpr("review_id", "term", "if(contains(term, ' '), 2, 1) AS word_count", "occurrences")
 
 
-def term_totals(
-    documents: DataFrame, text: Column | str, stop_words: Iterable[str], keys: Sequence[str] = ()
-) -> DataFrame:
+def term_totals(documents: DataFrame, text: str, stop_words: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
     """``occurrences`` and ``review_count`` per group and term, plus an ``ALL_DOCUMENTS`` row per group.
 
     A text's repeats are resolved in the task that reads it, so the one shuffle carries only partial totals, and spreads
@@ -88,19 +94,19 @@ def leading_terms(totals: DataFrame, limit: int, keys: Sequence[str] = ()) -> Da
     Terms in a single document are sorted last instead of being filtered first. The document count can then ride along
     in first place, and no join on a possibly hot group is needed to learn it.
     """
-    order = [F.col("term") != ALL_DOCUMENTS, F.col("review_count") < 2, F.desc("occurrences"), "term"]
+    order = [f"term != '{ALL_DOCUMENTS}'", "review_count < 2", "occurrences DESC", "term"]
     documents = F.max("review_count").over(Window.partitionBy(*keys))
     return (
         top_rows(totals, keys, order, limit + 1, "place")
         .withColumn("documents", documents)
         .where("place > 1 AND review_count >= least(2, documents)")
-        .select(*keys, (F.col("place") - 1).alias("term_rank"), "term", "occurrences", "review_count")
+        .selectExpr(*keys, "place - 1 AS term_rank", "term", "occurrences", "review_count")
     )
 
 
 def complaints(reviews: DataFrame) -> DataFrame:
     """The negative reviews that have a text."""
-    return reviews.where((F.col("sentiment") == NEGATIVE) & (F.col("review_text") != ""))
+    return reviews.where(f"sentiment = '{NEGATIVE}' AND review_text != ''")
 
 
 def complaint_terms(
@@ -122,7 +128,7 @@ def segment_complaint_terms(
 ) -> DataFrame:
     """The leading complaint terms of every category, brand and month with enough reviews of any sentiment."""
     keys = ["dimension", "segment"]
-    segments = in_segments(category=F.col("category"), brand=F.col("brand"), month=month_name("review_date"))
+    segments = in_segments(category="category", brand="brand", month=month_name("review_date"))
     sizes = tally(monthly_tally(reviews, "category", "brand").select("*", segments), *keys)
     leading = complaint_terms(reviews.select("*", segments), stop_words, limit, keys)
     return join_null_safe(leading, large_enough(sizes, min_reviews), keys, "left_semi")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
@@ -22,24 +22,24 @@ MAX_SHARED_TERMS = 500_000
 
 
 def vocabulary_table(
-    reviews: DataFrame, text: Column | str, stop_words: Iterable[str], max_terms: int = VOCABULARY_TERMS
+    reviews: DataFrame, text: str, stop_words: Iterable[str], max_terms: int = VOCABULARY_TERMS
 ) -> DataFrame:
     """The most frequent terms among those in at least two reviews, numbered alphabetically, with their smoothed idf."""
     is_term = F.col("term") != ALL_DOCUMENTS
     kept = (
         term_totals(reviews, text, stop_words)
-        .where(F.col("review_count") >= MIN_REVIEWS_PER_TERM)
+        .where(f"review_count >= {MIN_REVIEWS_PER_TERM}")
         .orderBy(is_term, F.desc("occurrences"), "term")
         .limit(max_terms + 1)
-        .withColumn("documents", F.max("review_count").over(Window.partitionBy()))
+        .selectExpr("*", "max(review_count) OVER () AS documents")
         .where(is_term)
     )
-    return kept.select(
+    return kept.selectExpr(
         "term",
-        (F.row_number().over(Window.orderBy("term")) - 1).alias("feature_index"),
+        "row_number() OVER (ORDER BY term) - 1 AS feature_index",
         "occurrences",
         "review_count",
-        (F.log((1 + F.col("documents")) / (1 + F.col("review_count"))) + 1).alias("idf"),
+        "ln((1 + documents) / (1 + review_count)) + 1 AS idf",
     )
 
 
@@ -53,7 +53,7 @@ class Vocabulary:
 
     @classmethod
     def learn(
-        cls, reviews: DataFrame, text: Column | str, stop_words: list[str], max_terms: int = VOCABULARY_TERMS
+        cls, reviews: DataFrame, text: str, stop_words: list[str], max_terms: int = VOCABULARY_TERMS
     ) -> "Vocabulary":
         """The ``vocabulary_table`` of the reviews, ready to be shared with tasks."""
         if max_terms > MAX_SHARED_TERMS:
@@ -68,7 +68,7 @@ class Vocabulary:
         """Send terms, idf and removable words to the executors."""
         return spark.sparkContext.broadcast((self.terms, self.idf, removable_words(self.stop_words)))
 
-    def weights(self, reviews: DataFrame, text: Column | str) -> DataFrame:
+    def weights(self, reviews: DataFrame, text: str) -> DataFrame:
         """One row per review_id and vocabulary term in it, with its TF-IDF ``weight``. Needs no shuffle."""
         shared = self.share(reviews.sparkSession)
 

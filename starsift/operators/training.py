@@ -16,13 +16,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
 from starsift.functions.softmax_batches import BLOCK, gradient_and_loss, moments, pack
 from starsift.functions.term_batches import find_terms
-from starsift.functions.text import title_and_text
+from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators.scoring import SentimentModel
 from starsift.operators.splitting import MAX_LABELS
 from starsift.operators.terms import prepared_texts
@@ -48,9 +48,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def class_weights(reviews: DataFrame) -> DataFrame:
     """Per sentiment, the weight that gives it the same total influence as every other."""
     counts = reviews.groupBy("sentiment").agg(F.count("*").alias("review_count"))
-    all_labels = Window.partitionBy()
-    weight = F.sum("review_count").over(all_labels) / (F.count("*").over(all_labels) * F.col("review_count"))
-    return counts.withColumn("class_weight", weight)
+    return counts.selectExpr("*", "sum(review_count) OVER () / (count(*) OVER () * review_count) AS class_weight")
 
 
 def train(reviews: DataFrame, stop_words: list[str], max_terms: int = VOCABULARY_TERMS) -> SentimentModel:
@@ -69,7 +67,7 @@ def train_each(
     label_rows, vocabulary = in_parallel(
         reviews.sparkSession,
         lambda: class_weights(reviews).take(MAX_LABELS + 1),
-        lambda: Vocabulary.learn(reviews, title_and_text(), stop_words, max_terms),
+        lambda: Vocabulary.learn(reviews, TITLE_AND_TEXT, stop_words, max_terms),
     )
     weights = {row.sentiment: row.class_weight for row in label_rows}
     if None in weights or not 2 <= len(weights) <= MAX_LABELS:
@@ -100,7 +98,7 @@ def _feature_blocks(reviews: DataFrame, vocabulary: Vocabulary, labels: list[str
             yield pa.record_batch(pack(batch["label"].to_numpy(), *entries, len(terms)))
 
     labelled = reviews.withColumn("label", F.array_position(F.lit(labels), F.col("sentiment")) - 1)
-    texts = prepared_texts(labelled, title_and_text(), ["label"])
+    texts = prepared_texts(labelled, TITLE_AND_TEXT, ["label"])
     return texts.mapInArrow(to_blocks, ddl(dict.fromkeys(BLOCK, "binary"))).rdd
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import direction, percentage
+from starsift.functions.measures import direction
 from starsift.functions.rows import in_segments
-from starsift.operators.rollups import large_enough, monthly_tally
+from starsift.operators.rollups import large_enough, monthly_tally, with_ratios
 from starsift.schema import MIN_REVIEWS
 
 _SEGMENT = ("dimension", "segment")
@@ -16,20 +16,20 @@ def segment_months(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFr
 
     The reviews are counted once; only those counts are repeated for the four dimensions.
     """
-    counts = monthly_tally(reviews.where(F.col("review_date").isNotNull()), "product", "brand", "category")
-    segments = in_segments(all=F.lit(None), category=F.col("category"), brand=F.col("brand"), product=F.col("product"))
-    months = large_enough(monthly_tally(counts.select("*", segments), *_SEGMENT), min_reviews)
-    negative_percentage = percentage("negative_count", "review_count").alias("negative_percentage")
-    return months.select(*_SEGMENT, "review_month", "review_count", "negative_count", negative_percentage)
+    counts = monthly_tally(reviews.where("review_date IS NOT NULL"), "product", "brand", "category")
+    segments = in_segments(all="string(NULL)", category="category", brand="brand", product="product")
+    months = with_ratios(large_enough(monthly_tally(counts.select("*", segments), *_SEGMENT), min_reviews))
+    return months.select(*_SEGMENT, "review_month", "review_count", "negative_count", "negative_percentage")
 
 
 def month_over_month(months: DataFrame) -> DataFrame:
     """``segment_months`` with the change since the segment's previous listed month."""
     history = Window.partitionBy(*_SEGMENT).orderBy("review_month")
-    return months.select(
-        "*",
-        F.lag("review_month").over(history).alias("previous_month"),
-        (F.col("negative_percentage") - F.lag("negative_percentage").over(history)).alias("change_points"),
+    return months.withColumns(
+        {
+            "previous_month": F.lag("review_month").over(history),
+            "change_points": F.col("negative_percentage") - F.lag("negative_percentage").over(history),
+        }
     )
 
 
@@ -41,5 +41,5 @@ def first_to_last(months: DataFrame) -> DataFrame:
         F.min_by("negative_percentage", "review_month").alias("first_percentage"),
         F.max_by("negative_percentage", "review_month").alias("last_percentage"),
     )
-    change = F.col("last_percentage") - F.col("first_percentage")
-    return ends.withColumns({"change_points": change, "direction": direction(change)})
+    changes = ends.selectExpr("*", "last_percentage - first_percentage AS change_points")
+    return changes.withColumn("direction", direction("change_points"))

@@ -15,7 +15,7 @@ from starsift.schema import SCORED_REVIEW
 from starsift.sources.keyed_table import Version
 from starsift.sources.parquet import conform, no_rows
 from starsift.sources.store import ReviewStore
-from starsift.workspace import in_parallel, materialize
+from starsift.workspace import cached, in_parallel, materialize
 
 COMMITTED, ROLLED_BACK = "committed", "rolled_back"
 BATCH_VERDICT = {
@@ -26,40 +26,47 @@ BATCH_VERDICT = {
     "processed_rows": "bigint",
 }
 
+_REVIEW_VALUES = [name for name in SCORED_REVIEW if name != "review_id"]
 
-def _merged(store: ReviewStore, incoming: DataFrame, precedence: str | None = None) -> DataFrame:
-    """The rows that the store must hold afterwards for the ids of ``incoming``.
 
-    The row with the greatest value in the lineage column ``precedence`` wins, and an incoming row wins a tie.
+def _stamped(store: ReviewStore, rows: DataFrame) -> DataFrame:
+    """Rows in the store's layout, as its next version would insert them."""
+    next_version = F.lit(store.version.number + 1)
+    return conform(rows.withColumns({"inserted_in": next_version, "written_in": next_version}), store.layout)
+
+
+def _merged(store: ReviewStore, incoming: DataFrame, *precedence: str) -> DataFrame:
+    """One row per id of ``incoming``, as the store must hold it afterwards.
+
+    The row with the greatest value in the lineage column ``precedence`` wins, and an incoming row wins a tie. Only the
+    keys and lineage of the store are read, not its texts: where the stored row wins, ``is_incoming`` is false and the
+    review's values are null.
     """
-    this_version = F.lit(store.version.number + 1)
-    new = conform(incoming.withColumns({"inserted_in": this_version, "written_in": this_version}), store.layout)
-    rows = store.matching(incoming).withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    stored = conform(store.matching(incoming).drop(*_REVIEW_VALUES), store.layout)
+    rows = stored.selectExpr("*", "false AS is_incoming").union(_stamped(store, incoming).selectExpr("*", "true"))
 
-    ranked_by = [*filter(None, [precedence]), "is_new", *VARIANT_ORDER]
-    values = [name for name in [*SCORED_REVIEW, "last_write", "file_id"] if name not in ("review_id", *ranked_by)]
+    ranking = dict.fromkeys([*precedence, "is_incoming", *VARIANT_ORDER, *_REVIEW_VALUES, "last_write", "file_id"])
     # A stored row stays the first one, unless it came from a batch and a row of an earlier batch turns up late.
-    cannot_be_first = F.col("is_new") & F.col("first_write").isNull()
+    first = "min(struct(is_incoming AND first_write IS NULL, first_write, inserted_in, created_at))"
     merged = rows.groupBy("review_id").agg(
-        F.max(F.struct(*ranked_by, *values)).alias("last"),
-        F.min(F.struct(cannot_be_first, "first_write", "inserted_in", "created_at")).alias("first"),
-        F.max("written_in").alias("written_in"),
-        F.max("times_written").alias("times_written"),
+        F.expr(f"max(struct({', '.join(ranking)})) AS last_row"),
+        F.expr(f"{first} AS first_row"),
+        F.expr("max(written_in) AS written_in"),
+        F.expr("max(times_written) AS times_written"),
     )
-    return merged.select("*", "last.*", "first.*").select(*store.layout)
+    return merged.select("*", "last_row.*", "first_row.*").selectExpr(*store.layout, "is_incoming")
 
 
 def upsert_reviews(store: ReviewStore, scored: DataFrame) -> None:
     """Insert or overwrite storable scored reviews. With a ``file_id``, no row overwrites one from a later file."""
-    precedence = "file_id" if "file_id" in scored.columns else None
-    store.upsert(_merged(store, scored.withColumn("created_at", F.current_timestamp()), precedence))
+    precedence = ["file_id"] if "file_id" in scored.columns else []
+    merged = _merged(store, scored.withColumn("created_at", F.current_timestamp()), *precedence)
+    store.upsert(merged.where("is_incoming"))
 
 
 def append_reviews(store: ReviewStore, scored: DataFrame) -> DataFrame:
     """Add storable scored reviews with distinct ids that the store lacks, and return them as stored."""
-    this_version = F.lit(store.version.number + 1)
-    stamped = {"created_at": F.current_timestamp(), "inserted_in": this_version, "written_in": this_version}
-    folder = store.stage(conform(scored.withColumns(stamped), store.layout))
+    folder = store.stage(_stamped(store, scored.withColumn("created_at", F.current_timestamp())))
     store.publish(store.with_changes(folder))
     return store.read_folder(folder)
 
@@ -70,9 +77,18 @@ def _merged_batch_rows(store: ReviewStore, rows: DataFrame) -> DataFrame:
     return _merged(store, positioned, "last_write")
 
 
+def _stage_merged(store: ReviewStore, merged: DataFrame) -> str:
+    """Stage merged batch rows. A late row that loses to a stored one still changes that row's lineage."""
+    with cached(merged):
+        rows, came_late = merged.where("is_incoming"), merged.where("NOT is_incoming").drop(*_REVIEW_VALUES)
+        if came_late.count():
+            rows = rows.unionByName(store.matching(came_late).select(*SCORED_REVIEW).join(came_late, "review_id"))
+        return store.stage(conform(rows, store.layout))
+
+
 def upsert_batch_rows(store: ReviewStore, rows: DataFrame) -> None:
     """Apply storable rows of write batches as if in (batch_id, row_seq) order. Applying a row again changes nothing."""
-    store.upsert(_merged_batch_rows(store, rows))
+    store.publish(store.with_changes(_stage_merged(store, _merged_batch_rows(store, rows))))
 
 
 def load_action(since: int) -> Column:
@@ -84,18 +100,19 @@ def load_action(since: int) -> Column:
 def batch_verdicts(batches: DataFrame) -> DataFrame:
     """Per batch, whether it commits. One row that the store would refuse rolls the whole batch back."""
     counts = batches.groupBy("batch_id").agg(
-        F.count("*").alias("input_rows"), F.count_if(store_rules.is_refused(batches)).alias("bad_rows")
+        F.count("*").alias("input_rows"), F.count_if(store_rules.is_refused()).alias("bad_rows")
+    )
+    return counts.selectExpr(
+        "batch_id",
+        f"if(bad_rows = 0, '{COMMITTED}', '{ROLLED_BACK}') AS batch_status",
+        "input_rows",
+        "bad_rows",
+        "if(bad_rows = 0, input_rows, 0) AS processed_rows",
     )
-    commits = F.col("bad_rows") == 0
-    outcome = {
-        "batch_status": F.when(commits, COMMITTED).otherwise(ROLLED_BACK),
-        "processed_rows": F.when(commits, F.col("input_rows")).otherwise(0),
-    }
-    return counts.withColumns(outcome).select(*BATCH_VERDICT)
 
 
 def _committed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    committed = verdicts.where(F.col("batch_status") == COMMITTED).select("batch_id")
+    committed = verdicts.where(f"batch_status = '{COMMITTED}'").select("batch_id")
     return lookup_join(batches, committed, "batch_id", "left_semi")
 
 
@@ -116,8 +133,7 @@ def prepare_batches(store: ReviewStore, batches: DataFrame) -> Version | None:
         rows = _committed_rows(batches, verdicts)
         writes = rows.groupBy("review_id").agg(F.count_distinct("batch_id").alias("batches"))
         merged = _merged_batch_rows(store, rows).join(writes, "review_id")
-        times_written = F.coalesce("times_written", F.lit(0)) + F.col("batches")
-        return store.stage(merged.withColumn("times_written", times_written).drop("batches"))
+        return _stage_merged(store, merged.withColumn("times_written", F.expr("coalesce(times_written, 0) + batches")))
 
     changes, ledger = in_parallel(store.spark, stage_changes, lambda: store.stage(settled.union(verdicts)))
     return store.with_changes(changes, settled_batches=ledger)
@@ -135,10 +151,10 @@ def batch_log(stored: DataFrame, batches: DataFrame) -> DataFrame:
     writes = _committed_rows(batches, verdicts).select("review_id", "batch_id")
     first_writes = writes.groupBy("review_id").agg(F.min("batch_id").alias("batch_id"))
     inserts = first_writes.join(stored, "review_id", "left_anti").groupBy("batch_id").count()
-    written = writes.groupBy("batch_id").agg(F.count_distinct("review_id").alias("keys"))
+    written = writes.groupBy("batch_id").agg(F.count_distinct("review_id").alias("written_keys"))
     return (
         verdicts.join(inserts.withColumnRenamed("count", "inserted_keys"), "batch_id", "left")
         .join(written, "batch_id", "left")
         .fillna(0)
-        .select(*BATCH_VERDICT, "inserted_keys", (F.col("keys") - F.col("inserted_keys")).alias("updated_keys"))
+        .selectExpr(*BATCH_VERDICT, "inserted_keys", "written_keys - inserted_keys AS updated_keys")
     )

@@ -1,19 +1,36 @@
 """Business questions on the review store. They go by the rating-based ``sentiment``, never by the predicted one."""
 
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.functions.measures import rounded_ratio
 from starsift.operators import rollups, trends
 from starsift.schema import MIN_REVIEWS
 from starsift.sources.tables import stored_reviews
 
+# What ``store_query`` answers unless it is given a statement: the sentiment counts of each well-reviewed product.
+PRODUCT_SENTIMENT_STATEMENT = """
+SELECT product, sentiment, review_count, 100 * review_count / product_reviews AS percentage
+FROM (SELECT product, sentiment, count(*) AS review_count, sum(count(*)) OVER (PARTITION BY product) AS product_reviews
+      FROM review_predictions GROUP BY product, sentiment)
+WHERE product_reviews >= :min_reviews
+"""
+
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored reviews per sentiment, with each one's percentage of all."""
     return rollups.sentiment_share(stored_reviews(spark, data_dir))
 
 
+def sentiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give count and exact percentage of all three sentiments, 0 for an absent one, as a chart needs them."""
+    return rollups.label_overview(stored_reviews(spark, data_dir))
+
+
 def category_rollup(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Compare categories by volume, sentiment mix and mean rating, the most negative first."""
     return rollups.rollup(stored_reviews(spark, data_dir), ["category"], min_reviews)
@@ -48,7 +65,7 @@ def category_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_average_rating(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """List the categories that have enough reviews by mean rating, the lowest first."""
     categories = rollups.large_enough(rollups.tally(stored_reviews(spark, data_dir), "category"), min_reviews)
-    rated = categories.select("category", "review_count", rollups.average_rating(rounded=True))
+    rated = rollups.with_ratios(categories).select("category", "review_count", "average_rating")
     return rated.orderBy("average_rating", "category")
 
 
@@ -62,8 +79,8 @@ def year_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_negative_percentage(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """List the brands that have enough reviews by their percentage of negative ones, the highest first."""
     brands = rollups.large_enough(rollups.tally(stored_reviews(spark, data_dir), "brand"), min_reviews)
-    negative = rounded_ratio(F.col("negative_count") * 100, "review_count").alias("negative_percentage")
-    return brands.select("brand", "review_count", negative).orderBy(rollups.most_negative_first(["brand"]))
+    negative = rounded_ratio("100 * negative_count", "review_count").alias("negative_percentage")
+    return brands.select("brand", "review_count", negative).orderBy(F.desc("negative_percentage"), "brand")
 
 
 def product_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +97,24 @@ def segment_month_trend(spark: SparkSession, data_dir: str, min_reviews: int = M
 def segment_endpoint_trend(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Tell whether the negative share rose or fell between each segment's first and last well-covered month."""
     return trends.first_to_last(trends.segment_months(stored_reviews(spark, data_dir), min_reviews))
+
+
+def query_reviews(reviews: DataFrame, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """Answer a SELECT statement that calls the reviews ``review_predictions``.
+
+    ``parameters`` are bound to markers like ``:product`` and never become part of the text. The statement runs as a
+    subquery, so it cannot write.
+    """
+    subquery = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    query = f"WITH review_predictions AS (SELECT * FROM {{reviews}}) SELECT * FROM (\n{subquery}\n)"
+    try:
+        return reviews.sparkSession.sql(query, args=dict(parameters or {}), reviews=reviews)
+    except AnalysisException as error:
+        raise InputError(f"This is not a query that the store can answer: {error.getMessage()}") from None
+
+
+def store_query(
+    spark: SparkSession, data_dir: str, statement: str = PRODUCT_SENTIMENT_STATEMENT, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Answer read-only SQL on the store, with ``:min_reviews`` bound; by default, each product's sentiment counts."""
+    return query_reviews(stored_reviews(spark, data_dir), statement, {"min_reviews": min_reviews})

@@ -19,6 +19,19 @@ SELECT sentiment, review_count, ((20000 * review_count + total) // (2 * total))
 FROM (SELECT sentiment, count(*) AS review_count, sum(count(*)) OVER () AS total FROM review_predictions GROUP BY 1)
 """
 
+SENTIMENT_OVERVIEW = """
+SELECT sentiment, count(review_id) AS review_count,
+       100 * count(review_id) / greatest((SELECT count(*) FROM review_predictions), 1) AS percentage
+FROM (VALUES ('Negative'), ('Neutral'), ('Positive')) AS l (sentiment) LEFT JOIN review_predictions USING (sentiment)
+GROUP BY sentiment
+"""
+
+STORE_QUERY = """
+SELECT product, sentiment, count(*) AS review_count, 100 * count(*) / total AS percentage
+FROM review_predictions JOIN (SELECT product, count(*) AS total FROM review_predictions GROUP BY 1) USING (product)
+WHERE total >= 30 GROUP BY product, sentiment, total
+"""
+
 CATEGORY_ROLLUP = f"""
 SELECT category, {COUNTS}, {_ROUNDED_RATING}, {PERCENTAGES}
 FROM review_predictions GROUP BY category HAVING count(*) >= 30

@@ -1,13 +1,14 @@
 """The main run: from a raw export to a saved model, scored reviews, metrics and reports, and on into the store."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
-from starsift.functions.text import title_and_text
+from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, evaluation, rollups, scoring, splitting, store_rules, training, upserts
 from starsift.operators.splitting import DEFAULT_SEED
 from starsift.plans import exports
@@ -34,9 +35,9 @@ class ExportRun:
 
 
 def _clean_split_train(
-    export: DataFrame, stop_words: list[str], output: OutputFolder, seed: int
+    export: DataFrame, columns: Iterable[str], stop_words: list[str], output: OutputFolder, seed: int
 ) -> tuple[DataFrame, splitting.Split, scoring.SentimentModel]:
-    reviews = output.table("cleaned_reviews", cleaning.clean(export, [*LABELLED_REVIEW, "row_key"]))
+    reviews = output.table("cleaned_reviews", cleaning.clean(export, [*columns, "row_key"]))
     split = splitting.stratified_split(reviews, "row_key", seed)
     for label in LABELS:
         rows = split.train_sizes.get(label, 0) + split.test_sizes.get(label, 0)
@@ -72,7 +73,7 @@ def _write_reports(scored: DataFrame, weights: DataFrame, stop_words: list[str],
 
 def _store_scored(scored: DataFrame, store: ReviewStore, output: OutputFolder) -> dict:
     """Upsert all scored reviews, or none of them if the store would refuse one."""
-    rows, bad_rows = scored.agg(F.count("*"), F.count_if(store_rules.is_refused(scored))).first()
+    rows, bad_rows = scored.agg(F.count("*"), F.count_if(store_rules.is_refused())).first()
     output.table("quarantine/refused_rows", store_rules.refused(scored if bad_rows else scored.limit(0)))
     if bad_rows:
         _log.error("Nothing was stored: %d rows break the store's rules, see %s", bad_rows, output.path("quarantine"))
@@ -103,7 +104,8 @@ def run_export(
     saved, the CSV reports unless ``reports`` is off. Naming a ``store`` turns storing on.
     """
     output = OutputFolder(spark, output_dir)
-    reviews, split, model = _clean_split_train(exports.read_export(spark, export, output), stop_words, output, seed)
+    raw = exports.read_export(spark, export, output)
+    reviews, split, model = _clean_split_train(raw, LABELLED_REVIEW, stop_words, output, seed)
     scored, saved = in_parallel(
         spark,
         lambda: score_split(reviews, split, model, output),
@@ -160,6 +162,7 @@ def holdout_confusion(
 ) -> DataFrame:
     """Show which labels a model trained on the export confuses on the held-out reviews, with each label's scores."""
     export, output = tables.current_export(spark, data_dir), OutputFolder(spark, output_dir)
-    reviews, split, model = _clean_split_train(export, tables.stop_words(spark, data_dir), output, seed)
-    held_out = model.score(reviews.where(~split.is_training), title_and_text())
+    columns = ("review_title", "review_text", "sentiment")
+    reviews, split, model = _clean_split_train(export, columns, tables.stop_words(spark, data_dir), output, seed)
+    held_out = model.score(reviews.where(~split.is_training), TITLE_AND_TEXT)
     return evaluation.label_table(evaluation.confusion_counts(held_out))

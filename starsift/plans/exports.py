@@ -85,7 +85,7 @@ def review_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_level_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each review once, going by product, title, text, rating and date; texts that merely recur all stay."""
-    reviews = cleaning.drop_repeated_reviews(cleaning.clean(tables.current_export(spark, data_dir)))
+    reviews = cleaning.distinct_reviews(tables.current_export(spark, data_dir))
     return OutputFolder(spark, output_dir).table("distinct_reviews", reviews)
 
 
@@ -144,5 +144,5 @@ def export_summary_reports(
     """Write summary files straight from the raw export, and return its category and brand summaries."""
     counts = summary_counts(_cleaned(spark, data_dir, *SUMMARY_DIMENSIONS, "review_date"))
     write_summaries(counts, OutputFolder(spark, output_dir), min_reviews)
-    segments = counts.select("*", in_segments(**{name: F.col(name) for name in SUMMARY_DIMENSIONS}))
+    segments = counts.select("*", in_segments(**{name: name for name in SUMMARY_DIMENSIONS}))
     return rollups.negative_summary(segments, ["dimension", "segment"], min_reviews)

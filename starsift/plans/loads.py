@@ -7,15 +7,18 @@ same ``output_dir``, they carry on with that copy.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.text import title_and_text
+from starsift.errors import InputError
+from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, matching, store_rules, upserts
 from starsift.operators.maintenance import ProductSummary
 from starsift.operators.ranking import number_rows
 from starsift.operators.scoring import Model
+from starsift.operators.store_rules import TEXT_LIMITS
 from starsift.schema import LABELLED_REVIEW, SCORED_REVIEW, STORED_REVIEW
 from starsift.sources import tables
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
+from starsift.sources.parquet import conform
 from starsift.sources.store import ReviewStore
 from starsift.workspace import in_parallel
 
@@ -35,6 +38,22 @@ def store_rule_check(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_rules.rule_counts(OutputFolder(spark, output_dir).table("offending_rows", offending))
 
 
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each rule of the store, which a table written by other tools may do."""
+    return store_rules.audit(tables.stored_reviews(spark, data_dir))
+
+
+def import_reviews(reviews: DataFrame, store: ReviewStore) -> None:
+    """Start a store with reviews kept elsewhere so far. They are read once, and appear only if they pass the audit."""
+    if store.version.number:
+        raise InputError(f"There is a store at {store.path} already.")
+    folder = store.stage(conform(reviews, store.layout))
+    broken = store_rules.audit(store.read_folder(folder)).where("row_count > 0").collect()
+    if broken:
+        raise InputError(f"Nothing was imported, because rows break the store's rules: {dict(broken)}.")
+    store.publish(store.with_base(folder))
+
+
 def upsert_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each waiting batch whether it commits, and how many rows it processes, inserts and updates."""
     return upserts.batch_log(tables.stored_reviews(spark, data_dir), _batches(spark, data_dir))
@@ -90,12 +109,12 @@ def add_missing_reviews(store: ReviewStore, export: DataFrame, model: Model, out
     stored = store.read()
 
     def append() -> DataFrame:
-        candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key")))
+        candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key"), TEXT_LIMITS))
         missing = candidates.join(stored, "review_id", "left_anti")
-        return upserts.append_reviews(store, model.score(missing, title_and_text()))
+        return upserts.append_reviews(store, model.score(missing, TITLE_AND_TEXT))
 
     def quarantine() -> None:
-        refused = store_rules.refused(reviews).distinct().drop("row_key")
+        refused = store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key")
         output.table("quarantine/refused_rows", refused.join(stored, "review_id", "left_anti"))
 
     appended, _ = in_parallel(store.spark, append, quarantine)
@@ -111,7 +130,7 @@ def incremental_store_load(spark: SparkSession, data_dir: str, output_dir: str |
 def rescore(store: ReviewStore, model: Model) -> DataFrame:
     """Replace every prediction in the store in one step, without a shuffle. Returns each review's old and new label."""
     is_changed = ~F.col("predicted_sentiment").eqNullSafe(F.col("previous_sentiment"))
-    scored = model.score(store.read().withColumnRenamed("predicted_sentiment", "previous_sentiment"), title_and_text())
+    scored = model.score(store.read().withColumnRenamed("predicted_sentiment", "previous_sentiment"), TITLE_AND_TEXT)
     written_in = F.when(is_changed, store.version.number + 1).otherwise(F.col("written_in"))
     folder = store.stage(scored.withColumn("written_in", written_in).select(*store.layout, "previous_sentiment"))
     store.publish(store.with_base(folder))

@@ -30,6 +30,14 @@ FROM (SELECT batch_id, unnest(map_entries(map_concat({_BREAKS_RULE}, MAP {{'dupl
 GROUP BY 1
 """
 
+STORE_AUDIT = f"""
+SELECT rule.key AS rule_name, count(is_stored) FILTER (rule.value) AS row_count
+FROM (SELECT is_stored, unnest(map_entries(map_concat({_BREAKS_RULE}, MAP {{'duplicate_key': is_repeat}}))) AS rule
+      FROM (SELECT *, true AS is_stored, row_number() OVER (PARTITION BY review_id) > 1 AS is_repeat
+            FROM review_predictions UNION ALL BY NAME SELECT NULL AS is_stored))
+GROUP BY 1
+"""
+
 _COMMITTED_ROWS = f"SELECT * FROM ({CHECKED_BATCH_ROWS}) QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY batch_id)"
 
 # Reads a relation named writes, which holds the batch rows to apply.

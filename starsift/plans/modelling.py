@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
 from starsift.functions.calendar import month_name, month_start
-from starsift.functions.text import clean_text, is_blank, title_and_text, without_stop_words
-from starsift.operators import evaluation, scoring, splitting, training
+from starsift.functions.text import TITLE_AND_TEXT, is_blank
+from starsift.operators import evaluation, scoring, splitting, terms, training
 from starsift.operators.splitting import DEFAULT_SEED
 from starsift.schema import SCORED_REVIEW
 from starsift.sources.models import load_model, save_model
@@ -42,22 +42,21 @@ def fit_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
 def model_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain a freshly trained model by the terms that speak most strongly for each sentiment, and write them."""
     output = OutputFolder(spark, output_dir)
-    terms = scoring.top_terms(fit_classifier(spark, data_dir, output.root))
-    output.csv("top_terms", terms)
-    return terms
+    strongest = scoring.top_terms(fit_classifier(spark, data_dir, output.root))
+    output.csv("top_terms", strongest)
+    return strongest
 
 
 def score_split(reviews: DataFrame, split: splitting.Split, model: scoring.Model, output: OutputFolder) -> DataFrame:
     """Predict all reviews once, into the table ``scored_reviews``, which also says which of them were held out."""
-    scored = model.score(reviews, title_and_text()).select(*SCORED_REVIEW, split.name.alias("split_name"))
+    scored = model.score(reviews, TITLE_AND_TEXT).select(*SCORED_REVIEW, split.name.alias("split_name"))
     return output.table("scored_reviews", scored)
 
 
 def prediction_files(scored: DataFrame, words: list[str]) -> dict[str, DataFrame]:
     """The CSV exports of ``score_split``: all predictions, and the held-out ones with the text that the model saw."""
-    held_out = scored.where(F.col("split_name") == splitting.TEST)
-    model_text = without_stop_words(clean_text(title_and_text()), words).alias("model_text")
-    return {"predictions": scored, "test_predictions": held_out.select(*SCORED_REVIEW, model_text)}
+    held_out = terms.with_model_text(scored.where(F.col("split_name") == splitting.TEST), words)
+    return {"predictions": scored, "test_predictions": held_out.select(*SCORED_REVIEW, "model_text")}
 
 
 def train_and_score_reviews(
@@ -106,7 +105,7 @@ def time_holdout_evaluation(spark: SparkSession, data_dir: str, test_months: int
     except TrainingError:
         return no_rows(spark, layout)
 
-    scored = model.score(reviews.where(~is_training), title_and_text())
+    scored = model.score(reviews.where(~is_training), TITLE_AND_TEXT)
     counts = evaluation.confusion_counts(scored, month_name("review_date").alias("review_month"))
     sizes = {"train_rows": F.lit(train_rows).cast("bigint"), "test_rows": F.col("all_rows")}
     return evaluation.with_scores(counts).withColumns(sizes).select(*layout).orderBy("review_month")
@@ -122,7 +121,7 @@ def regularisation_search(
     held_out = reviews.where(~split.is_training)
 
     def outcome(factor: float, model: scoring.SentimentModel) -> DataFrame:
-        counts = evaluation.confusion_counts(model.score(held_out, title_and_text()))
+        counts = evaluation.confusion_counts(model.score(held_out, TITLE_AND_TEXT))
         return counts.withColumns({"penalty_factor": F.lit(float(factor)), "norm": F.lit(model.coefficient_norm)})
 
     scores = evaluation.with_scores(reduce(DataFrame.union, [outcome(*entry) for entry in models.items()]))

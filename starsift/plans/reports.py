@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.operators import insights, products, rollups, terms
 from starsift.schema import MIN_REVIEWS
@@ -89,7 +88,7 @@ def product_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def count() -> DataFrame:
         counts = materialize(rollups.tally(reviews, "product", "brand", "category"))
-        output.table("product_list", counts.select("product").distinct().orderBy("product"))
+        output.table("product_list", products.names(counts))
         return counts
 
     pages = products.pages(*in_parallel(spark, count, write_terms, write_recent))
@@ -98,8 +97,12 @@ def product_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def product_page(spark: SparkSession, pages_dir: str, product: str) -> dict[str, DataFrame]:
     """One product's rows in each of the ``PAGE_TABLES`` that ``product_pages`` wrote."""
-    is_chosen = F.col("product") == F.lit(product)
-    return {name: open_parquet(spark, join(pages_dir, name)).where(is_chosen) for name in PAGE_TABLES}
+    return {name: products.of_product(open_parquet(spark, join(pages_dir, name)), product) for name in PAGE_TABLES}
+
+
+def product_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored products in order, for choosing one; reads no other column."""
+    return products.names(tables.stored_reviews(spark, data_dir))
 
 
 def product_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +115,13 @@ def recent_reviews(spark: SparkSession, data_dir: str, limit: int = products.REC
     return products.recent_reviews(tables.stored_reviews(spark, data_dir), limit)
 
 
+def negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the texts of all negative reviews, for reading what lies behind the complaint terms."""
+    return products.negative_reviews(tables.stored_reviews(spark, data_dir))
+
+
 def product_negative_reviews(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """Fetch all negative texts of one product; unless one is named, of the product with the most reviews."""
     reviews = tables.stored_reviews(spark, data_dir)
-    return products.negative_reviews(reviews, products.most_reviewed(reviews) if product is None else product)
+    chosen = products.most_reviewed(reviews) if product is None else product
+    return products.negative_reviews(products.of_product(reviews, chosen))

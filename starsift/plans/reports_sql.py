@@ -82,6 +82,10 @@ SELECT product, sentiment,
 FROM review_predictions WHERE sentiment IN ('Negative', 'Neutral', 'Positive') QUALIFY recency_rank <= 3
 """
 
+PRODUCT_LIST = "SELECT DISTINCT product FROM review_predictions ORDER BY 1"
+
+NEGATIVE_REVIEWS = "SELECT review_id, product, review_text FROM review_predictions WHERE sentiment = 'Negative'"
+
 PRODUCT_NEGATIVE_REVIEWS = """
 SELECT review_id, product, review_text FROM review_predictions
 WHERE sentiment = 'Negative'

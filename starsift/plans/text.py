@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.functions.text import clean_text, title_and_text, without_stop_words
+from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import terms, tfidf
 from starsift.schema import MIN_REVIEWS
 from starsift.sources.outputs import OutputFolder
@@ -11,13 +11,13 @@ from starsift.sources.tables import stop_words, stored_reviews
 
 def model_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise each review's title and body: lower case, no links or punctuation, no stop words except negations."""
-    cleaned = stored_reviews(spark, data_dir).select("review_id", clean_text(title_and_text()).alias("clean_text"))
-    return cleaned.withColumn("model_text", without_stop_words("clean_text", stop_words(spark, data_dir)))
+    reviews = terms.with_model_text(stored_reviews(spark, data_dir), stop_words(spark, data_dir))
+    return reviews.select("review_id", "clean_text", "model_text")
 
 
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each review into the words and word pairs that the model and the term reports work with."""
-    return terms.terms_per_review(stored_reviews(spark, data_dir), title_and_text(), stop_words(spark, data_dir))
+    return terms.terms_per_review(stored_reviews(spark, data_dir), TITLE_AND_TEXT, stop_words(spark, data_dir))
 
 
 def negative_terms(spark: SparkSession, data_dir: str, limit: int = terms.REPORT_TERMS) -> DataFrame:
@@ -43,12 +43,12 @@ def tfidf_vocabulary(
 ) -> DataFrame:
     """Learn the model's vocabulary with its inverse document frequencies, and save it for use on other reviews."""
     reviews = stored_reviews(spark, data_dir)
-    vocabulary = tfidf.vocabulary_table(reviews, title_and_text(), stop_words(spark, data_dir), max_terms)
+    vocabulary = tfidf.vocabulary_table(reviews, TITLE_AND_TEXT, stop_words(spark, data_dir), max_terms)
     return OutputFolder(spark, output_dir).table("vocabulary", vocabulary)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, max_terms: int = tfidf.VOCABULARY_TERMS) -> DataFrame:
     """Turn each review into its unit-length TF-IDF vector, with one row per entry that is not zero."""
     reviews = stored_reviews(spark, data_dir)
-    vocabulary = tfidf.Vocabulary.learn(reviews, title_and_text(), stop_words(spark, data_dir), max_terms)
-    return vocabulary.weights(reviews, title_and_text())
+    vocabulary = tfidf.Vocabulary.learn(reviews, TITLE_AND_TEXT, stop_words(spark, data_dir), max_terms)
+    return vocabulary.weights(reviews, TITLE_AND_TEXT)

@@ -4,7 +4,7 @@ Reading gives one row per record, the header included. ``problem`` says why a re
 'empty' or has a 'bad_header', or it has an 'unclosed_quote' or a 'wrong_field_count'.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
@@ -12,7 +12,7 @@ from starsift.functions import csv_text
 from starsift.functions.rows import computed_once
 from starsift.operators.joins import lookup_join
 from starsift.schema import EXPORT, EXPORT_HEADERS
-from starsift.sources.files import Files
+from starsift.sources.files import Files, literal
 from starsift.sources.large_csv import records_of_lines
 from starsift.sources.outputs import OutputFolder
 from starsift.workspace import materialize
@@ -24,100 +24,93 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 QUARANTINE_COLUMNS = ("file_id", "file_name", "problem", "missing_columns", "record")
 
+# A file in a folder gets its id from its time of modification, so a later one has a higher id, and from its name.
+_FILE_IDENTITY = (
+    "unix_millis(_metadata.file_modification_time) * 1000000 + pmod(xxhash64(_metadata.file_path), 1000000) AS file_id",
+    "_metadata.file_path AS file_name",
+)
 
-def _header_layout(header: Column) -> Column:
-    """What a header record says about its file: status, lacking columns, width, and the place of each used column."""
-    used = list(EXPORT_HEADERS.values())
 
-    def layout(names: Column) -> Column:
-        missing = F.array_except(F.lit(sorted(used)), names)
-        each_once = (F.size(missing) == 0) & (F.size(F.filter(names, lambda name: name.isin(used))) == len(used))
-        is_sound = each_once & ~csv_text.ends_inside_quotes(header)
-        return F.struct(
-            F.when(header.isNull(), "empty").when(is_sound, ACCEPTED).otherwise("bad_header").alias("file_status"),
-            F.array_join(missing, ",").alias("missing_columns"),
-            F.size(names).alias("width"),
-            F.transform(F.lit(used), lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
-        )
-
-    return F.inline(F.transform(F.array(F.transform(csv_text.fields(header), csv_text.field_value)), layout))
+def _with_header_layout(files: DataFrame, header: str) -> DataFrame:
+    """Add what the header record says about a file: status, lacking columns, width, and each used column's place."""
+    used = tuple(EXPORT_HEADERS.values())
+    missing = f"array_except(sort_array(array{used}), names)"
+    each_once = f"size({missing}) = 0 AND size(filter(names, name -> name IN {used})) = {len(used)}"
+    status = f"""
+        CASE WHEN names IS NULL THEN 'empty' WHEN {each_once} AND NOT is_cut THEN '{ACCEPTED}' ELSE 'bad_header' END
+    """
+    read = computed_once(names=csv_text.field_values(header), is_cut=csv_text.ends_inside_quotes(header))
+    layout = computed_once(
+        file_status=F.expr(status),
+        missing_columns=F.expr(f"array_join({missing}, ',')"),
+        width=F.size("names"),
+        places=F.expr(f"transform(array{used}, name -> int(array_position(names, name)) - 1)"),
+    )
+    return files.select("*", read).select("*", layout).drop("names", "is_cut")
 
 
 def _checked(records: DataFrame) -> DataFrame:
     """Add the ``problem`` and the used columns to records that carry their file's header layout."""
     problem = (
         F.when(F.col("file_status") != ACCEPTED, F.col("file_status"))
-        .when(csv_text.ends_inside_quotes(F.try_element_at("fields", F.lit(-1))), "unclosed_quote")
+        .when(csv_text.ends_inside_quotes("try_element_at(fields, -1)"), "unclosed_quote")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
     )
-
-    def value(place: Column) -> Column:
-        field = F.get("fields", place)
-        return F.when(~field.isin("", '""'), csv_text.field_value(field))
-
+    used_fields = {name: F.expr(f"get(fields, get(places, {place}))") for place, name in enumerate(EXPORT)}
     return (
-        records.select("*", computed_once(fields=csv_text.fields(F.col("record"))))
-        .withColumns({"problem": problem, "values": F.transform("places", value)})
-        .select(
-            *QUARANTINE_COLUMNS,
-            "file_status",
-            "is_header",
-            *[F.col("values")[place].alias(name) for place, name in enumerate(EXPORT)],
-        )
+        records.select("*", computed_once(fields=csv_text.fields("record")))
+        .select("*", computed_once(problem=problem, **used_fields))
+        .withColumns({name: csv_text.field_value(name) for name in EXPORT})
+        .selectExpr(*QUARANTINE_COLUMNS, "file_status", "is_header", *EXPORT)
     )
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The records of files given as rows with their whole ``content``. Needs no shuffle."""
-    split = files.select("file_id", "file_name", computed_once(records=csv_text.records(F.col("content"))))
-    described = split.select("*", _header_layout(F.get("records", 0)))
-    listed = described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
-    return _checked(listed.withColumn("is_header", F.coalesce("record_no", F.lit(0)) == 0))
-
-
-def file_identity() -> list[Column]:
-    """``file_id`` and ``file_name`` of the file that a row is read from. A later modified file has a higher id."""
-    path, ids_per_millisecond = F.col("_metadata.file_path"), 1 << 20
-    file_id = F.unix_millis("_metadata.file_modification_time") * ids_per_millisecond
-    return [(file_id + F.pmod(F.xxhash64(path), ids_per_millisecond)).alias("file_id"), path.alias("file_name")]
+    split = files.select("file_id", "file_name", computed_once(records=csv_text.records("content")))
+    described = _with_header_layout(split, "get(records, 0)")
+    listed = described.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").drop("records")
+    return _checked(listed.selectExpr("*", "coalesce(record_no, 0) = 0 AS is_header"))
 
 
 def read_csv_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of a CSV file, or of all files in a folder, of any size. Spark passes over files of zero bytes."""
     if not Files(spark).any_match(path):
         raise InputError(f"There are no files at {path}.")
+    return _read_csv(spark, [str(path)], whole_file_bytes)
+
+
+def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """As ``read_csv_folder``, for exactly the named files."""
+    return _read_csv(spark, [literal(path) for path in paths], WHOLE_FILE_BYTES)
+
+
+def _read_csv(spark: SparkSession, patterns: list[str], whole_file_bytes: int) -> DataFrame:
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(str(path), wholetext=True).where(is_small)
-    records = parse_files(small.select(*file_identity(), F.col("value").alias("content")))
+    small = spark.read.text(patterns, wholetext=True).where(is_small)
+    records = parse_files(small.selectExpr(*_FILE_IDENTITY, "value AS content"))
 
-    large = spark.read.text(str(path), lineSep="\n").where(~is_small)
+    large = spark.read.text(patterns, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
-    lines = large.select(
-        *file_identity(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(_parse_lines(lines))
+    position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no")
+    return records.unionByName(_parse_lines(large.selectExpr(*_FILE_IDENTITY, *position, "value AS line")))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     records = materialize(records_of_lines(lines))
     headers = records.groupBy("file_name").agg(F.min(F.struct("position", "record")).alias("header"))
-    layouts = headers.select(
-        "file_name", F.col("header.position").alias("header_position"), _header_layout(F.col("header.record"))
-    )
+    layouts = _with_header_layout(headers, "header.record").withColumn("header", F.col("header.position"))
     described = lookup_join(records, materialize(layouts), "file_name")
-    return _checked(described.withColumn("is_header", F.col("position") == F.col("header_position")))
+    return _checked(described.withColumn("is_header", F.col("position") == F.col("header")))
 
 
 def audit(records: DataFrame) -> DataFrame:
     """One row per file: its status, the used columns that it lacks, and its numbers of good and malformed records."""
-    counts = (F.col("file_status") == ACCEPTED) & ~F.col("is_header")
+    counts = f"file_status = '{ACCEPTED}' AND NOT is_header"
     return records.groupBy("file_id", "file_name", "file_status", "missing_columns").agg(
-        F.count_if(counts & F.col("problem").isNull()).alias("good_records"),
-        F.count_if(counts & F.col("problem").isNotNull()).alias("malformed_records"),
+        F.expr(f"count_if({counts} AND problem IS NULL) AS good_records"),
+        F.expr(f"count_if({counts} AND problem IS NOT NULL) AS malformed_records"),
     )
 
 
@@ -127,12 +120,11 @@ def land(records: DataFrame, output: OutputFolder) -> tuple[DataFrame, DataFrame
     ``landed/zone=raw`` gets the used columns of the well-formed records of accepted files. ``landed/zone=quarantine``
     gets the malformed records and all records of rejected files, as delivered and with their ``problem``.
     """
-    is_sound = F.col("problem").isNull()
-    routed = records.where(~(F.col("is_header") & (F.col("file_status") == ACCEPTED))).select(
+    routed = records.where(f"NOT (is_header AND file_status = '{ACCEPTED}')").selectExpr(
         "file_id",
-        *[F.when(is_sound, F.col(name)).alias(name) for name in EXPORT],
-        *[F.when(~is_sound, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS if name != "file_id"],
-        F.when(is_sound, "raw").otherwise("quarantine").alias("zone"),
+        *[f"if(problem IS NULL, {name}, NULL) AS {name}" for name in EXPORT],
+        *[f"if(problem IS NULL, NULL, {name}) AS {name}" for name in QUARANTINE_COLUMNS if name != "file_id"],
+        "if(problem IS NULL, 'raw', 'quarantine') AS zone",
     )
     landed = output.table("landed", routed, partition_by="zone")
     raw, quarantine = (landed.where(F.col("zone") == zone) for zone in ("raw", "quarantine"))

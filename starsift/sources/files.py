@@ -1,5 +1,6 @@
 """Small-file access on whatever file system a path names, with the session's Hadoop settings."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,11 +11,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A pattern for Spark's readers that matches only this path, even if it holds brackets or wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):

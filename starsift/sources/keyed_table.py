@@ -101,7 +101,7 @@ class KeyedTable:
         if len(folders) == 1:
             return folders[0]
         stacked = reduce(DataFrame.union, [rows.withColumn("step", F.lit(step)) for step, rows in enumerate(folders)])
-        return top_rows(stacked, self.keys, [F.desc("step")], 1).drop("step")
+        return top_rows(stacked, self.keys, ["step DESC"], 1).drop("step")
 
     def _merge_changes(self) -> None:
         """Merge the changes with each other. The base is rewritten only once they have outgrown it."""

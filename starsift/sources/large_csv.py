@@ -51,12 +51,12 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
 
     numbered = lines.withColumn("line_no", F.row_number().over(in_block)).withColumn(
-        "line", F.when(F.expr("block = 0 AND line_no = 1"), csv_text.without_byte_order_mark(line)).otherwise(line)
+        "line", F.when(F.expr("block = 0 AND line_no = 1"), csv_text.without_byte_order_mark("line")).otherwise(line)
     )
     states = numbered.withColumns(
         {
-            "if_closed": csv_text.ends_inside_quotes(line),
-            "if_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "if_closed": csv_text.ends_inside_quotes("line"),
+            "if_open": csv_text.ends_inside_quotes("""concat('"', line)"""),
         }
     )
 
@@ -85,5 +85,5 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
             "line": F.when(ends_with_crlf, F.left(line, F.length(line) - 1)).otherwise(line),
         }
     )
-    record = joined_in_order("line", F.struct("block", "line_no"), "\n").alias("record")
+    record = joined_in_order("line", "struct(block, line_no)", "\n").alias("record")
     return placed.groupBy(*_FILE, "position").agg(record).where(F.col("record") != "")

@@ -10,11 +10,12 @@ from starsift.schema import Layout, ddl
 from starsift.sources.files import Files, join
 from starsift.workspace import in_parallel, new_run_folder
 
-# RFC 4180 quoting. Naming the line end keeps the reader from rewriting CRLF inside quoted text.
+# RFC 4180 quoting. Left to its defaults, the reader would rewrite CRLF inside a text and swallow a NUL before a quote.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import fits_broadcast
 from starsift.schema import STORED_REVIEW
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.keyed_table import KeyedTable, Version
 from starsift.sources.parquet import open_parquet, read_parquet, require_columns
 
 _POSITION = "struct<batch_id: bigint, row_seq: bigint>"
@@ -53,6 +53,11 @@ class ReviewStore(KeyedTable):
         """The stored reviews, without lineage."""
         return self.read().select(*STORED_REVIEW)
 
+    def written_since(self, earlier: Version) -> DataFrame:
+        """The rows written after an earlier version. The base is not read unless it was rewritten in between."""
+        has_same_base = self.version.changes and self.version.base == earlier.base
+        return (self._changed_rows() if has_same_base else self.read()).where(f"written_in > {earlier.number}")
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose id is among ``rows``. For a small load the store is scanned but not shuffled."""
         ids = rows.select("review_id")

@@ -1,12 +1,12 @@
 """Streams that bring reviews in: cleaning raw rows, and upserting delivered files or scored rows into the store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.functions.text import title_and_text
+from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, store_rules, upserts
 from starsift.operators.scoring import Model
+from starsift.operators.store_rules import TEXT_LIMITS
 from starsift.plans.loads import working_store
 from starsift.schema import LABELLED_REVIEW, SCORED_REVIEW
 from starsift.sources import deliveries
@@ -16,15 +16,15 @@ from starsift.sources.store import ReviewStore
 from starsift.streaming import runtime
 from starsift.workspace import cached, in_parallel
 
+FILES_PER_MICRO_BATCH = 10_000
+
+_LISTED_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
 def start_cleaning(export: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Append each usable raw row to ``cleaned_reviews``, unless it duplicates an earlier one."""
     reviews = runtime.first_arrivals(cleaning.usable_rows(export).select("row_key", *LABELLED_REVIEW), "row_key")
-
-    def handle(rows: DataFrame, number: int) -> None:
-        runtime.append(output, "cleaned_reviews", rows, number)
-
-    return runtime.start(reviews.drop("row_key"), handle, output, "cleaning", every)
+    return runtime.start_appending(reviews.drop("row_key"), output, "cleaned_reviews", every)
 
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,26 +35,37 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files delivered to a folder, as a stream for ``start_file_loading``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", runtime.BYTES_PER_MICRO_BATCH)
-    return reader.text(str(path), wholetext=True).select(*deliveries.file_identity(), F.col("value").alias("content"))
+    """The ``path`` of each file delivered to a folder, as a stream for ``start_file_loading``."""
+    reader = runtime.file_source(spark, _LISTED_FILE).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
+    return reader.format("binaryFile").load(str(path)).select("path")
+
+
+def _records_of(files: DataFrame) -> DataFrame:
+    """Files named by their path are read afresh, so that many tasks can share a large one."""
+    if "content" in files.columns:
+        return deliveries.parse_files(files)
+    return deliveries.read_csv_files(files.sparkSession, [row.path for row in files.collect()])
 
 
 def start_file_loading(
     files: DataFrame, model: Model, store: str, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Parse, clean, score and upsert delivered CSV files. A late file never overwrites the rows of a newer one."""
+    """Parse, clean, score and upsert delivered CSV files. A late file never overwrites the rows of a newer one.
+
+    ``files`` is a stream of the table ``export_files``, or comes from ``watch_csv_folder``.
+    """
 
     def handle(arrived: DataFrame, number: int) -> None:
         spark = arrived.sparkSession
         landing = OutputFolder(spark, output.path(f"deliveries/micro_batch={number}"))
-        raw, _ = deliveries.land(deliveries.parse_files(arrived), landing)
-        with cached(cleaning.clean(raw, [*LABELLED_REVIEW, "file_id"])) as reviews:
-            scored = model.score(store_rules.storable(reviews), title_and_text())
+        raw, _ = deliveries.land(_records_of(arrived), landing)
+        with cached(cleaning.usable_rows(raw).select(*LABELLED_REVIEW, "file_id")) as reviews:
+            scored = model.score(store_rules.storable(reviews, TEXT_LIMITS), TITLE_AND_TEXT)
+            refused = store_rules.refused(reviews, TEXT_LIMITS)
             in_parallel(
                 spark,
                 lambda: upserts.upsert_reviews(ReviewStore(spark, store), scored),
-                lambda: runtime.append(output, "quarantine/refused_reviews", store_rules.refused(reviews), number),
+                lambda: runtime.append(output, "quarantine/refused_reviews", refused, number),
             )
 
     return runtime.start(files, handle, output, "file_loading", every)

@@ -1,7 +1,6 @@
 """Streams that keep report tables current as reviews are stored. No review is too late for them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import products, rollups, terms
@@ -27,8 +26,8 @@ def start_monthly_rollup(
     reviews: DataFrame, output: OutputFolder, every: str | None = None, min_reviews: int = MIN_REVIEWS
 ) -> StreamingQuery:
     """Keep the sentiment mix per category and month. Only the months that an arrival touches are written."""
-    is_reportable = (F.col("review_count") >= min_reviews).alias("is_reportable")
-    months = rollups.monthly_tally(reviews, "category").select("*", *rollups.percentages(), is_reportable)
+    counts = rollups.with_ratios(rollups.monthly_tally(reviews, "category"))
+    months = counts.selectExpr(*_MONTH_KEYS, *_MONTH_MEASURES, f"review_count >= {min_reviews:d} AS is_reportable")
 
     def handle(updated: DataFrame, _: int) -> None:
         monthly_table(updated.sparkSession, output).upsert(updated)
@@ -86,6 +85,7 @@ def start_negative_terms(
     """
     totals = terms.term_totals(terms.complaints(reviews), "review_text", stop_words)
 
+    @runtime.on_cached_rows
     def handle(updated: DataFrame, _: int) -> None:
         table = terms_table(updated.sparkSession, output)
         contenders = updated.unionByName(table.read().drop("term_rank").join(updated, "term", "left_anti"))

@@ -7,16 +7,20 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starsift.functions.term_batches import first_of_group
 from starsift.schema import INPUT_TABLES, Layout, ddl
 from starsift.sources import tables
 from starsift.sources.files import Files
 from starsift.sources.outputs import OutputFolder
-from starsift.sources.parquet import no_rows, read_parquet
+from starsift.sources.parquet import no_rows, open_parquet, require_columns
 from starsift.workspace import cached
 
+# Takes the new or updated rows of a micro-batch, and its number.
+Handler = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in micro-batches of about this size, so a failure never costs more than one of them.
 BYTES_PER_MICRO_BATCH = 128 * 1024**3
 
@@ -26,17 +30,23 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def file_source(spark: SparkSession, layout: Layout) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores those dated a week before the newest one."""
+    return spark.readStream.schema(ddl(layout)).option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream with its declared columns. Files added to the table's folder are new arrivals."""
     path, layout = tables.table_path(data_dir, name), INPUT_TABLES[name]
-    read_parquet(spark, path, layout)
+    require_columns(open_parquet(spark, path), layout, path)
     if Files(spark).is_file(path):
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    return spark.readStream.schema(ddl(layout)).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(path)
+    return file_source(spark, layout).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -46,32 +56,39 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     rows. A flood of copies then does not end up in a single task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(first_of_group([batch[key]], batch.num_rows) == np.arange(batch.num_rows))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(first_of_group([keys], len(keys)) == np.arange(len(keys)))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: OutputFolder, name: str, every: str | None
-) -> StreamingQuery:
-    """Pass the new or updated rows of each micro-batch, with its number, to ``handle``.
+def start(stream: DataFrame, handle: Handler, output: OutputFolder, name: str, every: str | None) -> StreamingQuery:
+    """Pass each micro-batch to ``handle``. After a failure the last one comes again, so it must be safe to repeat.
 
     The query looks for arrivals at the interval ``every``, such as '1 minute', or ends when it has caught up if that is
-    None. After a failure the last micro-batch is handled again, so ``handle`` must be safe to repeat.
+    None.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _launch(stream.sparkSession, writer, output.path(f"checkpoints/{name}"), every)
+
+
+def start_appending(stream: DataFrame, output: OutputFolder, name: str, every: str | None) -> StreamingQuery:
+    """Add each row to the named table exactly once. ``every`` is as for ``start``."""
+    writer = stream.writeStream.format("parquet").option("path", output.path(name))
+    return _launch(stream.sparkSession, writer, output.path(f"checkpoints/{name}"), every)
+
 
-    def handle_once(rows: DataFrame, number: int) -> None:
+def on_cached_rows(handle: Handler) -> Handler:
+    """For a handler that reads a stateful stream's rows several times: update the state once, and keep the rows."""
+
+    def handle_cached(rows: DataFrame, number: int) -> None:
         with cached(rows):
-            # Counting also takes every partition through Spark's stateful operators, which only then save their state.
+            # Counting takes every partition through Spark's stateful operators, which only then save their state.
             if rows.count():
                 handle(rows, number)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path(f"checkpoints/{name}"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.foreachBatch(handle_once).start()
+    return handle_cached
 
 
 def append(output: OutputFolder, name: str, rows: DataFrame, number: int) -> None:
@@ -80,12 +97,18 @@ def append(output: OutputFolder, name: str, rows: DataFrame, number: int) -> Non
 
 
 def read_appended(output: OutputFolder, name: str, layout: Layout) -> DataFrame:
-    """All rows that ``append`` has added to a table."""
+    """All rows that ``append`` or ``start_appending`` has added to a table."""
     if not Files(output.spark).exists(output.path(name)):
         return no_rows(output.spark, layout)
     return output.spark.read.schema(ddl(layout)).parquet(output.path(name)).select(*layout)
 
 
+def _launch(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _session_defaults(spark, _STATE_DEFAULTS):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a starting query takes to copy them."""

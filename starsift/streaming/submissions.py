@@ -33,6 +33,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append one prediction per submission to ``predictions``, and quarantine the blank ones."""
 
+    @runtime.on_cached_rows
     def handle(rows: DataFrame, number: int) -> None:
         scored = model.score(rows.where(~is_blank("review_text")), "review_text").select(*PREDICTION)
         in_parallel(
@@ -83,6 +84,7 @@ def start_daily_counts(
         both = join_null_safe(table.read(), days, table.keys, "left_semi").union(counts)
         table.upsert(both.groupBy(table.keys).agg(*[F.sum(n).alias(n) for n in rollups.COUNTS]), micro_batch=number)
 
+    @runtime.on_cached_rows
     def handle(rows: DataFrame, number: int) -> None:
         in_parallel(
             rows.sparkSession,

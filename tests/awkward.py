@@ -35,7 +35,7 @@ TEXTS = [
 PRODUCTS = ["Kettle"] * 6 + ["kettle", " Kettle ", "Lamp 'x' 100%_", "Ünit", "\N{FULLWIDTH TILDE}", "😀 Toy"]
 BRANDS = ["Acme"] * 3 + ["ACME", "Acmé", "Acme\N{COMBINING ACUTE ACCENT}", " Acme", "Zeta", "", NO_BREAK, None, None]
 CATEGORIES = ["Kitchen"] * 2 + ["Home, Garden", "Attic", "kitchen", "", "", " ", None, None]
-RATINGS = [*"1234555", *"1234555", "5.0", " 4 ", "03", "+2", "3.00", "4.5", "10", "0", "-1", "NaN", "5d", "5\n", "", None]
+RATINGS = [*"1234555" * 2, "5.0", " 4 ", "03", "+2", "3.00", "4.5", "10", "0", "-1", "NaN", "5d", "5\n", "", None]
 DATES = 4 * ["2024-03-25", "2024-03-25T00:00:00.000Z", " 2024-02-29 23:59:59 ", "2024-01-31T23:59:59.9999999999"] + [
     "2024-03-01T05:29:59+05:30",
     "2024-03-01T05:30:00+05:30",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,36 @@ def batch_row(batch_id: int, row_seq: int, review_id: str | None, **values) -> d
     return stored_row(review_id, rating=5.0, batch_id=batch_id, row_seq=row_seq, sent_at=sent_at) | values
 
 
+def submission(submission_id: int, review_text: str | None, **values) -> dict:
+    """A new review text that arrives on time."""
+    row = {"submitted_at": NOON, "received_at": NOON, "product": "Kettle"}
+    return row | {"submission_id": submission_id, "review_text": review_text} | values
+
+
+def opinions(count: int, seed: int = 1) -> list[dict]:
+    """Stored reviews whose wording mostly follows their label, with a few that have no usable word at all."""
+    draw = random.Random(seed)
+    moods = {"Negative": "poor broken awful leaks", "Neutral": "okay average fair", "Positive": "great love best good"}
+    filler = "the kettle lid box is not very loud week gift".split()
+    rows = []
+    for number in range(count):
+        label = draw.choices(list(moods), [2, 1, 7])[0]
+        mood = moods[label if draw.random() < 0.85 else draw.choice(list(moods))].split()
+        text = " ".join(draw.sample(draw.choices(mood, k=2) + draw.choices(filler, k=3), 5))
+        text = text if number % 25 else draw.choice(["", "\n", "www.shop.example", "日本語"])
+        rows.append(stored_row(f"id{number}", sentiment=label, review_title=None, review_text=text))
+    return rows
+
+
+def as_export(reviews: list[dict]) -> list[dict]:
+    """Raw rows with the texts and labels of stored reviews."""
+    stars = {"Negative": "1", "Neutral": "3", "Positive": "5"}
+    return [
+        raw_row(id=row["review_id"], reviews_text=row["review_text"], reviews_rating=stars[row["sentiment"]])
+        for row in reviews
+    ]
+
+
 def csv_file(rows: list[dict], columns=tuple(EXPORT), **dialect) -> str:
     """Raw rows as the text of a delivered file."""
     text = io.StringIO()

@@ -19,6 +19,7 @@ ORDERED = {
     "brand_negative_percentage",
     "product_category_counts",
     "product_directory",
+    "product_list",
 }
 
 

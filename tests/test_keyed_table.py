@@ -1,0 +1,68 @@
+"""Writes to a keyed table appear whole or not at all."""
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from starsift.errors import ConcurrentWriteError
+from starsift.sources import keyed_table
+from starsift.sources.keyed_table import KeyedTable
+
+
+@pytest.fixture
+def open_table(spark, tmp_path):
+    return lambda number=None: KeyedTable(spark, tmp_path, {"key": "string", "value": "int"}, ["key"], number)
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda values: spark.createDataFrame(list(values.items()), "key string, value int").coalesce(1)
+
+
+def contents(table: KeyedTable) -> dict:
+    read = table.read().collect()
+    assert len(read) == len(dict(read))
+    return dict(read)
+
+
+def test_an_upsert_replaces_its_keys_null_included_and_earlier_versions_stay_readable(open_table, rows):
+    assert contents(open_table()) == {}
+    open_table().overwrite(rows({"a": 1, "": 1, None: 1}), source="first")
+    open_table().upsert(rows({None: 2, "b": 2}))
+    open_table().upsert(rows({"b": None}), step=3)
+
+    assert contents(open_table()) == {"a": 1, "": 1, None: 2, "b": None}
+    assert open_table().version.progress == {"source": "first", "step": 3}
+    assert contents(open_table(1)) == {"a": 1, "": 1, None: 1}
+
+
+def test_a_write_that_fails_or_is_not_published_stays_invisible(spark, open_table, rows):
+    open_table().overwrite(rows({"a": 1}))
+    open_table().stage(rows({"a": 2}))
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        open_table().upsert(spark.range(8).selectExpr("id AS key", "if(id = 7, raise_error('broken'), 3) AS value"))
+    assert contents(open_table()) == {"a": 1}
+
+
+def test_of_two_writers_of_one_version_the_second_is_refused(open_table, rows):
+    first, second = open_table(), open_table()
+    first.upsert(rows({"a": 1}))
+    with pytest.raises(ConcurrentWriteError):
+        second.upsert(rows({"b": 2}))
+    assert contents(open_table()) == {"a": 1}
+
+
+@pytest.mark.parametrize(("base_rows", "keeps_base"), [(5_000, True), (1, False)])
+def test_piled_up_changes_are_merged_and_only_a_small_base_is_rewritten(
+    open_table, rows, monkeypatch, base_rows, keeps_base
+):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+    expected = {str(number): number for number in range(base_rows)}
+    open_table().overwrite(rows(expected))
+    for step in range(3):
+        change = {"0": -step, f"new {step}": step}
+        open_table().upsert(rows(change))
+        expected |= change
+
+    assert contents(open_table()) == expected
+    assert len(open_table().version.changes) <= 1
+    assert (open_table().version.base == open_table(1).version.base) == keeps_base
