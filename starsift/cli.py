@@ -7,6 +7,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from starsift import catalog
@@ -26,7 +27,7 @@ from starsift.streaming import intake
 _OPTIONS = {
     "export": "raw export: a Parquet table, a CSV file or a folder of CSV files",
     "csv": "folder of delivered CSV files",
-    "stop-words": "stop word list: a Parquet table with the column 'word', or a .txt file with a word per line",
+    "stop-words": "a Parquet table with the column 'word', or a .txt file with a word per line; default: Spark's list",
     "output": "folder for the results",
     "store": "the review store",
     "model": "folder of a saved model",
@@ -46,9 +47,13 @@ def _print_json(document: dict) -> None:
     print(json.dumps(document, indent=2))
 
 
+def _stop_words(spark: SparkSession, path: str | None) -> list[str]:
+    return read_stop_words(spark, path) if path else StopWordsRemover.loadDefaultStopWords("english")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean an export, train and evaluate the model and write reports; with --store, also store the reviews."""
-    stop_words = read_stop_words(spark, args.stop_words)
+    stop_words = _stop_words(spark, args.stop_words)
     run = export_runs.run_export(spark, args.export, stop_words, args.output, args.store, seed=args.seed)
     _print_json(run.metrics.first().asDict() | (run.store_report or {}))
     return int(run.store_report is not None and run.store_report["status"] == upserts.ROLLED_BACK)
@@ -56,7 +61,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write rollups, complaint terms, chart series and the insight report for a review store."""
-    reports.analyse_store(spark, args.store, read_stop_words(spark, args.stop_words), args.output, args.min_reviews)
+    reports.analyse_store(spark, args.store, _stop_words(spark, args.stop_words), args.output, args.min_reviews)
     print(OutputFolder(spark, args.output).path(reports.REPORT_FILE))
 
 
@@ -152,8 +157,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=name in required, help=_OPTIONS[name])
         return command
 
-    add(_train, ["export", "stop-words", "output"], ["store"]).add_argument("--seed", type=int, default=DEFAULT_SEED)
-    add(_analyse, ["store", "stop-words", "output"]).add_argument("--min-reviews", type=int, default=MIN_REVIEWS)
+    add(_train, ["export", "output"], ["stop-words", "store"]).add_argument("--seed", type=int, default=DEFAULT_SEED)
+    add(_analyse, ["store", "output"], ["stop-words"]).add_argument("--min-reviews", type=int, default=MIN_REVIEWS)
     add(_score, ["model", "submissions", "output"])
     add(_predict, ["model"]).add_argument("text")
     add(_ingest, ["csv", "output"])

@@ -79,10 +79,11 @@ def clean(export: DataFrame, columns: Iterable[str] = tuple(LABELLED_REVIEW)) ->
     return usable_rows(export).select(*dict.fromkeys(["row_key", *columns])).distinct().select(*columns)
 
 
-def one_per_review_id(reviews: DataFrame) -> DataFrame:
-    """The row that represents each review_id: the greatest brand, then the greatest category."""
+def one_per_review_id(reviews: DataFrame, *first_by: str) -> DataFrame:
+    """The row that represents each review_id: the greatest in the columns ``first_by``, then by brand and category."""
     present = reviews.columns
-    return top_rows(reviews, ["review_id"], [f"{name} DESC" for name in VARIANT_ORDER if name in present], 1)
+    order = [f"{name} DESC" for name in (*first_by, *VARIANT_ORDER) if name in present]
+    return top_rows(reviews, ["review_id"], order, 1)
 
 
 def funnel(export: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins: balanced when one key holds a large share of the rows, null-safe, or onto a fixed list of keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,9 @@ def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str], how: str
     """A semi or anti join in which a null key matches a null key."""
     other_keys = others.selectExpr(*[f"{key} AS other_{key}" for key in keys])
     return rows.join(other_keys, F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys)), how)
+
+
+def with_every_key(counts: DataFrame, key: str, values: list) -> DataFrame:
+    """One row of ``counts`` for each of a fixed list of key values, with zeros where it has none."""
+    listed = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(key))
+    return listed.join(counts, key, "left").fillna(0)

@@ -1,14 +1,12 @@
 """Exact profiles of a raw export: completeness, dates, duplicates and recurring texts."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import percentage
-from starsift.functions.parsing import flag, iso_day, vote_count
-from starsift.functions.rows import fingerprint
+from starsift.functions.parsing import filled, flag, iso_day, vote_count
+from starsift.functions.rows import as_rows, computed_once, fingerprint
+from starsift.operators.joins import with_every_key
 
 # Rows that agree in these columns are the same review, whoever collected it.
 REVIEW_CONTENT = ("name", "reviews_text", "reviews_title", "reviews_rating", "reviews_date")
@@ -21,11 +19,6 @@ def all_values(export: DataFrame) -> list[str]:
     return [f"string(`{name.replace('`', '``')}`)" for name in export.columns]
 
 
-def _copies(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The ``count`` of each distinct combination of the values. Only fingerprints are shuffled."""
-    return rows.groupBy(fingerprint(*values)).count()
-
-
 def column_profile(export: DataFrame) -> DataFrame:
     """Missing values, distinct values and greatest length of every column, from one scan."""
     cells = export.selectExpr(f"posexplode(array({', '.join(all_values(export))})) AS (place, value)")
@@ -41,9 +34,8 @@ def column_profile(export: DataFrame) -> DataFrame:
             F.expr("max(length(value)) AS max_length"),
         )
     )
-    names = F.posexplode(F.lit(export.columns)).alias("place", "column_name")
-    listed = export.sparkSession.range(1, numPartitions=1).select(names)
-    return listed.join(columns, "place", "left").drop("place").fillna(0)
+    named = columns.withColumn("column_name", F.get(F.lit(export.columns), "place")).drop("place")
+    return with_every_key(named, "column_name", export.columns)
 
 
 def export_profile(export: DataFrame) -> DataFrame:
@@ -51,19 +43,18 @@ def export_profile(export: DataFrame) -> DataFrame:
     values, present = all_values(export), export.columns
     export = export.selectExpr("*", *[f"string(NULL) AS {name}" for name in REVIEW_CONTENT if name not in present])
     missing = {"names": "name", "ratings": "reviews_rating", "dates": "reviews_date", "texts": "reviews_text"}
-    parts = [
-        export.selectExpr("count(*) AS row_count", "count(DISTINCT nullif(name, '')) AS product_count"),
-        export.withColumn("day", iso_day("reviews_date")).selectExpr(
-            *[f"count_if(coalesce({column}, '') = '') AS missing_{kind}" for kind, column in missing.items()],
-            "count_if(reviews_date != '' AND day IS NULL) AS invalid_dates",
-            "min(day) AS first_date",
-            "max(day) AS last_date",
-        ),
-        _copies(export, values).selectExpr("coalesce(sum(count - 1), 0) AS duplicate_rows"),
-        _copies(export, REVIEW_CONTENT).selectExpr("coalesce(sum(count - 1), 0) AS duplicate_reviews"),
-    ]
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    return stacked.selectExpr(*[f"max({name}) AS {name}" for name in stacked.columns])
+    derived = {"day": iso_day("reviews_date"), "row_key": fingerprint(*values), "content": fingerprint(*REVIEW_CONTENT)}
+    gaps = {f"lacks_{kind}": F.expr(f"coalesce({column}, '') = ''") for kind, column in missing.items()}
+    return export.select(computed_once(product=filled("name"), **derived, **gaps)).selectExpr(
+        "count(*) AS row_count",
+        "count(DISTINCT product) AS product_count",
+        *[f"count_if(lacks_{kind}) AS missing_{kind}" for kind in missing],
+        "count_if(day IS NULL AND NOT lacks_dates) AS invalid_dates",
+        "min(day) AS first_date",
+        "max(day) AS last_date",
+        "count(*) - count(DISTINCT row_key) AS duplicate_rows",
+        "count(*) - count(DISTINCT content) AS duplicate_reviews",
+    )
 
 
 def _with_text(export: DataFrame) -> DataFrame:
@@ -71,20 +62,16 @@ def _with_text(export: DataFrame) -> DataFrame:
 
 
 def repetition_profile(export: DataFrame) -> DataFrame:
-    """How often texts recur: across the export, and within one product and rating."""
+    """How often texts recur: across the export, and within one product and rating. Only fingerprints are shuffled."""
     groupings = {"text": ["reviews_text"], "product_rating_text": ["name", "reviews_rating", "reviews_text"]}
-    parts = [
-        _copies(_with_text(export), columns)
-        .where("count > 1")
-        .selectExpr(
-            f"'{grouping}' AS grouped_by",
-            "count(*) AS repeated_groups",
-            "coalesce(sum(count), 0) AS rows_in_groups",
-            "coalesce(sum(count - 1), 0) AS extra_rows",
-        )
-        for grouping, columns in groupings.items()
-    ]
-    return reduce(DataFrame.union, parts)
+    keys = [{"grouped_by": F.lit(name), "key": fingerprint(*columns)} for name, columns in groupings.items()]
+    repeated = _with_text(export).select(as_rows(*keys)).groupBy("grouped_by", "key").count().where("count > 1")
+    totals = repeated.groupBy("grouped_by").agg(
+        F.expr("count(*) AS repeated_groups"),
+        F.expr("sum(count) AS rows_in_groups"),
+        F.expr("sum(count - 1) AS extra_rows"),
+    )
+    return with_every_key(totals, "grouped_by", list(groupings))
 
 
 def repeated_texts(export: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from starsift.functions.calendar import month_name, month_start
 from starsift.functions.measures import percentage, rounded_ratio, share
 from starsift.functions.rows import as_rows
 from starsift.functions.text import folded
+from starsift.operators.joins import with_every_key
 from starsift.operators.ranking import sort_keys, top_rows
 from starsift.schema import LABELS, MIN_REVIEWS
 
@@ -27,7 +28,7 @@ MEASURES = {
     "rating_tenths": "sum(bigint(rint(double(rating) * 10)))",
 }
 
-STAR_RATINGS = range(1, 6)
+STAR_RATINGS = [1, 2, 3, 4, 5]
 
 
 def measures(reviews: DataFrame) -> list[Column]:
@@ -135,10 +136,9 @@ def largest_groups(reviews: DataFrame, key: str, limit: int) -> DataFrame:
 
 def rating_crosstab(reviews: DataFrame) -> DataFrame:
     """The label counts and the percentage of each whole star rating, absent ones included."""
-    stars = reviews.sparkSession.range(STAR_RATINGS.start, STAR_RATINGS.stop, numPartitions=1).toDF("rating")
-    counts = stars.join(tally(reviews, "rating"), "rating", "left").fillna(0)
+    counts = with_every_key(tally(reviews, "rating"), "rating", STAR_RATINGS)
     of_all = percentage("review_count", "sum(review_count) OVER ()")
-    return counts.selectExpr("int(rating) AS rating", *COUNTS).withColumn("percentage", of_all).orderBy("rating")
+    return counts.select("rating", *COUNTS).withColumn("percentage", of_all).orderBy("rating")
 
 
 def detailed_category_rollup(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:

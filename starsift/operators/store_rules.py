@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import with_every_key
 from starsift.schema import LABELS
 
 # Rule names, each with the SQL condition under which the rule is broken.
@@ -72,8 +73,7 @@ def rule_counts(offending: DataFrame) -> DataFrame:
         .groupBy("rule_name")
         .agg(F.count("*").alias("row_count"), F.count_distinct("batch_id").alias("batch_count"))
     )
-    names = F.explode(F.lit([*RULES, DUPLICATE_KEY])).alias("rule_name")
-    return offending.sparkSession.range(1, numPartitions=1).select(names).join(counts, "rule_name", "left").fillna(0)
+    return with_every_key(counts, "rule_name", [*RULES, DUPLICATE_KEY])
 
 
 def audit(reviews: DataFrame) -> DataFrame:

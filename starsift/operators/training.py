@@ -76,7 +76,7 @@ def train_each(
         raise TrainingError("Training needs at least one term that occurs in two reviews.")
     weights = dict(sorted(weights.items()))
 
-    blocks = _feature_blocks(reviews, vocabulary, list(weights)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _feature_blocks(reviews, vocabulary, list(weights)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         problem = _Problem(blocks, weights, len(vocabulary))
         models, point = {}, problem.origin

@@ -1,21 +1,22 @@
 """Merging scored reviews into the review store.
 
 Applying rows one after another is the same as letting the last row of each id give its values and the first its
-``created_at``. Both are aggregates, so a load of any number of batches is one shuffle, a much repeated id collapses
-before that shuffle, and the order of arrival does not matter.
+``created_at``. So a load of any number of batches shuffles its rows once, a much repeated id collapses before that
+shuffle, and the order of arrival does not matter. Of the store, a load reads the keys and lineage, not the texts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import store_rules
-from starsift.operators.cleaning import VARIANT_ORDER
+from starsift.operators.cleaning import one_per_review_id
 from starsift.operators.joins import lookup_join
+from starsift.operators.ranking import top_rows
 from starsift.schema import SCORED_REVIEW
 from starsift.sources.keyed_table import Version
 from starsift.sources.parquet import conform, no_rows
-from starsift.sources.store import ReviewStore
-from starsift.workspace import cached, in_parallel, materialize
+from starsift.sources.store import LINEAGE, ReviewStore
+from starsift.workspace import in_parallel, materialize
 
 COMMITTED, ROLLED_BACK = "committed", "rolled_back"
 BATCH_VERDICT = {
@@ -26,69 +27,79 @@ BATCH_VERDICT = {
     "processed_rows": "bigint",
 }
 
-_REVIEW_VALUES = [name for name in SCORED_REVIEW if name != "review_id"]
 
-
-def _stamped(store: ReviewStore, rows: DataFrame) -> DataFrame:
-    """Rows in the store's layout, as its next version would insert them."""
+def _as_inserted(store: ReviewStore, scored: DataFrame) -> DataFrame:
+    """Reviews in the store's layout, as its next version would insert them."""
     next_version = F.lit(store.version.number + 1)
-    return conform(rows.withColumns({"inserted_in": next_version, "written_in": next_version}), store.layout)
-
-
-def _merged(store: ReviewStore, incoming: DataFrame, *precedence: str) -> DataFrame:
-    """One row per id of ``incoming``, as the store must hold it afterwards.
-
-    The row with the greatest value in the lineage column ``precedence`` wins, and an incoming row wins a tie. Only the
-    keys and lineage of the store are read, not its texts: where the stored row wins, ``is_incoming`` is false and the
-    review's values are null.
-    """
-    stored = conform(store.matching(incoming).drop(*_REVIEW_VALUES), store.layout)
-    rows = stored.selectExpr("*", "false AS is_incoming").union(_stamped(store, incoming).selectExpr("*", "true"))
-
-    ranking = dict.fromkeys([*precedence, "is_incoming", *VARIANT_ORDER, *_REVIEW_VALUES, "last_write", "file_id"])
-    # A stored row stays the first one, unless it came from a batch and a row of an earlier batch turns up late.
-    first = "min(struct(is_incoming AND first_write IS NULL, first_write, inserted_in, created_at))"
-    merged = rows.groupBy("review_id").agg(
-        F.expr(f"max(struct({', '.join(ranking)})) AS last_row"),
-        F.expr(f"{first} AS first_row"),
-        F.expr("max(written_in) AS written_in"),
-        F.expr("max(times_written) AS times_written"),
-    )
-    return merged.select("*", "last_row.*", "first_row.*").selectExpr(*store.layout, "is_incoming")
+    stamps = {"created_at": F.current_timestamp(), "inserted_in": next_version, "written_in": next_version}
+    return conform(scored.withColumns(stamps), store.layout)
 
 
-def upsert_reviews(store: ReviewStore, scored: DataFrame) -> None:
-    """Insert or overwrite storable scored reviews. With a ``file_id``, no row overwrites one from a later file."""
-    precedence = ["file_id"] if "file_id" in scored.columns else []
-    merged = _merged(store, scored.withColumn("created_at", F.current_timestamp()), *precedence)
-    store.upsert(merged.where("is_incoming"))
+def _stored_lineage(store: ReviewStore, incoming: DataFrame) -> DataFrame:
+    """For each incoming id that the store holds, a struct ``stored`` with its time of creation and lineage."""
+    return store.matching(incoming).select("review_id", F.struct("created_at", *LINEAGE).alias("stored"))
 
 
 def append_reviews(store: ReviewStore, scored: DataFrame) -> DataFrame:
     """Add storable scored reviews with distinct ids that the store lacks, and return them as stored."""
-    folder = store.stage(_stamped(store, scored.withColumn("created_at", F.current_timestamp())))
+    folder = store.stage(_as_inserted(store, scored))
     store.publish(store.with_changes(folder))
     return store.read_folder(folder)
 
 
-def _merged_batch_rows(store: ReviewStore, rows: DataFrame) -> DataFrame:
-    position = F.struct("batch_id", "row_seq")
-    positioned = rows.withColumns({"first_write": position, "last_write": position, "created_at": F.col("sent_at")})
-    return _merged(store, positioned, "last_write")
+def upsert_reviews(store: ReviewStore, scored: DataFrame) -> None:
+    """Insert or overwrite storable scored reviews. With a ``file_id``, no row overwrites one from a later file."""
+    winners = one_per_review_id(_as_inserted(store, scored), "file_id")
+    matched = winners.join(_stored_lineage(store, scored), "review_id", "left")
+    kept_on_overwrite = {
+        name: F.expr(f"if(stored IS NULL, {name}, stored.{name})")
+        for name in ("created_at", "inserted_in", "first_write", "times_written")
+    }
+    store.upsert(matched.where("(stored.file_id > file_id) IS NOT TRUE").withColumns(kept_on_overwrite))
+
+
+def _lineage_after(store: ReviewStore, rows: DataFrame, count_batches: bool) -> DataFrame:
+    """The lineage that batch rows give their ids. ``came_late`` marks the ids for which the store has a later row."""
+    writes = rows.groupBy("review_id", "batch_id").agg(
+        F.expr("min(row_seq) AS first_seq"),
+        F.expr("max(row_seq) AS last_seq"),
+        F.expr("min_by(sent_at, row_seq) AS sent_at"),
+    )
+    spans = writes.groupBy("review_id").agg(
+        F.expr("struct(min(batch_id) AS batch_id, min_by(first_seq, batch_id) AS row_seq) AS earliest"),
+        F.expr("struct(max(batch_id) AS batch_id, max_by(last_seq, batch_id) AS row_seq) AS latest"),
+        F.expr("min_by(sent_at, batch_id) AS sent_at"),
+        F.expr("count(*) AS batches"),
+    )
+    # A stored review keeps its time of creation, unless a batch inserted it and a row of an earlier one turns up.
+    creates = "stored IS NULL OR earliest < stored.first_write"
+    times_written = "coalesce(stored.times_written, 0) + batches" if count_batches else "stored.times_written"
+    next_version = store.version.number + 1
+    return spans.join(_stored_lineage(store, rows), "review_id", "left").selectExpr(
+        "review_id",
+        f"if({creates}, sent_at, stored.created_at) AS created_at",
+        f"if({creates}, earliest, stored.first_write) AS first_write",
+        f"if(stored IS NULL, {next_version}, stored.inserted_in) AS inserted_in",
+        f"{next_version} AS written_in",
+        f"{times_written} AS times_written",
+        "stored.last_write > latest AS came_late",
+    )
 
 
-def _stage_merged(store: ReviewStore, merged: DataFrame) -> str:
-    """Stage merged batch rows. A late row that loses to a stored one still changes that row's lineage."""
-    with cached(merged):
-        rows, came_late = merged.where("is_incoming"), merged.where("NOT is_incoming").drop(*_REVIEW_VALUES)
-        if came_late.count():
-            rows = rows.unionByName(store.matching(came_late).select(*SCORED_REVIEW).join(came_late, "review_id"))
-        return store.stage(conform(rows, store.layout))
+def _stage_batch_rows(store: ReviewStore, rows: DataFrame, count_batches: bool) -> str:
+    """Stage the reviews that batch rows write. Rows that came late change only the lineage of the stored review."""
+    lineage = materialize(_lineage_after(store, rows, count_batches))
+    contenders = rows.selectExpr(*SCORED_REVIEW, "struct(batch_id, row_seq) AS last_write")
+    came_late = lineage.where("came_late")
+    if not came_late.isEmpty():
+        contenders = contenders.union(store.matching(came_late).select(contenders.columns))
+    winners = top_rows(contenders, ["review_id"], ["last_write DESC"], 1)
+    return store.stage(conform(winners.join(lineage, "review_id"), store.layout))
 
 
 def upsert_batch_rows(store: ReviewStore, rows: DataFrame) -> None:
     """Apply storable rows of write batches as if in (batch_id, row_seq) order. Applying a row again changes nothing."""
-    store.publish(store.with_changes(_stage_merged(store, _merged_batch_rows(store, rows))))
+    store.publish(store.with_changes(_stage_batch_rows(store, rows, count_batches=False)))
 
 
 def load_action(since: int) -> Column:
@@ -128,14 +139,11 @@ def prepare_batches(store: ReviewStore, batches: DataFrame) -> Version | None:
     verdicts = materialize(batch_verdicts(batches).join(settled, "batch_id", "left_anti"))
     if verdicts.isEmpty():
         return None
-
-    def stage_changes() -> str:
-        rows = _committed_rows(batches, verdicts)
-        writes = rows.groupBy("review_id").agg(F.count_distinct("batch_id").alias("batches"))
-        merged = _merged_batch_rows(store, rows).join(writes, "review_id")
-        return _stage_merged(store, merged.withColumn("times_written", F.expr("coalesce(times_written, 0) + batches")))
-
-    changes, ledger = in_parallel(store.spark, stage_changes, lambda: store.stage(settled.union(verdicts)))
+    changes, ledger = in_parallel(
+        store.spark,
+        lambda: _stage_batch_rows(store, _committed_rows(batches, verdicts), count_batches=True),
+        lambda: store.stage(settled.union(verdicts)),
+    )
     return store.with_changes(changes, settled_batches=ledger)
 
 

@@ -19,7 +19,8 @@ def export_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
     exports = {name: tables.whole_export(spark, data_dir, name) for name in names}
     current, legacy = (profiling.export_profile(exports[n]).select(F.lit(n).alias("export_name"), "*") for n in names)
     profiles = materialize(current.union(legacy))
-    report = {row.export_name: row.asDict() for row in profiles.collect()}
+    dates_as_text = {name: F.col(name).cast("string") for name in ("first_date", "last_date")}
+    report = {row.export_name: row.asDict() for row in profiles.withColumns(dates_as_text).collect()}
     for name, export in exports.items():
         report[name]["lacking_columns"] = [column for column in EXPORT if column not in export.columns]
     OutputFolder(spark, output_dir).json("export_profile.json", report)

@@ -19,8 +19,8 @@ from starsift.workspace import materialize
 
 ACCEPTED = "accepted"
 
-# Larger files are read in blocks, by many tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The work on a larger file is shared by many tasks.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 QUARANTINE_COLUMNS = ("file_id", "file_name", "problem", "missing_columns", "record")
 
@@ -39,7 +39,7 @@ def _with_header_layout(files: DataFrame, header: str) -> DataFrame:
     status = f"""
         CASE WHEN names IS NULL THEN 'empty' WHEN {each_once} AND NOT is_cut THEN '{ACCEPTED}' ELSE 'bad_header' END
     """
-    read = computed_once(names=csv_text.field_values(header), is_cut=csv_text.ends_inside_quotes(header))
+    read = computed_once(names=csv_text.values(header), is_cut=csv_text.ends_inside_quotes(header))
     layout = computed_once(
         file_status=F.expr(status),
         missing_columns=F.expr(f"array_join({missing}, ',')"),
@@ -50,27 +50,36 @@ def _with_header_layout(files: DataFrame, header: str) -> DataFrame:
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    """Add the ``problem`` and the used columns to records that carry their file's header layout."""
+    """Add either the ``problem`` or the used columns to records that carry their file's header layout."""
     problem = (
         F.when(F.col("file_status") != ACCEPTED, F.col("file_status"))
         .when(csv_text.ends_inside_quotes("try_element_at(fields, -1)"), "unclosed_quote")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
     )
-    used_fields = {name: F.expr(f"get(fields, get(places, {place}))") for place, name in enumerate(EXPORT)}
+    used_columns = [f"nullif(used[{place}], '') AS {name}" for place, name in enumerate(EXPORT)]
     return (
         records.select("*", computed_once(fields=csv_text.fields("record")))
-        .select("*", computed_once(problem=problem, **used_fields))
-        .withColumns({name: csv_text.field_value(name) for name in EXPORT})
-        .selectExpr(*QUARANTINE_COLUMNS, "file_status", "is_header", *EXPORT)
+        .withColumn("problem", problem)
+        .withColumn("used", F.when(F.isnull("problem"), csv_text.values_at("fields", "places")))
+        .selectExpr(*QUARANTINE_COLUMNS, "file_status", "is_header", *used_columns)
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """The records of files given as rows with their whole ``content``. Needs no shuffle."""
+def _listed_records(files: DataFrame) -> DataFrame:
     split = files.select("file_id", "file_name", computed_once(records=csv_text.records("content")))
     described = _with_header_layout(split, "get(records, 0)")
     listed = described.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").drop("records")
-    return _checked(listed.selectExpr("*", "coalesce(record_no, 0) = 0 AS is_header"))
+    return listed.selectExpr("*", "coalesce(record_no, 0) = 0 AS is_header")
+
+
+def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of files given as rows with their whole ``content``.
+
+    The task that reads a large file only cuts it into records, which all tasks then share. Small files need no shuffle.
+    """
+    is_large = F.octet_length("content") > whole_file_bytes
+    spread = _listed_records(files.where(is_large)).repartition("file_id", "record_no")
+    return _checked(_listed_records(files.where(~is_large)).union(spread))
 
 
 def read_csv_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -88,7 +97,7 @@ def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _read_csv(spark: SparkSession, patterns: list[str], whole_file_bytes: int) -> DataFrame:
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     small = spark.read.text(patterns, wholetext=True).where(is_small)
-    records = parse_files(small.selectExpr(*_FILE_IDENTITY, "value AS content"))
+    records = _checked(_listed_records(small.selectExpr(*_FILE_IDENTITY, "value AS content")))
 
     large = spark.read.text(patterns, lineSep="\n").where(~is_small)
     if large.isEmpty():
@@ -122,7 +131,7 @@ def land(records: DataFrame, output: OutputFolder) -> tuple[DataFrame, DataFrame
     """
     routed = records.where(f"NOT (is_header AND file_status = '{ACCEPTED}')").selectExpr(
         "file_id",
-        *[f"if(problem IS NULL, {name}, NULL) AS {name}" for name in EXPORT],
+        *EXPORT,
         *[f"if(problem IS NULL, NULL, {name}) AS {name}" for name in QUARANTINE_COLUMNS if name != "file_id"],
         "if(problem IS NULL, 'raw', 'quarantine') AS zone",
     )

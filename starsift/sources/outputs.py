@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.errors import InputError
 from starsift.schema import Layout, ddl
 from starsift.sources.files import Files, join
 from starsift.workspace import in_parallel, new_run_folder
@@ -27,11 +28,15 @@ _CSV_ROWS_PER_FILE = 500_000
 
 
 class OutputFolder:
-    """Writes named results beneath one folder. Writing a name again replaces that result and nothing else."""
+    """Writes named results beneath one folder; without a path, beneath a new one in the session's shared folder.
+
+    Writing a name again replaces the earlier result. Anything else that already lies under the name is left alone.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = str(path) if path else new_run_folder(spark)
+        self._is_new = not path
 
     def path(self, name: str) -> str:
         """Where the named result lies."""
@@ -39,13 +44,13 @@ class OutputFolder:
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it, so that later steps read the files instead of repeating the work."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        rows.write.parquet(self._claim(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write a folder of CSV files with headers. Sorted rows stay sorted across the files, in name order."""
         writer = rows.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-        writer.csv(self.path(name), mode="overwrite")
+        writer.csv(self._claim(name), mode="overwrite")
 
     def csv_set(self, results: Mapping[str, DataFrame]) -> None:
         """Write several CSV results side by side."""
@@ -58,8 +63,17 @@ class OutputFolder:
 
     def text(self, name: str, text: str) -> None:
         """Write a short document as a single file."""
-        Files(self.spark).write_text(self.path(name), text)
+        Files(self.spark).write_text(self._claim(name), text)
 
     def json(self, name: str, document: Mapping) -> None:
         """Write a short JSON document as a single file."""
-        self.text(name, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
+        self.text(name, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+
+    def _claim(self, name: str) -> str:
+        """The path to write a result to. An empty file in ``_results`` tells later runs that they may replace it."""
+        path, marker = self.path(name), self.path(f"_results/{name.replace('/', '.')}")
+        if not self._is_new and not (files := Files(self.spark)).exists(marker):
+            if files.exists(path):
+                raise InputError(f"{path} exists and is not an earlier result; choose another output folder.")
+            files.write_text(marker, "")
+        return path

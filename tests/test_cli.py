@@ -1,6 +1,7 @@
 """The command line, from a delivered file to a prediction and a report."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -35,8 +36,9 @@ def test_a_csv_export_becomes_a_model_a_store_and_a_report(run, tmp_path):
     scored = run("score", model=model, submissions=tmp_path / "incoming_reviews.parquet", output=tmp_path / "scores")
     assert json.loads(scored) == {"scored": 1}
 
-    report = run("analyse", store=store, stop_words=words, output=tmp_path / "report").strip()
+    report = run("analyse", store=store, output=tmp_path / "report").strip()
     assert "- All reviews: 97" in (tmp_path / report).read_text()
+    assert {"the", "not"} & {row["term"] for row in read_csv(tmp_path / "report/negative_terms")} == {"not"}
     statement = "SELECT count(*) AS n FROM review_predictions WHERE review_id = :id"
     run("sql", statement, "--bind", "id", "new", store=store, output=tmp_path / "sql")
     assert read_csv(tmp_path / "sql/answer") == [{"n": "1"}]
@@ -57,3 +59,8 @@ def test_every_job_is_listed_with_its_purpose(run):
     purposes = dict(line.split(": ", 1) for line in run("jobs").splitlines())
     assert purposes.keys() == catalog.jobs().keys()
     assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in catalog.jobs() if f"`{name}`" not in readme] == []

@@ -30,9 +30,9 @@ def deliver(folder, contents: list[str]) -> str:
     return str(folder)
 
 
-def parse(spark, *contents: str):
+def parse(spark, *contents: str, **settings):
     files = [{"file_id": number, "file_name": "f", "content": content} for number, content in enumerate(contents)]
-    return deliveries.parse_files(frame(spark, "export_files", files))
+    return deliveries.parse_files(frame(spark, "export_files", files), **settings)
 
 
 def test_any_text_survives_the_way_through_a_csv_file(spark):
@@ -48,10 +48,10 @@ def test_stray_quotes_are_read_as_pythons_csv_module_reads_them(spark):
     contents = [noise(draw, ["a", ",", '"', '"', "\n", "\r\n"], 14) for _ in range(2_000)]
     files = spark.createDataFrame(list(enumerate(contents)), "file int, content string")
     records = files.withColumn("records", csv_text.records("content")).selectExpr("file", "posexplode(records)")
-    read = records.select("file", "pos", csv_text.field_values("col")).orderBy("file", "pos").collect()
+    read = records.select("file", "pos", csv_text.values("col")).orderBy("file", "pos").collect()
 
     expected = [
-        (file, place, [value or None for value in values])
+        (file, place, values)
         for file, content in enumerate(contents)
         for place, values in enumerate(filter(None, csv.reader(io.StringIO(content, newline=""))))
     ]
@@ -63,6 +63,14 @@ def test_a_field_with_very_many_quotes_and_lines_is_read_whole(spark):
     assert parse(spark, csv_file([raw_row(reviews_text=text)])).where("NOT is_header").first().reviews_text == text
 
 
+def test_the_records_of_a_large_delivered_row_are_spread_over_the_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    contents = [csv_file([raw_row(id=str(number)) for number in range(size)]) for size in (400, 1)]
+    spread = parse(spark, *contents, whole_file_bytes=1_000)
+    assert_same_rows(spread, parse(spark, *contents))
+    assert spread.where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_files_read_in_blocks_give_the_same_records_as_files_read_whole(spark, tmp_path, set_conf):
     draw = random.Random(7)
     rows = [raw_row(reviews_text=text) for text in awkward.TEXTS[:-1] * 6]

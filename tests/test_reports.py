@@ -43,6 +43,14 @@ def test_the_analytics_run_writes_its_tables_and_a_rerun_replaces_them(spark, sh
     assert headings == ["# Review insights", "## Sentiment"]
 
 
+def test_a_folder_that_is_not_an_earlier_result_is_never_replaced(spark, shop, tmp_path):
+    (tmp_path / "predictions").mkdir()
+    (tmp_path / "predictions/mine.txt").write_text("keep")
+    with pytest.raises(InputError, match="not an earlier result"):
+        predictions.predictions_csv_export(spark, shop, tmp_path)
+    assert (tmp_path / "predictions/mine.txt").read_text() == "keep"
+
+
 def test_the_report_words_every_finding_in_order(spark, shop):
     numbers, lines = zip(*reports.insight_report_text(spark, shop).collect())
     assert list(numbers) == list(range(1, len(lines) + 1))
