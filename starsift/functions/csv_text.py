@@ -16,6 +16,7 @@ _FIELD = rf"(?:{_QUOTED})?+(?>[^,]*)"
 
 # A quote opens only at the start of a field. Any other quote, and a CR without its LF, is an ordinary character.
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_UP_TO_UNCLOSED_QUOTE = rf'\A(?:[^"]+|(?<=[^,])"|"{_INSIDE_QUOTES}")*+"'
 
 # One step through a quoted field: the text up to a quote, then either the quote's double or all after the closing one.
 _UP_TO_NEXT_QUOTE = r'(?s)(?:\A"|\G)([^"]*)"("|.*)'
@@ -48,7 +49,7 @@ def values_at(field_list: str, places: str) -> Column:
 
 def ends_inside_quotes(text: str) -> Column:
     """Whether text that begins at the start of a field leaves a quote open."""
-    return F.expr(rf"""{text} RLIKE r'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'""")
+    return F.expr(f"{text} RLIKE r'{_UP_TO_UNCLOSED_QUOTE}'")
 
 
 def _fields(record: str) -> str:

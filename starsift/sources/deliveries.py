@@ -19,8 +19,9 @@ from starsift.workspace import materialize
 
 ACCEPTED = "accepted"
 
-# The work on a larger file is shared by many tasks.
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+# Many tasks share the work on a larger file. That costs more for a file in a folder than for one in a table's row.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_ROW_BYTES = 2 * 1024 * 1024
 
 QUARANTINE_COLUMNS = ("file_id", "file_name", "problem", "missing_columns", "record")
 
@@ -72,7 +73,7 @@ def _listed_records(files: DataFrame) -> DataFrame:
     return listed.selectExpr("*", "coalesce(record_no, 0) = 0 AS is_header")
 
 
-def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_ROW_BYTES) -> DataFrame:
     """The records of files given as rows with their whole ``content``.
 
     The task that reads a large file only cuts it into records, which all tasks then share. Small files need no shuffle.
@@ -103,15 +104,14 @@ def _read_csv(spark: SparkSession, patterns: list[str], whole_file_bytes: int) -
     if large.isEmpty():
         return records
     position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no")
-    return records.unionByName(_parse_lines(large.selectExpr(*_FILE_IDENTITY, *position, "value AS line")))
+    return records.unionByName(_parse_lines(large.selectExpr(*_FILE_IDENTITY, *position, "value AS text")))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    records = materialize(records_of_lines(lines))
-    headers = records.groupBy("file_name").agg(F.min(F.struct("position", "record")).alias("header"))
-    layouts = _with_header_layout(headers, "header.record").withColumn("header", F.col("header.position"))
+    records, headers = records_of_lines(lines)
+    layouts = _with_header_layout(headers, "record").withColumnRenamed("position", "header").drop("file_id", "record")
     described = lookup_join(records, materialize(layouts), "file_name")
-    return _checked(described.withColumn("is_header", F.col("position") == F.col("header")))
+    return _checked(described.selectExpr("*", "position = header AS is_header"))
 
 
 def audit(records: DataFrame) -> DataFrame:

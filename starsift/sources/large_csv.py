@@ -1,25 +1,80 @@
 """Finding the records of CSV files that are too large for one task.
 
-Spark splits text files at any line break, but a break may lie inside a quoted field. Whether it does depends on all
-text before it. So each block of lines is summarised for both cases, starting inside quotes or outside; a pass over the
-summaries settles which case holds for each block; and the lines of each record are then put together again.
+Spark splits text files at any line break, but a break may lie inside a quoted field, and whether it does depends on all
+text before it. So each line is read for both cases: ``if_closed`` and ``if_open`` say whether a quote is open after it,
+given that none or one was open before it.
+
+Most lines with a quoted field end the same way in both cases. From such a line on, a task knows where its records are.
+Only the lines before it, and those of a record that the task does not see end, are shuffled and settled across blocks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.functions import csv_text
 from starsift.functions.rows import joined_in_order
+from starsift.functions.term_batches import first_of_group
+from starsift.sources.outputs import OutputFolder
+from starsift.workspace import materialize
 
 _FILE = ("file_id", "file_name")
 _BLOCK = (*_FILE, "block")
+_POSITION = "struct(block, line_no)"
+_WITHOUT_CR = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+
+
+def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every non-empty ``record`` of the files with its ``position``, and the first such record of each file.
+
+    ``lines`` has a row per line, in the order of reading: the file, the byte offset of its ``block``, a ``line_no``
+    that grows within the block, and the ``text`` without its LF.
+    """
+    both_cases = {
+        "if_closed": csv_text.ends_inside_quotes("text"),
+        "if_open": csv_text.ends_inside_quotes("""concat('"', text)"""),
+    }
+    joined = _join_within_tasks(lines.withColumns(both_cases))
+    pieces = OutputFolder(lines.sparkSession).table("csv_pieces", joined, partition_by="is_record")
+
+    inner = pieces.where("is_record").selectExpr(*_FILE, f"{_POSITION} AS position", f"{_WITHOUT_CR} AS record")
+    at_edges = materialize(_join_across_blocks(pieces.where("NOT is_record")))
+    first = at_edges.groupBy(*_FILE).agg(F.min(F.struct("position", "record")).alias("first"))
+    return inner.where("record != ''").union(at_edges), first.select(*_FILE, "first.*")
+
+
+def _join_within_tasks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that is certain from one batch alone, as ``is_record``. Other lines stay."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = first_of_group([batch[name] for name in _BLOCK], batch.num_rows).tolist()
+            starts_piece, is_record = np.ones(batch.num_rows, bool), np.zeros(batch.num_rows, bool)
+            for row, outcomes in enumerate(zip(batch["if_closed"].to_pylist(), batch["if_open"].to_pylist())):
+                if blocks[row] == row:
+                    may_be_open, record_start = {False, True}, None
+                may_be_open = {outcomes[was_open] for was_open in may_be_open}
+                if may_be_open == {False}:
+                    if record_start is not None:
+                        is_record[record_start], starts_piece[record_start + 1 : row + 1] = True, False
+                    record_start = row + 1
+
+            grouped = pa.ListArray.from_arrays(np.append(np.flatnonzero(starts_piece), batch.num_rows), batch["text"])
+            pieces = batch.drop_columns("text").append_column("is_record", pa.array(is_record)).filter(starts_piece)
+            yield pieces.append_column("text", pc.binary_join(grouped, "\n"))
+
+    return lines.mapInArrow(join_lines, lines.drop("text").schema.add("is_record", "boolean").add("text", "string"))
 
 
 def _open_afterwards(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """Make ``if_closed`` and ``if_open`` cumulative.
 
-    They say whether a quote is open after a piece of text, given that none or one was open before it. A piece keeps the
-    state, flips it, or settles it either way; so the state follows from the last settling piece and the flips since.
+    A piece keeps the state, flips it, or settles it either way; so the state follows from the last settling piece and
+    the flips since.
     """
     flips = F.col("if_closed") & ~F.col("if_open")
     settled = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
@@ -40,31 +95,19 @@ def _by_entry(if_closed: str, if_open: str) -> Column:
     return F.when(F.col("enters_open"), F.col(if_open)).otherwise(F.col(if_closed))
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty records of files, each with the ``position`` of its first line.
+def _join_across_blocks(lines: DataFrame) -> DataFrame:
+    """The non-empty records of any lines, as long as only whole records are missing between them.
 
-    ``lines`` has a row per line: the file, the byte offset of its ``block``, a ``line_no`` that grows within the block,
-    and the ``line`` without its LF.
+    Each block is summarised for both cases, and a pass over a file's summaries settles which case holds for each.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     in_file = Window.partitionBy(*_FILE).orderBy("block")
-    line = F.col("line")
-
-    numbered = lines.withColumn("line_no", F.row_number().over(in_block)).withColumn(
-        "line", F.when(F.expr("block = 0 AND line_no = 1"), csv_text.without_byte_order_mark("line")).otherwise(line)
-    )
-    states = numbered.withColumns(
-        {
-            "if_closed": csv_text.ends_inside_quotes("line"),
-            "if_open": csv_text.ends_inside_quotes("""concat('"', line)"""),
-        }
-    )
 
     def record_start(state: str, at_entry: bool) -> Column:
         starts_record = ~F.lag(state, default=at_entry).over(in_block)
-        return F.max(F.when(starts_record, F.struct("block", "line_no"))).over(in_block)
+        return F.max(F.when(starts_record, F.expr(_POSITION))).over(in_block)
 
-    both_cases = _open_afterwards(states, in_block).withColumns(
+    both_cases = _open_afterwards(lines, in_block).withColumns(
         {"start_if_closed": record_start("if_closed", False), "start_if_open": record_start("if_open", True)}
     )
 
@@ -78,12 +121,11 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
         .select(*_BLOCK, "enters_open", "earlier_start")
     )
 
-    ends_with_crlf = ~_by_entry("if_closed", "if_open") & line.endswith("\r")
     placed = both_cases.join(entries, list(_BLOCK)).withColumns(
         {
             "position": F.coalesce(_by_entry("start_if_closed", "start_if_open"), "earlier_start"),
-            "line": F.when(ends_with_crlf, F.left(line, F.length(line) - 1)).otherwise(line),
+            "text": F.when(_by_entry("if_closed", "if_open"), F.col("text")).otherwise(F.expr(_WITHOUT_CR)),
         }
     )
-    record = joined_in_order("line", "struct(block, line_no)", "\n").alias("record")
-    return placed.groupBy(*_FILE, "position").agg(record).where(F.col("record") != "")
+    record = joined_in_order("text", _POSITION, "\n").alias("record")
+    return placed.groupBy(*_FILE, "position").agg(record).where("record != ''")

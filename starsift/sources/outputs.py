@@ -44,7 +44,8 @@ class OutputFolder:
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it, so that later steps read the files instead of repeating the work."""
-        rows.write.parquet(self._claim(name), mode="overwrite", partitionBy=partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._claim(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import InputError
 from starsift.schema import Layout
+from starsift.sources.files import Files
 
 
 def open_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder with all its columns."""
+    if not Files(spark).any_match(path):
+        raise InputError(f"There is no table at {path}.")
     try:
         return spark.read.parquet(str(path))
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"There is no table at {path}.") from None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise InputError(f"There is no table at {path}: it holds no Parquet file.") from None
         raise
 
 

@@ -71,7 +71,9 @@ def test_the_records_of_a_large_delivered_row_are_spread_over_the_tasks(spark, s
     assert spread.where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() == 8
 
 
-def test_files_read_in_blocks_give_the_same_records_as_files_read_whole(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_files_read_in_blocks_give_the_same_records_as_files_read_whole(spark, tmp_path, set_conf, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     draw = random.Random(7)
     rows = [raw_row(reviews_text=text) for text in awkward.TEXTS[:-1] * 6]
     long_records = csv_file([raw_row(reviews_text='""\n' * 4_000), raw_row(reviews_text="a,b\n" * 4_000), raw_row()])

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from starsift import catalog
+from starsift.workspace import in_parallel
 from tests.compare import assert_same_rows, run_sql
 
 ORDERED = {
@@ -30,10 +31,11 @@ def _jobs_with_sql():
             yield pytest.param(job, getattr(importlib.import_module(module), name.upper()), id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement"), list(_jobs_with_sql()))
-def test_job_returns_what_its_sql_states(spark, request, job, statement, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(statement, data_dir)
-    assert len(expected) > 0 or tables == "empty_dir"
-    assert_same_rows(job(spark, data_dir), expected, in_order=job.__name__ in ORDERED)
+def test_job_returns_what_its_sql_states(spark, job, statement, sample_dir, awkward_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        expected = run_sql(statement, data_dir)
+        assert len(expected) > 0 or data_dir == empty_dir
+        assert_same_rows(job(spark, data_dir), expected, in_order=job.__name__ in ORDERED)
+
+    in_parallel(spark, lambda: compare(sample_dir), lambda: compare(awkward_dir), lambda: compare(empty_dir))
