@@ -34,7 +34,7 @@ _OPTIONS = {
     "submissions": "Parquet table with submission_id and review_text",
     "batches": "Parquet table of write batches",
     "url": "JDBC address of a database; the login is read from STARSIFT_DB_USER and STARSIFT_DB_PASSWORD",
-    "table": "name of the review table in the database",
+    "table": "path of a Parquet table of reviews, or its name in the database",
     "pages": "output folder of the job product_pages",
     "product": "product name",
     "data": "folder of the input tables",
@@ -98,10 +98,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a store with the reviews of a table in a SQL database."""
-    variables = {"user": "STARSIFT_DB_USER", "password": "STARSIFT_DB_PASSWORD"}
-    login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    loads.import_reviews(read_database_table(spark, args.url, args.table, login), ReviewStore(spark, args.store))
+    """Start a store with the reviews of a Parquet table or, with --url, of a table in a SQL database."""
+    if args.url:
+        variables = {"user": "STARSIFT_DB_USER", "password": "STARSIFT_DB_PASSWORD"}
+        login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+        reviews = read_database_table(spark, args.url, args.table, login)
+    else:
+        reviews = read_store(spark, args.table)
+    loads.import_reviews(reviews, ReviewStore(spark, args.store))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,8 +120,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a store as one plain Parquet folder, and print its path."""
     store = ReviewStore(spark, args.store)
+    if not store.version.number:
+        raise InputError(f"There is no store at {args.store}.")
     store.compact()
-    print(store.locate(store.version.base))
+    print(store.locate(*store.version.base))
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, ["csv", "output"])
     add(_load, ["batches", "store", "output"])
     add(_watch, ["csv", "model", "store", "output"], ["every"])
-    add(_import, ["url", "table", "store"])
+    add(_import, ["table", "store"], ["url"])
     sql = add(_sql, ["store"], ["output"])
     sql.add_argument("statement")
     sql.add_argument("--bind", help="the value for the marker :NAME", **_NAMED_VALUES)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.parsing import trimmed
@@ -16,13 +16,15 @@ from starsift.operators.ranking import top_rows
 from starsift.operators.terms import REPORT_TERMS, prepared_texts
 
 # A column keeps its 2^14 smallest hashes: exact up to that many values, and with a standard error of 0.8% beyond.
-COLUMN_SKETCH_BITS = 14
+COLUMN_BITS = 14
 
 # There are many products, so each gets a smaller HyperLogLog sketch, with a standard error of 1.6%.
-PRODUCT_SKETCH_BITS = 12
+PRODUCT_BITS = 12
 
-# Quantiles are off by at most one position in this many.
-QUANTILE_ACCURACY = 2_000
+# The column sketches of all scanning tasks would be too much for one task, so they are merged in two steps.
+_MERGING_TASKS = 512
+
+PERCENTILES = (50, 90, 99)
 
 # Term counts are too low by at most one in this many of all occurrences.
 TERM_COUNTERS = 10_000
@@ -40,42 +42,44 @@ def column_distincts(export: DataFrame) -> DataFrame:
 
     Unlike HyperLogLog's, the estimate of a theta sketch depends only on the set of values, not on order or repeats.
     """
-    hashes = export.selectExpr(*[f"{_hashed(value)} AS c{place}" for place, value in enumerate(all_values(export))])
-    sketched = hashes.selectExpr(
-        *[
-            f"array(count({c}), theta_sketch_estimate(theta_sketch_agg({c}, {COLUMN_SKETCH_BITS}))) AS {c}"
-            for c in hashes.columns
-        ]
+    names = {f"column_{place}": name for place, name in enumerate(export.columns)}
+    hashes = export.selectExpr(
+        f"spark_partition_id() % {_MERGING_TASKS} AS merger",
+        *[f"{_hashed(value)} AS {column}" for column, value in zip(names, all_values(export))],
+    )
+    partial = hashes.groupBy("merger").agg(
+        *[F.expr(f"struct(count({c}) AS n, theta_sketch_agg({c}, {COLUMN_BITS}) AS sketch) AS {c}") for c in names]
+    )
+    merged = partial.selectExpr(
+        *[f"array(sum({c}.n), theta_sketch_estimate(theta_union_agg({c}.sketch, {COLUMN_BITS}))) AS {c}" for c in names]
     )
     rows = [
-        {"column_name": F.lit(name), "filled_count": f"{c}[0]", "distinct_estimate": f"{c}[1]"}
-        for name, c in zip(export.columns, hashes.columns)
+        {"column_name": F.lit(name), "filled_count": f"coalesce({column}[0], 0)", "distinct_estimate": f"{column}[1]"}
+        for column, name in names.items()
     ]
-    return sketched.select(as_rows(*rows))
+    return merged.select(as_rows(*rows))
 
 
 def product_distincts(export: DataFrame) -> DataFrame:
     """Each product's number of raw rows, with estimates of its distinct usernames and texts."""
     hashes = {"user_estimate": F.expr(_hashed("reviews_username")), "text_estimate": F.expr(_hashed("reviews_text"))}
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, PRODUCT_SKETCH_BITS)).alias(name) for name in hashes]
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, PRODUCT_BITS)).alias(name) for name in hashes]
     rows = export.select(computed_once(product=trimmed("name"), **hashes)).where("product != ''")
     return rows.groupBy("product").agg(F.count("*").alias("row_count"), *estimates)
 
 
 def length_quantiles(reviews: DataFrame) -> DataFrame:
-    """Per sentiment, the shortest and longest text and estimates of the 50th, 90th and 99th percentile of length."""
-    percentiles = (50, 90, 99)
-    quantiles = F.percentile_approx("length", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
-    return (
-        reviews.select("sentiment", F.length("review_text").alias("length"))
-        .groupBy("sentiment")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.min("length").alias("min_length"),
-            *[quantiles[place].alias(f"p{percentile}_length") for place, percentile in enumerate(percentiles)],
-            F.max("length").alias("max_length"),
-        )
-    )
+    """Per sentiment, the shortest and longest text and the ``PERCENTILES`` of length.
+
+    Lengths are small whole numbers, so their histogram is no larger than a quantile sketch. It is also exact, and
+    unlike a sketch it is not merged in a single task per sentiment.
+    """
+    histogram = reviews.groupBy("sentiment", F.length("review_text").alias("length")).count()
+    of_label = Window.partitionBy("sentiment")
+    running = {"up_to_here": F.sum("count").over(of_label.orderBy("length")), "total": F.sum("count").over(of_label)}
+    percentiles = [f"min(length) FILTER (WHERE 100 * up_to_here >= {p} * total) AS p{p}_length" for p in PERCENTILES]
+    measures = ["max(total) AS review_count", "min(length) AS min_length", *percentiles, "max(length) AS max_length"]
+    return histogram.withColumns(running).groupBy("sentiment").agg(*map(F.expr, measures))
 
 
 def frequent_terms(

@@ -5,13 +5,13 @@ squared coefficients. Every step of the fit is one Spark pass over the cached fe
 
 Spark ML's ``LogisticRegression`` minimises the same objective, and the tests hold the two against each other. But it
 always divides features by their standard deviation, which for rare terms makes the problem so ill-conditioned that it
-takes hundreds of passes. Centring the features and scaling each by its own curvature takes a tenth as many.
+takes several times as many passes as centring the features and scaling each by its own curvature.
 """
 
 import math
 import operator
-from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
+from starsift.functions.lbfgs import minimise
 from starsift.functions.softmax_batches import BLOCK, gradient_and_loss, moments, pack
 from starsift.functions.term_batches import find_terms
 from starsift.functions.text import TITLE_AND_TEXT
@@ -30,20 +31,15 @@ from starsift.operators.tfidf import VOCABULARY_TERMS, Vocabulary
 from starsift.schema import ddl
 from starsift.workspace import in_parallel
 
-MAX_ITERATIONS = 1_000
-
 # The fit stops when the objective is within this fraction of its minimum.
 TOLERANCE = 1e-3
 
-_REMEMBERED_STEPS = 20
 _PARTIAL_SUMS_PER_TASK = 64
 
 # A review adds p * (1 - p) to the curvature of the loss. These are a typical and a very low mean of that value.
 _TYPICAL_CURVATURE = 0.05
 _LEAST_CURVATURE = 0.001
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-
 
 def class_weights(reviews: DataFrame) -> DataFrame:
     """Per sentiment, the weight that gives it the same total influence as every other."""
@@ -63,7 +59,9 @@ def train_each(
     max_terms: int = VOCABULARY_TERMS,
     tolerance: float = TOLERANCE,
 ) -> dict[float, SentimentModel]:
-    """One model per penalty. They share vocabulary and feature vectors, and each fit starts from the stricter one."""
+    """One model per penalty. They share vocabulary and feature vectors, and are fitted side by side."""
+    if not penalties or min(penalties) <= 0:
+        raise TrainingError("Training needs a penalty, and each must be greater than 0.")
     label_rows, vocabulary = in_parallel(
         reviews.sparkSession,
         lambda: class_weights(reviews).take(MAX_LABELS + 1),
@@ -79,11 +77,8 @@ def train_each(
     blocks = _feature_blocks(reviews, vocabulary, list(weights)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         problem = _Problem(blocks, weights, len(vocabulary))
-        models, point = {}, problem.origin
-        for penalty in sorted(penalties, reverse=True):
-            point = problem.solve(penalty, point, tolerance)
-            models[penalty] = SentimentModel(vocabulary, tuple(weights), problem.parameters(point))
-        return models
+        fits = in_parallel(reviews.sparkSession, *[partial(problem.solve, penalty, tolerance) for penalty in penalties])
+        return {penalty: SentimentModel(vocabulary, tuple(weights), fit) for penalty, fit in zip(penalties, fits)}
     finally:
         blocks.unpersist()
 
@@ -111,27 +106,27 @@ class _Problem:
         sums, self._squares = self._sum(moments, self._weights, terms + 1)
         self._is_term = np.append(np.ones(terms), 0)
         self._means = self._is_term * sums / sums[-1]
-        self.origin = np.zeros((len(weights), terms + 1))
 
-    def parameters(self, point: np.ndarray) -> np.ndarray:
+    def _parameters(self, point: np.ndarray) -> np.ndarray:
         """The model's coefficients and intercepts at a point."""
         parameters = point.copy()
         parameters[:, -1] -= np.sum(point * self._means, axis=1)
         return parameters
 
-    def solve(self, penalty: float, start: np.ndarray, tolerance: float) -> np.ndarray:
-        """A point whose objective is within ``tolerance`` of the minimum."""
+    def solve(self, penalty: float, tolerance: float) -> np.ndarray:
+        """Coefficients and intercepts whose objective is within ``tolerance`` of the minimum."""
         penalties = penalty * self._is_term
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            total = self._sum(gradient_and_loss, self._weights, self.parameters(point))
+            total = self._sum(gradient_and_loss, self._weights, self._parameters(point))
             gradient = total[:-1].reshape(point.shape)
             gradient -= gradient[:, -1:] * self._means
             return total[-1] + np.sum(penalties * point**2) / 2, gradient + penalties * point
 
         typical = _TYPICAL_CURVATURE * self._squares + penalty
         least = np.where(self._is_term, penalty, _LEAST_CURVATURE * self._squares)
-        return _minimise(objective, start, typical, least, tolerance)
+        start = np.zeros((len(self._weights), len(self._means)))
+        return self._parameters(minimise(objective, start, typical, least, tolerance))
 
     def _sum(self, of_block: Callable[..., np.ndarray], *arguments) -> np.ndarray:
         """One pass over all blocks. Partial sums are merged in a tree, so no process receives many of them."""
@@ -141,43 +136,3 @@ class _Problem:
             return self._blocks.map(lambda block: of_block(block, *shared.value)).treeReduce(operator.add, depth)
         finally:
             shared.destroy()
-
-
-def _minimise(
-    objective: Objective, point: np.ndarray, typical: np.ndarray, least: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """L-BFGS, scaled by the ``typical`` curvature of each coordinate.
-
-    With at least the ``least`` curvature, the objective can fall by no more than gradient^2 / (2 * curvature). That
-    bound grows loose on very many reviews, so the search also ends when ten steps together have gained next to nothing.
-    """
-    value, gradient = objective(point)
-    steps, values = deque(maxlen=_REMEMBERED_STEPS), deque([math.inf], maxlen=10)
-    for _ in range(MAX_ITERATIONS):
-        if min(np.sum(gradient**2 / least) / 2, 10 * (values[0] - value)) <= tolerance * value:
-            break
-        step = -_newton_step(gradient, steps, typical)
-        new_value, new_gradient = objective(point + step)
-        while new_value > value * (1 + 1e-12) + 1e-4 * np.sum(gradient * step):
-            step /= 3
-            new_value, new_gradient = objective(point + step)
-        if np.sum(step * (new_gradient - gradient)) > 0:
-            steps.append((step, new_gradient - gradient))
-        values.append(value)
-        point, value, gradient = point + step, new_value, new_gradient
-    return point
-
-
-def _newton_step(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]], typical: np.ndarray):
-    """The gradient divided by the curvature that earlier steps, each with its change in gradient, have revealed."""
-    if not steps:
-        return _TYPICAL_CURVATURE * gradient / typical
-    factors = []
-    for step, change in reversed(steps):
-        factors.append(np.sum(step * gradient) / np.sum(step * change))
-        gradient = gradient - factors[-1] * change
-    step, change = steps[-1]
-    result = gradient / typical * (np.sum(step * change) / np.sum(change**2 / typical))
-    for (step, change), factor in zip(steps, reversed(factors)):
-        result += (factor - np.sum(change * result) / np.sum(step * change)) * step
-    return result

@@ -43,8 +43,8 @@ def _stored_lineage(store: ReviewStore, incoming: DataFrame) -> DataFrame:
 def append_reviews(store: ReviewStore, scored: DataFrame) -> DataFrame:
     """Add storable scored reviews with distinct ids that the store lacks, and return them as stored."""
     folder = store.stage(_as_inserted(store, scored))
-    store.publish(store.with_changes(folder))
-    return store.read_folder(folder)
+    store.publish(store.with_new_keys(folder))
+    return store.read_folders(folder)
 
 
 def upsert_reviews(store: ReviewStore, scored: DataFrame) -> None:
@@ -130,7 +130,7 @@ def _committed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
 def settled_batches(store: ReviewStore) -> DataFrame:
     """The verdicts on all batches that the store has applied or refused. They are saved with the rows, in one step."""
     folder = store.version.progress.get("settled_batches")
-    return store.read_folder(folder, BATCH_VERDICT) if folder else no_rows(store.spark, BATCH_VERDICT)
+    return store.read_folders(folder, layout=BATCH_VERDICT) if folder else no_rows(store.spark, BATCH_VERDICT)
 
 
 def prepare_batches(store: ReviewStore, batches: DataFrame) -> Version | None:

@@ -8,9 +8,8 @@ from starsift.functions.rows import in_segments
 from starsift.operators import cleaning, matching, rollups
 from starsift.schema import EXPORT, LABELS, MIN_REVIEWS
 from starsift.sources import deliveries, tables
-from starsift.sources.files import Files, join
 from starsift.sources.outputs import OutputFolder
-from starsift.sources.parquet import read_parquet
+from starsift.sources.parquet import is_parquet_table, read_parquet
 from starsift.workspace import in_parallel, materialize
 
 LARGEST_CATEGORIES = 12
@@ -27,8 +26,7 @@ def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def read_export(spark: SparkSession, path: str, output: OutputFolder) -> DataFrame:
     """The raw export at a path: a Parquet table, or else CSV files, which are checked and landed in ``output``."""
-    path = str(path).rstrip("/")
-    if path.endswith(".parquet") or Files(spark).any_match(join(path, "{*,*=*/*}.parquet")):
+    if str(path).endswith(".parquet") or is_parquet_table(spark, path):
         return read_parquet(spark, path, EXPORT)
     raw, quarantine = deliveries.land(deliveries.read_csv_folder(spark, path), output)
     if raw.isEmpty() and (example := quarantine.where("missing_columns != ''").first()):

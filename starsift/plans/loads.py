@@ -48,7 +48,7 @@ def import_reviews(reviews: DataFrame, store: ReviewStore) -> None:
     if store.version.number:
         raise InputError(f"There is a store at {store.path} already.")
     folder = store.stage(conform(reviews, store.layout))
-    broken = store_rules.audit(store.read_folder(folder)).where("row_count > 0").collect()
+    broken = store_rules.audit(store.read_folders(folder)).where("row_count > 0").collect()
     if broken:
         raise InputError(f"Nothing was imported, because rows break the store's rules: {dict(broken)}.")
     store.publish(store.with_base(folder))
@@ -106,16 +106,14 @@ def upsert_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def add_missing_reviews(store: ReviewStore, export: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
     """Score and append the export's reviews that the store lacks, quarantining those that it would refuse."""
     reviews = cleaning.usable_rows(export).select("row_key", *LABELLED_REVIEW)
-    stored = store.read()
 
     def append() -> DataFrame:
         candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key"), TEXT_LIMITS))
-        missing = candidates.join(stored, "review_id", "left_anti")
-        return upserts.append_reviews(store, model.score(missing, TITLE_AND_TEXT))
+        return upserts.append_reviews(store, model.score(store.lacking(candidates), TITLE_AND_TEXT))
 
     def quarantine() -> None:
         refused = store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key")
-        output.table("quarantine/refused_rows", refused.join(stored, "review_id", "left_anti"))
+        output.table("quarantine/refused_rows", store.lacking(refused))
 
     appended, _ = in_parallel(store.spark, append, quarantine)
     return appended.select(*SCORED_REVIEW)
@@ -135,7 +133,7 @@ def rescore(store: ReviewStore, model: Model) -> DataFrame:
     folder = store.stage(scored.withColumn("written_in", written_in).select(*store.layout, "previous_sentiment"))
     store.publish(store.with_base(folder))
     labels = dict.fromkeys(["review_id", "previous_sentiment", "predicted_sentiment"], "string")
-    return store.read_folder(folder, labels).withColumn("is_changed", is_changed)
+    return store.read_folders(folder, layout=labels).withColumn("is_changed", is_changed)
 
 
 def rescore_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Jobs that train the sentiment model on the review store and examine it."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
 from starsift.functions.calendar import month_name, month_start
+from starsift.functions.rows import as_rows
 from starsift.functions.text import TITLE_AND_TEXT, is_blank
 from starsift.operators import evaluation, scoring, splitting, terms, training
 from starsift.operators.splitting import DEFAULT_SEED
@@ -118,18 +118,20 @@ def regularisation_search(
     reviews = stored_reviews(spark, data_dir)
     split = splitting.stratified_split(reviews, seed=seed)
     models = training.train_each(reviews.where(split.is_training), stop_words(spark, data_dir), factors)
-    held_out = reviews.where(~split.is_training)
 
-    def outcome(factor: float, model: scoring.SentimentModel) -> DataFrame:
-        counts = evaluation.confusion_counts(model.score(held_out, TITLE_AND_TEXT))
-        return counts.withColumns({"penalty_factor": F.lit(float(factor)), "norm": F.lit(model.coefficient_norm)})
+    held_out, outcomes = reviews.where(~split.is_training), []
+    for place, (factor, model) in enumerate(models.items()):
+        held_out = model.score(held_out, TITLE_AND_TEXT).withColumnRenamed("predicted_sentiment", f"label_{place}")
+        described = {"penalty_factor": F.lit(float(factor)), "coefficient_norm": F.lit(model.coefficient_norm)}
+        outcomes.append(described | {"predicted_sentiment": f"label_{place}"})
+    predictions = held_out.select("sentiment", as_rows(*outcomes))
 
-    scores = evaluation.with_scores(reduce(DataFrame.union, [outcome(*entry) for entry in models.items()]))
-    return scores.select(
+    scores = evaluation.with_scores(evaluation.confusion_counts(predictions, "penalty_factor", "coefficient_norm"))
+    return scores.selectExpr(
         "penalty_factor",
-        F.lit(sum(split.train_sizes.values())).cast("bigint").alias("train_rows"),
-        F.col("all_rows").alias("test_rows"),
+        f"bigint({sum(split.train_sizes.values())}) AS train_rows",
+        "all_rows AS test_rows",
         *evaluation.SCORES,
-        F.col("norm").alias("coefficient_norm"),
-        (F.row_number().over(Window.orderBy(F.desc("f1_macro"), F.desc("penalty_factor"))) == 1).alias("is_best"),
+        "coefficient_norm",
+        "row_number() OVER (ORDER BY f1_macro DESC, penalty_factor DESC) = 1 AS is_best",
     ).orderBy("penalty_factor")

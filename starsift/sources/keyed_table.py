@@ -27,14 +27,22 @@ MAX_CHANGE_FOLDERS = 16
 
 @dataclass(frozen=True)
 class Version:
-    """A state of the table: a base folder, the changes on top of it from oldest to newest, and the writers' notes."""
+    """A state of the table, with its writers' notes on their ``progress``.
+
+    The ``base`` folders share no key. The ``changes`` lie on top of them, from oldest to newest.
+    """
 
     number: int = 0
-    base: str | None = None
+    base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
 
+def _is_own(folder: str) -> bool:
+    """A version names the table's own folders relative to the table, so that it can be moved."""
+    return folder.startswith("data/")
+
+
 class KeyedTable:
     """A table with one row per key. It reads the version that it was opened at, until it publishes another."""
 
@@ -46,13 +54,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows of the table."""
-        if self.version.base is None:
-            return self._changed_rows() if self.version.changes else no_rows(self.spark, self.layout)
-        base = self.read_folder(self.version.base)
-        if not self.version.changes:
-            return base
-        changed = self._changed_rows()
-        return join_null_safe(base, changed, self.keys, "left_anti").unionByName(changed)
+        return self._with_changes_applied(self.version.base)
 
     def upsert(self, rows: DataFrame, **progress) -> None:
         """Insert or replace ``rows``, which hold each key once, and save ``progress`` in the same step."""
@@ -76,9 +78,13 @@ class KeyedTable:
         """The next version, with the rows of a staged folder on top of the table."""
         return self._next(progress, changes=[*self.version.changes, folder])
 
+    def with_new_keys(self, folder: str) -> Version:
+        """The next version, with a staged folder whose keys the table lacks. Reading it takes no join."""
+        return self._next({}, base=[*self.version.base, folder])
+
     def with_base(self, folder: str, **progress) -> Version:
         """The next version, which consists of the rows of one folder."""
-        return self._next(progress, base=folder, changes=[])
+        return self._next(progress, base=[folder], changes=[])
 
     def publish(self, version: Version) -> None:
         """Make a version visible to readers."""
@@ -90,23 +96,42 @@ class KeyedTable:
 
     def locate(self, folder: str) -> str:
         """The path of a folder that a version names."""
-        return join(self.path, folder) if folder.startswith("data/") else folder
-
-    def read_folder(self, folder: str, layout: Layout | None = None) -> DataFrame:
-        """The rows of one folder."""
-        return self.spark.read.schema(ddl(layout or self.layout)).parquet(self.locate(folder))
+        return join(self.path, folder) if _is_own(folder) else folder
+
+    def read_folders(self, *folders: str, layout: Layout | None = None) -> DataFrame:
+        """The rows of the given folders as they were written."""
+        layout = layout or self.layout
+        if not folders:
+            return no_rows(self.spark, layout)
+        # A folder from elsewhere may be partitioned, and Spark reads such a folder only on its own.
+        own = [self.locate(folder) for folder in folders if _is_own(folder)]
+        scans = [own, *([folder] for folder in folders if not _is_own(folder))]
+        reader = self.spark.read.schema(ddl(layout))
+        return reduce(DataFrame.union, [reader.parquet(*paths).selectExpr(*layout) for paths in scans if paths])
+
+    def _with_changes_applied(self, base: list[str]) -> DataFrame:
+        if not self.version.changes:
+            return self.read_folders(*base)
+        changed = self._changed_rows()
+        return join_null_safe(self.read_folders(*base), changed, self.keys, "left_anti").unionByName(changed)
 
     def _changed_rows(self) -> DataFrame:
-        folders = [self.read_folder(folder) for folder in self.version.changes]
-        if len(folders) == 1:
-            return folders[0]
-        stacked = reduce(DataFrame.union, [rows.withColumn("step", F.lit(step)) for step, rows in enumerate(folders)])
-        return top_rows(stacked, self.keys, ["step DESC"], 1).drop("step")
+        return self._newest([self.read_folders(folder) for folder in self.version.changes])
+
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        """For each key, its row in the last layer that has one."""
+        if len(layers) == 1:
+            return layers[0]
+        stacked = reduce(DataFrame.union, [rows.withColumn("layer", F.lit(place)) for place, rows in enumerate(layers)])
+        return top_rows(stacked, self.keys, ["layer DESC"], 1).drop("layer")
 
     def _merge_changes(self) -> None:
         """Merge the changes with each other. The base is rewritten only once they have outgrown it."""
-        base_bytes = self._files.size(self.locate(self.version.base)) if self.version.base else 0
-        if sum(self._files.size(self.locate(folder)) for folder in self.version.changes) >= base_bytes:
+
+        def size(folders: list[str]) -> int:
+            return sum(self._files.size(self.locate(folder)) for folder in folders)
+
+        if size(self.version.changes) >= size(self.version.base):
             self.compact()
         else:
             self.publish(self._next({}, changes=[self.stage(self._changed_rows())]))

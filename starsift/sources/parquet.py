@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import InputError
 from starsift.schema import Layout
-from starsift.sources.files import Files
+from starsift.sources.files import Files, join
+
+_PARQUET_FILES = "{*,*=*/*,*=*/*=*/*,*=*/*=*/*=*/*}.parquet"
+
+
+def is_parquet_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet file, or a folder of such files or of partitions."""
+    files = Files(spark)
+    return str(path).endswith(".parquet") if files.is_file(path) else files.any_match(join(path, _PARQUET_FILES))
 
 
 def open_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.operators.joins import fits_broadcast
 from starsift.schema import STORED_REVIEW
 from starsift.sources.keyed_table import KeyedTable, Version
-from starsift.sources.parquet import open_parquet, read_parquet, require_columns
+from starsift.sources.parquet import is_parquet_table, open_parquet, read_parquet, require_columns
 
 _POSITION = "struct<batch_id: bigint, row_seq: bigint>"
 
@@ -49,20 +50,31 @@ class ReviewStore(KeyedTable):
         else:
             self.overwrite(table.select(*STORED_REVIEW))
 
+    def stage(self, rows: DataFrame) -> str:
+        """As for any keyed table, but a new store must not hide the plain table in whose folder it would start."""
+        if not self.version.number and is_parquet_table(self.spark, self.path):
+            raise InputError(f"{self.path} is a plain Parquet table; import it into a store before writing to it.")
+        return super().stage(rows)
+
     def reviews(self) -> DataFrame:
         """The stored reviews, without lineage."""
         return self.read().select(*STORED_REVIEW)
 
     def written_since(self, earlier: Version) -> DataFrame:
-        """The rows written after an earlier version. The base is not read unless it was rewritten in between."""
-        has_same_base = self.version.changes and self.version.base == earlier.base
-        return (self._changed_rows() if has_same_base else self.read()).where(f"written_in > {earlier.number}")
+        """The rows written after an earlier version. The base folders that it already had are not read."""
+        new_folders = [folder for folder in self.version.base if folder not in earlier.base]
+        return self._with_changes_applied(new_folders).where(f"written_in > {earlier.number}")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose id is among ``rows``. For a small load the store is scanned but not shuffled."""
         ids = rows.select("review_id")
         wanted = F.broadcast(ids) if fits_broadcast(ids) else ids.distinct()
-        return self.read().join(wanted, "review_id", "left_semi")
+        layers = [self.read_folders(*self.version.base), *map(self.read_folders, self.version.changes)]
+        return self._newest([layer.join(wanted, "review_id", "left_semi") for layer in layers])
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose id is not stored. No write removes an id, so the versions need not be resolved."""
+        return rows.join(self.read_folders(*self.version.base, *self.version.changes), "review_id", "left_anti")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starsift import catalog, cli
-from tests.builders import as_export, batch_row, csv_file, opinions, read_csv, submission, write_tables
+from tests.builders import as_export, batch_row, csv_file, opinions, read_csv, stored_row, submission, write_tables
 
 
 @pytest.fixture
@@ -44,6 +44,20 @@ def test_a_csv_export_becomes_a_model_a_store_and_a_report(run, tmp_path):
     assert read_csv(tmp_path / "sql/answer") == [{"n": "1"}]
 
 
+def test_a_plain_table_must_be_imported_before_it_takes_a_load(run, tmp_path):
+    write_tables(tmp_path, review_predictions=[stored_row("old")], prediction_batches=[batch_row(1, 1, "new")])
+    table, store = tmp_path / "review_predictions.parquet", tmp_path / "store"
+    load = {"batches": tmp_path / "prediction_batches.parquet", "output": tmp_path / "load"}
+
+    assert "import it" in run("load", store=table, status=1, **load)
+    assert "no store" in run("compact", store=table, status=1)
+    assert len(list(table.iterdir())) == 1
+    run("import", table=table, store=store)
+    run("load", store=store, **load)
+    answer = run("sql", "SELECT sort_array(collect_list(review_id)) FROM review_predictions", store=store)
+    assert "[new, old]" in answer
+
+
 def test_any_job_runs_by_name_with_its_settings(run, awkward_dir):
     assert "Lid leaks" in run("run", "product_negative_reviews", "--set", "product", "One complaint", data=awkward_dir)
     assert "Acme" not in run("run", "brand_rollup", "--set", "min_reviews", "9999", data=awkward_dir)

@@ -87,6 +87,26 @@ def test_an_incremental_load_quarantines_what_does_not_fit_and_adds_nothing_the_
     assert read_store(spark, tmp_path / "out/store").where("created_at IS NOT NULL").count() == 2
 
 
+def test_a_partitioned_table_takes_appends_and_upserts_and_its_summary_follows(spark, tmp_path):
+    source = frame(spark, "review_predictions", [stored_row("old"), stored_row("kept", sentiment="Neutral")])
+    source.write.partitionBy("sentiment").parquet(str(tmp_path / "source"))
+    store = ReviewStore.copy_of(spark, tmp_path / "source", tmp_path / "store")
+    summary = ProductSummary(spark, tmp_path / "summary")
+    summary.refresh(store)
+
+    upserts.append_reviews(store, frame(spark, "review_predictions", [stored_row("new"), stored_row("newer")]))
+    assert store.version.changes == []
+    summary.refresh(store)
+    writes = [batch_row(1, seq, review_id, product="Lamp") for seq, review_id in enumerate(["old", "new", "newest"])]
+    upserts.load_batches(store, frame(spark, "prediction_batches", writes))
+    summary.refresh(store)
+
+    counts = summary.report().select("product", "review_count", "neutral_count")
+    assert sorted(counts.collect()) == [("Kettle", 2, 1), ("Lamp", 3, 0)]
+    candidates = frame(spark, "review_predictions", [stored_row(name) for name in ("kept", "newer", "newest", "other")])
+    assert [row.review_id for row in store.lacking(candidates).collect()] == ["other"]
+
+
 def test_rescoring_changes_nothing_but_the_predictions(spark, awkward_dir, tmp_path):
     changes = loads.rescore(copy_of_store(spark, awkward_dir, tmp_path), load_model(spark, awkward_dir))
     before, after = tables.stored_reviews(spark, awkward_dir), read_store(spark, tmp_path)

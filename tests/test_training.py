@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from starsift.errors import TrainingError
+from starsift.functions import lbfgs
 from starsift.operators import training
 from tests import plain
 from tests.builders import STOP_WORDS, frame, opinions, stored_row
@@ -41,6 +42,20 @@ def test_odd_training_sets_reach_their_minimum_too(spark, rows):
     assert regression.objective(model.parameters) <= regression.minimum() * (1 + training.TOLERANCE)
 
 
+def test_the_search_ends_near_the_minimum_without_a_useful_bound_and_warns_if_cut_short(monkeypatch, caplog):
+    curvatures = np.geomspace(1e-2, 1e2, 200)
+
+    def bowl(point):
+        return 1 + np.sum(curvatures * point**2) / 2, curvatures * point
+
+    def value_reached() -> float:
+        return bowl(lbfgs.minimise(bowl, np.ones(200), np.ones(200), np.full(200, 1e-30), tolerance=1e-3))[0]
+
+    assert value_reached() <= 1.001 and not caplog.messages
+    monkeypatch.setattr(lbfgs, "MAX_ITERATIONS", 3)
+    assert value_reached() > 1.001 and "still improving" in caplog.text
+
+
 def test_a_tight_fit_has_the_coefficients_of_spark_ml(spark):
     rows = opinions(200)
     _, regression = problem(rows)
