@@ -28,7 +28,7 @@ def as_rows(*rows: Mapping[str, Column | str]) -> Column:
     return F.inline(F.array(*map(struct, rows)))
 
 
-def computed_once(**columns: Column) -> Column:
+def computed_once(**columns: Column | str) -> Column:
     """Select costly columns so that a later filter reads them; after a plain select it would compute them again."""
     return as_rows(columns)
 

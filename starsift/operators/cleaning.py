@@ -122,7 +122,7 @@ def distinct_reviews(export: DataFrame) -> DataFrame:
     change that choice, so only the count has to drop them, and the texts are shuffled once.
     """
     content = fingerprint("product", "review_title", "review_text", "string(rating)", "string(review_date)")
-    rows = usable_rows(export).withColumn("content", content)
+    rows = usable_rows(export).select("*", computed_once(content=content))
     copies = rows.groupBy("content").agg(F.count_distinct("row_key").alias("copies"))
     kept = top_rows(rows, ["content"], ["review_id", "brand DESC", "category DESC"], 1)
     return kept.join(copies, "content").select(*LABELLED_REVIEW, "copies")

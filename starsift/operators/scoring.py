@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import utc_day
-from starsift.functions.rows import as_rows
+from starsift.functions.rows import as_rows, computed_once
 from starsift.functions.term_batches import find_terms
 from starsift.functions.text import TITLE_AND_TEXT, is_blank, lowered_without_links
 from starsift.operators.joins import lookup_join
@@ -175,7 +175,7 @@ def conflicts(reviews: DataFrame, model: Model, min_probability: float = CONFIDE
     """The reviews whose wording the model confidently reads as the opposite of their stars."""
     poles = (NEGATIVE, POSITIVE)
     scored = model.score(reviews.where(F.col("sentiment").isin(*poles)), TITLE_AND_TEXT)
-    reading = F.col("predicted_sentiment")
-    return scored.where(
-        reading.isin(*poles) & (reading != F.col("sentiment")) & (F.col("probability") >= min_probability)
-    ).select("review_id", "product", "rating", "sentiment", reading.alias("model_sentiment"), "probability")
+    read = computed_once(model_sentiment="predicted_sentiment", probability="probability")
+    is_opposite = F.col("model_sentiment").isin(*poles) & (F.col("model_sentiment") != F.col("sentiment"))
+    readings = scored.select("review_id", "product", "rating", "sentiment", read)
+    return readings.where(is_opposite & (F.col("probability") >= min_probability))

@@ -48,8 +48,8 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
-    """An empty table of the layout."""
-    return conform(spark.range(0).select(), layout).limit(0)
+    """An empty table of the layout. Spark knows it to be empty, and drops the joins and unions that it is part of."""
+    return conform(spark.range(1).select(), layout).limit(0)
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

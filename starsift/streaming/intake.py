@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.functions.rows import computed_once
 from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, store_rules, upserts
 from starsift.operators.scoring import Model
@@ -23,7 +24,8 @@ _LISTED_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bi
 
 def start_cleaning(export: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Append each usable raw row to ``cleaned_reviews``, unless it duplicates an earlier one."""
-    reviews = runtime.first_arrivals(cleaning.usable_rows(export).select("row_key", *LABELLED_REVIEW), "row_key")
+    keyed = cleaning.usable_rows(export).select(*LABELLED_REVIEW, computed_once(row_key="row_key"))
+    reviews = runtime.first_arrivals(keyed, "row_key")
     return runtime.start_appending(reviews.drop("row_key"), output, "cleaned_reviews", every)
 
 

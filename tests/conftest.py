@@ -11,12 +11,13 @@ from tests import awkward, builders
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session tuned for many tiny jobs, and far from UTC so that any dependence on the time zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

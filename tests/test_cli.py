@@ -6,7 +6,18 @@ from pathlib import Path
 import pytest
 
 from starsift import catalog, cli
-from tests.builders import as_export, batch_row, csv_file, opinions, read_csv, stored_row, submission, write_tables
+from tests.builders import (
+    as_export,
+    batch_row,
+    csv_file,
+    opinions,
+    raw_row,
+    read_csv,
+    stored_row,
+    submission,
+    write_model,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -44,6 +55,17 @@ def test_a_csv_export_becomes_a_model_a_store_and_a_report(run, tmp_path):
     assert read_csv(tmp_path / "sql/answer") == [{"n": "1"}]
 
 
+def test_a_watched_delivery_ends_up_on_its_product_page(run, tmp_path):
+    deliveries, data = tmp_path / "csv", write_model(tmp_path / "data")
+    deliveries.mkdir()
+    (deliveries / "march.csv").write_bytes(csv_file([raw_row(reviews_rating="1", reviews_text="Lid leaks")]).encode())
+
+    assert json.loads(run("ingest", csv=deliveries, output=tmp_path / "ingest")) == {"landed": 1}
+    run("watch", csv=deliveries, model=data, store=f"{data}/review_predictions.parquet", output=tmp_path / "watch")
+    run("run", "product_pages", data=data, output=tmp_path / "pages")
+    assert "leaks, lid, lid leaks" in run("page", pages=tmp_path / "pages", product="Kettle")
+
+
 def test_a_plain_table_must_be_imported_before_it_takes_a_load(run, tmp_path):
     write_tables(tmp_path, review_predictions=[stored_row("old")], prediction_batches=[batch_row(1, 1, "new")])
     table, store = tmp_path / "review_predictions.parquet", tmp_path / "store"

@@ -1,4 +1,4 @@
-"""The files that the reporting jobs write, as other tools read them."""
+"""The files that the reporting jobs write, as other tools read them. The hostile names and texts are made up."""
 
 import json
 import random

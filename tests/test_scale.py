@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import joins, ranking
+from starsift.operators import joins, ranking, upserts
 from starsift.plans import analytics, exports, modelling, predictions, reports, text
+from starsift.sources import tables
+from starsift.sources.store import ReviewStore
+from tests.builders import frame, stored_row
 
 
 @pytest.fixture
@@ -72,6 +75,26 @@ def test_a_limit_per_group_applies_before_the_shuffle(spark, sample_dir, plan_of
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))
 
 
+def test_a_filter_on_predictions_does_not_score_twice(spark, sample_dir, plan_of):
+    assert plan_of(predictions.rating_text_conflicts(spark, sample_dir)).count(") ArrowEvalPython") == 1
+
+
+def test_a_store_that_was_written_once_is_read_without_a_join(spark, tmp_path, plan_of):
+    store = ReviewStore(spark, tmp_path)
+    upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row("a")]))
+    assert "Join" not in plan_of(store.reviews())
+
+
+def test_a_small_load_finds_its_rows_without_shuffling_the_store(spark, sample_dir, tmp_path, plan_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = ReviewStore.copy_of(spark, tables.table_path(sample_dir, tables.STORE), tmp_path)
+    load = frame(spark, "review_predictions", [stored_row("a")])
+    upserts.upsert_reviews(store, load)
+
+    plan = plan_of(store.matching(load).select("review_id", "created_at"))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"} and "review_text" not in plan
+
+
 def test_a_limit_too_high_to_apply_early_still_gives_the_top_rows(spark):
     top = ranking.top_rows(skewed(spark), ["key"], ["id DESC"], 2_000, "place").where("key = 0").collect()
     hot_ids = [row_id for row_id in reversed(range(30_000)) if row_id % 3 == 0 or row_id % 1000 == 0]

@@ -1,4 +1,4 @@
-"""Text normalisation and term counting."""
+"""Text normalisation and term counting. All texts, the garbled ones too, are made up for the tests."""
 
 import sys
 from collections import Counter
