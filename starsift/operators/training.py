@@ -34,7 +34,8 @@ from starsift.workspace import in_parallel
 # The fit stops when the objective is within this fraction of its minimum.
 TOLERANCE = 1e-3
 
-_PARTIAL_SUMS_PER_TASK = 64
+# No process merges more gradients than this.
+PARTIAL_SUMS_PER_TASK = 64
 
 # A review adds p * (1 - p) to the curvature of the loss. These are a typical and a very low mean of that value.
 _TYPICAL_CURVATURE = 0.05
@@ -84,6 +85,7 @@ def train_each(
 
 
 def _feature_blocks(reviews: DataFrame, vocabulary: Vocabulary, labels: list[str]) -> RDD:
+    """The reviews as packed feature vectors. They are an RDD because DataFrames have no tree aggregation."""
     shared = vocabulary.share(reviews.sparkSession)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ class _Problem:
     def _sum(self, of_block: Callable[..., np.ndarray], *arguments) -> np.ndarray:
         """One pass over all blocks. Partial sums are merged in a tree, so no process receives many of them."""
         shared = self._blocks.context.broadcast(arguments)
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _PARTIAL_SUMS_PER_TASK)))
+        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), PARTIAL_SUMS_PER_TASK)))
         try:
             return self._blocks.map(lambda block: of_block(block, *shared.value)).treeReduce(operator.add, depth)
         finally:

@@ -2,18 +2,20 @@
 
 import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.errors import InputError
+from starsift.sources import keyed_table
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.store import read_store
 from starsift.streaming import intake, intake_sql, live_reports, live_reports_sql, runtime, submissions, submissions_sql
 from tests import awkward
-from tests.builders import NOON, csv_file, raw_row, stored_row, submission, write_model, write_tables
+from tests.builders import NOON, arrow_table, csv_file, raw_row, stored_row, submission, write_model, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = [
@@ -36,7 +38,10 @@ def forget_last_commit(output) -> None:
 
 
 @pytest.mark.parametrize(("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_shuffled_arrivals_restarts_and_a_replay_change_nothing(spark, tmp_path, set_conf, job, source, statement):
+def test_shuffled_arrivals_restarts_a_replay_and_compaction_change_nothing(
+    spark, tmp_path, set_conf, monkeypatch, job, source, statement
+):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
     set_conf("spark.sql.shuffle.partitions", 2)
     tables = awkward.tables()
     arriving = tables.pop(source)
@@ -51,6 +56,23 @@ def test_shuffled_arrivals_restarts_and_a_replay_change_nothing(spark, tmp_path,
     assert_same_rows(result, run_sql(statement, data))
 
 
+def test_a_query_that_keeps_running_picks_up_new_arrivals(spark, tmp_path):
+    data = write_tables(tmp_path / "data", review_predictions=[stored_row("b")])
+    output, reviews = OutputFolder(spark, tmp_path / "out"), runtime.stream_table(spark, data, "review_predictions")
+    pq.write_table(arrow_table("review_predictions", [stored_row("a")]), tmp_path / "complete.parquet")
+    query = live_reports.start_recent_reviews(reviews, output, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "complete.parquet").rename(f"{data}/review_predictions.parquet/arrived.parquet")
+        deadline = time.monotonic() + 60
+        while live_reports.recent_table(spark, output).version.number < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    listed = live_reports.recent_table(spark, output).read().select("recency_rank", "review_id")
+    assert sorted(listed.collect()) == [(1, "a"), (2, "b")]
+
+
 def test_a_micro_batch_that_fails_halfway_is_completed_and_counted_once(spark, tmp_path, monkeypatch):
     late, undated = submission(2, "poor", submitted_at=NOON.replace(day=1)), submission(3, "poor", submitted_at=None)
     data = write_tables(write_model(tmp_path / "data"), incoming_reviews=[submission(1, "great"), late, undated] * 2)

@@ -42,6 +42,14 @@ def test_odd_training_sets_reach_their_minimum_too(spark, rows):
     assert regression.objective(model.parameters) <= regression.minimum() * (1 + training.TOLERANCE)
 
 
+def test_partial_sums_merged_in_several_levels_give_the_same_model(spark, monkeypatch):
+    reviews = frame(spark, "review_predictions", opinions(100))
+    from_one_task = training.train(reviews.coalesce(1), STOP_WORDS)
+    monkeypatch.setattr(training, "PARTIAL_SUMS_PER_TASK", 2)
+    from_a_tree = training.train(reviews.repartition(8), STOP_WORDS)
+    np.testing.assert_allclose(from_a_tree.parameters, from_one_task.parameters, atol=1e-8)
+
+
 def test_the_search_ends_near_the_minimum_without_a_useful_bound_and_warns_if_cut_short(monkeypatch, caplog):
     curvatures = np.geomspace(1e-2, 1e2, 200)
 
