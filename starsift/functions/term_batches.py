@@ -7,6 +7,7 @@ batch's words once and pairing the numbers is about five times faster.
 
 import string
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ _SEPARATORS_TO_SPACES = bytes(
     byte if chr(byte) in string.ascii_lowercase + string.digits else ord(" ") for byte in range(256)
 )
 
+# Long texts have very many terms, so listings of them leave a task in batches of this size.
+LISTED_ROWS_PER_BATCH = 100_000
+
 
 class Occurrences(NamedTuple):
     """Every occurrence of a term in a batch: the i-th is ``terms[term_ids[i]]`` in text ``rows[i]``."""
@@ -82,6 +86,12 @@ def find_terms(texts: pa.Array, stop_words: list[str]) -> Occurrences:
     )
 
 
+def in_batches(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Columns of equal length, cut into ``LISTED_ROWS_PER_BATCH`` rows at a time."""
+    for start in range(0, len(columns[0]), LISTED_ROWS_PER_BATCH):
+        yield [column[start : start + LISTED_ROWS_PER_BATCH] for column in columns]
+
+
 def numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, null included, and for each value its place among them."""
     encoded = values.dictionary_encode(null_encoding="encode")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.measures import percentage
 from starsift.functions.parsing import iso_day, star_rating, trimmed
 from starsift.functions.rows import computed_once, fingerprint
+from starsift.operators.joins import never_broadcast
 from starsift.operators.ranking import top_rows
 from starsift.schema import EXPORT, LABELLED_REVIEW, NEGATIVE, NEUTRAL, POSITIVE
 
@@ -125,4 +126,4 @@ def distinct_reviews(export: DataFrame) -> DataFrame:
     rows = usable_rows(export).select("*", computed_once(content=content))
     copies = rows.groupBy("content").agg(F.count_distinct("row_key").alias("copies"))
     kept = top_rows(rows, ["content"], ["review_id", "brand DESC", "category DESC"], 1)
-    return kept.join(copies, "content").select(*LABELLED_REVIEW, "copies")
+    return kept.join(never_broadcast(copies), "content").select(*LABELLED_REVIEW, "copies")

@@ -17,6 +17,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the reviews. Spark takes a column of ids for a tenth of its real size."""
+    return rows.hint("merge")
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The right side of a semi or anti join: broadcast if it is measured to fit, and else shuffled without repeats."""
+    return F.broadcast(keys) if fits_broadcast(keys) else never_broadcast(keys.distinct())
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join skewed ``facts`` to a materialised ``lookup`` with one row per non-null key.
 
@@ -29,7 +39,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot_keys = F.broadcast(materialize(commonest.select(key)))
     hot = facts.join(hot_keys, key, "left_semi").join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key, how)
-    return hot.unionByName(facts.join(hot_keys, key, "left_anti").join(lookup, key, how))
+    return hot.unionByName(facts.join(hot_keys, key, "left_anti").join(never_broadcast(lookup), key, how))
 
 
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:

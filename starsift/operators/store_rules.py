@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import with_every_key
+from starsift.operators.joins import never_broadcast, with_every_key
 from starsift.schema import LABELS
 
 # Rule names, each with the SQL condition under which the rule is broken.
@@ -62,7 +62,7 @@ def offending_rows(batches: DataFrame) -> DataFrame:
     First rows are matched by their unique ``row_seq``, so an id that is repeated very often is never a join key.
     """
     first_rows = batches.groupBy("batch_id", "review_id").agg(F.min("row_seq").alias("row_seq"))
-    marked = batches.join(first_rows.selectExpr("row_seq", "true AS is_first"), "row_seq", "left")
+    marked = batches.join(never_broadcast(first_rows.selectExpr("row_seq", "true AS is_first")), "row_seq", "left")
     return refused(marked, RULES | {DUPLICATE_KEY: "review_id IS NOT NULL AND is_first IS NULL"}).drop("is_first")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.calendar import month_name
 from starsift.functions.rows import in_segments
-from starsift.functions.term_batches import find_terms, first_of_group, numbered
+from starsift.functions.term_batches import find_terms, first_of_group, in_batches, numbered
 from starsift.functions.text import TITLE_AND_TEXT, lowered_without_links, removable_words, without_stop_words, words
 from starsift.operators.joins import join_null_safe
 from starsift.operators.ranking import top_rows
@@ -44,10 +44,9 @@ def terms_per_review(reviews: DataFrame, text: str, stop_words: Iterable[str]) -
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find_terms(batch["prepared"], removable)
-            rows, term_ids, counts = found.counted()
-            yield pa.record_batch(
-                {"review_id": batch["review_id"].take(rows), "term": found.terms.take(term_ids), "occurrences": counts}
-            )
+            for rows, term_ids, counts in in_batches(*found.counted()):
+                review_ids, terms = batch["review_id"].take(rows), found.terms.take(term_ids)
+                yield pa.record_batch({"review_id": review_ids, "term": terms, "occurrences": counts})
 
     listed = prepared_texts(reviews, text, ["review_id"]).mapInArrow(
         list_terms, "review_id string, term string, occurrences bigint"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.functions.term_batches import find_terms
+from starsift.functions.term_batches import find_terms, in_batches
 from starsift.functions.text import removable_words
 from starsift.operators.terms import ALL_DOCUMENTS, prepared_texts, term_totals
 
@@ -75,10 +75,10 @@ class Vocabulary:
         def list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, idf, removable = shared.value
             for batch in batches:
-                rows, term_ids, values = find_terms(batch["prepared"], removable).within(terms).weighted(idf)
-                yield pa.record_batch(
-                    {"review_id": batch["review_id"].take(rows), "term": terms.take(term_ids), "weight": values}
-                )
+                entries = find_terms(batch["prepared"], removable).within(terms).weighted(idf)
+                for rows, term_ids, values in in_batches(*entries):
+                    review_ids = batch["review_id"].take(rows)
+                    yield pa.record_batch({"review_id": review_ids, "term": terms.take(term_ids), "weight": values})
 
         texts = prepared_texts(reviews, text, ["review_id"])
         return texts.mapInArrow(list_weights, "review_id string, term string, weight double")

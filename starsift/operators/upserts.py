@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import store_rules
 from starsift.operators.cleaning import one_per_review_id
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import lookup_join, never_broadcast
 from starsift.operators.ranking import top_rows
 from starsift.schema import SCORED_REVIEW
 from starsift.sources.keyed_table import Version
@@ -37,7 +37,8 @@ def _as_inserted(store: ReviewStore, scored: DataFrame) -> DataFrame:
 
 def _stored_lineage(store: ReviewStore, incoming: DataFrame) -> DataFrame:
     """For each incoming id that the store holds, a struct ``stored`` with its time of creation and lineage."""
-    return store.matching(incoming).select("review_id", F.struct("created_at", *LINEAGE).alias("stored"))
+    stored = F.struct("created_at", *LINEAGE).alias("stored")
+    return never_broadcast(store.matching(incoming).select("review_id", stored))
 
 
 def append_reviews(store: ReviewStore, scored: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _stage_batch_rows(store: ReviewStore, rows: DataFrame, count_batches: bool)
     if not came_late.isEmpty():
         contenders = contenders.union(store.matching(came_late).select(contenders.columns))
     winners = top_rows(contenders, ["review_id"], ["last_write DESC"], 1)
-    return store.stage(conform(winners.join(lineage, "review_id"), store.layout))
+    return store.stage(conform(winners.join(never_broadcast(lineage), "review_id"), store.layout))
 
 
 def upsert_batch_rows(store: ReviewStore, rows: DataFrame) -> None:
@@ -158,7 +159,7 @@ def batch_log(stored: DataFrame, batches: DataFrame) -> DataFrame:
     verdicts = materialize(batch_verdicts(batches))
     writes = _committed_rows(batches, verdicts).select("review_id", "batch_id")
     first_writes = writes.groupBy("review_id").agg(F.min("batch_id").alias("batch_id"))
-    inserts = first_writes.join(stored, "review_id", "left_anti").groupBy("batch_id").count()
+    inserts = first_writes.join(never_broadcast(stored), "review_id", "left_anti").groupBy("batch_id").count()
     written = writes.groupBy("batch_id").agg(F.count_distinct("review_id").alias("written_keys"))
     return (
         verdicts.join(inserts.withColumnRenamed("count", "inserted_keys"), "batch_id", "left")

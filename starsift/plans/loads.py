@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.errors import InputError
 from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, matching, store_rules, upserts
+from starsift.operators.joins import never_broadcast
 from starsift.operators.maintenance import ProductSummary
 from starsift.operators.ranking import number_rows
 from starsift.operators.scoring import Model
@@ -20,7 +21,7 @@ from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.parquet import conform
 from starsift.sources.store import ReviewStore
-from starsift.workspace import in_parallel
+from starsift.workspace import in_parallel, materialize
 
 
 def working_store(data_dir: str, output: OutputFolder) -> ReviewStore:
@@ -106,16 +107,16 @@ def upsert_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def add_missing_reviews(store: ReviewStore, export: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
     """Score and append the export's reviews that the store lacks, quarantining those that it would refuse."""
     reviews = cleaning.usable_rows(export).select("row_key", *LABELLED_REVIEW)
-
-    def append() -> DataFrame:
-        candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key"), TEXT_LIMITS))
-        return upserts.append_reviews(store, model.score(store.lacking(candidates), TITLE_AND_TEXT))
+    candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key"), TEXT_LIMITS))
+    scored = model.score(store.lacking(candidates), TITLE_AND_TEXT)
+    before = store.snapshot()
 
     def quarantine() -> None:
-        refused = store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key")
-        output.table("quarantine/refused_rows", store.lacking(refused))
+        refused = materialize(store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key"))
+        stored = never_broadcast(before.matching(refused))
+        output.table("quarantine/refused_rows", refused.join(stored, "review_id", "left_anti"))
 
-    appended, _ = in_parallel(store.spark, append, quarantine)
+    appended, _ = in_parallel(store.spark, lambda: upserts.append_reviews(store, scored), quarantine)
     return appended.select(*SCORED_REVIEW)
 
 
@@ -126,7 +127,7 @@ def incremental_store_load(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def rescore(store: ReviewStore, model: Model) -> DataFrame:
-    """Replace every prediction in the store in one step, without a shuffle. Returns each review's old and new label."""
+    """Replace every prediction in the store in one step. Returns each review's old and new label."""
     is_changed = ~F.col("predicted_sentiment").eqNullSafe(F.col("previous_sentiment"))
     scored = model.score(store.read().withColumnRenamed("predicted_sentiment", "previous_sentiment"), TITLE_AND_TEXT)
     written_in = F.when(is_changed, store.version.number + 1).otherwise(F.col("written_in"))
@@ -151,7 +152,7 @@ def rollup_maintenance(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load the waiting batches and bring the product summary up to date from the written reviews alone."""
     output = OutputFolder(spark, output_dir)
     store, summary = working_store(data_dir, output), ProductSummary(spark, output.path("product_summary"))
-    before = ReviewStore(spark, store.path, store.version.number)
+    before = store.snapshot()
     in_parallel(spark, lambda: summary.refresh(before), lambda: upserts.load_batches(store, _batches(spark, data_dir)))
     summary.refresh(store)
     return summary.report()

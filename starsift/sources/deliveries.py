@@ -76,8 +76,12 @@ def _listed_records(files: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_ROW_BYTES) -> DataFrame:
     """The records of files given as rows with their whole ``content``.
 
-    The task that reads a large file only cuts it into records, which all tasks then share. Small files need no shuffle.
+    The task that reads a large file only cuts it into records, which all tasks then share. Small files are shuffled
+    only if their table is too small to keep the cores busy.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if 2 * files.rdd.getNumPartitions() <= cores:
+        files = files.repartition(cores, "file_id")
     is_large = F.octet_length("content") > whole_file_bytes
     spread = _listed_records(files.where(is_large)).repartition("file_id", "record_no")
     return _checked(_listed_records(files.where(~is_large)).union(spread))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ConcurrentWriteError
-from starsift.operators.joins import join_null_safe
+from starsift.operators.joins import join_null_safe, key_set
 from starsift.operators.ranking import top_rows
 from starsift.schema import Layout, ddl
 from starsift.sources.files import Files, join
@@ -112,8 +112,11 @@ class KeyedTable:
     def _with_changes_applied(self, base: list[str]) -> DataFrame:
         if not self.version.changes:
             return self.read_folders(*base)
-        changed = self._changed_rows()
-        return join_null_safe(self.read_folders(*base), changed, self.keys, "left_anti").unionByName(changed)
+        if not base:
+            return self._changed_rows()
+        changed_keys = key_set(self.read_folders(*self.version.changes).select(self.keys))
+        unchanged = join_null_safe(self.read_folders(*base), changed_keys, self.keys, "left_anti")
+        return unchanged.union(self._changed_rows())
 
     def _changed_rows(self) -> DataFrame:
         return self._newest([self.read_folders(folder) for folder in self.version.changes])

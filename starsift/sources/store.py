@@ -1,10 +1,11 @@
 """The review store: one row per ``review_id``, the input of all analytics and the target of all loads."""
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.operators.joins import fits_broadcast
+from starsift.operators.joins import key_set, never_broadcast
 from starsift.schema import STORED_REVIEW
 from starsift.sources.keyed_table import KeyedTable, Version
 from starsift.sources.parquet import is_parquet_table, open_parquet, read_parquet, require_columns
@@ -50,6 +51,10 @@ class ReviewStore(KeyedTable):
         else:
             self.overwrite(table.select(*STORED_REVIEW))
 
+    def snapshot(self) -> "ReviewStore":
+        """The store as it is now, whatever is written to it afterwards."""
+        return copy.copy(self)
+
     def stage(self, rows: DataFrame) -> str:
         """As for any keyed table, but a new store must not hide the plain table in whose folder it would start."""
         if not self.version.number and is_parquet_table(self.spark, self.path):
@@ -67,14 +72,14 @@ class ReviewStore(KeyedTable):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose id is among ``rows``. For a small load the store is scanned but not shuffled."""
-        ids = rows.select("review_id")
-        wanted = F.broadcast(ids) if fits_broadcast(ids) else ids.distinct()
+        wanted = key_set(rows.select("review_id"))
         layers = [self.read_folders(*self.version.base), *map(self.read_folders, self.version.changes)]
         return self._newest([layer.join(wanted, "review_id", "left_semi") for layer in layers])
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose id is not stored. No write removes an id, so the versions need not be resolved."""
-        return rows.join(self.read_folders(*self.version.base, *self.version.changes), "review_id", "left_anti")
+        stored = self.read_folders(*self.version.base, *self.version.changes)
+        return rows.join(never_broadcast(stored), "review_id", "left_anti")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

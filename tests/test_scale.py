@@ -95,6 +95,16 @@ def test_a_small_load_finds_its_rows_without_shuffling_the_store(spark, sample_d
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"} and "review_text" not in plan
 
 
+def test_stored_ids_are_not_broadcast_on_sparks_estimate_alone(spark, sample_dir, tmp_path, plan_of, monkeypatch):
+    store = ReviewStore.copy_of(spark, tables.table_path(sample_dir, tables.STORE), tmp_path)
+    load = frame(spark, "review_predictions", [stored_row("a")])
+    upserts.upsert_reviews(store, load)
+
+    assert "Broadcast" in plan_of(store.reviews())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(store.reviews()) + plan_of(store.lacking(load))
+
+
 def test_a_limit_too_high_to_apply_early_still_gives_the_top_rows(spark):
     top = ranking.top_rows(skewed(spark), ["key"], ["id DESC"], 2_000, "place").where("key = 0").collect()
     hot_ids = [row_id for row_id in reversed(range(30_000)) if row_id % 3 == 0 or row_id % 1000 == 0]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.functions import text
-from starsift.functions.term_batches import find_terms, first_of_group
+from starsift.functions.term_batches import LISTED_ROWS_PER_BATCH, find_terms, first_of_group
 from starsift.operators import terms, tfidf
 from starsift.sources.tables import read_stop_words
 from tests import awkward, plain
@@ -65,6 +65,12 @@ def test_rows_of_a_batch_are_grouped_with_null_as_a_value(rows):
     assert list(first_of_group(keys, len(rows))) == [rows.index(row) for row in rows]
 
 
+def test_a_text_with_more_terms_than_one_batch_holds_is_listed_whole(spark):
+    body = " ".join(f"w{number}" for number in range(LISTED_ROWS_PER_BATCH))
+    listed = terms.terms_per_review(reviews(spark, [body, ""]), "review_text", [])
+    assert listed.selectExpr("count(DISTINCT term)", "sum(occurrences)").first() == (2 * LISTED_ROWS_PER_BATCH - 1,) * 2
+
+
 def test_totals_do_not_depend_on_how_texts_are_batched(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     texts = awkward.TEXTS * 3

@@ -1,11 +1,15 @@
-"""Working files go to the folder that the cluster shares."""
+"""What the jobs need from a cluster: a shared folder, and no installation on the executors."""
 
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
 from starsift import workspace
 from starsift.errors import InputError
+from starsift.functions import softmax_batches, term_batches
 
 
 def session(master: str, settings: dict) -> Mock:
@@ -41,3 +45,15 @@ def test_parallel_steps_answer_in_order_and_stay_in_the_callers_scheduler_pool(s
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
     assert answers == [1, "reports"]
+
+
+def test_the_helpers_of_tasks_work_where_the_package_cannot_be_imported():
+    task = """
+import pickle, sys, pyarrow
+sys.modules["starsift"] = None
+find_terms, _ = pickle.load(sys.stdin.buffer)
+print(find_terms(pyarrow.array(["not good"]), []).terms.to_pylist())
+"""
+    shipped = cloudpickle.dumps((term_batches.find_terms, softmax_batches.gradient_and_loss))
+    answer = subprocess.run([sys.executable, "-c", task], input=shipped, capture_output=True, check=True)
+    assert answer.stdout.decode().strip() == "['not', 'good', 'not good']"
