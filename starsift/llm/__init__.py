@@ -8,9 +8,9 @@ All of them take documents with a ``doc_id`` and a ``text``, and treat odd input
 - An empty table gives an empty result with the usual columns.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import starsift
+
 # The code that tasks run travels with them, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(starsift)

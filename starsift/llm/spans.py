@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm import corpus
 from starsift.llm.arrays import offsets_of, ranges
+from starsift.llm.corpus import attach
 from starsift.llm.parcels import Records, unpack
 
 SPAN_LIST = "array<struct<start: long, end: long>>"
@@ -37,7 +37,7 @@ def span_rows(parcels: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with the list of their ``spans``, or null. No list is longer than a few times its text."""
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return corpus.attach(docs, listed, "left")
+    return attach(docs, listed, "left")
 
 
 def resolve(lists: pa.ListArray, offsets: np.ndarray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
