@@ -1,12 +1,33 @@
-"""Each operator applied to the whole ``documents`` table of a corpus folder, with one checkable row per document."""
+"""Each operator applied to the whole ``documents`` table of a corpus folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.llm import corpus, substring_dedup, suffix_dedup
+from starsift.llm import (
+    corpus,
+    decontamination,
+    mixing,
+    near_dedup,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    token_files,
+)
+from starsift.llm.language_model import PitmanYorModel
+from starsift.llm.tokenizing import tokenizer_path
+from starsift.llm.toxicity import ToxicityModel
+from starsift.workspace import new_run_folder
+
+TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 _REMOVED = "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed"
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier strings of 100 bytes, with a digest of what is left."""
     return suffix_dedup.remove_repeated_bytes(corpus.read(spark, data_dir)).selectExpr(
@@ -19,3 +40,58 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeated_words(corpus.read(spark, data_dir)).selectExpr(
         "doc_id", "n_words", _REMOVED, "sha2(kept, 256) AS kept_sha256"
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its least id."""
+    return near_dedup.duplicate_classes(corpus.read(spark, data_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the ``benchmark`` table, and of which items."""
+    return decontamination.find_contamination(corpus.read(spark, data_dir), corpus.read(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A schedule of as many blocks as the corpus has, in which sources weigh as the square roots of their sizes."""
+    streams = mixing.Streams.of(corpus.read(spark, data_dir))
+    return mixing.mix_sources(streams, streams.tempered_weights(), sum(streams.blocks().values()))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under a model of six sevenths of them, beside that under add-one word counts."""
+    docs, held_out = corpus.read(spark, data_dir), _in_fold(2, 7)
+    model = PitmanYorModel.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's toxicity, under a model that has seen no label of a fifth of them."""
+    docs, held_out = corpus.read(spark, data_dir), _in_fold(0, 5)
+    model = ToxicityModel.train(docs, corpus.read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of tokens in each document under a unigram model over 32,000 public pieces."""
+    piece_scores = token_counts.read_piece_scores(tokenizer_path(PIECES, tokenizer_dir))
+    return token_counts.count_tokens(corpus.read(spark, data_dir), piece_scores)
+
+
+def token_id_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and read each document's place, length and checksum back from them."""
+    folder = output_dir or new_run_folder(spark)
+    token_files.write_token_files(corpus.read(spark, data_dir), folder, tokenizer_path(TOKENIZER, tokenizer_dir))
+    return token_files.read_token_files(spark, folder, with_ids=False)
