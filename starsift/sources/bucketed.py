@@ -1,11 +1,11 @@
 """Parquet folders that Spark has bucketed by a key, so that joins and groupings on it leave their rows in place.
 
-Spark learns a folder's bucketing only from its catalog. The folder is therefore entered there as an external table for
-the moment of the call; the files stay when the entry goes, and no metastore has to remember anything.
+Spark learns a folder's bucketing only from its catalog. Folders are therefore entered there as an external table for as
+long as it takes; the files stay when the entry goes, and no metastore has to remember anything.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,14 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _location(files: Files, path: str) -> str:
+    return "LOCATION '" + files.absolute(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _bucketing(key: str, buckets: int) -> str:
+    return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS"
+
+
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, partition_by: str | None = None) -> None:
     """Write a new folder. Rows that are already partitioned like the buckets make one sorted file per bucket."""
     spark = rows.sparkSession
@@ -32,11 +40,26 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, partition
 
 def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
     """Read the ``columns``, given as DDL, of a folder that was written with the same key and number of buckets."""
-    location = Files(spark).absolute(path).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
+        layout = f"{_bucketing(key, buckets)} {_location(Files(spark), path)}"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
         rows = spark.table(name)
         return rows.select(*rows.columns)
+
+
+@contextmanager
+def bucketed_parts(
+    spark: SparkSession, paths: Mapping[str, str], columns: str, key: str, buckets: int
+) -> Iterator[DataFrame]:
+    """Several such folders as one bucketed table for the length of a ``with`` block. ``part`` holds their plain names."""
+    files = Files(spark)
+    with _passing_name(spark) as name:
+        layout = f"PARTITIONED BY (part) {_bucketing(key, buckets)}"
+        spark.sql(f"CREATE TABLE {name} ({columns}, part string) USING parquet {layout} {_location(files, _root(paths))}")
+        parts = " ".join(f"PARTITION (part = '{part}') {_location(files, path)}" for part, path in paths.items())
+        spark.sql(f"ALTER TABLE {name} ADD {parts}")
+        yield spark.table(name)
+
+
+def _root(paths: Mapping[str, str]) -> str:
+    return next(iter(paths.values())).rpartition("/")[0]

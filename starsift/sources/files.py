@@ -49,6 +49,16 @@ class Files:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder."""
+        system, located = self._locate(folder)
+        return [status.getPath().getName() for status in system.listStatus(located)]
+
+    def modified(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getModificationTime()
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)
