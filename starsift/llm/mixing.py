@@ -97,10 +97,15 @@ class Streams:
         return {source: size**exponent for source, size in self.sizes.items()}
 
     def tempered_quotas(self, exponent: float = 0.5) -> dict[Source, int]:
-        """Blocks per source that repeat nothing: sources up to the median size stay whole, larger ones are tempered."""
+        """Blocks per source such that those up to the median size are read once, and larger ones are tempered.
+
+        Quotas that add up to more than a period are rounded up to a common unit, which keeps them exact as weights.
+        """
         blocks = self.blocks()
         median = statistics.median(blocks.values() or [1])
-        return {source: min(count, math.ceil(median * (count / median) ** exponent)) for source, count in blocks.items()}
+        quotas = {source: min(count, median * (count / median) ** exponent) for source, count in blocks.items()}
+        unit = math.ceil(sum(quotas.values()) / (MAX_PERIOD - len(quotas)))
+        return {source: unit * math.ceil(quota / unit) for source, quota in quotas.items()}
 
 
 def _period_table(shares: list[int], slots: int) -> pa.Table:

@@ -65,3 +65,9 @@ def test_the_mix_is_fair_and_its_blocks_are_full(spark, set_conf):
 def test_quotas_leave_small_sources_whole_and_temper_a_hot_one():
     streams = mixing.Streams(None, {"tiny": 1, "usual": 1_000, "hot": 100_000}, block_chars=10)
     assert streams.tempered_quotas() == {"tiny": 1, "usual": 100, "hot": 1_000}
+
+
+def test_no_source_loses_its_share_in_a_huge_corpus():
+    quotas = mixing.Streams(None, {"tiny": 1, "usual": 10**12, "hot": 10**14}, block_chars=8192).tempered_quotas()
+    shares = mixing.whole_shares(quotas)
+    assert len({Fraction(quota, shares[source]) for source, quota in quotas.items()}) == 1
