@@ -22,6 +22,10 @@ from starsift.llm.words import bundles, cut_at, raw_bytes, slices
 _SPACE_MARK = "▁"
 _TRIE_BYTES = 8 << 20
 
+# When only this few branches go on beyond the depth of words, a plain loop follows them faster than arrays would.
+_USUAL_DEPTH = 64
+_LONE_BRANCHES = 16
+
 # Scores are kept as whole multiples of this unit, so that equally good segmentations tie exactly.
 SCORE_UNIT = 2.0**-16
 
@@ -126,6 +130,17 @@ class _Level:
         columns = [np.insert(values, ends, own) for values, own in ((states, 0), (scores, best), (tokens, fewest))]
         return _Level(np.append(first, len(nodes)) + np.arange(len(first) + 1), *columns)
 
+    def follow(self, node: int, rest: bytes, vocabulary: Vocabulary) -> tuple[int, float]:
+        """Tokens and score at the end of a branch that goes on from a node without forking, by the same recurrence."""
+        bases, targets, parents = map(memoryview, (vocabulary.bases, vocabulary.targets, vocabulary.parents))
+        own, piece_scores = slice(*self.first[node : node + 2]), memoryview(vocabulary.scores)
+        pieces = list(zip(self.states[own].tolist(), self.scores[own].tolist(), self.tokens[own].tolist()))
+        for byte in rest:
+            pieces = [(after, *at) for state, *at in pieces if parents[after := targets[bases[state] + byte]] == state]
+            loss, tokens = min((-score - piece_scores[state], tokens + 1) for state, score, tokens in pieces)
+            pieces.append((0, -loss, tokens))
+        return pieces[-1][2], pieces[-1][1]
+
 
 def segment(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, int]:
     """The number of tokens and the score of each non-empty string's best segmentation, and the nodes this took.
@@ -134,9 +149,11 @@ def segment(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     """
     data, offsets = raw_bytes(pre_tokens)
     tokens, scores = np.zeros(len(pre_tokens), np.int64), np.zeros(len(pre_tokens))
-    level, total_nodes = _Level(np.array([0, 1]), np.zeros(1, np.int32), np.zeros(1), np.zeros(1, np.int64)), 0
+    level = _Level(np.array([0, 1]), np.zeros(1, np.int32), np.zeros(1), np.zeros(1, np.int64))
+    depth = total_nodes = 0
     walking, nodes, places = np.arange(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64), offsets[:-1]
-    while len(walking):
+    while len(walking) > (_LONE_BRANCHES if depth >= _USUAL_DEPTH else 0):
+        depth += 1
         edges, nodes = np.unique(nodes << 8 | data[places], return_inverse=True)
         level = level.children(edges >> 8, edges & 255, vocabulary)
         total_nodes += len(edges)
@@ -144,6 +161,10 @@ def segment(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
         terminals = level.first[nodes[ended] + 1] - 1
         tokens[walking[ended]], scores[walking[ended]] = level.tokens[terminals], level.scores[terminals]
         walking, nodes, places = walking[~ended], nodes[~ended], places[~ended] + 1
+    for string, node, place in zip(walking, nodes, places):
+        rest = data[place : offsets[string + 1]].tobytes()
+        tokens[string], scores[string] = level.follow(node, rest, vocabulary)
+        total_nodes += len(rest)
     return tokens, scores * SCORE_UNIT, total_nodes
 
 
