@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.llm import corpus, parcels, seating, word_pairs
-from starsift.llm.arrays import find, runs
+from starsift.llm.arrays import find, mix, runs
 from starsift.llm.parcels import Delivery, Records
-from starsift.llm.staging import releasing_shuffles, stage, task_count
+from starsift.llm.staging import bucket_count, releasing_shuffles, stage, task_count
 from starsift.sources.bucketed import read_bucketed, write_bucketed
 from starsift.workspace import new_run_folder
 
@@ -197,7 +197,8 @@ class _Scorer:
             shards, pairs = word_pairs.fold(bundle.codes[bundle.contexts], bundle.codes[bundle.dishes], self.cells)
             doc_ids = np.repeat(bundle.doc_ids, bundle.lengths)
             crowded = np.flatnonzero(copies[shards] > 1)
-            shards[crowded] += doc_ids[crowded] % copies[shards[crowded]] * self.cells
+            lots = mix(doc_ids[crowded].view(np.uint64)).view(np.int64)
+            shards[crowded] += lots % copies[shards[crowded]] * self.cells
             yield parcels.scatter(shards, "tokens", pairs | {"doc_id": doc_ids})
 
     def _words_of(self, tokens: Records, shard: int) -> np.ndarray:
@@ -280,22 +281,23 @@ class PitmanYorModel:
         """
         docs = corpus.texts(docs)
         spark, path = docs.sparkSession, new_run_folder(docs.sparkSession)
-        buckets = task_count(spark, corpus.text_bytes(docs), CELL_BYTES * CELLS_PER_BUCKET)
-        shards = buckets * CELLS_PER_BUCKET
+        shards = CELLS_PER_BUCKET * task_count(spark, corpus.text_bytes(docs), CELL_BYTES * CELLS_PER_BUCKET)
+        buckets = bucket_count(spark, shards, CELLS_PER_BUCKET)
         ranked = spark.sparkContext.broadcast(word_pairs.rank_words(docs, shards))
-        counts = docs.mapInArrow(partial(_send_pairs, ranked, shards), parcels.PARCELS).repartition(buckets, "shard")
+        counts = parcels.sent_by(partial(_send_pairs, ranked, shards), docs, shards).repartition(buckets, "shard")
         with releasing_shuffles(spark):
             write_bucketed(parcels.deliver(counts, partial(_build_cell, shards)), path, "shard", buckets)
         cells = read_bucketed(spark, path, parcels.PARCELS, "shard", buckets)
 
-        state, root, roots, states = None, Root(), {}, []
+        weights, root, roots, states = None, Root(), {}, []
         for number in range(sampling.kept_sweeps.stop):
             sweep = _Sweep(sampling, shards, number, root)
-            if state is None:
+            if weights is None:
                 reports = parcels.deliver(cells, sweep.reseat_pairs)
             else:
-                reports = parcels.deliver_to(cells, state.where("kind = 'weights'"), sweep.reseat_pairs)
-            state = stage(parcels.deliver(reports, sweep.reseat_root))
+                reports = parcels.deliver_to(cells, weights, sweep.reseat_pairs)
+            state = stage(parcels.deliver(parcels.relayed(reports, shards), sweep.reseat_root))
+            weights = parcels.relayed(state.where("kind LIKE 'weights%'"), shards)
             totals = state.where("kind LIKE 'root %'").groupBy(F.expr("substr(kind, 6)")).sum("weight")
             root = Root(**dict(totals.collect()))
             if number in sampling.kept_sweeps:
@@ -315,9 +317,11 @@ class PitmanYorModel:
         ``unigram_log10_probability`` is what add-one counts of single tokens give, as a yardstick.
         """
         scorer, spark = self._scorer, docs.sparkSession
-        tokens = corpus.texts(docs).mapInArrow(scorer.send_tokens, parcels.PARCELS)
-        tokens = tokens.repartition(scorer.cells // CELLS_PER_BUCKET, "shard")
-        facts = parcels.deliver(parcels.deliver(tokens, scorer.ask).union(self._homes), scorer.answer)
+        shards = scorer.cells * max(scorer.copies.values(), default=1)
+        tokens = parcels.sent_by(scorer.send_tokens, corpus.texts(docs), shards)
+        tokens = tokens.repartition(bucket_count(spark, scorer.cells, CELLS_PER_BUCKET), "shard")
+        requests = parcels.relayed(parcels.deliver(tokens, scorer.ask), scorer.cells)
+        facts = parcels.relayed(parcels.deliver(requests.union(self._homes), scorer.answer), shards)
 
         copies = F.broadcast(spark.createDataFrame(list(scorer.copies.items()), "shard int, copies int"))
         copy_shards = f"explode(sequence(shard, shard + (coalesce(copies, 1) - 1) * {scorer.cells}, {scorer.cells}))"

@@ -2,9 +2,13 @@
 
 A record per word or per anchor would cost several times its content as a Spark row. A task therefore packs all records
 that it has for one shard into one row, a parcel. Spark groups the parcels by shard, and a function gets each group.
+
+With millions of shards, a task would have a record or two for each. It therefore never addresses more than ``FAN_OUT``
+of them. Beyond that it packs by ranges of shards, and relays pool and repack these parcels for narrower ranges.
 """
 
 import json
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,6 +27,8 @@ Records = dict[str, np.ndarray | pa.Array]
 PARCELS = "shard int, kind string, weight long, payload binary"
 _SCHEMA = pa.schema({"shard": pa.int32(), "kind": pa.string(), "weight": pa.int64(), "payload": pa.binary()})
 
+FAN_OUT = 1024
+
 
 def size(records: Records) -> int:
     """The number of records."""
@@ -93,12 +99,21 @@ def parcel(shard: int, kind: str, records: Records, weight: int | None = None) -
 
 
 def scatter(shards: np.ndarray, kind: str, records: Records) -> pa.RecordBatch:
-    """One parcel for each shard that occurs in ``shards``, with its records in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(int(shards.max(initial=0)))), kind="stable")
-    starts, counts = runs(shards[order])
+    """Parcels that take each record to its shard, once they have been through ``relayed``."""
+    shards, stride = shards.astype(np.int64), 1
+    least, greatest = (int(shards.min()), int(shards.max())) if len(shards) else (0, 0)
+    while greatest // stride - least // stride >= FAN_OUT:
+        stride *= FAN_OUT
+    if stride > 1:
+        kind, records = f"{kind}/{stride}", records | {"shard": shards}
+    groups = (shards // stride - least // stride).astype(np.uint16)
+    order = np.argsort(groups, kind="stable")
+    starts, counts = runs(groups[order])
     compressor = zstandard.ZstdCompressor()
     payloads = [pack(select(records, order[start : start + count]), compressor) for start, count in zip(starts, counts)]
-    addresses = shards[order[starts]].astype(np.int32)
+    # A range has as many relays as shards, so a relay holds no more than a shard does.
+    relays = np.array([zlib.crc32(payload) % stride if stride > 1 else 0 for payload in payloads], np.int64)
+    addresses = (shards[order[starts]] // stride * stride + relays).astype(np.int32)
     return pa.record_batch([addresses, [kind] * len(starts), counts, payloads], schema=_SCHEMA)
 
 
@@ -109,14 +124,17 @@ class Delivery:
         self.shard = shard
         self._batches = [batch for table in tables for batch in table.select(_SCHEMA.names).cast(_SCHEMA).to_batches()]
 
+    def kinds(self) -> list[str]:
+        return sorted({kind for batch in self._batches for kind in batch["kind"].to_pylist()})
+
     def unopened(self, kind: str) -> Iterator[pa.RecordBatch]:
         """The parcels of a kind, to be passed on as they are."""
         for batch in self._batches:
             yield from (batch.slice(row, 1) for row, name in enumerate(batch["kind"].to_pylist()) if name == kind)
 
     def each(self, kind: str) -> Iterator[Records]:
-        """The records of a kind, parcel by parcel, in no particular order."""
-        return (unpack(row["payload"][0].as_buffer()) for row in self.unopened(kind))
+        """The records of a kind, parcel by parcel, in an order that does not depend on that of their arrival."""
+        return map(unpack, sorted(row["payload"][0].as_py() for row in self.unopened(kind)))
 
     def all(self, kind: str) -> Records | None:
         """The records of a kind together, or None if no such parcel came."""
@@ -143,3 +161,24 @@ def deliver_to(resident: DataFrame, parcels: DataFrame, handle: Handler, schema:
         return pa.Table.from_batches(handle(Delivery(key[0].as_py(), kept, arrived)), schema)
 
     return resident.groupBy("shard").cogroup(parcels.groupBy("shard")).applyInArrow(receive, from_arrow_schema(schema))
+
+
+def _relay(delivery: Delivery) -> Iterator[pa.RecordBatch]:
+    for kind in delivery.kinds():
+        if "/" in kind:
+            records = delivery.all(kind)
+            yield scatter(records.pop("shard"), kind.partition("/")[0], records)
+        else:
+            yield from delivery.unopened(kind)
+
+
+def relayed(parcels: DataFrame, shards: int) -> DataFrame:
+    """Parcels for so many shards, all with their final address. Each factor of ``FAN_OUT`` takes one more shuffle."""
+    while shards > FAN_OUT:
+        parcels, shards = deliver(parcels, _relay), -(-shards // FAN_OUT)
+    return parcels
+
+
+def sent_by(send: Callable, rows: DataFrame, shards: int) -> DataFrame:
+    """The ``relayed`` parcels that a function makes from the Arrow batches of each task."""
+    return relayed(rows.mapInArrow(send, PARCELS), shards)

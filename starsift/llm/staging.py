@@ -26,6 +26,11 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
 
 
+def bucket_count(spark: SparkSession, shards: int, per_bucket: int) -> int:
+    """The buckets of a table of shards. Where Spark allows no more of them, each holds more shards."""
+    return min(shards // per_bucket, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 class ScratchFolder:
     """A new folder with a random name, whose parts can be given back as soon as they have served."""
 

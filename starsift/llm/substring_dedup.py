@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.llm import corpus, extension, parcels, spans
-from starsift.llm.arrays import as_strings, find, ranges, runs
+from starsift.llm.arrays import as_strings, find, mix, ranges, runs
 from starsift.llm.parcels import Records
 from starsift.llm.staging import stage, task_count
 from starsift.llm.words import Words, bundles, sequence_hashes, slices
@@ -94,7 +94,7 @@ def _send_anchors(cover: Cover, shards: int, batches: Iterator[pa.RecordBatch])
         counts = np.zeros(len(keys), np.int32)
         counts[order[starts]] = lengths
         further = parcels.select(anchors, counts == 0)
-        yield parcels.scatter(further["doc_id"] % shards, "shared", further)
+        yield parcels.scatter(mix(further["doc_id"].view(np.uint64)) % np.uint64(shards), "shared", further)
         distinct = parcels.select(anchors | {"hash": keys.astype(np.uint32), "count": counts}, counts > 0)
         yield parcels.scatter(keys[counts > 0] >> 32, "anchors", distinct)
 
@@ -181,13 +181,13 @@ def _extend_sites(cover: Cover, delivery: parcels.Delivery) -> Iterator[pa.Recor
 def _repeated_spans(docs: DataFrame, cover: Cover) -> DataFrame:
     spark = docs.sparkSession
     shards = 4 * task_count(spark, corpus.text_bytes(docs), 4 * SHARD_BYTES)
-    anchors = docs.mapInArrow(partial(_send_anchors, cover, shards), parcels.PARCELS)
+    anchors = parcels.sent_by(partial(_send_anchors, cover, shards), docs, shards)
     shared = stage(parcels.deliver(anchors, _find_shared, _SHARED))
     hottest = shared.where("hot IS NOT NULL").orderBy(F.desc("count"), "hot").select("hot").limit(_MAX_HOT_ANCHORS)
     hot_keys = np.sort(hottest.toArrow()["hot"].to_numpy())
 
     offsets = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
-    sites = corpus.attach(docs, offsets).mapInArrow(partial(_send_sites, cover, shards, hot_keys), parcels.PARCELS)
+    sites = parcels.sent_by(partial(_send_sites, cover, shards, hot_keys), corpus.attach(docs, offsets), shards)
     schema = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()))
     return parcels.deliver(sites, partial(_extend_sites, cover), schema)
 

@@ -11,7 +11,7 @@ common strings are passed over as anchors in favour of the varying text beside t
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import ConcurrentWriteError, InputError
 from starsift.llm import corpus, extension, parcels, spans, suffix_arrays
-from starsift.llm.staging import ScratchFolder, releasing_shuffles, task_count
+from starsift.llm.staging import ScratchFolder, bucket_count, releasing_shuffles, task_count
 from starsift.llm.suffix_arrays import ANCHOR_BYTES, MAX_WINDOW, Sampler
 from starsift.llm.words import bundles, cut_at, raw_bytes, slices
 from starsift.sources.bucketed import read_bucketed, write_bucketed
@@ -47,6 +47,7 @@ class _State:
     """What an index knows of itself. A level is the name of its folder and the bytes of text that it stands for."""
 
     window: int
+    shards: int
     buckets: int
     common: list[int]
     batches: int = 0
@@ -72,7 +73,8 @@ class SuffixIndex:
         if not ANCHOR_BYTES < window <= MAX_WINDOW:
             raise InputError(f"The window must have {ANCHOR_BYTES + 1} to {MAX_WINDOW} bytes.")
         spark = typical.sparkSession
-        state = _State(window, task_count(spark, capacity_bytes, BUCKET_BYTES), _common_strings(typical))
+        shards = SHARDS_PER_BUCKET * task_count(spark, capacity_bytes, BUCKET_BYTES)
+        state = _State(window, shards, bucket_count(spark, shards, SHARDS_PER_BUCKET), _common_strings(typical))
         if not Files(spark).create_whole(cls._state_path(folder, 0), json.dumps(asdict(state))):
             raise InputError(f"There is already a suffix index at {folder}.")
         return cls(spark, folder)
@@ -98,7 +100,7 @@ class SuffixIndex:
             carried += staying.pop()[1]
         name = f"batch-{state.batches + 1:06d}-{uuid4().hex[:8]}"
         found = self._scan(batch, name, merging=len(state.levels) - len(staying))
-        after = _State(state.window, state.buckets, state.common, state.batches + 1, [*staying, (name, carried)])
+        after = replace(state, batches=state.batches + 1, levels=[*staying, (name, carried)])
         if not self._files.create_whole(self._state_path(self._folder, after.batches), json.dumps(asdict(after))):
             raise ConcurrentWriteError(f"Another job added a batch to {self._folder} first.")
         self._state = after
@@ -106,9 +108,9 @@ class SuffixIndex:
 
     def _scan(self, batch: DataFrame, name: str, merging: int | None) -> DataFrame:
         """Write the batch's spans and, unless ``merging`` is None, its array merged with that many newest levels."""
-        window, buckets = self._state.window, self._state.buckets
+        window, shards, buckets = self._state.window, self._state.shards, self._state.buckets
         sampler = Sampler(window, np.array(self._state.common, np.int64))
-        entries = batch.mapInArrow(partial(_send_entries, sampler, buckets * SHARDS_PER_BUCKET), parcels.PARCELS)
+        entries = parcels.sent_by(partial(_send_entries, sampler, shards), batch, shards)
         levels = [
             self._read(path).withColumn("kind", F.lit("merging" if age < (merging or 0) else "staying"))
             for age, path in enumerate(reversed(self.levels))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.llm import language_model, queries, seating, word_pairs
+from starsift.llm import language_model, parcels, queries, seating, word_pairs
 from starsift.llm.language_model import PitmanYorModel, Sampling
 from tests.llm import corpora
 
@@ -63,9 +63,10 @@ def test_where_only_one_seating_exists_the_score_is_the_formula(spark):
     assert (found[2]["n_tokens"], found[2]["n_known"], model.tokens) == (3, 2, 3)
 
 
-def test_probabilities_of_all_texts_sum_to_one_across_copied_cells(spark, monkeypatch):
+def test_probabilities_of_all_texts_sum_to_one_across_copied_cells_and_relays(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TOKENS_PER_COPY", 300)
     monkeypatch.setattr(word_pairs, "RANKED_WORDS", 1)
+    monkeypatch.setattr(parcels, "FAN_OUT", 16)
     rng = random.Random(3)
     training = {number: rng.choices(["", "a", "b", "a b", "a a"], [20, 9, 4, 2, 1])[0] for number in range(3_000)}
     texts = shorter = [""]

@@ -131,6 +131,14 @@ def test_spreading_hot_anchors_changes_nothing(spark, monkeypatch, hot_from, lis
     assert corpora.by_id(substring_dedup.remove_repeated_words(corpora.frame(spark, texts))) == expected_words(texts)
 
 
+def test_parcels_that_pass_through_relays_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    texts = corpora.overlapping(9)
+    docs = corpora.frame(spark, texts)
+    assert corpora.by_id(substring_dedup.remove_repeated_words(docs)) == expected_words(texts)
+    assert corpora.by_id(suffix_dedup.remove_repeated_bytes(docs, batches=2)) == expected_bytes(texts)
+
+
 def test_residues_that_miss_a_difference_are_refused():
     with pytest.raises(InputError, match="no difference cover"):
         Cover(20, 13, (0, 1, 2, 3))
