@@ -4,6 +4,9 @@ Reading gives one row per record, the header included. ``problem`` says why a re
 'empty' or has a 'bad_header', or it has an 'unclosed_quote' or a 'wrong_field_count'.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,16 @@ from starsift.workspace import materialize
 
 ACCEPTED = "accepted"
 
-# Many tasks share the work on a larger file. That costs more for a file in a folder than for one in a table's row.
+# Many tasks share the work on a larger file in a folder, and on the chunks of records of a file in a table's row.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-WHOLE_ROW_BYTES = 2 * 1024 * 1024
+RECORDS_PER_CHUNK = 2_000
 
 QUARANTINE_COLUMNS = ("file_id", "file_name", "problem", "missing_columns", "record")
 
 # A file in a folder gets its id from its time of modification, so a later one has a higher id, and from its name.
+_FILE_ID = "{modified} * 1000000 + pmod(xxhash64({name}), 1000000) AS file_id"
 _FILE_IDENTITY = (
-    "unix_millis(_metadata.file_modification_time) * 1000000 + pmod(xxhash64(_metadata.file_path), 1000000) AS file_id",
+    _FILE_ID.format(modified="unix_millis(_metadata.file_modification_time)", name="_metadata.file_path"),
     "_metadata.file_path AS file_name",
 )
 
@@ -66,56 +70,73 @@ def _checked(records: DataFrame) -> DataFrame:
     )
 
 
-def _listed_records(files: DataFrame) -> DataFrame:
+def _cut_into_records(files: DataFrame) -> DataFrame:
     split = files.select("file_id", "file_name", computed_once(records=csv_text.records("content")))
-    described = _with_header_layout(split, "get(records, 0)")
-    listed = described.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").drop("records")
-    return listed.selectExpr("*", "coalesce(record_no, 0) = 0 AS is_header")
+    return _with_header_layout(split, "get(records, 0)")
+
+
+def _listed_records(lists: DataFrame, starts_file: str = "true") -> DataFrame:
+    listed = lists.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").drop("records")
+    return listed.selectExpr("*", f"{starts_file} AND coalesce(record_no, 0) = 0 AS is_header")
 
 
-def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_ROW_BYTES) -> DataFrame:
-    """The records of files given as rows with their whole ``content``.
+def parse_files(files: DataFrame, chunk_records: int = RECORDS_PER_CHUNK) -> DataFrame:
+    """The records of files given as rows with their whole ``content``, from one scan.
 
-    The task that reads a large file only cuts it into records, which all tasks then share. Small files are shuffled
-    only if their table is too small to keep the cores busy.
+    The task that reads a file only cuts it into chunks of records. All tasks then share the parsing of their fields.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if 2 * files.rdd.getNumPartitions() <= cores:
         files = files.repartition(cores, "file_id")
-    is_large = F.octet_length("content") > whole_file_bytes
-    spread = _listed_records(files.where(is_large)).repartition("file_id", "record_no")
-    return _checked(_listed_records(files.where(~is_large)).union(spread))
+    firsts = f"sequence(1, greatest(size(records), 1), {chunk_records:d})"
+    chunks = f"posexplode(transform({firsts}, first -> slice(records, first, {chunk_records:d}))) AS (chunk_no, chunk)"
+    chunked = _cut_into_records(files).selectExpr("*", chunks).drop("records").withColumnRenamed("chunk", "records")
+    return _checked(_listed_records(chunked.repartition("file_id", "chunk_no"), "chunk_no = 0"))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes at a path, with their ``content``. Spark lists such files, but gives no row for them."""
+    files = spark.read.format("binaryFile").load(path)
+    listed = spark.createDataFrame(pa.table({"name": pa.array(files.inputFiles(), pa.string())}))
+    unread = listed.selectExpr("replace(name, ':///', ':/')").subtract(files.select("_metadata.file_path"))
+    names, system = [name for (name,) in unread.collect()], Files(spark)
+    times = pa.array([system.modified(unquote(name)) for name in names], pa.int64())
+    found = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string()), "modified": times}))
+    return found.selectExpr(_FILE_ID.format(modified="modified", name="file_name"), "file_name", "'' AS content")
 
 
 def read_csv_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of a CSV file, or of all files in a folder, of any size. Spark passes over files of zero bytes."""
+    """The records of a CSV file, or of all files in a folder. A file's size decides how it is read, never what."""
     if not Files(spark).any_match(path):
         raise InputError(f"There are no files at {path}.")
-    return _read_csv(spark, [str(path)], whole_file_bytes)
+    empty = _checked(_listed_records(_cut_into_records(empty_files(spark, str(path)))))
+    return _read_csv(spark, [str(path)], whole_file_bytes).unionByName(empty)
 
 
 def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """As ``read_csv_folder``, for exactly the named files."""
+    """As ``read_csv_folder``, for exactly the named files, none of which has zero bytes."""
     return _read_csv(spark, [literal(path) for path in paths], WHOLE_FILE_BYTES)
 
 
 def _read_csv(spark: SparkSession, patterns: list[str], whole_file_bytes: int) -> DataFrame:
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    # Read by lines, a file of nothing but the three bytes of a byte-order mark would give no row.
+    is_small = F.col("_metadata.file_size") <= max(whole_file_bytes, 3)
     small = spark.read.text(patterns, wholetext=True).where(is_small)
-    records = _checked(_listed_records(small.selectExpr(*_FILE_IDENTITY, "value AS content")))
+    records = _checked(_listed_records(_cut_into_records(small.selectExpr(*_FILE_IDENTITY, "value AS content"))))
 
     large = spark.read.text(patterns, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
     position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no")
-    return records.unionByName(_parse_lines(large.selectExpr(*_FILE_IDENTITY, *position, "value AS text")))
+    lines = large.selectExpr(*_FILE_IDENTITY, "_metadata.file_size", *position, "value AS text")
+    return records.unionByName(_parse_lines(lines))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     records, headers = records_of_lines(lines)
     layouts = _with_header_layout(headers, "record").withColumnRenamed("position", "header").drop("file_id", "record")
     described = lookup_join(records, materialize(layouts), "file_name")
-    return _checked(described.selectExpr("*", "position = header AS is_header"))
+    return _checked(described.selectExpr("*", "position <=> header AS is_header"))
 
 
 def audit(records: DataFrame) -> DataFrame:

@@ -31,39 +31,56 @@ _WITHOUT_CR = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every non-empty ``record`` of the files with its ``position``, and the first such record of each file.
 
-    ``lines`` has a row per line, in the order of reading: the file, the byte offset of its ``block``, a ``line_no``
-    that grows within the block, and the ``text`` without its LF.
+    A file without any has one record that is null.
+
+    ``lines`` has a row per line, in the order of reading: the file and its ``file_size``, the byte offset of its
+    ``block``, a ``line_no`` that grows within the block, and the ``text`` without its LF.
     """
     both_cases = {
         "if_closed": csv_text.ends_inside_quotes("text"),
         "if_open": csv_text.ends_inside_quotes("""concat('"', text)"""),
     }
-    joined = _join_within_tasks(lines.withColumns(both_cases))
+    joined = _join_within_tasks(lines.withColumns(both_cases)).withColumn("bytes", F.octet_length("text") + 1)
     pieces = OutputFolder(lines.sparkSession).table("csv_pieces", joined, partition_by="is_record")
 
     inner = pieces.where("is_record").selectExpr(*_FILE, f"{_POSITION} AS position", f"{_WITHOUT_CR} AS record")
-    at_edges = materialize(_join_across_blocks(pieces.where("NOT is_record")))
+    ends = materialize(_file_ends(pieces))
+    at_edges = materialize(_join_across_blocks(pieces.where("NOT is_record").join(ends, list(_FILE))))
     first = at_edges.groupBy(*_FILE).agg(F.min(F.struct("position", "record")).alias("first"))
-    return inner.where("record != ''").union(at_edges), first.select(*_FILE, "first.*")
+    first = ends.join(first, list(_FILE), "left").select(*_FILE, "first.*")
+    records = inner.where("record != ''").union(at_edges).union(first.where("record IS NULL"))
+    return records.withColumn("record", F.make_valid_utf8("record")), first
+
+
+def _file_ends(pieces: DataFrame) -> DataFrame:
+    """Each file's ``last_line``, and whether it ``ends_in_lf``, which Spark's reader does not tell.
+
+    If it does, its lines with an LF each add up to its size, less the three bytes of a byte-order mark if it has one.
+    """
+    ends_in_lf = F.expr("max(file_size) - sum(bytes) IN (0, 3) AS ends_in_lf")
+    return pieces.groupBy(*_FILE).agg(F.max(F.expr(_POSITION)).alias("last_line"), ends_in_lf)
 
 
 def _join_within_tasks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that is certain from one batch alone, as ``is_record``. Other lines stay."""
+    """Join the lines of each record that is certain from one batch alone, as ``is_record``. Other lines stay.
+
+    This is ``_open_afterwards`` on arrays. A block's last line in a batch may end the file, and is never certain.
+    """
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = first_of_group([batch[name] for name in _BLOCK], batch.num_rows).tolist()
-            starts_piece, is_record = np.ones(batch.num_rows, bool), np.zeros(batch.num_rows, bool)
-            for row, outcomes in enumerate(zip(batch["if_closed"].to_pylist(), batch["if_open"].to_pylist())):
-                if blocks[row] == row:
-                    may_be_open, record_start = {False, True}, None
-                may_be_open = {outcomes[was_open] for was_open in may_be_open}
-                if may_be_open == {False}:
-                    if record_start is not None:
-                        is_record[record_start], starts_piece[record_start + 1 : row + 1] = True, False
-                    record_start = row + 1
-
-            grouped = pa.ListArray.from_arrays(np.append(np.flatnonzero(starts_piece), batch.num_rows), batch["text"])
+            rows, blocks = np.arange(len(batch)), first_of_group([batch[name] for name in _BLOCK], len(batch))
+            if_closed, if_open = (batch[name].to_numpy(zero_copy_only=False) for name in ("if_closed", "if_open"))
+            flipped = np.logical_xor.accumulate(if_closed & ~if_open)
+            settler = np.maximum.accumulate(np.where(if_closed == if_open, rows, -1))
+            is_closed = (settler >= blocks) & ((if_open ^ flipped)[settler] == flipped)
+            ends = np.flatnonzero(is_closed[:-1] & (blocks[1:] == blocks[:-1]))
+            whole = blocks[ends[1:]] == blocks[ends[:-1]]
+            firsts, lasts = ends[:-1][whole] + 1, ends[1:][whole]
+
+            is_record, is_last = np.isin(rows, firsts), np.isin(rows, lasts)
+            starts_piece = np.append(True, ~np.logical_xor.accumulate(is_record ^ is_last)[:-1])
+            grouped = pa.ListArray.from_arrays(np.append(rows[starts_piece], len(batch)), batch["text"])
             pieces = batch.drop_columns("text").append_column("is_record", pa.array(is_record)).filter(starts_piece)
             yield pieces.append_column("text", pc.binary_join(grouped, "\n"))
 
@@ -121,11 +138,14 @@ def _join_across_blocks(lines: DataFrame) -> DataFrame:
         .select(*_BLOCK, "enters_open", "earlier_start")
     )
 
-    placed = both_cases.join(entries, list(_BLOCK)).withColumns(
-        {
-            "position": F.coalesce(_by_entry("start_if_closed", "start_if_open"), "earlier_start"),
-            "text": F.when(_by_entry("if_closed", "if_open"), F.col("text")).otherwise(F.expr(_WITHOUT_CR)),
-        }
+    # A line end belongs to the text while a quote is open, and a CR is half of one only if its LF follows.
+    is_open, is_last = _by_entry("if_closed", "if_open"), F.expr(f"{_POSITION} = last_line")
+    text = (
+        F.when(is_open & is_last & F.col("ends_in_lf"), F.concat("text", F.lit("\n")))
+        .when(is_open | (is_last & ~F.col("ends_in_lf")), F.col("text"))
+        .otherwise(F.expr(_WITHOUT_CR))
     )
+    position = F.coalesce(_by_entry("start_if_closed", "start_if_open"), "earlier_start")
+    placed = both_cases.join(entries, list(_BLOCK)).withColumns({"position": position, "text": text})
     record = joined_in_order("text", _POSITION, "\n").alias("record")
     return placed.groupBy(*_FILE, "position").agg(record).where("record != ''")

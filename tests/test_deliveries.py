@@ -66,7 +66,7 @@ def test_a_field_with_very_many_quotes_and_lines_is_read_whole(spark):
 def test_the_records_of_a_large_delivered_row_are_spread_over_the_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     contents = [csv_file([raw_row(id=str(number)) for number in range(size)]) for size in (400, 1)]
-    spread = parse(spark, *contents, whole_file_bytes=1_000)
+    spread = parse(spark, *contents, chunk_records=7)
     assert_same_rows(spread, parse(spark, *contents))
     assert spread.where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() == 8
 
@@ -86,8 +86,22 @@ def test_files_read_in_blocks_give_the_same_records_as_files_read_whole(spark, t
     assert_same_rows(deliveries.read_csv_folder(spark, folder, whole_file_bytes=10), whole)
 
 
+def test_the_end_of_a_file_reads_the_same_at_any_size(spark, tmp_path, set_conf):
+    body = csv_file([raw_row(reviews_text='a "b", c', reviews_username="ann")] * 30).removesuffix("ann\r\n")
+    lasts, endings = ["ann", "", '"ann"', '"open', "ann\r\n"], ["", "\r", "\n", "\r\n", "\n\n", "\r\r\n"]
+    contents = [mark + body + last + ending for mark in ("", "\ufeff") for last in lasts for ending in endings]
+    folder = deliver(tmp_path / "csv", [*contents, "", "\ufeff", "\r", "\n" * 20, "\ufeff\r\n"])
+
+    whole = deliveries.read_csv_folder(spark, folder).toArrow()
+    assert {"ann\r", "\r"} < set(whole["reviews_username"].to_pylist())
+    assert whole["problem"].to_pylist().count("empty") == 4
+    set_conf("spark.sql.files.maxPartitionBytes", 8_192)
+    set_conf("spark.sql.files.openCostInBytes", 0)
+    assert_same_rows(deliveries.read_csv_folder(spark, folder, whole_file_bytes=0), whole)
+
+
 def test_sound_records_land_and_the_rest_is_quarantined_with_its_reason(spark, tmp_path):
-    contents = [csv_file([raw_row()]) + 'too,few\n"cut off', "id,name\nP1,Kettle\n", "\r\n"]
+    contents = [csv_file([raw_row()]) + 'too,few\n"cut off', "id,name\nP1,Kettle\n", ""]
     folder = deliver(tmp_path / "csv", contents)
 
     assert [row.name for row in exports.ingest_csv_folder(spark, folder, tmp_path / "out").collect()] == ["Kettle"]
