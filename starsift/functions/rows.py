@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT_BYTES = 32
+
 # Two bytes that never occur in UTF-8 text.
 _BETWEEN_VALUES, _IN_PLACE_OF_NULL = "string(X'FF')", "string(X'FE')"
 

@@ -60,6 +60,11 @@ class Occurrences(NamedTuple):
         norms = np.sqrt(np.bincount(rows, values * values))
         return rows, term_ids, values / np.where(norms > 0, norms, 1)[rows]
 
+    def scores(self, idf: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """The linear scores of ``size`` texts for each row of ``weights``, whose last entry is an intercept."""
+        rows, term_ids, values = self.weighted(idf)
+        return np.array([row[-1] + np.bincount(rows, values * row[term_ids], size) for row in weights])
+
 
 def find_terms(texts: pa.Array, stop_words: list[str]) -> Occurrences:
     """The terms of texts that have been through ``lowered_without_links``."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.measures import percentage
 from starsift.functions.parsing import filled, flag, iso_day, vote_count
-from starsift.functions.rows import as_rows, computed_once, fingerprint
-from starsift.operators.joins import with_every_key
+from starsift.functions.rows import FINGERPRINT_BYTES, as_rows, computed_once, fingerprint
+from starsift.operators.joins import lookup_join, with_every_key
+from starsift.workspace import materialize
 
 # Rows that agree in these columns are the same review, whoever collected it.
 REVIEW_CONTENT = ("name", "reviews_text", "reviews_title", "reviews_rating", "reviews_date")
@@ -20,18 +21,24 @@ def all_values(export: DataFrame) -> list[str]:
 
 
 def column_profile(export: DataFrame) -> DataFrame:
-    """Missing values, distinct values and greatest length of every column, from one scan."""
-    cells = export.selectExpr(f"posexplode(array({', '.join(all_values(export))})) AS (place, value)")
-    missing = "sum(count) FILTER (WHERE coalesce(value, '') = '')"
+    """Missing values, distinct values and greatest length of every column, from one scan.
+
+    A value that is as long as a fingerprint is shuffled as its fingerprint.
+    """
+    cells = export.selectExpr(f"posexplode(array({', '.join(all_values(export))})) AS (place, value)").fillna("")
+    is_short = F.octet_length("value") < FINGERPRINT_BYTES
+    key = F.when(is_short, F.col("value").cast("binary")).otherwise(fingerprint("value"))
+    missing = "sum(count) FILTER (WHERE length = 0)"
     columns = (
-        cells.groupBy("place", "value")
+        cells.select("place", key.alias("key"), F.length("value").alias("length"))
+        .groupBy("place", "key", "length")
         .count()
         .groupBy("place")
         .agg(
             F.expr(f"{missing} AS missing_count"),
             percentage(missing, "sum(count)").alias("missing_percentage"),
-            F.expr("count_if(value != '') AS distinct_count"),
-            F.expr("max(length(value)) AS max_length"),
+            F.expr("count_if(length > 0) AS distinct_count"),
+            F.expr("max(length) AS max_length"),
         )
     )
     named = columns.withColumn("column_name", F.get(F.lit(export.columns), "place")).drop("place")
@@ -77,24 +84,23 @@ def repetition_profile(export: DataFrame) -> DataFrame:
 def repeated_texts(export: DataFrame) -> DataFrame:
     """Each text held by several rows, with the number of products, ratings and usernames it appears under.
 
-    Every (text, attribute, value) is a shuffle key of its own, so even the commonest text spreads over all tasks. The
-    text travels once, as attribute 0; the others carry its fingerprint.
+    Counting goes by fingerprints, and every (text, attribute, value) is a shuffle key of its own, so even the commonest
+    text spreads over all tasks. A second scan then fetches the texts that recur.
     """
     counted = {"product_count": "name", "rating_count": "reviews_rating", "user_count": "reviews_username"}
+    keyed = _with_text(export).withColumn("text_key", fingerprint("reviews_text"))
     values = (
-        _with_text(export)
-        .withColumn("text_key", fingerprint("reviews_text"))
-        .select("text_key", F.posexplode(F.array("reviews_text", *counted.values())).alias("attribute", "value"))
+        keyed.select("text_key", F.posexplode(F.array(F.lit("row"), *counted.values())).alias("attribute", "value"))
         .where("value != ''")
         .groupBy("text_key", "attribute", "value")
         .count()
     )
-    texts = values.groupBy("text_key").agg(
-        F.expr("max(value) FILTER (WHERE attribute = 0 AND count > 1) AS reviews_text"),
+    counts = values.groupBy("text_key").agg(
         F.expr("max(count) FILTER (WHERE attribute = 0) AS row_count"),
         *[F.expr(f"count_if(attribute = {place}) AS {name}") for place, name in enumerate(counted, start=1)],
     )
-    return texts.where("row_count > 1").drop("text_key")
+    recurring = materialize(counts.where("row_count > 1"))
+    return lookup_join(keyed.select("text_key", "reviews_text"), recurring, "text_key").drop("text_key").distinct()
 
 
 def optional_metadata(reviews: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import utc_day
@@ -35,6 +35,8 @@ TOP_TERMS_PER_LABEL = 20
 CHARTED_TERMS = 30
 CONFIDENT = 0.9
 
+_STRINGS = pa.list_(pa.string())
+
 
 def weight_columns(labels: Sequence[str]) -> list[str]:
     """The name of each label's column in a model's table."""
@@ -64,8 +66,7 @@ class SentimentModel:
             terms, idf, removable = vocabulary.value
             found = find_terms(texts, removable)
             known = found.within(terms)
-            rows, term_ids, values = known.weighted(idf)
-            scores = np.array([w[-1] + np.bincount(rows, values * w[term_ids], len(texts)) for w in weights.value])
+            scores = known.scores(idf, weights.value, len(texts))
             columns = [
                 pa.array(labels).take(scores.argmax(axis=0)),
                 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0),
@@ -126,6 +127,21 @@ class JoinedModel:
 Model = SentimentModel | JoinedModel
 
 
+def labels_by_each(models: Sequence[SentimentModel], spark: SparkSession, text: str) -> Column:
+    """The label that each of several models with the same vocabulary gives a text, which is tokenised only once."""
+    vocabulary, labels = models[0].vocabulary.share(spark), models[0].labels
+    weights = spark.sparkContext.broadcast(np.concatenate([model.parameters for model in models]))
+
+    @F.arrow_udf("array<string>")
+    def predict(texts: pa.Array) -> pa.Array:
+        terms, idf, removable = vocabulary.value
+        scores = find_terms(texts, removable).within(terms).scores(idf, weights.value, len(texts))
+        best = scores.reshape(-1, len(labels), len(texts)).argmax(axis=1)
+        return pa.FixedSizeListArray.from_arrays(pa.array(labels).take(best.T.ravel()), len(best)).cast(_STRINGS)
+
+    return predict(lowered_without_links(text))
+
+
 def coefficients(table: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A model's table as one row per ``sentiment`` and ``term``."""
     rows = [{"sentiment": F.lit(label), "coefficient": F.col(w)} for label, w in zip(labels, weight_columns(labels))]

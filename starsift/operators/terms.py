@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.calendar import month_name
+from starsift.functions.calendar import month_name, month_start
 from starsift.functions.rows import in_segments
 from starsift.functions.term_batches import find_terms, first_of_group, in_batches, numbered
 from starsift.functions.text import TITLE_AND_TEXT, lowered_without_links, removable_words, without_stop_words, words
@@ -54,15 +54,11 @@ def terms_per_review(reviews: DataFrame, text: str, stop_words: Iterable[str]) -
     return listed.selectExpr("review_id", "term", "if(contains(term, ' '), 2, 1) AS word_count", "occurrences")
 
 
-def term_totals(documents: DataFrame, text: str, stop_words: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``occurrences`` and ``review_count`` per group and term, plus an ``ALL_DOCUMENTS`` row per group.
-
-    A text's repeats are resolved in the task that reads it, so the one shuffle carries only partial totals, and spreads
-    a hot group over all its terms. Works on streams too.
-    """
+def partial_totals(documents: DataFrame, text: str, stop_words: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``term_totals`` of each batch of documents, worked out in the task that reads it."""
     removable = removable_words(stop_words)
 
-    def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find_terms(batch["prepared"], removable).in_every_row(ALL_DOCUMENTS, batch.num_rows)
             rows, term_ids, counts = found.counted()
@@ -80,11 +76,20 @@ def term_totals(documents: DataFrame, text: str, stop_words: Iterable[str], keys
 
     texts = prepared_texts(documents, text, keys)
     layout = dict(texts.dtypes[:-1]) | {"term": "string", "occurrences": "bigint", "review_count": "bigint"}
-    return (
-        texts.mapInArrow(partial_totals, ddl(layout))
-        .groupBy(*keys, "term")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("review_count").alias("review_count"))
-    )
+    return texts.mapInArrow(count_terms, ddl(layout))
+
+
+def _summed(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return partial.groupBy(*keys, "term").agg(*[F.sum(name).alias(name) for name in ("occurrences", "review_count")])
+
+
+def term_totals(documents: DataFrame, text: str, stop_words: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``occurrences`` and ``review_count`` per group and term, plus an ``ALL_DOCUMENTS`` row per group.
+
+    A text's repeats are resolved in the task that reads it, so the one shuffle carries only partial totals, and spreads
+    a hot group over all its terms. Works on streams too.
+    """
+    return _summed(partial_totals(documents, text, stop_words, keys), keys)
 
 
 def leading_terms(totals: DataFrame, limit: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -129,5 +134,7 @@ def segment_complaint_terms(
     keys = ["dimension", "segment"]
     segments = in_segments(category="category", brand="brand", month=month_name("review_date"))
     sizes = tally(monthly_tally(reviews, "category", "brand").select("*", segments), *keys)
-    leading = complaint_terms(reviews.select("*", segments), stop_words, limit, keys)
+    by_month = complaints(reviews).withColumn("review_date", month_start("review_date"))
+    counted = partial_totals(by_month, "review_text", stop_words, ["category", "brand", "review_date"])
+    leading = leading_terms(_summed(counted.select("*", segments), keys), limit, keys)
     return join_null_safe(leading, large_enough(sizes, min_reviews), keys, "left_semi")

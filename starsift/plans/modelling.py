@@ -119,12 +119,16 @@ def regularisation_search(
     split = splitting.stratified_split(reviews, seed=seed)
     models = training.train_each(reviews.where(split.is_training), stop_words(spark, data_dir), factors)
 
-    held_out, outcomes = reviews.where(~split.is_training), []
-    for place, (factor, model) in enumerate(models.items()):
-        held_out = model.score(held_out, TITLE_AND_TEXT).withColumnRenamed("predicted_sentiment", f"label_{place}")
-        described = {"penalty_factor": F.lit(float(factor)), "coefficient_norm": F.lit(model.coefficient_norm)}
-        outcomes.append(described | {"predicted_sentiment": f"label_{place}"})
-    predictions = held_out.select("sentiment", as_rows(*outcomes))
+    labels = scoring.labels_by_each(list(models.values()), spark, TITLE_AND_TEXT)
+    outcomes = [
+        {
+            "penalty_factor": F.lit(float(factor)),
+            "coefficient_norm": F.lit(model.coefficient_norm),
+            "predicted_sentiment": f"labels[{place}]",
+        }
+        for place, (factor, model) in enumerate(models.items())
+    ]
+    predictions = reviews.where(~split.is_training).withColumn("labels", labels).select("sentiment", as_rows(*outcomes))
 
     scores = evaluation.with_scores(evaluation.confusion_counts(predictions, "penalty_factor", "coefficient_norm"))
     return scores.selectExpr(
