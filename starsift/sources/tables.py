@@ -1,5 +1,8 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +52,19 @@ def whole_export(spark: SparkSession, data_dir: str, name: str = CURRENT_EXPORT)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop word list of a data folder."""
-    return read_stop_words(spark, table_path(data_dir, "stop_words"))
+    """The stop word list of a data folder, or the standard one if it has none."""
+    path = table_path(data_dir, "stop_words")
+    return read_stop_words(spark, path) if Files(spark).exists(path) else standard_stop_words()
+
+
+def standard_stop_words() -> list[str]:
+    """The 318 English stop words of scikit-learn. Where that is not installed, Spark's shorter list stands in."""
+    try:
+        from sklearn.feature_extraction.text import ENGLISH_STOP_WORDS
+    except ImportError:
+        logging.getLogger(__name__).warning("scikit-learn is not installed, so Spark's 181 stop words are used.")
+        return sorted(StopWordsRemover.loadDefaultStopWords("english"))
+    return sorted(ENGLISH_STOP_WORDS)
 
 
 def read_stop_words(spark: SparkSession, path: str) -> list[str]:

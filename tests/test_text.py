@@ -1,7 +1,8 @@
-"""Text normalisation and term counting. All texts, the garbled ones too, are made up for the tests."""
+"""Text normalisation and term counting. No text, garbled or not, is a real review."""
 
 import sys
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from starsift.functions import text
 from starsift.functions.term_batches import LISTED_ROWS_PER_BATCH, find_terms, first_of_group
 from starsift.operators import terms, tfidf
-from starsift.sources.tables import read_stop_words
+from starsift.sources.tables import read_stop_words, stop_words as stop_words_of
 from tests import awkward, plain
 from tests.builders import STOP_WORDS, frame, stored_row
 
@@ -107,3 +108,19 @@ def test_a_full_vocabulary_keeps_the_commonest_terms_and_breaks_ties_alphabetica
 def test_stop_words_can_be_a_text_file(spark, tmp_path):
     (tmp_path / "words.txt").write_text("the\n\n and \n")
     assert read_stop_words(spark, tmp_path / "words.txt") == ["and", "the"]
+
+
+def test_without_a_list_common_words_go_and_negations_stay(spark, tmp_path):
+    standard = stop_words_of(spark, tmp_path)
+    row = terms.with_model_text(reviews(spark, ["This is not useful"], review_title="Bad"), standard).first()
+    assert row.model_text == "bad not useful"
+    complaints = reviews(spark, ["Very poor product", "Poor product", "not good product"], sentiment="Negative")
+    found = sorted(terms.complaint_terms(complaints, standard).collect())
+    assert [row.term for row in found] == ["product", "poor", "poor product"]
+
+
+def test_the_standard_list_is_scikit_learns_and_its_absence_is_reported(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setitem(sys.modules, "sklearn.feature_extraction.text", SimpleNamespace(ENGLISH_STOP_WORDS={"b", "a"}))
+    assert stop_words_of(spark, tmp_path) == ["a", "b"] and not caplog.text
+    monkeypatch.setitem(sys.modules, "sklearn.feature_extraction.text", None)
+    assert len(stop_words_of(spark, tmp_path)) == 181 and "not installed" in caplog.text
