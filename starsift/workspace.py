@@ -2,8 +2,9 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -50,20 +51,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class _Switch:
+    """How many threads need a setting to be on, and what it was before the first of them."""
+
+    def __init__(self, before: str | None):
+        self.before, self.users = before, 0
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Turn a setting of the session on until the last ``with`` block that asks for it, in any thread, has ended."""
+    lock, switches = vars(spark).setdefault("_starsift_switches", (threading.Lock(), {}))
+    with lock:
+        switch = switches.setdefault(key, _Switch(spark.conf.get(key, None)))
+        switch.users += 1
+        spark.conf.set(key, "true")
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with lock:
+            switch.users -= 1
+            if not switch.users:
+                del switches[key]
+                if switch.before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, switch.before)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
