@@ -59,7 +59,7 @@ class Fingerprinter:
         return f"int(shiftrightunsigned({hashed}, {65 - self.bins.bit_length()}))"
 
     def _source(self) -> str:
-        """The place among the ``filled`` bins of the one that ``bin`` takes its value from: itself, or the first probed.
+        """Which of the ``filled`` bins gives ``bin`` its value: itself, or the first that its probes meet.
 
         Endless probing visits the bins in a uniformly random order. Where a few probes do not succeed, the rest of the
         sequence is therefore given by that order directly: the filled bin with the least random key comes first.

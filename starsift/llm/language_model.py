@@ -8,7 +8,7 @@ distribution over the known words and one unknown word. With c customers and t t
 
 and a token's probability is the mean of this over several sampled seatings (see ``seating``).
 
-Nothing that grows with the corpus is broadcast. Pairs lie in *cells* (see ``word_pairs``), a table that is bucketed once
+Only a bounded list of word ranks is broadcast. Pairs lie in *cells* (see ``word_pairs``), a table that is bucketed once
 and never shuffled during sampling. Each word has a *home* shard. In a sweep, the cells reseat their pairs and report
 their tables per word; the homes add these up, reseat the root, and answer with the weights for the next sweep.
 """
@@ -112,7 +112,8 @@ class _Sweep:
         if not (reports := home.all("report")):
             return
         words, places = np.unique(reports["word"], return_inverse=True)
-        totals = {name: _sum_by(places, reports[name], len(words)) for name in ("count", "own_tables", "root_customers")}
+        reported = ("count", "own_tables", "root_customers")
+        totals = {name: _sum_by(places, reports[name], len(words)) for name in reported}
         rng, customers = self._rng(2, home.shard), totals["root_customers"]
         discount, strength = self.sampling.root_discount, self.sampling.root_strength
         tables, from_base = np.ones_like(customers), 0.0
@@ -139,7 +140,8 @@ def _sum_by(places: np.ndarray, amounts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _requests(asker: int, words: np.ndarray) -> Records:
-    return {"word": words, "asker": np.full(len(words), asker, np.int32), "place": np.arange(len(words), dtype=np.int32)}
+    places = np.arange(len(words), dtype=np.int32)
+    return {"word": words, "asker": np.full_like(places, asker), "place": places}
 
 
 def _answers(requests: Records, kind: str, values: Records) -> pa.RecordBatch:
@@ -168,7 +170,8 @@ def _build_cell(cells: int, cell: Delivery) -> Iterator[pa.RecordBatch]:
     keys, pairs = np.unique(contexts * len(words) + dishes, return_inverse=True)
     customers = _sum_by(pairs, counted["customers"], len(keys))
     yield parcels.parcel(cell.shard, "vocabulary", {"step": np.diff(words, prepend=0)})
-    yield parcels.parcel(cell.shard, "pairs", {"step": np.diff(keys, prepend=0), "customers": customers}, customers.sum())
+    stored = {"step": np.diff(keys, prepend=0), "customers": customers}
+    yield parcels.parcel(cell.shard, "pairs", stored, weight=customers.sum())
 
 
 def _read_cell(cell: Delivery) -> tuple[np.ndarray, Records]:
@@ -176,7 +179,8 @@ def _read_cell(cell: Delivery) -> tuple[np.ndarray, Records]:
     words, pairs = np.cumsum((cell.all("vocabulary") or nothing)["step"]), cell.all("pairs") or nothing
     keys = np.cumsum(pairs["step"])
     contexts = keys // max(len(words), 1)
-    return words, {"key": keys, "context": contexts, "dish": keys - contexts * len(words), "customers": pairs["customers"]}
+    dishes = keys - contexts * len(words)
+    return words, {"key": keys, "context": contexts, "dish": dishes, "customers": pairs["customers"]}
 
 
 @dataclass(frozen=True)
@@ -255,9 +259,9 @@ class _Scorer:
         places = find(trained_words, words)
         contexts, dishes = places[contexts], places[dishes]
         keys = np.where((contexts >= 0) & (dishes >= 0), contexts * len(trained_words) + dishes, -1)
-        order = np.argsort(keys)
-        masses = np.empty(len(keys))
-        masses[order] = np.append(pairs["customers"] - self.sampling.discount * tables, 0)[find(pairs["key"], keys[order])]
+        of_pairs = np.append(pairs["customers"] - self.sampling.discount * tables, 0)
+        order, masses = np.argsort(keys), np.empty(len(keys))
+        masses[order] = of_pairs[find(pairs["key"], keys[order])]
         return masses
 
 
@@ -305,14 +309,14 @@ class PitmanYorModel:
                 states.append(state)
 
         loads = cells.where("kind = 'pairs'")
-        crowded = loads.where(F.col("weight") > TOKENS_PER_COPY).select("shard", F.ceil(F.col("weight") / TOKENS_PER_COPY))
+        crowded = loads.selectExpr("shard", f"ceil(weight / {TOKENS_PER_COPY}) AS copies").where("copies > 1")
         tokens = loads.agg(F.sum("weight")).first()[0] or 0
         samples = reduce(DataFrame.union, states)
         scorer = _Scorer(sampling, shards, ranked, dict(crowded.collect()), tokens, roots)
         return cls(scorer, cells.union(samples.where("kind LIKE 'tables %'")), samples.where("kind LIKE 'words %'"))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per document ``log10_probability`` and ``perplexity``, its ``n_tokens``, and ``n_known`` that the model has seen.
+        """Per document ``log10_probability`` and ``perplexity``, with its ``n_tokens`` and ``n_known`` of them.
 
         ``unigram_log10_probability`` is what add-one counts of single tokens give, as a yardstick.
         """

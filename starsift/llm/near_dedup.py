@@ -73,7 +73,7 @@ def _connect(bags: list[Bag], threshold: float) -> np.ndarray:
 
 
 def _verify(tiles: DataFrame, matching: Matching) -> DataFrame:
-    """Connect the texts of each ``tile`` of a ``bucket``. Gives each ``doc_id`` a ``root``: the leader, if it can be."""
+    """Connect the texts of each ``tile`` of a ``bucket``. Gives each ``doc_id`` a ``root``, at best the leader."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches):
@@ -146,7 +146,8 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     """
     docs = corpus.texts(docs)
     sized = docs.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
-    signed = stage(sized.mapInArrow(partial(_sign, matching), "doc_id long, bytes int, digest binary, buckets array<long>"))
+    schema = "doc_id long, bytes int, digest binary, buckets array<long>"
+    signed = stage(sized.mapInArrow(partial(_sign, matching), schema))
     firsts = stage(signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
     signed = stage(signed.join(firsts.hint("merge"), "digest").drop("digest"))
 

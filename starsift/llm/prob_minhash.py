@@ -77,8 +77,8 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
         winners[slots[won]] = elements[won // count]
         latest = earliest.reshape(texts, registers).max(axis=1)
         running = np.flatnonzero(times[count - 1 :: count] < latest[owners])
-        elements, weights, owners, clocks = elements[running], weights[running], owners[running], unit_times[running, -1]
-        drawn += count
+        elements, weights, owners = elements[running], weights[running], owners[running]
+        clocks, drawn = unit_times[running, -1], drawn + count
     return winners.reshape(texts, registers)
 
 

@@ -4,12 +4,12 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.workspace import new_run_folder, settings
+from starsift.workspace import new_run_folder, switched_on
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within this block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
-    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")
 
 
 def stage(rows: DataFrame) -> DataFrame:

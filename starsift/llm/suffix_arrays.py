@@ -53,20 +53,20 @@ class Sampler:
 
     def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         """The entries of all texts, a piece at a time, each with the ``hash`` of its anchor."""
-        penalties = np.zeros(1 << _FILTER_BITS, bool)
-        penalties[self.common % len(penalties)] = True
+        avoided = np.zeros(1 << _FILTER_BITS, bool)
+        avoided[self.common % len(avoided)] = True
         for batch in batches:
             data, offsets = raw_bytes(batch["text"])
             doc_ids = batch["doc_id"].to_numpy()
             for start in range(0, len(data) - self.window + 1, _PIECE_BYTES):
                 piece = data[start : start + _PIECE_BYTES + self.window - 1]
-                yield self._entries_of(piece, offsets - start, doc_ids, penalties)
+                yield self._entries_of(piece, offsets - start, doc_ids, avoided)
 
-    def _entries_of(self, piece: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, penalties: np.ndarray) -> Records:
+    def _entries_of(self, piece: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, avoided: np.ndarray) -> Records:
         reach = self.window - ANCHOR_BYTES
         hashes = anchor_hashes(piece).view(np.int64)
         ballots = hashes << 24 | np.arange(len(hashes))
-        ballots[penalties[hashes & (len(penalties) - 1)]] |= 1 << 60
+        ballots[avoided[hashes & (len(avoided) - 1)]] |= 1 << 60
         elected = _sliding_minimum(ballots, reach + 1) & ((1 << 24) - 1)
         for border in offsets[(offsets > 0) & (offsets < len(piece))]:
             elected[max(border - self.window + 1, 0) : border] = -1

@@ -2,8 +2,8 @@
 
 The best segmentation of a string depends only on the forward scores of its prefixes. A task therefore puts its distinct
 pre-tokens into a trie and computes the score of each node once, for all pre-tokens that pass through it. A node where a
-pre-token ends stores that pre-token's number of tokens, and a document's count is the sum over its occurrences. The trie
-grows a level at a time, with all nodes of a level in one array. Nothing is shuffled.
+pre-token ends stores that pre-token's number of tokens, and a document's count is the sum over its occurrences. The
+trie grows a level at a time, with all nodes of a level in one array. Nothing is shuffled.
 """
 
 from collections.abc import Iterator, Mapping
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from starsift.llm import corpus
 from starsift.llm.arrays import changes, offsets_of, ranges
 from starsift.llm.words import bundles, cut_at, raw_bytes, slices
+from starsift.schema import ddl
 
+_COUNTS = {"doc_id": "long", "n_tokens": "long", "log_probability": "double", "n_pre_tokens": "long"}
 _SPACE_MARK = "▁"
 _TRIE_BYTES = 8 << 20
 
@@ -119,7 +121,8 @@ class _Level:
         before = self.states[sources]
         states = vocabulary.targets[vocabulary.bases[before] + next_bytes[nodes]]
         alive = np.flatnonzero(vocabulary.parents[states] == before)
-        nodes, states, scores, tokens = nodes[alive], states[alive], self.scores[sources[alive]], self.tokens[sources[alive]]
+        nodes, states, sources = nodes[alive], states[alive], sources[alive]
+        scores, tokens = self.scores[sources], self.tokens[sources]
 
         # Every byte is a piece, so each node keeps at least one open piece, and at least one that is complete.
         first = np.flatnonzero(changes(nodes))
@@ -169,7 +172,7 @@ def segment(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
 
 
 def count_tokens(docs: DataFrame, piece_scores: Mapping[bytes, float]) -> DataFrame:
-    """Per document ``n_tokens`` of its most probable segmentation, that one's ``log_probability``, and ``n_pre_tokens``.
+    """Per document ``n_tokens`` and ``log_probability`` of its most probable segmentation, and ``n_pre_tokens``.
 
     As in SentencePiece, a space is put before the text, and bytes stand in for characters that have no piece. A null
     or empty text has no tokens.
@@ -184,8 +187,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[bytes, float]) -> DataFr
             bounds, occurrences = offsets_of(np.concatenate(lengths)), encoded.indices.to_numpy()
             sums = [np.diff(np.append(0, np.cumsum(values[occurrences]))[bounds]) for values in (tokens, scores)]
             doc_ids = pa.concat_arrays([batch["doc_id"] for batch in bundle])
-            yield pa.record_batch([doc_ids, *sums, np.diff(bounds)], ["doc_id", "n_tokens", "log_probability", "n_pre_tokens"])
+            yield pa.record_batch([doc_ids, *sums, np.diff(bounds)], list(_COUNTS))
 
     spaced = F.expr(f"if(text = '', '', ' ' || replace(text, '{_SPACE_MARK}', ' '))")
-    schema = "doc_id long, n_tokens long, log_probability double, n_pre_tokens long"
-    return corpus.texts(docs).withColumn("text", spaced).mapInArrow(count, schema)
+    return corpus.texts(docs).withColumn("text", spaced).mapInArrow(count, ddl(_COUNTS))

@@ -21,12 +21,13 @@ from starsift.llm.staging import stage, task_count
 from starsift.llm.token_format import TokenFile, checksum, encode_file
 from starsift.llm.tokenizing import Encoder
 from starsift.llm.words import bundles, slices
+from starsift.schema import ddl
 from starsift.sources.files import Files, join, literal
 
 TASK_BYTES = 32 << 20
 FILE_BYTES = 40 << 20
 
-_MANIFEST = "file string, first_doc_id long, n_documents long, n_tokens long, n_bytes long"
+_MANIFEST = {"file": "string"} | dict.fromkeys(["first_doc_id", "n_documents", "n_tokens", "n_bytes"], "long")
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
@@ -63,21 +64,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
                 stream.write(content)
             entry = [name, int(doc_ids[0]), len(doc_ids), len(ids), len(content)]
-            yield pa.record_batch([[value] for value in entry], [field.split()[0] for field in _MANIFEST.split(",")])
+            yield pa.record_batch([[value] for value in entry], list(_MANIFEST))
 
-    tasks = task_count(spark, corpus.text_bytes(docs), TASK_BYTES)
-    written = stage(docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id").mapInArrow(write, _MANIFEST))
+    ranged = docs.repartitionByRange(task_count(spark, corpus.text_bytes(docs), TASK_BYTES), "doc_id")
+    written = stage(ranged.sortWithinPartitions("doc_id").mapInArrow(write, ddl(_MANIFEST)))
     with_total_before(written, "start", "n_tokens", ["first_doc_id"]).write.parquet(join(folder, "manifest"))
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``file``, with its sizes and its ``start``: the number of tokens in all files before it."""
-    return spark.read.schema(f"{_MANIFEST}, start long").parquet(literal(join(folder, "manifest")))
+    return spark.read.schema(ddl(_MANIFEST | {"start": "long"})).parquet(literal(join(folder, "manifest")))
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
-    """Decode and verify all files. Gives per document its ``start`` in the corpus, ``n_tokens``, ``ids_crc32`` and ``ids``."""
+    """Decode and verify all files: per document its ``start`` in the corpus, ``n_tokens``, ``ids_crc32``, ``ids``."""
     folder = Files(spark).absolute(folder)
 
     def documents(name: str, start: int) -> Iterator[pa.RecordBatch]:

@@ -72,7 +72,8 @@ class TokenFile:
             raise CorruptTokenFile("The directory does not match its checksum.")
         self._words_at = stream.tell()
         bounds = np.cumsum([8 * documents, 4 * documents, 4 * symbols])
-        doc_ids, lengths, frequencies, checkpoints = np.split(np.frombuffer(zlib.decompress(directory), np.uint8), bounds)
+        listed = np.frombuffer(zlib.decompress(directory), np.uint8)
+        doc_ids, lengths, frequencies, checkpoints = np.split(listed, bounds)
         self.doc_ids, self.offsets = doc_ids.view("<i8"), offsets_of(lengths.view("<u4").astype(np.int64))
         self._frequencies, self._checkpoints = frequencies.view("<u4").astype(np.int64), checkpoints.view(_CHECKPOINT)
 

@@ -4,8 +4,8 @@ A match has the weight that the grammar gives its pattern, times the rate of its
 over a document's matches is its evidence, and a logistic curve over evidence and length turns that into a score.
 
 The lexicon starts with common insults, and learns further words and word stems, in any language, from labelled
-documents. Rates are fitted as a noisy OR, in which each match has its own chance to make the document toxic. A word that
-merely occurs beside real insults, as all words of a much-copied toxic page do, is explained away and drops out.
+documents. Rates are fitted as a noisy OR, in which each match has its own chance to make the document toxic. A word
+that merely occurs beside real insults, as all words of a much-copied toxic page do, is explained away and drops out.
 """
 
 import re
@@ -33,7 +33,8 @@ MAX_CANDIDATES = 3_000
 # A term is a word, or the first letters of words followed by a star.
 STEM_LETTERS = (4, 5, 6, 7)
 
-_KNOWN_RATES = dict.fromkeys(grammar.KNOWN_INSULTS, 1.0) | dict.fromkeys(grammar.WORD_CLASSES[grammar.VIOLENCE].split(), 0.25)
+_KNOWN_RATES = dict.fromkeys(grammar.KNOWN_INSULTS, 1.0)
+_KNOWN_RATES |= dict.fromkeys(grammar.WORD_CLASSES[grammar.VIOLENCE].split(), 0.25)
 
 # The curve of a model without labels: its intercept, and its slopes in the logarithms of evidence and length.
 _PLAIN_CURVE = (1.0, 3.0, 0.0)
@@ -50,11 +51,13 @@ _LEAST_RATE = 0.05
 _EM_STEPS = 200
 
 _CLAUSE_ENDS = b".!?;\n"
-_LETTERS = "a-z0-9À-῿⁀-\U0010ffff"
+_LETTERS = "a-z0-9À-\u1fff\u2040-\U0010ffff"
 _TOKEN = re.compile(f'([{_LETTERS}]+)|([“„«]|"(?=[{_LETTERS}]))|([”»"])|,')
 
-_MATCH = pa.struct({"clause": pa.int32(), "pattern": pa.string(), "word": pa.string(), "weight": pa.float64()})
-_MATCH = pa.struct([*_MATCH, ("terms", pa.list_(pa.string())), ("rate", pa.float64())])
+_MATCH = pa.struct(
+    {"clause": pa.int32(), "pattern": pa.string(), "word": pa.string(), "weight": pa.float64()}
+    | {"terms": pa.list_(pa.string()), "rate": pa.float64()}
+)
 _MATCHED = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "matches": pa.list_(_MATCH)})
 
 
@@ -105,7 +108,7 @@ class _Matcher:
                 symbol = classes.get(word) or (grammar.INSULT if word in word_terms else grammar.WORD)
             else:
                 symbol = grammar.OPEN_QUOTE if opening else grammar.CLOSE_QUOTE if closing else grammar.PAUSE
-            # The machine has forgotten all that it will forget after a few plain words, so the rest of a run is skipped.
+            # Beyond the reach of every pattern, further plain words leave the machine as it is.
             plain_run = plain_run + 1 if symbol == grammar.WORD else 0
             if plain_run <= grammar.REACH + 1:
                 symbols.append(symbol)
@@ -213,7 +216,8 @@ class _Exposures:
     def of(cls, examples: DataFrame, terms: list[str]) -> "_Exposures":
         matched = stage(_match_clauses(examples, dict.fromkeys(terms, 1.0)))
         rows = corpus.attach(matched.drop("matches"), examples.drop("text")).toArrow().sort_by("doc_id")
-        hits = matched.select("doc_id", F.inline("matches")).select("doc_id", "weight", F.explode("terms").alias("term"))
+        hits = matched.select("doc_id", F.inline("matches"))
+        hits = hits.select("doc_id", "weight", F.explode("terms").alias("term"))
         cells = hits.groupBy("doc_id", "term").agg(F.sum("weight").alias("weight")).toArrow()
         cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
         return cls(

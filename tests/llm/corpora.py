@@ -1,10 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -13,6 +15,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["count", "spans", "shard", "score", "position", "class_id", "start", "size", "contaminated", "a.`b"]
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set.")
+
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sé", "va", "dor", "ña", "pel", "qui", "zo"]
 
 
@@ -65,3 +69,13 @@ def by_id(rows) -> dict:
 def read_texts(data_dir: str) -> dict[int, str | None]:
     table = pq.read_table(Path(data_dir, "documents.parquet"))
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def write_side_tables(folder: Path, labels: list[tuple], items: list[tuple]) -> None:
+    """Write pairs of ``doc_id`` and ``toxic`` as the labels, and pairs of ``item_id`` and ``text`` as the benchmark."""
+    for name, rows, columns in (
+        ("labels", labels, {"doc_id": pa.int64(), "toxic": pa.int32()}),
+        ("benchmark", items, {"item_id": pa.int64(), "text": pa.string()}),
+    ):
+        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")

@@ -62,7 +62,7 @@ def test_a_match_needs_the_whole_window_within_one_document(spark):
     text = random.Random(1).randbytes(200).hex()
     texts = {1: text[:150], 2: text[150:], 3: text[:99], 4: text[:100], 5: text[100:200]}
     found = corpora.by_id(suffix_dedup.remove_repeated_bytes(corpora.frame(spark, texts, 1), batches=2))
-    assert {doc_id: row["removed"] for doc_id, row in found.items() if row["removed"]} == {4: [{"start": 0, "end": 100}]}
+    assert {key: row["removed"] for key, row in found.items() if row["removed"]} == {4: [{"start": 0, "end": 100}]}
 
 
 def test_levels_merge_like_a_binary_counter_and_outlive_the_object(spark, tmp_path):

@@ -28,6 +28,7 @@ def test_shared_prefixes_are_scored_once():
     assert nodes == len({"a", "ab", "abc", "abcd", "c", "cc"})
 
 
+@corpora.needs_tokenizers
 def test_counts_equal_viterbi_over_whole_texts(spark):
     piece_scores = token_counts.read_piece_scores(tokenizer_path(queries.PIECES))
     rng = random.Random(3)
@@ -41,6 +42,7 @@ def test_counts_equal_viterbi_over_whole_texts(spark):
     }
 
 
+@corpora.needs_tokenizers
 def test_counts_are_close_to_those_of_the_vocabularys_own_tokenizer(spark, sample_dir):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(queries.PIECES))
     found = corpora.by_id(queries.document_token_counts(spark, sample_dir))

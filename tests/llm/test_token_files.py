@@ -17,7 +17,8 @@ from starsift.llm.token_format import CorruptTokenFile, TokenFile, encode_file
 from starsift.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm import corpora
 
-TRICKY = [*"ab Z.,!?;:'\n\t\r\x0b\x1c\0-7éàÿ×\x85\xa0    　語😀", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*"ab Z.,!?;:'\n\t\r\x0b\x1c\0-7éàÿ×\x85\xa0\u1680\u2003\u2028\u205f\u3000語😀"]
+TRICKY += ["'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,7 @@ def skewed_ids() -> np.ndarray:
     return np.minimum(np.random.default_rng(1).zipf(1.3, 100_003), 70_000)
 
 
+@corpora.needs_tokenizers
 @pytest.mark.parametrize("name, by_words", [(queries.TOKENIZER, True), ("word_bpe_49k.json", False)])
 def test_the_encoder_equals_the_tokenizer_on_whole_texts(name, by_words):
     rng = random.Random(2)
@@ -75,6 +77,7 @@ def test_damage_is_noticed_and_spoils_only_its_own_block(skewed_ids):
             list(TokenFile(stream).runs())
 
 
+@corpora.needs_tokenizers
 def test_documents_come_back_in_order_from_several_files(spark, tmp_path, tokenizer_file):
     texts, folder = corpora.overlapping(1), str(tmp_path / "token files")
     manifest = token_files.write_token_files(corpora.frame(spark, texts), folder, tokenizer_file).collect()

@@ -74,7 +74,8 @@ def test_clauses_decide_and_not_words(spark):
     found = corpora.by_id(ToxicityModel().score(corpora.frame(spark, dict(enumerate(sentences)), 1)))
     assert [text for number, text in enumerate(sentences) if found[number]["score"] >= 0.5] == TOXIC
     assert [found[number]["evidence"] for number in range(3)] == [1.0, 2.0, 3.0]
-    assert [(match["clause"], match["pattern"], match["word"]) for match in found[4]["matches"] + found[6]["matches"]] == [
+    matches = found[4]["matches"] + found[6]["matches"]
+    assert [(match["clause"], match["pattern"], match["word"]) for match in matches] == [
         (1, "abuse", "moron"),
         (0, "threat", "kill"),
     ]
@@ -94,7 +95,8 @@ def test_insults_are_learnt_and_their_bystanders_are_not(spark):
 
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     found = corpora.by_id(queries.toxicity_scores(spark, sample_dir))
-    labels = [row for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if found[row["doc_id"]]["held_out"]]
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    labels = [row for row in labels if found[row["doc_id"]]["held_out"]]
     for label, least in ((0, 0.97), (1, 0.8)):
         hits = [found[row["doc_id"]]["predicted"] == label for row in labels if row["toxic"] == label]
         assert sum(hits) >= least * len(hits) > 0
