@@ -7,12 +7,11 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from starsift import catalog
 from starsift.errors import InputError, StarsiftError
-from starsift.operators import scoring, upserts
+from starsift.operators import products, scoring, upserts
 from starsift.operators.splitting import DEFAULT_SEED
 from starsift.plans import analytics, export_runs, exports, loads, predictions, reports
 from starsift.schema import BATCH_ROW, MIN_REVIEWS
@@ -21,13 +20,13 @@ from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.parquet import read_parquet
 from starsift.sources.store import ReviewStore, read_store
-from starsift.sources.tables import read_stop_words
+from starsift.sources.tables import read_stop_words, standard_stop_words
 from starsift.streaming import intake
 
 _OPTIONS = {
     "export": "raw export: a Parquet table, a CSV file or a folder of CSV files",
     "csv": "folder of delivered CSV files",
-    "stop-words": "a Parquet table with the column 'word', or a .txt file with a word per line; default: Spark's list",
+    "stop-words": "a Parquet table with the column 'word', or a .txt file with a word per line; default: English",
     "output": "folder for the results",
     "store": "the review store",
     "model": "folder of a saved model",
@@ -40,6 +39,7 @@ _OPTIONS = {
     "data": "folder of the input tables",
     "every": "look for new files at this interval, such as '1 minute', instead of ending when caught up",
 }
+_SHOWN_ROWS = 50
 _NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 
 
@@ -48,13 +48,13 @@ def _print_json(document: dict) -> None:
 
 
 def _stop_words(spark: SparkSession, path: str | None) -> list[str]:
-    return read_stop_words(spark, path) if path else StopWordsRemover.loadDefaultStopWords("english")
+    return read_stop_words(spark, path) if path else standard_stop_words()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean an export, train and evaluate the model and write reports; with --store, also store the reviews."""
-    stop_words = _stop_words(spark, args.stop_words)
-    run = export_runs.run_export(spark, args.export, stop_words, args.output, args.store, seed=args.seed)
+    stop_words, store = _stop_words(spark, args.stop_words), args.store and ReviewStore(spark, args.store)
+    run = export_runs.run_export(spark, args.export, stop_words, args.output, store, seed=args.seed)
     _print_json(run.metrics.first().asDict() | (run.store_report or {}))
     return int(run.store_report is not None and run.store_report["status"] == upserts.ROLLED_BACK)
 
@@ -65,6 +65,12 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     print(OutputFolder(spark, args.output).path(reports.REPORT_FILE))
 
 
+def _insights(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do it all: train on an export, upsert its scored reviews into a store, and write the report on that store."""
+    store, stop_words = ReviewStore(spark, args.store), _stop_words(spark, args.stop_words)
+    export_runs.run_to_insights(args.export, store, stop_words, args.output).show(_SHOWN_ROWS, truncate=60)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label a table of new review texts with a saved model."""
     _print_json({"scored": predictions.predict_submissions(spark, args.model, args.submissions, args.output).count()})
@@ -93,8 +99,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, score and store the CSV files that are delivered to a folder."""
-    files, model = intake.watch_csv_folder(spark, args.csv), load_model(spark, args.model)
-    intake.start_file_loading(files, model, args.store, OutputFolder(spark, args.output), args.every).awaitTermination()
+    model, output = load_model(spark, args.model), OutputFolder(spark, args.output)
+    intake.start_folder_loading(args.csv, model, args.store, output, args.every).awaitTermination()
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,19 +123,23 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a store as one plain Parquet folder, and print its path."""
-    store = ReviewStore(spark, args.store)
-    if not store.version.number:
-        raise InputError(f"There is no store at {args.store}.")
-    store.compact()
-    print(store.locate(*store.version.base))
+def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the reviews of a store as one plain Parquet table for other tools, and print its path."""
+    output = OutputFolder(spark, args.output)
+    output.table("reviews.parquet", read_store(spark, args.store))
+    print(output.path("reviews.parquet"))
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show one product's page."""
-    for rows in reports.product_page(spark, args.pages, args.product).values():
-        rows.drop("product").show(truncate=60)
+    """Show one product's page: live from a --store, or as the job product_pages wrote it to --pages."""
+    if bool(args.store) == bool(args.pages):
+        raise InputError("Name either --store or --pages.")
+    if args.store:
+        reviews = products.of_product(read_store(spark, args.store), args.product)
+        reports.page_of(reviews, _stop_words(spark, args.stop_words)).show(_SHOWN_ROWS, truncate=80)
+    else:
+        for rows in reports.product_page(spark, args.pages, args.product).values():
+            rows.drop("product").show(truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_train, ["export", "output"], ["stop-words", "store"]).add_argument("--seed", type=int, default=DEFAULT_SEED)
     add(_analyse, ["store", "output"], ["stop-words"]).add_argument("--min-reviews", type=int, default=MIN_REVIEWS)
+    add(_insights, ["export", "store", "output"], ["stop-words"])
     add(_score, ["model", "submissions", "output"])
     add(_predict, ["model"]).add_argument("text")
     add(_ingest, ["csv", "output"])
@@ -174,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = add(_sql, ["store"], ["output"])
     sql.add_argument("statement")
     sql.add_argument("--bind", help="the value for the marker :NAME", **_NAMED_VALUES)
-    add(_compact, ["store"])
-    add(_page, ["pages", "product"])
+    add(_dump, ["store", "output"])
+    add(_page, ["product"], ["store", "pages", "stop-words"])
     run = add(_run, ["data"], ["output"])
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("--set", help="a setting of the job", **_NAMED_VALUES)

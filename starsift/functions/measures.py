@@ -19,6 +19,11 @@ def rounded_ratio(numerator: str, denominator: str) -> Column:
     return F.expr(f"double(round(CAST({numerator} AS DECIMAL(19, 0)) / CAST({denominator} AS DECIMAL(18, 0)), 2))")
 
 
+def two_decimals(number: str) -> Column:
+    """A number as text with two decimals, rounded from its exact binary value with ties to even."""
+    return F.format_number(F.expr(number), 2)
+
+
 def direction(change: str) -> Column:
     """The word that a report uses for a change."""
     return F.expr(f"""

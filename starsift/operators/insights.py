@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import direction, percentage
+from starsift.functions.measures import direction, percentage, two_decimals
 from starsift.functions.rows import as_rows
 from starsift.operators import rollups
 from starsift.operators.ranking import number_rows, row_number, top_rows
@@ -33,22 +33,22 @@ class Overview:
     months: DataFrame
     terms: DataFrame
 
+    @classmethod
+    def of_tallies(cls, by_product: DataFrame, by_month: DataFrame, terms: DataFrame, min_reviews: int) -> "Overview":
+        """From tallies that are at least as fine as products and as months, and the leading terms."""
+        groups = {name: rollups.rollup(by_product, keys, min_reviews) for name, keys in ROLLUP_KEYS.items()}
+        return cls(rollups.tally(by_month), groups, rollups.monthly_rollup(by_month, min_reviews), terms)
+
 
 def overview(reviews: DataFrame, stop_words: Iterable[str], min_reviews: int = MIN_REVIEWS) -> Overview:
     """Reduce the store in three column-pruned scans: over the negative texts, by product, and by month."""
-
-    def by_product() -> dict[str, DataFrame]:
-        counts = materialize(rollups.tally(reviews, *ROLLUP_KEYS["product"]))
-        return {name: rollups.rollup(counts, keys, min_reviews) for name, keys in ROLLUP_KEYS.items()}
-
-    def by_month() -> tuple[DataFrame, DataFrame]:
-        counts = materialize(rollups.monthly_tally(reviews))
-        return rollups.tally(counts), rollups.monthly_rollup(counts, min_reviews)
-
-    terms, groups, (totals, months) = in_parallel(
-        reviews.sparkSession, lambda: materialize(complaint_terms(reviews, stop_words)), by_product, by_month
+    terms, by_product, by_month = in_parallel(
+        reviews.sparkSession,
+        lambda: materialize(complaint_terms(reviews, stop_words)),
+        lambda: materialize(rollups.tally(reviews, *ROLLUP_KEYS["product"])),
+        lambda: materialize(rollups.monthly_tally(reviews)),
     )
-    return Overview(totals, groups, months, terms)
+    return Overview.of_tallies(by_product, by_month, terms, min_reviews)
 
 
 def _finding(
@@ -186,3 +186,21 @@ def panel_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
     shaped = [common_shape(panel, rows) for panel, rows in tables.items()]
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), shaped)
+
+
+def captions(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """The sentence beneath each panel that compares groups. A panel without a large enough group has none."""
+
+    def caption(panel: str, keys: list[str]) -> DataFrame:
+        name = F.expr(f"coalesce(nullif({panel}, ''), '(not given)')")
+        share = two_decimals("negative_percentage")
+        sentence = F.format_string("%s has the largest negative share: %s%%.", name, share)
+        leader = rollups.rollup(reviews, keys, min_reviews).limit(1)
+        return leader.select(F.lit(panel).alias("panel"), sentence.alias("caption"))
+
+    return reduce(DataFrame.union, [caption(panel, keys) for panel, keys in ROLLUP_KEYS.items()])
+
+
+def for_display(rows: DataFrame) -> DataFrame:
+    """A table with headings for people, such as 'Negative %' for ``negative_percentage``."""
+    return rows.toDF(*[name.replace("_percentage", " %").replace("_", " ").capitalize() for name in rows.columns])

@@ -1,42 +1,145 @@
-"""A per-product summary of the store that is kept current from the changed reviews alone."""
+"""Report tables that are kept current from the changed reviews alone.
+
+Each saves, in the same step as its rows, the position in its source that they describe. A refresh can therefore be
+repeated or broken off at any point, and catches up on any number of loads.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators import rollups
-from starsift.schema import NEGATIVE
-from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.store import ReviewStore
+from starsift.operators import insights, products, rollups, terms
+from starsift.operators.joins import key_set, never_broadcast
+from starsift.schema import MIN_REVIEWS, NEGATIVE, Layout
+from starsift.sources.files import join, literal
+from starsift.sources.store import Changes, ReviewStore
+from starsift.sources.versions import VersionedTable, Versions, parts_of
+from starsift.workspace import in_parallel, materialize
+
+PRODUCT_KEYS = dict.fromkeys(insights.ROLLUP_KEYS["product"], "string")
+
+
+class Source(Protocol):
+    """Reviews that change over time, such as a ``ReviewStore``. One that removes reviews also has ``reviews()``."""
+
+    def since(self, seen: int | None) -> Changes | None: ...
+
+
+class Summary(VersionedTable):
+    """Sums per group, of which ``review_count`` is one. ``count`` works them out for any reviews."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Layout, sums: Sequence[str], count: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, keys | dict.fromkeys(sums, "bigint"))
+        self._keys, self._sums, self._count = list(keys), list(sums), count
+
+    def refresh(self, source: Source) -> None:
+        """Count the added reviews in and the removed ones out. A group without reviews is dropped."""
+        if changes := source.since(self.version.notes.get("position")):
+            parts = self.read().union(self._count(changes.added).select(*self.layout))
+            if changes.removed is not None:
+                negated = [f"-{name}" for name in self._sums]
+                parts = parts.union(self._count(changes.removed).selectExpr(*self._keys, *negated))
+            summed = parts.groupBy(self._keys).agg(*[F.sum(name).alias(name) for name in self._sums])
+            self.overwrite(summed.where("review_count > 0"), position=changes.position)
+
+
+def product_summary(spark: SparkSession, path: str) -> Summary:
+    """The tally per product, brand and category, with the number of reviews that are predicted to be negative."""
+
+    def count(reviews: DataFrame) -> DataFrame:
+        predicted_negative = F.count_if(F.col("predicted_sentiment") == NEGATIVE).alias("predicted_negative_count")
+        return reviews.groupBy(*PRODUCT_KEYS).agg(*rollups.measures(reviews), predicted_negative)
 
-_KEYS = ["product", "brand", "category"]
-_SUMS = [*rollups.MEASURES, "predicted_negative_count"]
+    return Summary(spark, path, PRODUCT_KEYS, [*rollups.MEASURES, "predicted_negative_count"], count)
 
 
-def _counted(reviews: DataFrame) -> DataFrame:
-    predicted_negative = F.count_if(F.col("predicted_sentiment") == NEGATIVE).alias("predicted_negative_count")
-    return reviews.groupBy(*_KEYS).agg(*rollups.measures(reviews), predicted_negative)
+def month_summary(spark: SparkSession, path: str) -> Summary:
+    """The tally per category and month, whose first day is the ``review_date``."""
+    keys = {"category": "string", "review_date": "date"}
+    return Summary(spark, path, keys, rollups.MEASURES, lambda reviews: rollups.monthly_tally(reviews, "category"))
 
 
-class ProductSummary(KeyedTable):
-    """Counts per (product, brand, category), saved together with the version of the store that they describe."""
+def term_summary(spark: SparkSession, path: str, stop_words: list[str]) -> Summary:
+    """The totals of all complaint terms."""
+
+    def count(reviews: DataFrame) -> DataFrame:
+        return terms.partial_totals(terms.complaints(reviews), "review_text", stop_words)
+
+    return Summary(spark, path, {"term": "string"}, ["occurrences", "review_count"], count)
+
+
+class NewestReviews(VersionedTable):
+    """The newest reviews per product and sentiment, partitioned by a hash of the product."""
+
+    _GROUP = ["product", "sentiment"]
+    _COLUMNS = [*_GROUP, "review_id", "review_date"]
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, dict.fromkeys(_KEYS, "string") | dict.fromkeys(_SUMS, "bigint"), _KEYS)
+        layout = dict.fromkeys(self._GROUP, "string") | {"recency_rank": "int", "review_id": "string"}
+        super().__init__(spark, path, layout | {"review_date": "date"})
+
+    def refresh(self, source: Source) -> None:
+        """Let the added reviews compete with the listed ones. Only partitions with a changed review are touched."""
+        if not (changes := source.since(self.version.notes.get("position"))):
+            return
+        part_count = self.version.notes.get("part_count", self.spark.sparkContext.defaultParallelism)
+        part = F.expr(f"pmod(xxhash64(product), {part_count})")
+        added = changes.added.select(self._COLUMNS)
+        gone = added.limit(0)
+        if changes.removed is not None:
+            removed = changes.removed.select(self._COLUMNS)
+            added, gone = added.exceptAll(removed), materialize(removed.exceptAll(added))
+        challengers = materialize(self._newest(added))
+        touched = parts_of(challengers.union(gone), part)
+        listed = self.read(touched).select(self._COLUMNS)
+        if changes.removed is not None:
+            listed = self._refilled(listed, never_broadcast(gone), source.reviews())
+        newest = products.most_recent(listed.union(challengers).distinct())
+        self.replace_parts(newest, part, touched, position=changes.position, part_count=part_count)
+
+    def _newest(self, reviews: DataFrame) -> DataFrame:
+        return products.most_recent(reviews).select(self._COLUMNS)
+
+    def _refilled(self, listed: DataFrame, gone: DataFrame, reviews: DataFrame) -> DataFrame:
+        """The list without the reviews that are gone. Only a group that loses one has to look at all reviews again."""
+        vacated = materialize(listed.join(gone, "review_id", "left_semi").select(self._GROUP))
+        if vacated.isEmpty():
+            return listed
+        successors = self._newest(reviews.join(key_set(vacated), self._GROUP, "left_semi"))
+        return listed.join(gone, "review_id", "left_anti").unionByName(successors).select(self._COLUMNS)
+
+
+class Dashboard(Versions):
+    """The panels of the business dashboard, which switch together, and the three summaries behind them."""
+
+    def __init__(self, spark: SparkSession, path: str, stop_words: list[str], min_reviews: int = MIN_REVIEWS):
+        super().__init__(spark, path)
+        self._stop_words, self._min_reviews = stop_words, min_reviews
 
     def refresh(self, store: ReviewStore) -> None:
-        """Count the store the first time; afterwards take each written review out as it was and put it in as it is."""
-        seen = self.version.progress.get("store_version")
-        if seen is None:
-            self.overwrite(_counted(store.read()), store_version=store.version.number)
-        elif seen < store.version.number:
-            earlier = ReviewStore(self.spark, store.path, seen)
-            written = store.written_since(earlier.version)
-            removed = _counted(earlier.matching(written)).selectExpr(*_KEYS, *[f"-{name}" for name in _SUMS])
-            parts = self.read().union(_counted(written)).union(removed)
-            summed = parts.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _SUMS])
-            self.overwrite(summed.where("review_count > 0"), store_version=store.version.number)
-
-    def report(self) -> DataFrame:
-        """The summary with its mean ratings."""
-        rated = rollups.with_ratios(self.read(), round_rating=False)
-        return rated.select(*_KEYS, *rollups.COUNTS, "predicted_negative_count", "average_rating")
+        """Bring all panels up to the store's version."""
+        if self.version.notes.get("position") == store.version.number:
+            return
+        summaries = [
+            product_summary(self.spark, join(self.path, "products")),
+            month_summary(self.spark, join(self.path, "months")),
+            term_summary(self.spark, join(self.path, "terms"), self._stop_words),
+        ]
+        in_parallel(self.spark, *[partial(summary.refresh, store) for summary in summaries])
+        by_product, by_month, totals = (summary.read() for summary in summaries)
+        leaders = terms.leading_terms(totals, terms.REPORT_TERMS)
+        panels = insights.panels(insights.Overview.of_tallies(by_product, by_month, leaders, self._min_reviews))
+        root = self.new_folder()
+        folders = {name: join(root, name) for name in panels}
+        in_parallel(self.spark, *[partial(panels[name].write.parquet, self.locate(folders[name])) for name in panels])
+        self.publish(self.successor(folders, position=store.version.number))
+
+    def panels(self) -> dict[str, DataFrame]:
+        """The table behind each panel."""
+        parts = self.version.parts
+        return {name: self.spark.read.parquet(literal(self.locate(folder))) for name, folder in parts.items()}

@@ -1,15 +1,18 @@
 """The parts of a product's page, computed for all products at once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import percentage
+from starsift.functions.measures import percentage, two_decimals
 from starsift.functions.parsing import filled
 from starsift.functions.rows import as_rows, joined_in_order
 from starsift.functions.text import is_blank
 from starsift.operators.ranking import top_rows
-from starsift.operators.rollups import COUNTS, PERCENTAGES, count_by, tally, with_ratios
+from starsift.operators.rollups import COUNTS, LABEL_COUNTS, PERCENTAGES, count_by, tally, with_ratios
 from starsift.schema import LABELS, MIN_REVIEWS, NEGATIVE
+from starsift.sources.parquet import conform
 
 RECENT_PER_SENTIMENT = 3
 
@@ -21,6 +24,18 @@ NOT_AVAILABLE = "Not available in database"
 NO_TITLE = "Untitled review"
 NO_TEXT = "(No review text)"
 
+PAGE_ROW = {
+    "section": "string",
+    "place": "int",
+    "caption": "string",
+    "item_count": "bigint",
+    "percentage": "double",
+    "review_id": "string",
+    "review_text": "string",
+    "rating": "decimal(2,1)",
+    "review_date": "date",
+}
+
 
 def directory(reviews: DataFrame) -> DataFrame:
     """Each product with its brands and categories, in order of first appearance in its sorted (brand, category) pairs.
@@ -101,6 +116,32 @@ def pages(reviews: DataFrame, terms: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
 
+def page_rows(counts: DataFrame, terms: DataFrame, recent: DataFrame) -> DataFrame:
+    """One product's whole page as ``PAGE_ROW``s, from its tally by brand and category, its terms and recent reviews."""
+    totals = tally(counts, "product")
+    sentence = F.format_string(
+        "This product has %s reviews. %s%% of its reviews are negative.",
+        F.format_number("review_count", 0),
+        two_decimals("negative_count / review_count * 100"),
+    )
+    labels = [
+        {"place": F.lit(place), "caption": F.lit(label), "item_count": n, "percentage": f"{n} / review_count * 100"}
+        for place, (label, n) in enumerate(zip(LABELS, LABEL_COUNTS), start=1)
+    ]
+    lists = [{"section": F.lit(name), "place": "1", "caption": name} for name in ("brands", "categories")]
+    sections = [
+        totals.selectExpr("'product' AS section", "1 AS place", "product AS caption", "review_count AS item_count"),
+        directory(counts).select(as_rows(*lists)),
+        totals.select(F.lit("sentiment").alias("section"), as_rows(*labels)),
+        totals.select(as_rows({"section": F.lit("insight"), "place": "1", "caption": sentence})),
+        terms.selectExpr("'term' AS section", "term_rank AS place", "term AS caption", "occurrences AS item_count"),
+        recent.withColumn("section", F.expr("'recent_' || lower(sentiment)")).withColumnsRenamed(
+            {"recency_rank": "place", "review_title": "caption"}
+        ),
+    ]
+    return reduce(DataFrame.union, [conform(rows, PAGE_ROW) for rows in sections])
+
+
 def outlook(new_reviews: DataFrame, stored: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """The predicted negative share of each product's new reviews, beside the negative share of its rated history."""
     new = (

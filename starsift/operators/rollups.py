@@ -83,18 +83,19 @@ def monthly_rollup(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFr
     return months.selectExpr("review_month", *COUNTS, *PERCENTAGES).orderBy("review_month")
 
 
-def folded_rollup(reviews: DataFrame, key: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+def folded_rollup(reviews: DataFrame, keys: Sequence[str], min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """A rollup that merges spellings differing in case or accents, and names each group by its commonest spelling."""
-    spellings = tally(reviews, key).withColumn("folded", folded(key))
-    groups = spellings.groupBy("folded").agg(
-        F.expr(f"min(struct(-review_count, {key})).{key} AS {key}"),
-        F.expr(f"count({key}) AS spelling_count"),
+    folds = {f"folded_{key}": folded(key) for key in keys}
+    spellings = tally(reviews, *keys).withColumns(folds)
+    groups = spellings.groupBy(*folds).agg(
+        F.expr(f"min(struct(-review_count, {', '.join(keys)})) AS shown"),
+        F.expr(f"count({keys[0]}) AS spelling_count"),
         *measures(spellings),
     )
     return (
         with_ratios(large_enough(groups, min_reviews))
-        .selectExpr(key, "spelling_count", *COUNTS, "average_rating", *PERCENTAGES)
-        .orderBy(sort_keys(most_negative_first(key)))
+        .selectExpr(*[f"shown.{key}" for key in keys], "spelling_count", *COUNTS, "average_rating", *PERCENTAGES)
+        .orderBy(sort_keys(most_negative_first(*keys)))
     )
 
 

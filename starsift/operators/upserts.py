@@ -2,9 +2,11 @@
 
 Applying rows one after another is the same as letting the last row of each id give its values and the first its
 ``created_at``. So a load of any number of batches shuffles its rows once, a much repeated id collapses before that
-shuffle, and the order of arrival does not matter. Of the store, a load reads the keys and lineage, not the texts.
+shuffle, and the order of arrival does not matter.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from starsift.operators.cleaning import one_per_review_id
 from starsift.operators.joins import lookup_join, never_broadcast
 from starsift.operators.ranking import top_rows
 from starsift.schema import SCORED_REVIEW
-from starsift.sources.keyed_table import Version
-from starsift.sources.parquet import conform, no_rows
-from starsift.sources.store import LINEAGE, ReviewStore
+from starsift.sources.parquet import conform
+from starsift.sources.store import ReviewStore
+from starsift.sources.versions import Version
 from starsift.workspace import in_parallel, materialize
 
 COMMITTED, ROLLED_BACK = "committed", "rolled_back"
@@ -28,79 +30,46 @@ BATCH_VERDICT = {
 }
 
 
-def _as_inserted(store: ReviewStore, scored: DataFrame) -> DataFrame:
-    """Reviews in the store's layout, as its next version would insert them."""
-    next_version = F.lit(store.version.number + 1)
-    stamps = {"created_at": F.current_timestamp(), "inserted_in": next_version, "written_in": next_version}
-    return conform(scored.withColumns(stamps), store.layout)
-
-
-def _stored_lineage(store: ReviewStore, incoming: DataFrame) -> DataFrame:
-    """For each incoming id that the store holds, a struct ``stored`` with its time of creation and lineage."""
-    stored = F.struct("created_at", *LINEAGE).alias("stored")
-    return never_broadcast(store.matching(incoming).select("review_id", stored))
-
-
-def append_reviews(store: ReviewStore, scored: DataFrame) -> DataFrame:
-    """Add storable scored reviews with distinct ids that the store lacks, and return them as stored."""
-    folder = store.stage(_as_inserted(store, scored))
-    store.publish(store.with_new_keys(folder))
-    return store.read_folders(folder)
+def _prepare(store: ReviewStore, incoming: DataFrame) -> Version:
+    """Write the store with one incoming row per id merged in, without making it visible."""
+    number = store.version.number + 1
+    wins = "new IS NOT NULL AND (old.file_id > new.file_id OR old.last_write > new.last_write) IS NOT TRUE"
+    # A stored review keeps its time of creation, unless a batch inserted it and a row of an earlier one turns up.
+    creates = "old IS NULL OR new.first_write < old.first_write"
+    values = [name for name in (*SCORED_REVIEW, "file_id", "last_write") if name != "review_id"]
+    resolve = {
+        **{name: f"if({wins}, new.{name}, old.{name})" for name in values},
+        **{name: f"if({creates}, new.{name}, old.{name})" for name in ("created_at", "first_write")},
+        "inserted_in": f"if(old IS NULL, {number}, old.inserted_in)",
+        "written_in": f"if({wins}, {number}, old.written_in)",
+        "times_written": "coalesce(old.times_written + new.times_written, old.times_written, new.times_written)",
+    }
+    return store.prepare_merge(materialize(conform(incoming, store.layout)), resolve)
 
 
 def upsert_reviews(store: ReviewStore, scored: DataFrame) -> None:
     """Insert or overwrite storable scored reviews. With a ``file_id``, no row overwrites one from a later file."""
-    winners = one_per_review_id(_as_inserted(store, scored), "file_id")
-    matched = winners.join(_stored_lineage(store, scored), "review_id", "left")
-    kept_on_overwrite = {
-        name: F.expr(f"if(stored IS NULL, {name}, stored.{name})")
-        for name in ("created_at", "inserted_in", "first_write", "times_written")
-    }
-    store.upsert(matched.where("(stored.file_id > file_id) IS NOT TRUE").withColumns(kept_on_overwrite))
+    winners = one_per_review_id(conform(scored, store.layout), "file_id")
+    store.publish(_prepare(store, winners.withColumn("created_at", F.current_timestamp())))
 
 
-def _lineage_after(store: ReviewStore, rows: DataFrame, count_batches: bool) -> DataFrame:
-    """The lineage that batch rows give their ids. ``came_late`` marks the ids for which the store has a later row."""
+def _net_writes(rows: DataFrame) -> DataFrame:
+    """Per id, the values of its last batch row, when and by which row it was first written, and by how many batches."""
     writes = rows.groupBy("review_id", "batch_id").agg(
-        F.expr("min(row_seq) AS first_seq"),
-        F.expr("max(row_seq) AS last_seq"),
-        F.expr("min_by(sent_at, row_seq) AS sent_at"),
-    )
-    spans = writes.groupBy("review_id").agg(
-        F.expr("struct(min(batch_id) AS batch_id, min_by(first_seq, batch_id) AS row_seq) AS earliest"),
-        F.expr("struct(max(batch_id) AS batch_id, max_by(last_seq, batch_id) AS row_seq) AS latest"),
-        F.expr("min_by(sent_at, batch_id) AS sent_at"),
-        F.expr("count(*) AS batches"),
+        F.expr("min(row_seq) AS first_seq"), F.expr("min_by(sent_at, row_seq) AS sent_at")
     )
-    # A stored review keeps its time of creation, unless a batch inserted it and a row of an earlier one turns up.
-    creates = "stored IS NULL OR earliest < stored.first_write"
-    times_written = "coalesce(stored.times_written, 0) + batches" if count_batches else "stored.times_written"
-    next_version = store.version.number + 1
-    return spans.join(_stored_lineage(store, rows), "review_id", "left").selectExpr(
-        "review_id",
-        f"if({creates}, sent_at, stored.created_at) AS created_at",
-        f"if({creates}, earliest, stored.first_write) AS first_write",
-        f"if(stored IS NULL, {next_version}, stored.inserted_in) AS inserted_in",
-        f"{next_version} AS written_in",
-        f"{times_written} AS times_written",
-        "stored.last_write > latest AS came_late",
+    history = writes.groupBy("review_id").agg(
+        F.expr("struct(min(batch_id) AS batch_id, min_by(first_seq, batch_id) AS row_seq) AS first_write"),
+        F.expr("min_by(sent_at, batch_id) AS created_at"),
+        F.expr("count(*) AS times_written"),
     )
-
-
-def _stage_batch_rows(store: ReviewStore, rows: DataFrame, count_batches: bool) -> str:
-    """Stage the reviews that batch rows write. Rows that came late change only the lineage of the stored review."""
-    lineage = materialize(_lineage_after(store, rows, count_batches))
     contenders = rows.selectExpr(*SCORED_REVIEW, "struct(batch_id, row_seq) AS last_write")
-    came_late = lineage.where("came_late")
-    if not came_late.isEmpty():
-        contenders = contenders.union(store.matching(came_late).select(contenders.columns))
-    winners = top_rows(contenders, ["review_id"], ["last_write DESC"], 1)
-    return store.stage(conform(winners.join(never_broadcast(lineage), "review_id"), store.layout))
+    return top_rows(contenders, ["review_id"], ["last_write DESC"], 1).join(never_broadcast(history), "review_id")
 
 
 def upsert_batch_rows(store: ReviewStore, rows: DataFrame) -> None:
     """Apply storable rows of write batches as if in (batch_id, row_seq) order. Applying a row again changes nothing."""
-    store.publish(store.with_changes(_stage_batch_rows(store, rows, count_batches=False)))
+    store.publish(_prepare(store, _net_writes(rows).drop("times_written")))
 
 
 def load_action(since: int) -> Column:
@@ -130,8 +99,7 @@ def _committed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def settled_batches(store: ReviewStore) -> DataFrame:
     """The verdicts on all batches that the store has applied or refused. They are saved with the rows, in one step."""
-    folder = store.version.progress.get("settled_batches")
-    return store.read_folders(folder, layout=BATCH_VERDICT) if folder else no_rows(store.spark, BATCH_VERDICT)
+    return store.read_folders(store.version.notes.get("settled_batches", []), BATCH_VERDICT)
 
 
 def prepare_batches(store: ReviewStore, batches: DataFrame) -> Version | None:
@@ -140,18 +108,19 @@ def prepare_batches(store: ReviewStore, batches: DataFrame) -> Version | None:
     verdicts = materialize(batch_verdicts(batches).join(settled, "batch_id", "left_anti"))
     if verdicts.isEmpty():
         return None
-    changes, ledger = in_parallel(
+    version, ledger = in_parallel(
         store.spark,
-        lambda: _stage_batch_rows(store, _committed_rows(batches, verdicts), count_batches=True),
+        lambda: _prepare(store, _net_writes(_committed_rows(batches, verdicts))),
         lambda: store.stage(settled.union(verdicts)),
     )
-    return store.with_changes(changes, settled_batches=ledger)
+    return replace(version, notes=version.notes | {"settled_batches": [ledger]})
 
 
 def load_batches(store: ReviewStore, batches: DataFrame) -> None:
     """Apply every batch that is not yet settled, each one entirely or not at all."""
     if version := prepare_batches(store, batches):
         store.publish(version)
+    store.ensure_written()
 
 
 def batch_log(stored: DataFrame, batches: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError
 from starsift.functions.measures import rounded_ratio
-from starsift.operators import rollups, trends
+from starsift.operators import read_only, rollups, trends
+from starsift.operators.ranking import sort_keys
 from starsift.schema import MIN_REVIEWS
-from starsift.sources.tables import stored_reviews
+from starsift.sources.tables import STORE, stored_reviews
+from starsift.workspace import materialize
 
 # What ``store_query`` answers unless it is given a statement: the sentiment counts of each well-reviewed product.
 PRODUCT_SENTIMENT_STATEMENT = """
@@ -43,7 +43,19 @@ def brand_rollup(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVI
 
 def brand_rollup_folded(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Compare brands with their spellings merged regardless of case and accents, as SQL databases tend to group."""
-    return rollups.folded_rollup(stored_reviews(spark, data_dir), "brand", min_reviews)
+    return rollups.folded_rollup(stored_reviews(spark, data_dir), ["brand"], min_reviews)
+
+
+def folded_rollups(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """Compare categories, and products, with their spellings merged regardless of case and accents."""
+    keys = ["product", "brand", "category"]
+    spellings = materialize(rollups.tally(stored_reviews(spark, data_dir), *keys))
+    by_product, by_category = (
+        rollups.folded_rollup(spellings, own_keys, min_reviews).select(F.lit(own_keys[0]).alias("dimension"), "*")
+        for own_keys in (keys, ["category"])
+    )
+    groups = by_product.unionByName(by_category, allowMissingColumns=True).drop("spelling_count")
+    return groups.orderBy("dimension", *sort_keys(rollups.most_negative_first(*keys)))
 
 
 def product_rollup(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
@@ -102,15 +114,10 @@ def segment_endpoint_trend(spark: SparkSession, data_dir: str, min_reviews: int
 def query_reviews(reviews: DataFrame, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Answer a SELECT statement that calls the reviews ``review_predictions``.
 
-    ``parameters`` are bound to markers like ``:product`` and never become part of the text. The statement runs as a
-    subquery, so it cannot write.
+    ``parameters`` are bound to markers like ``:product`` and never become part of the text. A statement that would
+    write, run other code than Spark's built-in functions, or read another table is refused.
     """
-    subquery = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    query = f"WITH review_predictions AS (SELECT * FROM {{reviews}}) SELECT * FROM (\n{subquery}\n)"
-    try:
-        return reviews.sparkSession.sql(query, args=dict(parameters or {}), reviews=reviews)
-    except AnalysisException as error:
-        raise InputError(f"This is not a query that the store can answer: {error.getMessage()}") from None
+    return read_only.select_from(reviews, STORE, statement, parameters or {})
 
 
 def store_query(

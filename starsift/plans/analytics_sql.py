@@ -52,6 +52,19 @@ FROM (SELECT *, count(*) OVER (PARTITION BY brand) AS uses, lower(strip_accents(
 GROUP BY folded HAVING count(*) >= 30
 """
 
+FOLDED_ROLLUPS = f"""
+WITH spelled AS (
+    SELECT 'category' AS dimension, NULL AS product, NULL AS brand, category, sentiment, rating FROM review_predictions
+    UNION ALL SELECT 'product', product, brand, category, sentiment, rating FROM review_predictions)
+SELECT dimension, shown.product, shown.brand, shown.category, * EXCLUDE (dimension, shown)
+FROM (SELECT dimension, {COUNTS}, {_ROUNDED_RATING}, {PERCENTAGES},
+             first(struct_pack(product, brand, category) ORDER BY uses DESC, product, brand, category) AS shown
+      FROM (SELECT *, count(*) OVER (PARTITION BY dimension, product, brand, category) AS uses FROM spelled)
+      GROUP BY dimension, lower(strip_accents(product)), lower(strip_accents(brand)), lower(strip_accents(category))
+      HAVING count(*) >= 30)
+ORDER BY dimension, negative_percentage DESC, 2, 3 NULLS FIRST, 4 NULLS FIRST
+"""
+
 PRODUCT_ROLLUP = f"""
 SELECT product, brand, category, {COUNTS}, {_ROUNDED_RATING}, {PERCENTAGES}
 FROM review_predictions GROUP BY product, brand, category HAVING count(*) >= 30

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
+from starsift.functions.rows import as_rows
 from starsift.functions.text import TITLE_AND_TEXT
 from starsift.operators import cleaning, evaluation, rollups, scoring, splitting, store_rules, training, upserts
 from starsift.operators.splitting import DEFAULT_SEED
 from starsift.plans import exports
 from starsift.plans.loads import working_store
 from starsift.plans.modelling import prediction_files, score_split
-from starsift.schema import LABELLED_REVIEW, LABELS, SCORED_REVIEW
+from starsift.plans.reports import analyse_store
+from starsift.schema import LABELLED_REVIEW, LABELS, MIN_REVIEWS, SCORED_REVIEW
 from starsift.sources import tables
 from starsift.sources.models import save_model
 from starsift.sources.outputs import OutputFolder
@@ -77,6 +79,7 @@ def _store_scored(scored: DataFrame, store: ReviewStore, output: OutputFolder) -
     output.table("quarantine/refused_rows", store_rules.refused(scored if bad_rows else scored.limit(0)))
     if bad_rows:
         _log.error("Nothing was stored: %d rows break the store's rules, see %s", bad_rows, output.path("quarantine"))
+        store.ensure_written()
     else:
         upserts.upsert_reviews(store, scored)
     report = {
@@ -91,20 +94,20 @@ def _store_scored(scored: DataFrame, store: ReviewStore, output: OutputFolder) -
 
 def run_export(
     spark: SparkSession,
-    export: str,
+    export: DataFrame | str,
     stop_words: list[str],
     output_dir: str | None = None,
-    store: str | None = None,
+    store: ReviewStore | None = None,
     reports: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> ExportRun:
     """Clean an export, train on four fifths of it, predict all of it and measure the model on the held-out fifth.
 
-    ``export`` is a Parquet table, a CSV file or a folder of CSV files. Model, metrics and scored reviews are always
-    saved, the CSV reports unless ``reports`` is off. Naming a ``store`` turns storing on.
+    ``export`` is raw rows, or the path of a Parquet table, a CSV file or a folder of CSV files. Model, metrics and
+    scored reviews are always saved, the CSV reports unless ``reports`` is off. Giving a ``store`` turns storing on.
     """
     output = OutputFolder(spark, output_dir)
-    raw = exports.read_export(spark, export, output)
+    raw = export if isinstance(export, DataFrame) else exports.read_export(spark, export, output)
     reviews, split, model = _clean_split_train(raw, LABELLED_REVIEW, stop_words, output, seed)
     scored, saved = in_parallel(
         spark,
@@ -124,7 +127,7 @@ def run_export(
         return evaluation.with_scores(counts).select(*size_columns, *evaluation.SCORES)
 
     def store_reviews() -> dict | None:
-        return _store_scored(scored, ReviewStore(spark, store), output) if store else None
+        return _store_scored(scored, store, output) if store else None
 
     def report() -> None:
         if reports:
@@ -150,11 +153,44 @@ def export_to_store_run(
     Returns that store, with what the run did to each row as ``load_action``.
     """
     output = OutputFolder(spark, output_dir)
-    before = working_store(data_dir, output)
-    export = tables.table_path(data_dir, tables.CURRENT_EXPORT)
-    run_export(spark, export, tables.stop_words(spark, data_dir), output.root, before.path, reports=False, seed=seed)
-    action = upserts.load_action(since=before.version.number).alias("load_action")
-    return ReviewStore(spark, before.path).read().select(*SCORED_REVIEW, action)
+    store, export = working_store(data_dir, output), tables.table_path(data_dir, tables.CURRENT_EXPORT)
+    action = upserts.load_action(since=store.version.number).alias("load_action")
+    run_export(spark, export, tables.stop_words(spark, data_dir), output.root, store, reports=False, seed=seed)
+    return store.read().select(*SCORED_REVIEW, action)
+
+
+def run_to_insights(
+    export: DataFrame | str,
+    store: ReviewStore,
+    stop_words: list[str] | None = None,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    min_reviews: int = MIN_REVIEWS,
+) -> DataFrame:
+    """``run_export`` into a store, and then the business report on that store as it was committed.
+
+    Returns the report's findings and three on the load: the rows 'processed', and the ids 'inserted' and 'updated'.
+    """
+    spark, output = store.spark, OutputFolder(store.spark, output_dir)
+    stop_words = tables.standard_stop_words() if stop_words is None else stop_words
+    action = upserts.load_action(since=store.version.number)
+    run = run_export(spark, export, stop_words, output.root, store, reports=False, seed=seed)
+    counts = store.read().agg(
+        F.lit(run.store_report["processed_rows"]).cast("bigint").alias("processed"),
+        *[F.count_if(action == name).alias(name) for name in ("inserted", "updated")],
+    )
+    loaded = counts.select(as_rows(*[{"finding": F.lit(name), "item_count": name} for name in counts.columns]))
+    findings = analyse_store(spark, store.path, stop_words, output.path("report"), min_reviews)
+    return findings.unionByName(loaded, allowMissingColumns=True)
+
+
+def files_to_insights_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Go from the delivered CSV exports to a model, an updated copy of the store and its business report."""
+    output = OutputFolder(spark, output_dir)
+    store, raw = working_store(data_dir, output), exports.ingest_export_files(spark, data_dir, output.root)
+    return run_to_insights(raw, store, tables.stop_words(spark, data_dir), output.root, seed)
 
 
 def holdout_confusion(

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.functions.text import TITLE_AND_TEXT
-from starsift.operators import cleaning, matching, store_rules, upserts
+from starsift.operators import cleaning, maintenance, matching, rollups, store_rules, upserts
 from starsift.operators.joins import never_broadcast
-from starsift.operators.maintenance import ProductSummary
 from starsift.operators.ranking import number_rows
 from starsift.operators.scoring import Model
 from starsift.operators.store_rules import TEXT_LIMITS
@@ -19,14 +18,13 @@ from starsift.schema import LABELLED_REVIEW, SCORED_REVIEW, STORED_REVIEW
 from starsift.sources import tables
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
-from starsift.sources.parquet import conform
 from starsift.sources.store import ReviewStore
 from starsift.workspace import in_parallel, materialize
 
 
 def working_store(data_dir: str, output: OutputFolder) -> ReviewStore:
-    """The output folder's copy of the review store."""
-    return ReviewStore.copy_of(output.spark, tables.table_path(data_dir, tables.STORE), output.path("store"))
+    """The output folder's copy of the review store. Its first write takes over all reviews of the original."""
+    return ReviewStore(output.spark, output.path("store"), origin=tables.table_path(data_dir, tables.STORE))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +42,20 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_rules.audit(tables.stored_reviews(spark, data_dir))
 
 
+def imported_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per rule of the store, the rows that stand in the way of importing the table that other tools wrote."""
+    return store_rules.audit(tables.read_table(spark, data_dir, "imported_store"))
+
+
 def import_reviews(reviews: DataFrame, store: ReviewStore) -> None:
     """Start a store with reviews kept elsewhere so far. They are read once, and appear only if they pass the audit."""
     if store.version.number:
         raise InputError(f"There is a store at {store.path} already.")
-    folder = store.stage(conform(reviews, store.layout))
-    broken = store_rules.audit(store.read_folders(folder)).where("row_count > 0").collect()
+    reviews = materialize(reviews)
+    broken = store_rules.audit(reviews).where("row_count > 0").collect()
     if broken:
         raise InputError(f"Nothing was imported, because rows break the store's rules: {dict(broken)}.")
-    store.publish(store.with_base(folder))
+    store.start_with(reviews, reviews.count())
 
 
 def upsert_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,14 @@ def upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.reviews()
 
 
+def store_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the waiting batches to the store as one load, and return the old and new values that it has recorded."""
+    store = working_store(data_dir, OutputFolder(spark, output_dir))
+    before = store.version.number
+    upserts.load_batches(store, _batches(spark, data_dir))
+    return store.change_log(after=before)
+
+
 def upsert_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: break a load off halfway, in the middle of a write, and start it again from what it saved.
 
@@ -93,7 +104,7 @@ def upsert_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ids = number_rows(batches.select("batch_id").distinct(), ["batch_id"], "place")
     if middle := ids.where(F.col("place") == ids.count() // 2).first():
         upserts.load_batches(store, batches.where(F.col("batch_id") <= middle.batch_id))
-    upserts.prepare_batches(store, batches)
+    upserts.prepare_batches(store.ensure_written(), batches)
 
     restarted = ReviewStore(spark, store.path)
     upserts.load_batches(restarted, batches)
@@ -108,16 +119,17 @@ def add_missing_reviews(store: ReviewStore, export: DataFrame, model: Model, out
     """Score and append the export's reviews that the store lacks, quarantining those that it would refuse."""
     reviews = cleaning.usable_rows(export).select("row_key", *LABELLED_REVIEW)
     candidates = cleaning.one_per_review_id(store_rules.storable(reviews.drop("row_key"), TEXT_LIMITS))
-    scored = model.score(store.lacking(candidates), TITLE_AND_TEXT)
-    before = store.snapshot()
-
-    def quarantine() -> None:
-        refused = materialize(store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key"))
-        stored = never_broadcast(before.matching(refused))
-        output.table("quarantine/refused_rows", refused.join(stored, "review_id", "left_anti"))
-
-    appended, _ = in_parallel(store.spark, lambda: upserts.append_reviews(store, scored), quarantine)
-    return appended.select(*SCORED_REVIEW)
+    refused = store_rules.refused(reviews, TEXT_LIMITS).distinct().drop("row_key")
+    before = store.version.number
+    with store.buckets_of(reviews) as stored:
+        known = never_broadcast(stored)
+        missing, unfit = (rows.join(known, "review_id", "left_anti") for rows in (candidates, refused))
+        in_parallel(
+            store.spark,
+            lambda: upserts.upsert_reviews(store, model.score(missing, TITLE_AND_TEXT)),
+            lambda: output.table("quarantine/refused_rows", unfit),
+        )
+    return store.change_log(after=before).select(*SCORED_REVIEW)
 
 
 def incremental_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,13 +140,14 @@ def incremental_store_load(spark: SparkSession, data_dir: str, output_dir: str |
 
 def rescore(store: ReviewStore, model: Model) -> DataFrame:
     """Replace every prediction in the store in one step. Returns each review's old and new label."""
-    is_changed = ~F.col("predicted_sentiment").eqNullSafe(F.col("previous_sentiment"))
-    scored = model.score(store.read().withColumnRenamed("predicted_sentiment", "previous_sentiment"), TITLE_AND_TEXT)
-    written_in = F.when(is_changed, store.version.number + 1).otherwise(F.col("written_in"))
-    folder = store.stage(scored.withColumn("written_in", written_in).select(*store.layout, "previous_sentiment"))
-    store.publish(store.with_base(folder))
-    labels = dict.fromkeys(["review_id", "previous_sentiment", "predicted_sentiment"], "string")
-    return store.read_folders(folder, layout=labels).withColumn("is_changed", is_changed)
+    before = store.version.number
+    written_in = F.expr(f"if(predicted_sentiment <=> old.predicted_sentiment, written_in, {before + 1})")
+    store.update(lambda rows: model.score(rows, TITLE_AND_TEXT).withColumn("written_in", written_in))
+    replaced = store.change_log(after=before).where("change_type = 'before'")
+    replaced = replaced.selectExpr("review_id", "predicted_sentiment AS replaced", "true AS is_changed")
+    labels = store.read().join(never_broadcast(replaced), "review_id", "left").fillna({"is_changed": False})
+    previous = "if(is_changed, replaced, predicted_sentiment) AS previous_sentiment"
+    return labels.selectExpr("review_id", previous, "predicted_sentiment", "is_changed")
 
 
 def rescore_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,10 +162,11 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_maintenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the waiting batches and bring the product summary up to date from the written reviews alone."""
+    """Load the waiting batches and bring the product summary up to date from the changes that they record."""
     output = OutputFolder(spark, output_dir)
-    store, summary = working_store(data_dir, output), ProductSummary(spark, output.path("product_summary"))
-    before = store.snapshot()
+    store = working_store(data_dir, output).ensure_written()
+    summary, before = maintenance.product_summary(spark, output.path("product_summary")), store.snapshot()
     in_parallel(spark, lambda: summary.refresh(before), lambda: upserts.load_batches(store, _batches(spark, data_dir)))
     summary.refresh(store)
-    return summary.report()
+    rated = rollups.with_ratios(summary.read(), round_rating=False)
+    return rated.select(*maintenance.PRODUCT_KEYS, *rollups.COUNTS, "predicted_negative_count", "average_rating")

@@ -30,14 +30,20 @@ FROM (SELECT batch_id, unnest(map_entries(map_concat({_BREAKS_RULE}, MAP {{'dupl
 GROUP BY 1
 """
 
-STORE_AUDIT = f"""
+# Reads a relation named audited.
+_AUDIT = f"""
 SELECT rule.key AS rule_name, count(is_stored) FILTER (rule.value) AS row_count
 FROM (SELECT is_stored, unnest(map_entries(map_concat({_BREAKS_RULE}, MAP {{'duplicate_key': is_repeat}}))) AS rule
-      FROM (SELECT *, true AS is_stored, row_number() OVER (PARTITION BY review_id) > 1 AS is_repeat
-            FROM review_predictions UNION ALL BY NAME SELECT NULL AS is_stored))
+      FROM (SELECT *, true AS is_stored,
+                   review_id IS NOT NULL AND row_number() OVER (PARTITION BY review_id) > 1 AS is_repeat
+            FROM audited UNION ALL BY NAME SELECT NULL AS is_stored))
 GROUP BY 1
 """
 
+STORE_AUDIT = f"WITH audited AS (FROM review_predictions) {_AUDIT}"
+
+IMPORTED_STORE_AUDIT = f"WITH audited AS (FROM imported_store) {_AUDIT}"
+
 _COMMITTED_ROWS = f"SELECT * FROM ({CHECKED_BATCH_ROWS}) QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY batch_id)"
 
 # Reads a relation named writes, which holds the batch rows to apply.
@@ -54,6 +60,15 @@ SELECT * FROM review_predictions ANTI JOIN writes USING (review_id)
 
 UPSERT_PREDICTIONS = f"WITH writes AS ({_COMMITTED_ROWS}) {STORE_AFTER_WRITES}"
 
+STORE_CHANGE_LOG = f"""
+WITH loaded AS ({UPSERT_PREDICTIONS})
+SELECT review_id, 'before' AS change_type, * EXCLUDE (review_id) FROM (FROM review_predictions EXCEPT FROM loaded)
+UNION ALL
+SELECT review_id, if(review_id IN (SELECT review_id FROM review_predictions), 'after', 'inserted'),
+       * EXCLUDE (review_id)
+FROM (FROM loaded EXCEPT FROM review_predictions)
+"""
+
 UPSERT_RESUME = f"""
 SELECT * REPLACE (coalesce(times_written, 0) AS times_written)
 FROM ({UPSERT_PREDICTIONS})

@@ -70,6 +70,17 @@ def dashboard_refresh(
     return insights.panel_rows(dict(zip(panels, written)))
 
 
+def dashboard_captions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Word the sentence beneath each panel that compares groups, and write the brand table with readable headings."""
+    counts = materialize(rollups.tally(tables.stored_reviews(spark, data_dir), "product", "brand", "category"))
+    brands = rollups.rollup(counts, ["brand"], min_reviews)
+    shown = insights.for_display(brands.select("brand", "negative_percentage", "positive_percentage"))
+    OutputFolder(spark, output_dir).csv("brand_comparison", shown)
+    return insights.captions(counts, min_reviews)
+
+
 def product_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the analysis page of every product: description, sentiment summary, complaint terms and recent reviews.
 
@@ -100,6 +111,23 @@ def product_page(spark: SparkSession, pages_dir: str, product: str) -> dict[str,
     return {name: products.of_product(open_parquet(spark, join(pages_dir, name)), product) for name in PAGE_TABLES}
 
 
+def _of_chosen_product(spark: SparkSession, data_dir: str, product: str | None) -> DataFrame:
+    reviews = tables.stored_reviews(spark, data_dir)
+    return products.of_product(reviews, products.most_reviewed(reviews) if product is None else product)
+
+
+def page_of(reviews: DataFrame, stop_words: list[str]) -> DataFrame:
+    """The page for the reviews of one product. However many they are, no step gathers them in one task."""
+    counts = materialize(rollups.tally(reviews, "product", "brand", "category"))
+    leading = terms.complaint_terms(reviews, stop_words, terms.TERMS_PER_GROUP)
+    return products.page_rows(counts, leading, products.recent_reviews(reviews))
+
+
+def live_product_page(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
+    """Show one product's page from the store as it is now; unless one is named, that with the most reviews."""
+    return page_of(_of_chosen_product(spark, data_dir, product), tables.stop_words(spark, data_dir))
+
+
 def product_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored products in order, for choosing one; reads no other column."""
     return products.names(tables.stored_reviews(spark, data_dir))
@@ -122,6 +150,4 @@ def negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_negative_reviews(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """Fetch all negative texts of one product; unless one is named, of the product with the most reviews."""
-    reviews = tables.stored_reviews(spark, data_dir)
-    chosen = products.most_reviewed(reviews) if product is None else product
-    return products.negative_reviews(products.of_product(reviews, chosen))
+    return products.negative_reviews(_of_chosen_product(spark, data_dir, product))

@@ -57,6 +57,12 @@ UNION ALL SELECT 'month', row_number() OVER (ORDER BY review_month NULLS FIRST):
 UNION ALL SELECT 'term', term_rank, term, occurrences, NULL, NULL, NULL FROM terms WHERE term_rank <= 15
 """
 
+DASHBOARD_CAPTIONS = f"""{_ROLLUPS}
+SELECT panel, printf('%s has the largest negative share: %.2f%%.',
+                     coalesce(nullif(caption, ''), '(not given)'), negative_percentage) AS caption
+FROM ranked WHERE worst = 1
+"""
+
 PRODUCT_DIRECTORY = f"""
 WITH pairs AS (
     SELECT product, brand, category,
@@ -86,10 +92,31 @@ PRODUCT_LIST = "SELECT DISTINCT product FROM review_predictions ORDER BY 1"
 
 NEGATIVE_REVIEWS = "SELECT review_id, product, review_text FROM review_predictions WHERE sentiment = 'Negative'"
 
-PRODUCT_NEGATIVE_REVIEWS = """
-SELECT review_id, product, review_text FROM review_predictions
-WHERE sentiment = 'Negative'
-  AND product = (SELECT product FROM review_predictions GROUP BY product ORDER BY count(*) DESC, product LIMIT 1)
+_MOST_REVIEWED = "(SELECT product FROM review_predictions GROUP BY product ORDER BY count(*) DESC, product LIMIT 1)"
+
+PRODUCT_NEGATIVE_REVIEWS = f"{NEGATIVE_REVIEWS} AND product = {_MOST_REVIEWED}"
+
+LIVE_PRODUCT_PAGE = f"""
+WITH totals AS (
+    SELECT product, brands, categories, {COUNTS} FROM review_predictions JOIN ({PRODUCT_DIRECTORY}) USING (product)
+    WHERE product = {_MOST_REVIEWED} GROUP BY 1, 2, 3)
+SELECT 'product' AS section, 1 AS place, product AS caption, review_count AS item_count FROM totals
+UNION ALL BY NAME
+SELECT unnest(['brands', 'categories', 'insight']) AS section, 1 AS place,
+       unnest([brands, categories, format('This product has {{:,}} reviews. {{:.2f}}% of its reviews are negative.',
+                                          review_count, negative_count / review_count * 100)]) AS caption
+FROM totals
+UNION ALL BY NAME
+SELECT 'sentiment' AS section, place, caption, item_count, item_count / review_count * 100 AS percentage
+FROM (SELECT review_count, unnest([1, 2, 3]) AS place, unnest(['Negative', 'Neutral', 'Positive']) AS caption,
+             unnest([negative_count, neutral_count, positive_count]) AS item_count FROM totals)
+UNION ALL BY NAME
+SELECT 'term' AS section, term_rank AS place, term AS caption, occurrences AS item_count
+FROM ({PRODUCT_NEGATIVE_TERMS}) WHERE product = {_MOST_REVIEWED}
+UNION ALL BY NAME
+SELECT 'recent_' || lower(sentiment) AS section, recency_rank AS place, review_title AS caption,
+       review_id, review_text, rating, review_date
+FROM ({RECENT_REVIEWS}) WHERE product = {_MOST_REVIEWED}
 """
 
 PRODUCT_PAGES = f"""

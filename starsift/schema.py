@@ -57,6 +57,7 @@ INPUT_TABLES = {
     "review_export": EXPORT,
     "export_files": DELIVERED_FILE,
     "review_predictions": STORED_REVIEW,
+    "imported_store": STORED_REVIEW | {"rating": "double"},
     "prediction_batches": BATCH_ROW,
     "incoming_reviews": SUBMISSION,
     "stop_words": {"word": "string"},

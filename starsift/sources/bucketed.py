@@ -51,15 +51,11 @@ def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, bucket
 def bucketed_parts(
     spark: SparkSession, paths: Mapping[str, str], columns: str, key: str, buckets: int
 ) -> Iterator[DataFrame]:
-    """Several such folders as one bucketed table for the length of a ``with`` block. ``part`` holds their plain names."""
-    files = Files(spark)
+    """Several such folders as one bucketed table, within a ``with`` block. ``part`` holds their plain names."""
+    files, beside_a_part = Files(spark), next(iter(paths.values())).rpartition("/")[0]
     with _passing_name(spark) as name:
-        layout = f"PARTITIONED BY (part) {_bucketing(key, buckets)}"
-        spark.sql(f"CREATE TABLE {name} ({columns}, part string) USING parquet {layout} {_location(files, _root(paths))}")
+        layout = f"PARTITIONED BY (part) {_bucketing(key, buckets)} {_location(files, beside_a_part)}"
+        spark.sql(f"CREATE TABLE {name} ({columns}, part string) USING parquet {layout}")
         parts = " ".join(f"PARTITION (part = '{part}') {_location(files, path)}" for part, path in paths.items())
         spark.sql(f"ALTER TABLE {name} ADD {parts}")
         yield spark.table(name)
-
-
-def _root(paths: Mapping[str, str]) -> str:
-    return next(iter(paths.values())).rpartition("/")[0]

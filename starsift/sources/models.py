@@ -1,4 +1,8 @@
-"""Saved models. A model folder holds two tables: ``saved_model``, and the ``stop_words`` that it was trained with."""
+"""Saved models. A model is two tables in one folder: ``saved_model``, and the ``stop_words`` that it was trained with.
+
+Saving writes both to a new folder beneath the model's path and then switches to it, so a failure in between leaves the
+earlier model in force. A folder that holds the two tables directly loads as well.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +15,15 @@ from starsift.schema import LABELS
 from starsift.sources import tables
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.parquet import open_parquet, require_columns
+from starsift.sources.versions import Versions
 from starsift.workspace import in_parallel
 
 
 def save_model(spark: SparkSession, model: SentimentModel, model_dir: str) -> DataFrame:
     """Save a model, replacing an earlier one in the folder, and return its saved table."""
-    folder = OutputFolder(spark, model_dir)
+    versions = Versions(spark, model_dir)
+    version = versions.successor({"model": versions.new_folder()})
+    folder = OutputFolder(spark, versions.locate(version.parts["model"]))
     weights = model.to_table(spark).withMetadata("term", {"labels": list(model.labels)})
     words = spark.createDataFrame(pa.table({"word": pa.array(model.vocabulary.stop_words, pa.string())}))
     saved, _ = in_parallel(
@@ -24,15 +31,19 @@ def save_model(spark: SparkSession, model: SentimentModel, model_dir: str) -> Da
         lambda: folder.table("saved_model.parquet", weights.coalesce(1)),
         lambda: folder.table("stop_words.parquet", words.coalesce(1)),
     )
+    versions.publish(version)
     return saved
 
 
 def load_model(spark: SparkSession, model_dir: str, max_shared_terms: int = MAX_SHARED_TERMS) -> Model:
     """The model in a folder. One with more than ``max_shared_terms`` terms stays a table and scores by joins."""
-    max_rows = max_shared_terms + 1
+    max_rows, versions = max_shared_terms + 1, Versions(spark, model_dir)
+    folder = versions.locate(versions.version.parts["model"]) if versions.version.number else model_dir
     try:
         (labels, table, head), stop_words = in_parallel(
-            spark, lambda: _read_weights(spark, model_dir, max_rows + 1), lambda: tables.stop_words(spark, model_dir)
+            spark,
+            lambda: _read_weights(spark, folder, max_rows + 1),
+            lambda: tables.read_stop_words(spark, tables.table_path(folder, "stop_words")),
         )
     except InputError as error:
         raise InputError(f"The saved model in {model_dir} is missing or incomplete; train one first. {error}") from None

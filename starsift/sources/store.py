@@ -1,14 +1,28 @@
-"""The review store: one row per ``review_id``, the input of all analytics and the target of all loads."""
+"""The review store: one row per ``review_id``, the input of all analytics and the target of all loads.
+
+It is Parquet that Spark has bucketed by id, with a folder per bucket. A load joins its rows to the buckets that they
+fall into, which stay in place, and writes these anew, merged. Readers therefore always get a plain scan. The same write
+records the old and new values of the reviews that changed, from which reports follow the store.
+"""
 
 import copy
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.operators.joins import key_set, never_broadcast
-from starsift.schema import STORED_REVIEW
-from starsift.sources.keyed_table import KeyedTable, Version
-from starsift.sources.parquet import is_parquet_table, open_parquet, read_parquet, require_columns
+from starsift.schema import SCORED_REVIEW, STORED_REVIEW, ddl
+from starsift.sources.bucketed import bucketed_parts, write_bucketed
+from starsift.sources.parquet import conform, is_parquet_table, read_parquet
+from starsift.sources.versions import Version, VersionedTable, parts_of
+
+# The number of buckets doubles, in a load that rewrites them all, whenever they would outgrow this size.
+BUCKET_BYTES = 512 * 1024**2
+MIN_BUCKETS = 8
+_TYPICAL_REVIEW_BYTES = 200
 
 _POSITION = "struct<batch_id: bigint, row_seq: bigint>"
 
@@ -22,64 +36,142 @@ LINEAGE = {
     "file_id": "bigint",
 }
 
+# A new review is recorded as 'inserted', and one whose values changed as 'before' and 'after'.
+CHANGE = {"review_id": "string", "change_type": "string"} | STORED_REVIEW
 
-class ReviewStore(KeyedTable):
-    """The store at a path. It is empty until something is written to it."""
 
-    def __init__(self, spark: SparkSession, path: str, number: int | None = None):
-        super().__init__(spark, path, STORED_REVIEW | LINEAGE, ["review_id"], number)
+@dataclass(frozen=True)
+class Changes:
+    """What has happened to some reviews up to a ``position``. Without ``removed``, reviews were only added."""
 
-    @classmethod
-    def copy_of(cls, spark: SparkSession, source: str, path: str) -> "ReviewStore":
-        """Open the store at ``path``; a new one starts out with the reviews at ``source``.
+    position: int
+    added: DataFrame
+    removed: DataFrame | None = None
 
-        The copy shares the source's files and never changes them, so they must stay until the copy is compacted.
-        """
-        store = cls(spark, path)
-        if store.version.number == 0:
-            original = cls(spark, source)
-            if original.version.number:
-                store.overwrite(original.reviews())
-            else:
-                store._adopt(source)
-        return store
-
-    def _adopt(self, source: str) -> None:
-        table = require_columns(open_parquet(self.spark, source), STORED_REVIEW, source)
-        if dict(table.dtypes) == STORED_REVIEW:
-            self.publish(self.with_base(self._files.absolute(source)))
-        else:
-            self.overwrite(table.select(*STORED_REVIEW))
+
+class ReviewStore(VersionedTable):
+    """The store at a path. Until it is first written to, it holds the reviews at ``origin``, or none."""
+
+    def __init__(self, spark: SparkSession, path: str, number: int | None = None, origin: str | None = None):
+        super().__init__(spark, path, STORED_REVIEW | LINEAGE, number)
+        self._origin = None if self.version.number else origin
+        self._origin_rows = self._origin and conform(read_store(spark, origin), self.layout)
+
+    def ensure_written(self) -> "ReviewStore":
+        """Give a new store its own copy of its origin. A first load does so by the way."""
+        if not self.version.number:
+            self.start_with(self.read())
+        return self
 
     def snapshot(self) -> "ReviewStore":
         """The store as it is now, whatever is written to it afterwards."""
         return copy.copy(self)
 
-    def stage(self, rows: DataFrame) -> str:
-        """As for any keyed table, but a new store must not hide the plain table in whose folder it would start."""
-        if not self.version.number and is_parquet_table(self.spark, self.path):
-            raise InputError(f"{self.path} is a plain Parquet table; import it into a store before writing to it.")
-        return super().stage(rows)
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        return self._origin_rows if self._origin and not self.version.number else super().read(parts)
 
     def reviews(self) -> DataFrame:
         """The stored reviews, without lineage."""
         return self.read().select(*STORED_REVIEW)
 
-    def written_since(self, earlier: Version) -> DataFrame:
-        """The rows written after an earlier version. The base folders that it already had are not read."""
-        new_folders = [folder for folder in self.version.base if folder not in earlier.base]
-        return self._with_changes_applied(new_folders).where(f"written_in > {earlier.number}")
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose id is among ``rows``. For a small load the store is scanned but not shuffled."""
-        wanted = key_set(rows.select("review_id"))
-        layers = [self.read_folders(*self.version.base), *map(self.read_folders, self.version.changes)]
-        return self._newest([layer.join(wanted, "review_id", "left_semi") for layer in layers])
-
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose id is not stored. No write removes an id, so the versions need not be resolved."""
-        stored = self.read_folders(*self.version.base, *self.version.changes)
-        return rows.join(never_broadcast(stored), "review_id", "left_anti")
+    def change_log(self, after: int) -> DataFrame:
+        """The ``CHANGE`` rows that the versions after a given one have recorded. The store itself is not read."""
+        folders = [self.load(number).notes["changes"] for number in range(after + 1, self.version.number + 1)]
+        return self.read_folders(filter(None, folders), CHANGE)
+
+    def since(self, seen: int | None) -> Changes | None:
+        """What is new to a reader who has seen a version, or nothing so far. None if it is up to date."""
+        if seen is None:
+            return Changes(self.version.number, self.reviews())
+        if seen >= self.version.number:
+            return None
+        log = self.change_log(seen)
+        return Changes(self.version.number, log.where("change_type != 'before'"), log.where("change_type = 'before'"))
+
+    @contextmanager
+    def buckets_of(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows that could share an id with ``rows``. In the block, a join on it leaves them in place."""
+        with self._open(parts_of(rows, _bucket(self._buckets)) if self.version.number else []) as stored:
+            yield stored
+
+    def start_with(self, reviews: DataFrame, count: int = 0) -> None:
+        """Write the first version, with buckets for the origin's size and for ``count`` reviews more."""
+        buckets = self._buckets_for(count)
+        rows = conform(reviews, self.layout).repartition(buckets, "review_id").withColumn("part", _bucket(buckets))
+        self.publish(self._write(rows, buckets, []))
+
+    def prepare_merge(self, incoming: DataFrame, resolve: dict[str, str]) -> Version:
+        """Write the next version without publishing it. ``incoming`` is materialised and holds each id once.
+
+        ``resolve`` gives every column but the id as SQL over the structs ``old`` and ``new``, of which one may be null.
+        """
+        counts = dict(incoming.groupBy(_bucket(self._buckets).cast("string")).count().collect())
+        buckets = self._buckets_for(sum(counts.values()))
+        touched = list(counts if buckets == self._buckets else self.version.parts)
+        with self._open(touched) as stored:
+            old, new = (
+                rows.repartition(buckets, "review_id").select("review_id", F.struct(*self.layout).alias(name))
+                for name, rows in (("old", stored), ("new", conform(incoming, self.layout)))
+            )
+            merged = old.join(new.hint("merge"), "review_id", "full")
+            resolved = merged.selectExpr("review_id", "old", *[f"{value} AS {name}" for name, value in resolve.items()])
+            return self._write(self._with_changes(resolved, buckets), buckets, touched)
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass all rows through ``change``, each with its stored values in a further struct ``old``, in one step."""
+        buckets, parts = self._buckets_for(0), list(self.version.parts)
+        with self._open(parts) as stored:
+            changed = change(stored.withColumn("old", F.struct(*self.layout))).repartition(buckets, "review_id")
+            self.publish(self._write(self._with_changes(changed, buckets), buckets, parts))
+
+    @property
+    def _buckets(self) -> int:
+        return self.version.notes.get("buckets", MIN_BUCKETS)
+
+    def _buckets_for(self, more_reviews: int) -> int:
+        """Hashing fills buckets evenly, so the size of any one tells the size of the store."""
+        size, buckets = more_reviews * _TYPICAL_REVIEW_BYTES, self._buckets
+        if folders := list(self.version.parts.values()):
+            size += self._files.size(self.locate(folders[0])) * len(folders)
+        elif self._origin and not self.version.number:
+            size += self._files.size(self._origin)
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        while size > buckets * BUCKET_BYTES and 2 * buckets <= most:
+            buckets *= 2
+        return buckets
+
+    @contextmanager
+    def _open(self, parts: list[str]) -> Iterator[DataFrame]:
+        if paths := {part: self.locate(self.version.parts[part]) for part in parts if part in self.version.parts}:
+            with bucketed_parts(self.spark, paths, ddl(self.layout), "review_id", self._buckets) as stored:
+                yield stored.drop("part")
+        else:
+            yield self.read([])
+
+    def _with_changes(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Every row for the ``part`` of its bucket, followed by its ``CHANGE`` rows for the part 'changes'."""
+        is_same = " AND ".join(f"{name} <=> old.{name}" for name in SCORED_REVIEW)
+        kinds = f"""CASE WHEN old IS NULL THEN array(NULL, 'inserted') WHEN {is_same} THEN array(NULL)
+                         ELSE array(NULL, 'before', 'after') END"""
+        listed = rows.selectExpr("*", f"explode({kinds}) AS change_type").selectExpr(
+            "change_type", *[f"if(change_type = 'before', old.{name}, {name}) AS {name}" for name in self.layout]
+        )
+        part = F.when(F.isnull("change_type"), _bucket(buckets).cast("string")).otherwise("changes")
+        return listed.withColumn("part", part)
+
+    def _write(self, rows: DataFrame, buckets: int, replaced: list[str]) -> Version:
+        if not self.version.number and is_parquet_table(self.spark, self.path):
+            raise InputError(f"{self.path} is a plain Parquet table; import it into a store before writing to it.")
+        folder = self.new_folder()
+        write_bucketed(rows, self.locate(folder), "review_id", buckets, partition_by="part")
+        parts = self._parts_after(folder, replaced)
+        changes = parts.pop("changes", None)
+        return self.successor(parts, buckets=buckets, changes=changes)
+
+
+def _bucket(buckets: int) -> Column:
+    """The bucket that Spark puts a review into."""
+    return F.expr(f"pmod(hash(review_id), {buckets})")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams that bring reviews in: cleaning raw rows, and upserting delivered files or scored rows into the store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,9 @@ from starsift.workspace import cached, in_parallel
 
 FILES_PER_MICRO_BATCH = 10_000
 
+# Gets the store once a micro-batch is in it. If the micro-batch is repeated, so is the call.
+AfterWrite = Callable[[ReviewStore], None]
+
 _LISTED_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
@@ -36,12 +41,6 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
     return runtime.read_appended(output, "cleaned_reviews", LABELLED_REVIEW)
 
 
-def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of each file delivered to a folder, as a stream for ``start_file_loading``."""
-    reader = runtime.file_source(spark, _LISTED_FILE).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
-    return reader.format("binaryFile").load(str(path)).select("path")
-
-
 def _records_of(files: DataFrame) -> DataFrame:
     """Files named by their path are read afresh, so that many tasks can share a large one."""
     if "content" in files.columns:
@@ -49,12 +48,34 @@ def _records_of(files: DataFrame) -> DataFrame:
     return deliveries.read_csv_files(files.sparkSession, [row.path for row in files.collect()])
 
 
+def start_folder_loading(
+    folder: str, model: Model, store: str, output: OutputFolder, every: str | None = None
+) -> StreamingQuery:
+    """``start_file_loading`` for the files that are delivered to a folder.
+
+    A file of zero bytes starts a micro-batch but gives it no row, so each one lists them anew in ``empty_files``.
+    """
+    reader = runtime.file_source(output.spark, _LISTED_FILE).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
+    files = reader.format("binaryFile").load(str(folder)).select("path")
+
+    def list_empty_files(_: ReviewStore) -> None:
+        empty = deliveries.parse_files(deliveries.empty_files(output.spark, str(folder)))
+        output.table("quarantine/empty_files", empty.select(*deliveries.QUARANTINE_COLUMNS))
+
+    return start_file_loading(files, model, store, output, every, list_empty_files)
+
+
 def start_file_loading(
-    files: DataFrame, model: Model, store: str, output: OutputFolder, every: str | None = None
+    files: DataFrame,
+    model: Model,
+    store: str,
+    output: OutputFolder,
+    every: str | None = None,
+    after_write: AfterWrite = lambda store: None,
 ) -> StreamingQuery:
     """Parse, clean, score and upsert delivered CSV files. A late file never overwrites the rows of a newer one.
 
-    ``files`` is a stream of the table ``export_files``, or comes from ``watch_csv_folder``.
+    ``files`` is a stream of the table ``export_files``, or of the ``path`` of each file.
     """
 
     def handle(arrived: DataFrame, number: int) -> None:
@@ -69,6 +90,7 @@ def start_file_loading(
                 lambda: upserts.upsert_reviews(ReviewStore(spark, store), scored),
                 lambda: runtime.append(output, "quarantine/refused_reviews", refused, number),
             )
+        after_write(ReviewStore(spark, store))
 
     return runtime.start(files, handle, output, "file_loading", every)
 
@@ -76,12 +98,18 @@ def start_file_loading(
 def stream_files_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each delivered CSV export into a copy of the store as it arrives, scored with the saved model."""
     output, model = OutputFolder(spark, output_dir), load_model(spark, data_dir)
-    store = working_store(data_dir, output).path
+    store = working_store(data_dir, output).ensure_written().path
     start_file_loading(runtime.stream_table(spark, data_dir, "export_files"), model, store, output).awaitTermination()
     return ReviewStore(spark, store).read().select(*SCORED_REVIEW, "file_id")
 
 
-def start_upserting(scored: DataFrame, store: str, output: OutputFolder, every: str | None = None) -> StreamingQuery:
+def start_upserting(
+    scored: DataFrame,
+    store: str,
+    output: OutputFolder,
+    every: str | None = None,
+    after_write: AfterWrite = lambda store: None,
+) -> StreamingQuery:
     """Upsert rows of write batches one by one, in whatever order they come, and quarantine those that break a rule."""
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -91,6 +119,7 @@ def start_upserting(scored: DataFrame, store: str, output: OutputFolder, every:
             lambda: upserts.upsert_batch_rows(ReviewStore(spark, store), store_rules.storable(rows)),
             lambda: runtime.append(output, "quarantine/refused_batch_rows", store_rules.refused(rows), number),
         )
+        after_write(ReviewStore(spark, store))
 
     return runtime.start(scored, handle, output, "upserting", every)
 
@@ -98,6 +127,6 @@ def start_upserting(scored: DataFrame, store: str, output: OutputFolder, every:
 def stream_upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a copy of the store current from a stream of scored rows that may come out of order."""
     output = OutputFolder(spark, output_dir)
-    store = working_store(data_dir, output).path
+    store = working_store(data_dir, output).ensure_written().path
     start_upserting(runtime.stream_table(spark, data_dir, "prediction_batches"), store, output).awaitTermination()
     return ReviewStore(spark, store).reviews()

@@ -1,101 +1,126 @@
-"""Streams that keep report tables current as reviews are stored. No review is too late for them."""
+"""Streams that keep report tables current as reviews are stored. No review is too late for them.
+
+They follow either a plain Parquet table to which files are added, or a store whose loads also overwrite reviews.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators import products, rollups, terms
+from starsift.functions.calendar import month_name
+from starsift.operators import insights, maintenance, rollups, terms
+from starsift.operators.maintenance import Dashboard, NewestReviews, Source
+from starsift.plans.loads import working_store
 from starsift.schema import MIN_REVIEWS
 from starsift.sources import tables
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.files import join, literal
 from starsift.sources.outputs import OutputFolder
-from starsift.streaming import runtime
+from starsift.sources.store import Changes, ReviewStore
+from starsift.sources.versions import VersionedTable
+from starsift.streaming import intake, runtime
 
-_MONTH_KEYS = {"category": "string", "review_month": "string"}
-_MONTH_MEASURES = dict.fromkeys(rollups.COUNTS, "bigint") | dict.fromkeys(rollups.PERCENTAGES, "double")
-_RECENCY_KEYS = {"product": "string", "sentiment": "string", "recency_rank": "int"}
 _LEADING_TERM = {"term_rank": "int", "term": "string", "occurrences": "bigint", "review_count": "bigint"}
 
 
-def monthly_table(spark: SparkSession, output: OutputFolder) -> KeyedTable:
-    """The table that ``start_monthly_rollup`` keeps."""
-    layout = _MONTH_KEYS | _MONTH_MEASURES | {"is_reportable": "boolean"}
-    return KeyedTable(spark, output.path("monthly_rollup"), layout, list(_MONTH_KEYS))
+@dataclass(frozen=True)
+class _Arrival:
+    """A micro-batch of added reviews. It is news only to a table that has not seen its number."""
 
+    rows: DataFrame
+    number: int
 
-def start_monthly_rollup(
-    reviews: DataFrame, output: OutputFolder, every: str | None = None, min_reviews: int = MIN_REVIEWS
-) -> StreamingQuery:
-    """Keep the sentiment mix per category and month. Only the months that an arrival touches are written."""
-    counts = rollups.with_ratios(rollups.monthly_tally(reviews, "category"))
-    months = counts.selectExpr(*_MONTH_KEYS, *_MONTH_MEASURES, f"review_count >= {min_reviews:d} AS is_reportable")
+    def since(self, seen: int | None) -> Changes | None:
+        return Changes(self.number, self.rows) if seen is None or seen < self.number else None
 
-    def handle(updated: DataFrame, _: int) -> None:
-        monthly_table(updated.sparkSession, output).upsert(updated)
 
-    return runtime.start(months, handle, output, "monthly_rollup", every)
+def _is_store(spark: SparkSession, data_dir: str) -> bool:
+    return ReviewStore(spark, tables.table_path(data_dir, tables.STORE)).version.number > 0
 
 
-def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def follow_reviews(
+    data_dir: str, refresh: Callable[[Source], None], output: OutputFolder, name: str, every: str | None = None
+) -> StreamingQuery:
+    """Call ``refresh`` whenever the reviews of a data folder have changed. Of a store, the stream is its versions."""
+    spark, path = output.spark, tables.table_path(data_dir, tables.STORE)
+    if _is_store(spark, data_dir):
+        versions = runtime.file_source(spark, {"number": "bigint"}).json(join(literal(path), "versions", "*.json"))
+        return runtime.start(versions, lambda *_: refresh(ReviewStore(spark, path)), output, name, every)
+    reviews = runtime.stream_table(spark, data_dir, tables.STORE)
+    return runtime.start(reviews, lambda rows, number: refresh(_Arrival(rows, number)), output, name, every)
+
+
+def stream_monthly_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    min_reviews: int = MIN_REVIEWS,
+) -> DataFrame:
     """Keep every category's monthly sentiment trend live, including for reviews dated long ago."""
     output = OutputFolder(spark, output_dir)
-    start_monthly_rollup(runtime.stream_table(spark, data_dir, tables.STORE), output).awaitTermination()
-    return monthly_table(spark, output).read()
-
-
-def recent_table(spark: SparkSession, output: OutputFolder) -> KeyedTable:
-    """The table that ``start_recent_reviews`` keeps."""
-    layout = _RECENCY_KEYS | {"review_id": "string", "review_date": "date"}
-    return KeyedTable(spark, output.path("newest_reviews"), layout, list(_RECENCY_KEYS))
-
-
-def start_recent_reviews(reviews: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
-    """Keep the newest reviews per product and sentiment.
+    summary = maintenance.month_summary(spark, output.path("monthly_rollup"))
+    follow_reviews(data_dir, summary.refresh, output, "monthly_rollup", every).awaitTermination()
+    months = rollups.with_ratios(summary.read()).withColumn("review_month", month_name("review_date"))
+    reportable = f"review_count >= {min_reviews:d} AS is_reportable"
+    return months.selectExpr("category", "review_month", *rollups.COUNTS, *rollups.PERCENTAGES, reportable)
 
-    The table is all the state there is: an arrival's own newest reviews compete with the listed ones of their groups.
-    """
-    columns = ["product", "sentiment", "review_id", "review_date"]
 
-    def handle(arrived: DataFrame, _: int) -> None:
-        table = recent_table(arrived.sparkSession, output)
-        challengers = products.most_recent(arrived)
-        listed = table.read().join(challengers, ["product", "sentiment"], "left_semi")
-        table.upsert(products.most_recent(challengers.select(columns).union(listed.select(columns)).distinct()))
-
-    return runtime.start(reviews.select(columns), handle, output, "newest_reviews", every)
-
-
-def stream_recent_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_recent_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each product's three newest reviews per sentiment current, by review date and not by arrival."""
     output = OutputFolder(spark, output_dir)
-    start_recent_reviews(runtime.stream_table(spark, data_dir, tables.STORE), output).awaitTermination()
-    return recent_table(spark, output).read()
-
+    newest = NewestReviews(spark, output.path("newest_reviews"))
+    follow_reviews(data_dir, newest.refresh, output, "newest_reviews", every).awaitTermination()
+    return newest.read()
 
-def terms_table(spark: SparkSession, output: OutputFolder) -> KeyedTable:
-    """The table that ``start_negative_terms`` keeps."""
-    return KeyedTable(spark, output.path("leading_terms"), _LEADING_TERM, ["term"])
 
-
-def start_negative_terms(
-    reviews: DataFrame, stop_words: list[str], output: OutputFolder, every: str | None = None
-) -> StreamingQuery:
-    """Keep the leading complaint terms. The totals of all terms are Spark's state.
-
-    Totals only grow, so the new leaders are among the old leaders and the terms that an arrival updated.
-    """
-    totals = terms.term_totals(terms.complaints(reviews), "review_text", stop_words)
+def _follow_growing_totals(totals: DataFrame, leaders: VersionedTable, output: OutputFolder, every: str | None):
+    """Where reviews are only added, totals are Spark's state, and new leaders are among the old and the updated."""
 
     @runtime.on_cached_rows
     def handle(updated: DataFrame, _: int) -> None:
-        table = terms_table(updated.sparkSession, output)
-        contenders = updated.unionByName(table.read().drop("term_rank").join(updated, "term", "left_anti"))
-        table.overwrite(terms.leading_terms(contenders, terms.REPORT_TERMS))
+        contenders = updated.unionByName(leaders.read().drop("term_rank").join(updated, "term", "left_anti"))
+        leaders.overwrite(terms.leading_terms(contenders, terms.REPORT_TERMS))
 
     return runtime.start(totals, handle, output, "leading_terms", every)
 
 
-def stream_negative_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_negative_terms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the list of leading complaint terms current, with exact totals since the start of the stream."""
-    output, reviews = OutputFolder(spark, output_dir), runtime.stream_table(spark, data_dir, tables.STORE)
-    start_negative_terms(reviews, tables.stop_words(spark, data_dir), output).awaitTermination()
-    return terms_table(spark, output).read()
+    output, stop_words = OutputFolder(spark, output_dir), tables.stop_words(spark, data_dir)
+    leaders = VersionedTable(spark, output.path("leading_terms"), _LEADING_TERM)
+
+    def refresh(store: Source) -> None:
+        totals = maintenance.term_summary(spark, output.path("term_totals"), stop_words)
+        totals.refresh(store)
+        leaders.overwrite(terms.leading_terms(totals.read(), terms.REPORT_TERMS))
+
+    if _is_store(spark, data_dir):
+        query = follow_reviews(data_dir, refresh, output, "leading_terms", every)
+    else:
+        complaints = terms.complaints(runtime.stream_table(spark, data_dir, tables.STORE))
+        query = _follow_growing_totals(terms.term_totals(complaints, "review_text", stop_words), leaders, output, every)
+    query.awaitTermination()
+    return leaders.read()
+
+
+def stream_loads_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    min_reviews: int = MIN_REVIEWS,
+) -> DataFrame:
+    """Upsert a stream of scored rows into a copy of the store, and let the dashboard follow every write."""
+    output = OutputFolder(spark, output_dir)
+    store = working_store(data_dir, output).ensure_written()
+    dashboard = Dashboard(spark, output.path("dashboard"), tables.stop_words(spark, data_dir), min_reviews)
+    dashboard.refresh(store)
+    rows = runtime.stream_table(spark, data_dir, "prediction_batches")
+    intake.start_upserting(rows, store.path, output, every, after_write=dashboard.refresh).awaitTermination()
+    return insights.panel_rows(dashboard.panels())

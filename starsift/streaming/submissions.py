@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.calendar import utc_day
 from starsift.functions.text import is_blank
 from starsift.operators import rollups, scoring
-from starsift.operators.joins import join_null_safe
 from starsift.operators.scoring import Model
 from starsift.schema import LABELS
-from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
+from starsift.sources.versions import VersionedTable, parts_of
 from starsift.streaming import runtime
 from starsift.workspace import in_parallel
 
@@ -52,10 +51,10 @@ def stream_score_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
     return runtime.read_appended(output, "predictions", PREDICTION)
 
 
-def daily_counts_table(spark: SparkSession, output: OutputFolder) -> KeyedTable:
-    """The table that ``start_daily_counts`` keeps."""
+def daily_counts_table(spark: SparkSession, output: OutputFolder) -> VersionedTable:
+    """The table that ``start_daily_counts`` keeps. It is partitioned by day, and only days that arrive are touched."""
     layout = _DAY_KEYS | dict.fromkeys(rollups.COUNTS, "bigint")
-    return KeyedTable(spark, output.path("daily_product_sentiment"), layout, list(_DAY_KEYS))
+    return VersionedTable(spark, output.path("daily_product_sentiment"), layout)
 
 
 def start_daily_counts(
@@ -72,7 +71,7 @@ def start_daily_counts(
 
     def add_counts(rows: DataFrame, number: int) -> None:
         table = daily_counts_table(rows.sparkSession, output)
-        if number <= table.version.progress.get("micro_batch", -1):
+        if number <= table.version.notes.get("micro_batch", -1):
             return
         counts = (
             model.score(rows.where("reason IS NULL"), "review_text")
@@ -80,9 +79,9 @@ def start_daily_counts(
             .agg(F.count("*"), *[F.count_if(F.col("predicted_sentiment") == label) for label in LABELS])
             .toDF(*table.layout)
         )
-        days = rows.select("product", utc_day("submitted_at").alias("submitted_day")).distinct()
-        both = join_null_safe(table.read(), days, table.keys, "left_semi").union(counts)
-        table.upsert(both.groupBy(table.keys).agg(*[F.sum(n).alias(n) for n in rollups.COUNTS]), micro_batch=number)
+        days = parts_of(rows.where("reason IS NULL"), F.unix_date(utc_day("submitted_at")))
+        summed = table.read(days).union(counts).groupBy(*_DAY_KEYS).agg(*[F.sum(n).alias(n) for n in rollups.COUNTS])
+        table.replace_parts(summed, F.unix_date("submitted_day"), days, micro_batch=number)
 
     @runtime.on_cached_rows
     def handle(rows: DataFrame, number: int) -> None:

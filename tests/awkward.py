@@ -179,6 +179,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "review_predictions": _stored_rows(draw),
         "prediction_batches": _batch_rows(draw),
         "incoming_reviews": _submissions(draw),
+        "imported_store": _batch_rows(draw),
         "saved_model": SAVED_MODEL,
         "stop_words": [{"word": word} for word in STOP_WORDS],
     }

@@ -45,7 +45,9 @@ def set_conf(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic tables with a few thousand reviews."""
+    """Realistic tables with a few thousand reviews. Tests that need them are skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

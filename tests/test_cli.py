@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsift import catalog, cli
@@ -43,7 +44,7 @@ def test_a_csv_export_becomes_a_model_a_store_and_a_report(run, tmp_path):
 
     write_tables(tmp_path, prediction_batches=[batch_row(1, 1, "new")], incoming_reviews=[submission(1, "great")])
     run("load", batches=tmp_path / "prediction_batches.parquet", store=store, output=tmp_path / "load")
-    assert run("compact", store=store).startswith(str(store))
+    assert len(pq.read_table(run("dump", store=store, output=tmp_path / "dump").strip())) == 97
     scored = run("score", model=model, submissions=tmp_path / "incoming_reviews.parquet", output=tmp_path / "scores")
     assert json.loads(scored) == {"scored": 1}
 
@@ -64,6 +65,7 @@ def test_a_watched_delivery_ends_up_on_its_product_page(run, tmp_path):
     run("watch", csv=deliveries, model=data, store=f"{data}/review_predictions.parquet", output=tmp_path / "watch")
     run("run", "product_pages", data=data, output=tmp_path / "pages")
     assert "leaks, lid, lid leaks" in run("page", pages=tmp_path / "pages", product="Kettle")
+    assert "100.00% of its reviews" in run("page", store=f"{data}/review_predictions.parquet", product="Kettle")
 
 
 def test_a_plain_table_must_be_imported_before_it_takes_a_load(run, tmp_path):
@@ -72,7 +74,6 @@ def test_a_plain_table_must_be_imported_before_it_takes_a_load(run, tmp_path):
     load = {"batches": tmp_path / "prediction_batches.parquet", "output": tmp_path / "load"}
 
     assert "import it" in run("load", store=table, status=1, **load)
-    assert "no store" in run("compact", store=table, status=1)
     assert len(list(table.iterdir())) == 1
     run("import", table=table, store=store)
     run("load", store=store, **load)

@@ -13,6 +13,7 @@ ORDERED = {
     "category_rollup",
     "brand_rollup",
     "product_rollup",
+    "folded_rollups",
     "monthly_rollup",
     "category_sentiment_counts",
     "category_average_rating",

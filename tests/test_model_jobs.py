@@ -11,12 +11,12 @@ import pytest
 
 from starsift.errors import TrainingError
 from starsift.operators.splitting import training_quotas
-from starsift.plans import export_runs, exports_sql, modelling, text_sql
+from starsift.plans import export_runs, export_runs_sql, exports_sql, modelling, text_sql
 from starsift.schema import LABELLED_REVIEW, LABELS
 from starsift.sources.models import load_model
 from starsift.sources.store import read_store
 from tests import plain
-from tests.builders import NOON, STOP_WORDS, as_export, opinions, raw_row, read_csv, submission, write_tables
+from tests.builders import NOON, STOP_WORDS, as_export, csv_file, opinions, raw_row, read_csv, submission, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -109,6 +109,31 @@ def test_one_review_that_the_store_would_refuse_keeps_the_whole_run_out_of_it(sp
     assert pq.read_table(tmp_path / "out/quarantine/refused_rows")["broken_rules"].to_pylist() == [["product_length"]]
 
 
+def delivered(*contents: str) -> list[dict]:
+    return [{"file_id": number, "file_name": "f.csv", "content": content} for number, content in enumerate(contents)]
+
+
+def test_the_whole_workflow_reports_on_the_store_as_it_was_committed(spark, sample_dir, tmp_path):
+    findings = export_runs.files_to_insights_run(spark, sample_dir, tmp_path)
+    assert_same_rows(findings, run_sql(export_runs_sql.FINDINGS_AFTER_LOADING_FILES, sample_dir))
+    assert (tmp_path / "report/business_insights.md").exists() and (tmp_path / "metrics.json").exists()
+
+
+def test_the_whole_workflow_adds_nothing_when_it_is_repeated_or_refused(spark, tmp_path):
+    content = csv_file(as_export([row for row in opinions(60) if row["review_text"]]) + [raw_row(), raw_row(brand="B")])
+    data = write_tables(tmp_path / "data", export_files=delivered(content, content, ""), review_predictions=opinions(3))
+
+    def counts() -> list[int]:
+        found = dict(export_runs.files_to_insights_run(spark, data, tmp_path).select("finding", "item_count").collect())
+        return [found[name] for name in ("processed", "inserted", "updated", "total")]
+
+    rows = sum(bool(row["review_text"]) for row in opinions(60)) + 2
+    assert counts() == [rows, rows - 1, 0, rows + 2]
+    assert counts() == [rows, 0, rows - 1, rows + 2]
+    write_tables(data, export_files=[delivered(csv_file([raw_row(name="n" * 501)]))[0] | {"file_id": 9}])
+    assert counts() == [0, 0, 0, rows + 2]
+
+
 def test_a_label_with_one_review_stops_the_main_run(spark, tmp_path):
     reviews = [row for row in opinions(60) if row["sentiment"] != "Neutral"]
     data = small_tables(tmp_path, review_export=[*as_export(reviews), raw_row(reviews_rating="3")])

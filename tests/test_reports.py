@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.errors import InputError
+from starsift.functions.measures import two_decimals
 from starsift.plans import analytics, exports, predictions, profiles, reports
 from starsift.sources.tables import stored_reviews
 from tests.builders import raw_row, read_csv, stored_row, write_tables
@@ -120,6 +121,60 @@ def test_sql_on_the_store_cannot_write(spark, shop, statement):
         analytics.store_query(spark, shop, statement)
 
 
+@pytest.mark.parametrize("wrapping", ["{}", "SELECT ({}) FROM review_predictions", "WITH x AS ({}) SELECT * FROM x"])
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT TRANSFORM(product) USING 'cat' AS (line) FROM review_predictions",
+        "SELECT reflect('java.lang.Math', 'random')",
+        "SELECT try_reflect('java.lang.Math', 'random')",
+        "SELECT transform(array(1), x -> IDENTIFIER('java_' || 'method')('java.lang.Math', 'random'))",
+        "SELECT word FROM parquet.`{shop}/stop_words.parquet`",
+        "SELECT word FROM IDENTIFIER('parquet.' || '`{shop}/stop_words.parquet`')",
+        "SELECT id FROM someone_elses_view",
+    ],
+)
+def test_sql_on_the_store_runs_no_program_and_reads_nothing_else(spark, shop, statement, wrapping):
+    spark.range(1).createOrReplaceTempView("someone_elses_view")
+    with pytest.raises(InputError, match="may read nothing but"):
+        analytics.store_query(spark, shop, wrapping.format(statement.format(shop=shop)))
+
+
+def test_sql_on_the_store_may_use_subqueries_values_and_generators(spark, shop):
+    statement = """
+        WITH wanted AS (SELECT * FROM VALUES ('Negative') AS labels (label))
+        SELECT word, count(*) FROM review_predictions LATERAL VIEW explode(split(review_text, ' ')) AS word
+        WHERE sentiment IN (SELECT label FROM wanted) AND EXISTS (SELECT * FROM range(1))
+        GROUP BY word HAVING count(*) < :min_reviews ORDER BY word"""
+    assert analytics.store_query(spark, shop, statement).collect() == [("It", 28), ("leaks", 28)]
+
+
+def test_the_live_page_says_what_the_products_row_of_all_pages_says(spark, shop):
+    page = sorted(reports.live_product_page(spark, shop, ODD_NAME).collect())
+    listed = next(row for row in reports.product_pages(spark, shop).collect() if row.product == ODD_NAME)
+
+    def column(section: str, name: str = "caption") -> list:
+        return [row[name] for row in page if row.section.startswith(section)]
+
+    assert column("insight") == ["This product has 40 reviews. 50.00% of its reviews are negative."]
+    assert column("brands") + column("categories") == [listed.brands, listed.categories]
+    assert column("sentiment", "item_count") == [listed.negative_count, listed.neutral_count, listed.positive_count]
+    assert ", ".join(column("term")) == listed.top_terms
+    assert ",".join(column("recent_", "review_id")) == listed.recent_review_ids
+    assert reports.live_product_page(spark, shop, "Lamp%").isEmpty()
+
+
+def test_a_percentage_is_worded_from_its_exact_value_with_ties_to_even(spark):
+    shares = spark.range(4_001).selectExpr("id / 4000 * 100 AS share")
+    assert all(text == f"{share:.2f}" for share, text in shares.select("share", two_decimals("share")).collect())
+
+
+def test_the_brand_table_gets_readable_headings(spark, shop, tmp_path):
+    captions = dict(reports.dashboard_captions(spark, shop, tmp_path).collect())
+    assert captions["category"] == "Light has the largest negative share: 50.00%."
+    assert read_csv(tmp_path / "brand_comparison")[1] == {"Brand": "Acme", "Negative %": "20.0", "Positive %": "80.0"}
+
+
 def test_export_summaries_are_sorted_by_negative_share_then_size_then_name(spark, tmp_path):
     sizes = {"Small": 2, "Large": 4, "Also small": 2, "Tiny": 1}
     rows = [raw_row(brand=b, id=str(n), reviews_rating="15"[n % 2]) for b, size in sizes.items() for n in range(size)]

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import joins, ranking, upserts
-from starsift.plans import analytics, exports, modelling, predictions, reports, text
+from starsift.operators import joins, ranking, scoring, upserts
+from starsift.plans import analytics, exports, modelling, predictions, profiles, reports, text
+from starsift.sources import store as store_module
 from starsift.sources import tables
+from starsift.sources.bucketed import write_bucketed
+from starsift.sources.models import load_model
 from starsift.sources.store import ReviewStore
 from tests.builders import frame, stored_row
 
@@ -46,6 +49,8 @@ def test_the_store_is_scanned_once_for_the_columns_that_a_job_needs(spark, sampl
 def test_product_and_label_filters_reach_the_scan(spark, sample_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(reports.product_negative_reviews(spark, sample_dir, "Kettle")))
     assert "EqualTo(product,Kettle)" in pushed and "EqualTo(sentiment,Negative)" in pushed
+    scans = re.findall("PushedFilters: .*", plan_of(reports.live_product_page(spark, sample_dir, "Kettle")))
+    assert scans and all("EqualTo(product,Kettle)" in pushed for pushed in scans)
 
 
 @pytest.mark.parametrize(
@@ -79,30 +84,61 @@ def test_a_filter_on_predictions_does_not_score_twice(spark, sample_dir, plan_of
     assert plan_of(predictions.rating_text_conflicts(spark, sample_dir)).count(") ArrowEvalPython") == 1
 
 
-def test_a_store_that_was_written_once_is_read_without_a_join(spark, tmp_path, plan_of):
-    store = ReviewStore(spark, tmp_path)
-    upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row("a")]))
-    assert "Join" not in plan_of(store.reviews())
+def test_delivered_files_are_scanned_once(spark, sample_dir, plan_of):
+    assert plan_of(exports.export_file_audit(spark, sample_dir)).count("ReadSchema") == 1
 
 
-def test_a_small_load_finds_its_rows_without_shuffling_the_store(spark, sample_dir, tmp_path, plan_of, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    store = ReviewStore.copy_of(spark, tables.table_path(sample_dir, tables.STORE), tmp_path)
-    load = frame(spark, "review_predictions", [stored_row("a")])
-    upserts.upsert_reviews(store, load)
+def test_the_column_profile_shuffles_no_raw_value(spark, sample_dir, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(profiles.profile_columns(spark, sample_dir)))
+    assert shuffled and not any("value#" in columns or "_text#" in columns for columns in shuffled)
 
-    plan = plan_of(store.matching(load).select("review_id", "created_at"))
-    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"} and "review_text" not in plan
 
+def test_complaints_are_tokenised_before_they_are_repeated_for_their_segments(spark, sample_dir, plan_of):
+    steps = re.findall(r"^\(\d+\) (MapInArrow|Generate)", plan_of(text.segment_negative_terms(spark, sample_dir)), re.M)
+    assert steps[:2] == ["MapInArrow", "Generate"] and steps.count("MapInArrow") == 1
 
-def test_stored_ids_are_not_broadcast_on_sparks_estimate_alone(spark, sample_dir, tmp_path, plan_of, monkeypatch):
-    store = ReviewStore.copy_of(spark, tables.table_path(sample_dir, tables.STORE), tmp_path)
-    load = frame(spark, "review_predictions", [stored_row("a")])
-    upserts.upsert_reviews(store, load)
 
-    assert "Broadcast" in plan_of(store.reviews())
+def test_several_models_label_a_text_in_one_step(spark, sample_dir, plan_of):
+    model, reviews = load_model(spark, sample_dir), tables.stored_reviews(spark, sample_dir)
+    opposite = scoring.SentimentModel(model.vocabulary, model.labels, -model.parameters)
+    both = reviews.withColumn("labels", scoring.labels_by_each([model, opposite], spark, "review_text"))
+    assert plan_of(both).count(") ArrowEvalPython") == 1
+    for place, alone in enumerate([model, opposite]):
+        assert alone.score(both, "review_text").where(f"labels[{place}] != predicted_sentiment").isEmpty()
+
+
+@pytest.fixture
+def written_store(spark, sample_dir, tmp_path, monkeypatch, set_conf) -> ReviewStore:
+    """A store in the data folder ``tmp_path``, in a session that broadcasts nothing."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert "Broadcast" not in plan_of(store.reviews()) + plan_of(store.lacking(load))
+    set_conf("spark.sql.shuffle.partitions", 11)
+    origin = tables.table_path(sample_dir, tables.STORE)
+    return ReviewStore(spark, tables.table_path(tmp_path, tables.STORE), origin=origin).ensure_written()
+
+
+def test_analytics_after_a_load_are_a_plain_scan(spark, sample_dir, tmp_path, written_store, plan_of):
+    upserts.load_batches(written_store, tables.read_table(spark, sample_dir, "prediction_batches"))
+    plan = plan_of(analytics.category_rollup(spark, tmp_path))
+    assert "Join" not in plan and plan.count("ReadSchema") == 1
+    assert "Exchange" not in plan_of(written_store.reviews())
+
+
+def test_a_small_load_rewrites_one_bucket_and_shuffles_only_its_own_rows(spark, written_store, plan_of, monkeypatch):
+    plans, before = [], written_store.version.parts
+
+    def write(rows, *arguments, **settings) -> None:
+        plans.append(plan_of(rows))
+        write_bucketed(rows, *arguments, **settings)
+
+    monkeypatch.setattr(store_module, "write_bucketed", write)
+    load = frame(spark, "review_predictions", [stored_row("a")])
+    upserts.upsert_reviews(written_store, load)
+    with written_store.buckets_of(load) as stored:
+        plans.append(plan_of(load.join(joins.never_broadcast(stored), "review_id", "left_anti")))
+
+    assert len(written_store.version.parts.items() - before.items()) == 1
+    for plan in plans:
+        assert plan.count(") Exchange") == 1 and "Bucketed: true" in plan and "Broadcast" not in plan
 
 
 def test_a_limit_too_high_to_apply_early_still_gives_the_top_rows(spark):

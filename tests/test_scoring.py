@@ -12,6 +12,7 @@ from starsift.operators.scoring import JoinedModel, SentimentModel
 from starsift.operators.tfidf import Vocabulary
 from starsift.plans import predictions
 from starsift.sources.models import load_model, save_model
+from starsift.sources.outputs import OutputFolder
 from starsift.sources.tables import read_table
 from tests.builders import SAVED_MODEL, submission, write_model, write_tables
 from tests.compare import assert_same_rows
@@ -53,6 +54,24 @@ def test_a_saved_model_comes_back_exactly_and_replaces_an_earlier_one(spark, awk
     assert np.array_equal(loaded.vocabulary.idf, vocabulary.idf) and np.array_equal(loaded.parameters, model.parameters)
 
 
+@pytest.mark.parametrize("failing", ["saved_model.parquet", "stop_words.parquet"])
+def test_a_save_that_fails_midway_leaves_the_earlier_model(spark, awkward_dir, tmp_path, monkeypatch, failing):
+    earlier, write = load_model(spark, awkward_dir), OutputFolder.table
+    save_model(spark, earlier, tmp_path)
+
+    def write_or_fail(folder, name, rows):
+        if name == failing:
+            raise OSError("The disk is full.")
+        return write(folder, name, rows)
+
+    monkeypatch.setattr(OutputFolder, "table", write_or_fail)
+    newer = SentimentModel(Vocabulary(pa.array(["new"]), np.ones(1), ["other"]), earlier.labels, np.ones((3, 2)))
+    with pytest.raises(OSError):
+        save_model(spark, newer, tmp_path)
+    loaded = load_model(spark, tmp_path).vocabulary
+    assert (loaded.terms, loaded.stop_words) == (earlier.vocabulary.terms, earlier.vocabulary.stop_words)
+
+
 @pytest.mark.parametrize("pieces", [{}, {"saved_model": SAVED_MODEL}, {"stop_words": []}])
 def test_a_missing_piece_of_a_model_fails_clearly(spark, tmp_path, pieces):
     with pytest.raises(InputError, match="missing or incomplete"):

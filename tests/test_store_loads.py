@@ -7,19 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.errors import InputError
-from starsift.operators import joins, upserts
-from starsift.operators.maintenance import ProductSummary
+from starsift.operators import joins, rollups, upserts
+from starsift.operators.maintenance import product_summary
 from starsift.plans import analytics, loads, loads_sql
+from starsift.sources import store as store_module
 from starsift.sources import tables
 from starsift.sources.database import key_ranges
 from starsift.sources.models import load_model
 from starsift.sources.store import ReviewStore, read_store
-from tests.builders import batch_row, frame, raw_row, read_csv, stored_row, write_model, write_tables
+from tests.builders import arrow_table, batch_row, frame, raw_row, read_csv, stored_row, write_model, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
 def copy_of_store(spark, data_dir, folder) -> ReviewStore:
-    return ReviewStore.copy_of(spark, tables.table_path(data_dir, tables.STORE), folder)
+    return ReviewStore(spark, folder, origin=tables.table_path(data_dir, tables.STORE)).ensure_written()
 
 
 def test_a_load_reports_refused_batches_leaves_its_input_alone_and_is_not_applied_twice(spark, tmp_path):
@@ -32,7 +33,7 @@ def test_a_load_reports_refused_batches_leaves_its_input_alone_and_is_not_applie
         store = loads.upsert_predictions(spark, data, tmp_path / "out")
         values = store.selectExpr("review_id", "brand", "string(rating)")
         assert sorted(values.collect()) == [("a", None, "5.0"), ("b", "Acme", "4.3")]
-        assert ReviewStore(spark, tmp_path / "out/store").version.number == 2
+        assert ReviewStore(spark, tmp_path / "out/store").version.number == 1
         report = json.loads((tmp_path / "out/store_load.json").read_text())
         assert report == {"committed_batches": 1, "refused_batches": 1, "processed_rows": 3}
         assert [row["batch_id"] for row in read_csv(tmp_path / "out/refused_batches")] == ["2"]
@@ -40,18 +41,18 @@ def test_a_load_reports_refused_batches_leaves_its_input_alone_and_is_not_applie
 
 
 def test_batches_give_the_same_store_and_summary_in_whatever_order_they_are_loaded(spark, awkward_dir, tmp_path):
-    store, summary = copy_of_store(spark, awkward_dir, tmp_path / "store"), ProductSummary(spark, tmp_path / "summary")
+    store, summary = copy_of_store(spark, awkward_dir, tmp_path / "store"), product_summary(spark, tmp_path / "summary")
     batches = tables.read_table(spark, awkward_dir, "prediction_batches")
     summary.refresh(store)
     upserts.load_batches(store, batches.where("batch_id BETWEEN 10 AND 19"))
     summary.refresh(store)
     upserts.load_batches(store, batches.where("batch_id >= 15"))
-    store.compact()
     upserts.load_batches(store, batches)
     summary.refresh(store)
 
     assert_same_rows(store.reviews(), run_sql(loads_sql.UPSERT_PREDICTIONS, awkward_dir))
-    assert_same_rows(summary.report(), run_sql(loads_sql.ROLLUP_MAINTENANCE, awkward_dir))
+    expected = run_sql(loads_sql.ROLLUP_MAINTENANCE, awkward_dir)
+    assert_same_rows(rollups.with_ratios(summary.read(), round_rating=False).select(expected.schema.names), expected)
     expected_writes = run_sql(f"SELECT review_id, times_written FROM ({loads_sql.UPSERT_RESUME})", awkward_dir)
     assert_same_rows(store.read().select("review_id", "times_written").fillna(0), expected_writes)
 
@@ -69,7 +70,7 @@ def test_a_broken_off_load_shows_whole_batches_only_and_a_third_start_changes_no
     resumed = loads.upsert_resume(spark, data, tmp_path / "out")
 
     path = tmp_path / "out/store"
-    at_the_stop, finished = ReviewStore(spark, path, 2), ReviewStore(spark, path)
+    at_the_stop, finished = ReviewStore(spark, path, 1), ReviewStore(spark, path)
     assert sorted(row.review_id for row in at_the_stop.reviews().collect()) == ["id0", "id1", "id2"]
     assert sorted(row.batch_id for row in upserts.settled_batches(at_the_stop).collect()) == [0, 1]
     assert [row.times_written for row in sorted(resumed.collect())] == [1, 2, 2, 2, 2, 1]
@@ -90,21 +91,64 @@ def test_an_incremental_load_quarantines_what_does_not_fit_and_adds_nothing_the_
 def test_a_partitioned_table_takes_appends_and_upserts_and_its_summary_follows(spark, tmp_path):
     source = frame(spark, "review_predictions", [stored_row("old"), stored_row("kept", sentiment="Neutral")])
     source.write.partitionBy("sentiment").parquet(str(tmp_path / "source"))
-    store = ReviewStore.copy_of(spark, tmp_path / "source", tmp_path / "store")
-    summary = ProductSummary(spark, tmp_path / "summary")
+    store = ReviewStore(spark, tmp_path / "it's a store", origin=tmp_path / "source").ensure_written()
+    summary = product_summary(spark, tmp_path / "summary")
     summary.refresh(store)
 
-    upserts.append_reviews(store, frame(spark, "review_predictions", [stored_row("new"), stored_row("newer")]))
-    assert store.version.changes == []
+    upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row("new"), stored_row("newer")]))
     summary.refresh(store)
     writes = [batch_row(1, seq, review_id, product="Lamp") for seq, review_id in enumerate(["old", "new", "newest"])]
     upserts.load_batches(store, frame(spark, "prediction_batches", writes))
     summary.refresh(store)
 
-    counts = summary.report().select("product", "review_count", "neutral_count")
+    counts = summary.read().select("product", "review_count", "neutral_count")
     assert sorted(counts.collect()) == [("Kettle", 2, 1), ("Lamp", 3, 0)]
     candidates = frame(spark, "review_predictions", [stored_row(name) for name in ("kept", "newer", "newest", "other")])
-    assert [row.review_id for row in store.lacking(candidates).collect()] == ["other"]
+    with store.buckets_of(candidates) as stored:
+        assert [row.review_id for row in candidates.join(stored, "review_id", "left_anti").collect()] == ["other"]
+
+
+@pytest.mark.parametrize("job", [loads.upsert_predictions, loads.incremental_store_load])
+@pytest.mark.parametrize("writes", [0, 1])
+def test_a_committed_store_does_not_change_with_the_table_that_it_started_from(spark, tmp_path, job, writes):
+    inputs = {"prediction_batches": [batch_row(1, 1, "k")] * writes, "review_export": [raw_row()] * writes}
+    data = write_tables(write_model(tmp_path / "data"), review_predictions=[stored_row("a"), stored_row("b")], **inputs)
+    job(spark, data, tmp_path / "out")
+    committed = read_store(spark, tmp_path / "out/store").toArrow()
+
+    rewritten = arrow_table("review_predictions", [stored_row("z")])
+    pq.write_table(rewritten, Path(data, "review_predictions.parquet/part-0.parquet"))
+    write_tables(data, review_predictions=[stored_row(key) for key in committed["review_id"].to_pylist()])
+    assert len(committed) == 2 + writes
+    assert_same_rows(read_store(spark, tmp_path / "out/store"), committed)
+
+
+def test_a_load_records_its_net_changes_and_a_repeat_records_none(spark, tmp_path):
+    stored = [stored_row(key, created_at=None) for key in ("emptied", "restored", "rounded", "refused", "untouched")]
+    batches = [batch_row(1, 1, "emptied", brand=""), batch_row(1, 2, "restored", brand="X"), batch_row(1, 3, "new")]
+    batches += [batch_row(2, 4, "restored"), batch_row(2, 5, "rounded", rating=4.96), batch_row(2, 6, "new", brand="Y")]
+    batches += [batch_row(3, 7, "refused", product=None)]
+    data = write_tables(tmp_path / "data", review_predictions=stored, prediction_batches=batches)
+
+    log = loads.store_change_log(spark, data, tmp_path / "out")
+    assert sorted(log.selectExpr("review_id", "change_type", "brand", "created_at IS NULL").collect()) == [
+        ("emptied", "after", "", True),
+        ("emptied", "before", "Acme", True),
+        ("new", "inserted", "Y", False),
+    ]
+    assert all("part=changes" in file for file in log.inputFiles())
+    assert loads.store_change_log(spark, data, tmp_path / "out").isEmpty()
+
+
+def test_a_growing_store_doubles_its_buckets_and_keeps_its_rows(spark, tmp_path, monkeypatch):
+    store = ReviewStore(spark, tmp_path)
+    upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row(str(key)) for key in range(60)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "BUCKET_BYTES", 4_000)
+        upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row("60")]))
+    upserts.upsert_reviews(store, frame(spark, "review_predictions", [stored_row(str(key)) for key in range(50, 70)]))
+    assert store.version.notes["buckets"] == 16
+    assert sorted(int(row.review_id) for row in store.reviews().collect()) == list(range(70))
 
 
 def test_rescoring_changes_nothing_but_the_predictions(spark, awkward_dir, tmp_path):

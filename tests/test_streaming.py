@@ -3,19 +3,32 @@
 import os
 import random
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.errors import InputError
-from starsift.sources import keyed_table
+from starsift.operators import upserts
+from starsift.operators.maintenance import NewestReviews
 from starsift.sources.models import load_model
 from starsift.sources.outputs import OutputFolder
-from starsift.sources.store import read_store
+from starsift.sources.store import ReviewStore, read_store
 from starsift.streaming import intake, intake_sql, live_reports, live_reports_sql, runtime, submissions, submissions_sql
+from starsift.workspace import in_parallel
 from tests import awkward
-from tests.builders import NOON, arrow_table, csv_file, raw_row, stored_row, submission, write_model, write_tables
+from tests.builders import (
+    NOON,
+    arrow_table,
+    csv_file,
+    frame,
+    raw_row,
+    stored_row,
+    submission,
+    write_model,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = [
@@ -27,6 +40,7 @@ STREAMS = [
     (live_reports.stream_monthly_rollup, "review_predictions", live_reports_sql.STREAM_MONTHLY_ROLLUP),
     (live_reports.stream_recent_reviews, "review_predictions", live_reports_sql.STREAM_RECENT_REVIEWS),
     (live_reports.stream_negative_terms, "review_predictions", live_reports_sql.STREAM_NEGATIVE_TERMS),
+    (live_reports.stream_loads_to_dashboard, "prediction_batches", live_reports_sql.STREAM_LOADS_TO_DASHBOARD),
 ]
 
 
@@ -38,10 +52,7 @@ def forget_last_commit(output) -> None:
 
 
 @pytest.mark.parametrize(("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_shuffled_arrivals_restarts_a_replay_and_compaction_change_nothing(
-    spark, tmp_path, set_conf, monkeypatch, job, source, statement
-):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+def test_shuffled_arrivals_restarts_and_a_replay_change_nothing(spark, tmp_path, set_conf, job, source, statement):
     set_conf("spark.sql.shuffle.partitions", 2)
     tables = awkward.tables()
     arriving = tables.pop(source)
@@ -56,20 +67,49 @@ def test_shuffled_arrivals_restarts_a_replay_and_compaction_change_nothing(
     assert_same_rows(result, run_sql(statement, data))
 
 
+def test_live_reports_follow_a_store_whose_reviews_are_overwritten(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    data, rows = write_model(tmp_path / "data"), awkward.tables()["review_predictions"]
+    store = ReviewStore(spark, f"{data}/review_predictions.parquet")
+    reports = [(job, statement) for job, source, statement in STREAMS if source == "review_predictions"]
+
+    def run_reports() -> list:
+        return in_parallel(spark, *[partial(job, spark, data, tmp_path / "out") for job, _ in reports])
+
+    upserts.upsert_reviews(store, frame(spark, "review_predictions", rows[40:]))
+    run_reports()
+    for shift in (1, 2):
+        swapped = [row | {"review_id": other["review_id"]} for row, other in zip(rows[::3], rows[shift::2])]
+        upserts.upsert_reviews(store, frame(spark, "review_predictions", swapped))
+    final = write_tables(write_model(tmp_path / "final"), review_predictions=store.reviews().toArrow().to_pylist())
+    for result, (_, statement) in zip(run_reports(), reports):
+        assert_same_rows(result, run_sql(statement, final))
+
+
+def test_daily_counts_touch_only_the_days_that_arrive(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    data, output, folders = write_model(tmp_path / "data"), OutputFolder(spark, tmp_path / "out"), []
+    for number, sent in enumerate([NOON, NOON.replace(day=16)]):
+        write_tables(data, incoming_reviews=[submission(number, "great", submitted_at=sent)])
+        submissions.stream_daily_product_sentiment(spark, data, output.root)
+        folders.append(set(submissions.daily_counts_table(spark, output).version.parts.values()))
+    assert len(folders[1]) == 2 and folders[0] < folders[1]
+
+
 def test_a_query_that_keeps_running_picks_up_new_arrivals(spark, tmp_path):
     data = write_tables(tmp_path / "data", review_predictions=[stored_row("b")])
-    output, reviews = OutputFolder(spark, tmp_path / "out"), runtime.stream_table(spark, data, "review_predictions")
+    output, newest = OutputFolder(spark, tmp_path / "out"), NewestReviews(spark, tmp_path / "newest")
     pq.write_table(arrow_table("review_predictions", [stored_row("a")]), tmp_path / "complete.parquet")
-    query = live_reports.start_recent_reviews(reviews, output, every="100 milliseconds")
+    query = live_reports.follow_reviews(data, newest.refresh, output, "newest", every="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "complete.parquet").rename(f"{data}/review_predictions.parquet/arrived.parquet")
         deadline = time.monotonic() + 60
-        while live_reports.recent_table(spark, output).version.number < 2 and time.monotonic() < deadline:
+        while newest.version.number < 2 and time.monotonic() < deadline:
             query.processAllAvailable()
     finally:
         query.stop()
-    listed = live_reports.recent_table(spark, output).read().select("recency_rank", "review_id")
+    listed = newest.read().select("recency_rank", "review_id")
     assert sorted(listed.collect()) == [(1, "a"), (2, "b")]
 
 
@@ -110,15 +150,17 @@ def test_a_watched_folder_is_loaded_and_an_older_file_does_not_overwrite_a_newer
     folder.mkdir()
 
     def store_after(name: str, modified: int, rows: list[dict]) -> list:
-        (folder / name).write_bytes(csv_file(rows).encode())
+        (folder / name).write_bytes(csv_file(rows).encode() if rows else b"")
         os.utime(folder / name, (modified, modified))
-        files, output = intake.watch_csv_folder(spark, folder), OutputFolder(spark, tmp_path / "out")
-        intake.start_file_loading(files, model, tmp_path / "store", output).awaitTermination()
+        output = OutputFolder(spark, tmp_path / "out")
+        intake.start_folder_loading(folder, model, tmp_path / "store", output).awaitTermination()
         return sorted(read_store(spark, tmp_path / "store").select("brand", "predicted_sentiment").collect())
 
     assert store_after("new [1] 100%.csv", 1_750_000_000, [raw_row(brand="Alpha")]) == [("Alpha", "Positive")]
     older = [raw_row(brand="Zeta"), raw_row(brand="Zeta", reviews_text="poor")]
     assert store_after("old.csv", 1_700_000_000, older) == [("Alpha", "Positive"), ("Zeta", "Negative")]
+    assert len(store_after("nothing.csv", 1_760_000_000, [])) == 2
+    assert pq.read_table(tmp_path / "out/quarantine/empty_files")["problem"].to_pylist() == ["empty"]
 
 
 def test_a_stream_without_its_model_does_not_start(spark, tmp_path):
