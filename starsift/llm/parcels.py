@@ -179,6 +179,10 @@ def relayed(parcels: DataFrame, shards: int) -> DataFrame:
     return parcels
 
 
-def sent_by(send: Callable, rows: DataFrame, shards: int) -> DataFrame:
-    """The ``relayed`` parcels that a function makes from the Arrow batches of each task."""
-    return relayed(rows.mapInArrow(send, PARCELS), shards)
+def sent_by(send: Callable, docs: DataFrame, shards: int) -> DataFrame:
+    """The ``relayed`` parcels that a function makes from the Arrow batches of each task's documents.
+
+    What goes into which parcel depends on the order of the rows. They are sorted, so that a task which is repeated
+    after the loss of an executor sends exactly what the shards that are already done have received.
+    """
+    return relayed(docs.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS), shards)

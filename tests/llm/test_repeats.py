@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.errors import ConcurrentWriteError, InputError
 from starsift.llm import parcels, substring_dedup, suffix_arrays, suffix_dedup
@@ -139,6 +141,13 @@ def test_parcels_that_pass_through_relays_give_the_same_result(spark, monkeypatc
     assert corpora.by_id(suffix_dedup.remove_repeated_bytes(docs, batches=2)) == expected_bytes(texts)
 
 
+def test_a_repeated_task_sends_the_same_parcels_in_whatever_order_its_rows_arrive(spark):
+    docs = corpora.frame(spark, corpora.overlapping(10), 1).fillna("")
+    send = partial(substring_dedup._send_anchors, Cover(), 8)
+    first, second = (parcels.sent_by(send, docs.sortWithinPartitions(F.rand(seed)), 8).collect() for seed in (1, 2))
+    assert first == second
+
+
 def test_residues_that_miss_a_difference_are_refused():
     with pytest.raises(InputError, match="no difference cover"):
         Cover(20, 13, (0, 1, 2, 3))
