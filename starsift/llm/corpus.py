@@ -31,10 +31,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, neither of them null."""
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` and ``text`` of every document, neither of them null, and any ``more`` columns."""
     docs = require_columns(docs, ["doc_id", "text"], "The documents table")
-    return identified(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(text AS string), '') AS text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return identified(docs.select(F.col("doc_id").cast("long"), text, *more))
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -1,6 +1,6 @@
 """Writing a corpus as compressed files of token ids (see ``token_format``), and reading it back in parallel.
 
-Documents are dealt to tasks in ranges of their ids, and each task writes its own files. A file counts only once the
+Documents are dealt to tasks in ranges of their order, and each task writes its own files. A file counts only once the
 ``manifest`` table in the same folder names it. Spark commits that table, and every attempt of a task uses names of its
 own, so a lost executor can leave a stray file but never a wrong or doubled one.
 """
@@ -12,7 +12,9 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.llm import corpus
@@ -27,7 +29,7 @@ from starsift.sources.files import Files, join, literal
 TASK_BYTES = 32 << 20
 FILE_BYTES = 40 << 20
 
-_MANIFEST = {"file": "string"} | dict.fromkeys(["first_doc_id", "n_documents", "n_tokens", "n_bytes"], "long")
+_MANIFEST = {"file": "string"} | dict.fromkeys(["n_documents", "n_tokens", "n_bytes"], "long")
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
@@ -37,13 +39,16 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """Write the ids of all texts in ascending order of ``doc_id``, each followed by ``end_id``. Returns the manifest.
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, order: Column | None = None
+) -> DataFrame:
+    """Write the ids of all texts, each followed by ``end_id``, and return the manifest.
 
-    A null or empty text is the end id alone, and an empty table gives a manifest without files. ``folder`` must be
-    shared by all executors and hold no earlier output. The tokenizer file is needed on this machine only.
+    Documents follow each other in ``order``, and in that of their ids where it ties or none is given. A null or empty
+    text is the end id alone, and an empty table gives a manifest without files. ``folder`` must be shared by all
+    executors and hold no earlier output. The tokenizer file is needed on this machine only.
     """
-    docs = corpus.texts(docs)
+    docs = corpus.texts(docs, (F.col("doc_id") if order is None else order).alias("order"))
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     folder = files.absolute(folder)
     if files.exists(join(folder, "manifest")):
@@ -51,24 +56,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     encoder = Encoder.from_file(tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in bundles(slices(batches), lambda batch: batch.nbytes, FILE_BYTES):
+        task = TaskContext.get().partitionId()
+        for number, bundle in enumerate(bundles(slices(batches), lambda batch: batch.nbytes, FILE_BYTES)):
             encoded = encoder.encode([batch["text"] for batch in bundle])
             doc_ids = np.concatenate([batch["doc_id"].to_numpy() for batch in bundle])
             lengths = np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
             kind = np.promote_types(encoded[0][0].dtype, np.min_scalar_type(end_id))
             ids = np.concatenate([np.insert(ids.astype(kind), offsets[1:], end_id) for ids, offsets in encoded])
             del encoded
-            content, name = encode_file(doc_ids, lengths, ids), f"tokens-{doc_ids[0]:020d}-{uuid4().hex[:12]}.rans"
+            content = encode_file(doc_ids, lengths, ids)
+            name = f"tokens-{task:010d}-{number:06d}-{uuid4().hex[:12]}.rans"
             system, path = _locate(folder)
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
                 stream.write(content)
-            entry = [name, int(doc_ids[0]), len(doc_ids), len(ids), len(content)]
+            entry = [name, len(doc_ids), len(ids), len(content)]
             yield pa.record_batch([[value] for value in entry], list(_MANIFEST))
 
-    ranged = docs.repartitionByRange(task_count(spark, corpus.text_bytes(docs), TASK_BYTES), "doc_id")
-    written = stage(ranged.sortWithinPartitions("doc_id").mapInArrow(write, ddl(_MANIFEST)))
-    with_total_before(written, "start", "n_tokens", ["first_doc_id"]).write.parquet(join(folder, "manifest"))
+    ranged = docs.repartitionByRange(task_count(spark, corpus.text_bytes(docs), TASK_BYTES), "order", "doc_id")
+    written = stage(ranged.sortWithinPartitions("order", "doc_id").drop("order").mapInArrow(write, ddl(_MANIFEST)))
+    with_total_before(written, "start", "n_tokens", ["file"]).write.parquet(join(folder, "manifest"))
     return read_manifest(spark, folder)
 
 

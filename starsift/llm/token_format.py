@@ -4,7 +4,7 @@ All numbers are little-endian. A file is
 
     header        magic, then as uint32: documents, symbols, blocks, tokens per block, bytes and CRC-32 of the directory
     directory     compressed with zlib:
-      doc_ids     int64 per document, ascending
+      doc_ids     int64 per document
       lengths     uint32 per document: its number of tokens
       frequencies uint32 per symbol: the table that all blocks share
       checkpoints per block: its first word and its number of words, the CRC-32 of its ids, the states of its lanes
