@@ -4,7 +4,8 @@ Each stage takes the documents that the stage before it kept. Rows without a ``d
 one count once; null texts are empty, every column is passed on as it is, and an empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import corpus, decontamination, mixing, near_dedup, token_files
@@ -53,10 +54,21 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return corpus.attach(rows, places).orderBy("position").select("row.*")
 
 
+def _written_order(docs: DataFrame) -> Column | None:
+    """The order in which the rows of a Parquet table were written. Rows from elsewhere have none."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+        order = F.struct(F.length(origin.file_name), origin.file_name, origin.row_index)
+        docs.select(order)
+    except AnalysisException:
+        return None
+    return order
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files into the shared folder, and list for each document its place in them and its checksum."""
+    """Write token files into the shared folder, in the order of the mix, and list each document's place in them."""
     folder = new_run_folder(spark)
-    token_files.write_token_files(docs, folder, tokenizer_path(TOKENIZER))
+    token_files.write_token_files(docs, folder, tokenizer_path(TOKENIZER), order=_written_order(docs))
     return token_files.read_token_files(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
 
 
