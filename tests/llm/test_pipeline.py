@@ -45,6 +45,14 @@ def test_every_stages_decision_shows_in_the_token_files(spark, tmp_path):
     listed = corpora.by_id(corpus_pipeline.run(spark, folder))
     assert listed.keys() & range(60) == set(range(60)) - {*toxic, 4, 34, 5, 35}
     assert Counter(map(sources.get, listed))["web"] == pytest.approx((270 * 25) ** 0.5, rel=0.12)
+    first_third = Counter(map(sources.get, sorted(listed, key=lambda key: listed[key]["start"])[: len(listed) // 3]))
+    assert 4 <= first_third["books"] <= 12 and 4 <= first_third["news"] <= 12
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
     read = corpora.by_id(token_files.read_token_files(spark, listed[3]["folder"]))
     assert {key: tokenizer.decode(row["ids"][:-1]) for key, row in read.items()} == {key: texts[key] for key in listed}
+
+
+@corpora.needs_tokenizers
+def test_rows_that_come_from_no_file_are_encoded_in_the_order_of_their_ids(spark):
+    listed = corpus_pipeline.encode_tokens(spark, corpora.frame(spark, {5: "b", 2: "a", 9: None}), "")
+    assert sorted(listed.select("start", "doc_id").collect()) == [(0, 2), (2, 5), (4, 9)]
