@@ -20,7 +20,7 @@ from starsift.sources.parquet import conform, is_parquet_table, read_parquet
 from starsift.sources.versions import Version, VersionedTable, parts_of
 
 # The number of buckets doubles, in a load that rewrites them all, whenever they would outgrow this size.
-BUCKET_BYTES = 512 * 1024**2
+BUCKET_BYTES = 128 * 1024**2
 MIN_BUCKETS = 8
 _TYPICAL_REVIEW_BYTES = 200
 
@@ -67,6 +67,12 @@ class ReviewStore(VersionedTable):
         """The store as it is now, whatever is written to it afterwards."""
         return copy.copy(self)
 
+    def new_folder(self) -> str:
+        """As for any table, but a new store must not hide the plain table in whose folder it would start."""
+        if not self.version.number and is_parquet_table(self.spark, self.path):
+            raise InputError(f"{self.path} is a plain Parquet table; import it into a store before writing to it.")
+        return super().new_folder()
+
     def read(self, parts: list[str] | None = None) -> DataFrame:
         return self._origin_rows if self._origin and not self.version.number else super().read(parts)
 
@@ -160,8 +166,6 @@ class ReviewStore(VersionedTable):
         return listed.withColumn("part", part)
 
     def _write(self, rows: DataFrame, buckets: int, replaced: list[str]) -> Version:
-        if not self.version.number and is_parquet_table(self.spark, self.path):
-            raise InputError(f"{self.path} is a plain Parquet table; import it into a store before writing to it.")
         folder = self.new_folder()
         write_bucketed(rows, self.locate(folder), "review_id", buckets, partition_by="part")
         parts = self._parts_after(folder, replaced)
