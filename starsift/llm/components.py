@@ -10,8 +10,8 @@ def least_connected(links: DataFrame) -> DataFrame:
     """For links given as two id columns: each ``node`` with the ``root`` of its component, its least id.
 
     Roots have no row. In every step a node hands its other smaller neighbours over to its least one, and itself moves
-    on to that one's least neighbour, so chains halve. Nodes are only ever grouped by the greater end of their links:
-    the root of a huge component is no hot key of an aggregation, and the one join on it is split by adaptive execution.
+    on to that one's least neighbour, so chains halve. A node with very many links is reduced before the shuffle where
+    it is grouped, and both joins read written tables, whose hot keys adaptive execution can split.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node > root")

@@ -128,6 +128,7 @@ def overlapping_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     row_bytes = 8 * (overlap.reach + overlap.window + 12)
     items = F.broadcast(items) if items.count() * row_bytes <= BROADCAST_BYTES else items.hint("merge")
 
+    # ``differing`` has a bit for each word around the hit. A lead is how far before the hit a matching window starts.
     leads = f"""filter(sequence(0, least(before, item_before)), lead ->
         item_length - lead <= least(after, item_after)
         AND bit_count(shiftright(differing, {overlap.reach} - lead) & (shiftleft(1L, item_length) - 1))
@@ -136,10 +137,11 @@ def overlapping_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
         f"if(context[{place}] = item_context[{place}], 0L, {1 << place}L)"
         for place in range(overlap.reach + overlap.window)
     )
-    verified = hits.join(items, ["mask", "seed"]).withColumn("differing", F.expr(differing))
-    return verified.withColumn("lead", F.explode(F.expr(leads))).selectExpr(
+    compared = hits.join(items, ["mask", "seed"]).withColumn("differing", F.expr(differing))
+    windows = compared.withColumn("lead", F.explode(F.expr(leads))).selectExpr(
         "id AS doc_id", "position - lead AS start", "position - lead + item_length AS end", "item_id"
-    ).groupBy("doc_id", "start", "end").agg(F.min("item_id").alias("item_id"))
+    )
+    return windows.groupBy("doc_id", "start", "end").agg(F.min("item_id").alias("item_id"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -148,6 +150,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Words compare without regard to case and punctuation. Null and empty texts overlap nothing, on either side. A
     repeated item counts once, and one without an id contaminates without being listed. With an empty benchmark all
     documents are clean.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     windows = overlapping_windows(docs, benchmark, overlap)
     # The windows are in order, so each adds the words that lie beyond those covered so far.

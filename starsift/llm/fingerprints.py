@@ -95,5 +95,9 @@ def as_hex(fingerprint: str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
-    """Every ``doc_id`` with the ``fingerprint`` of its whole text. Equal texts have equal fingerprints."""
+    """Every ``doc_id`` with the ``fingerprint`` of its text. Equal texts have equal ones, and null counts as empty.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
+    """
     return corpus.texts(docs).select("doc_id", fingerprinter.fingerprint("text").alias("fingerprint"))

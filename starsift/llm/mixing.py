@@ -73,7 +73,11 @@ class Streams:
 
     @classmethod
     def of(cls, docs: DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0) -> "Streams":
-        """Line up the documents by their ``source``. Null is a source like any other, and a null text is empty."""
+        """Line up the documents by their ``source``. Null is a source like any other, and a null text is empty.
+
+        Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other
+        columns are ignored whatever their names, and an empty table gives no rows.
+        """
         docs = corpus.identified(require_columns(docs, ["source"], "The documents table"))
         sized = stage(
             docs.selectExpr(

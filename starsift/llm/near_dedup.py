@@ -143,6 +143,9 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     Texts are near duplicates if the probability Jaccard similarity of their word shingles, weighted by their counts,
     reaches the threshold; a tie counts. Case and the kind of white space play no part. A text with fewer words than a
     shingle matches only the same words, so null, empty and blank texts form one class.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     docs = corpus.texts(docs)
     sized = docs.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))

@@ -59,7 +59,7 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     Every shingle sends arrivals as a Poisson process whose rate is its weight, each to a random register, and a
     register keeps the shingle that came first (ProbMinHash1; Ertl, 2020). A shingle stops as soon as its clock has
     passed all registers of its text, which in a long text is after one arrival. The shingles that still run draw
-    twice as many arrivals in each round.
+    twice as many arrivals at each step.
     """
     texts = len(shingles.first) - 1
     earliest, winners = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)

@@ -208,6 +208,9 @@ def remove_repeated_words(docs: DataFrame, cover: Cover = Cover()) -> DataFrame:
     to the front of the same one; windows are judged on the input. A null, empty or shorter text loses nothing, and of
     equal texts the first stays. Returns per document ``n_words``, the maximal ``removed`` runs as word offsets, and the
     words ``kept``, joined by single spaces.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     docs = corpus.texts(docs)
     schema = f"doc_id long, n_words long, removed {spans.SPAN_LIST}, kept string"

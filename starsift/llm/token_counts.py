@@ -176,6 +176,9 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[bytes, float]) -> DataFr
 
     As in SentencePiece, a space is put before the text, and bytes stand in for characters that have no piece. A null
     or empty text has no tokens.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     vocabulary = Vocabulary.of(piece_scores)
 

@@ -45,8 +45,11 @@ def write_token_files(
     """Write the ids of all texts, each followed by ``end_id``, and return the manifest.
 
     Documents follow each other in ``order``, and in that of their ids where it ties or none is given. A null or empty
-    text is the end id alone, and an empty table gives a manifest without files. ``folder`` must be shared by all
-    executors and hold no earlier output. The tokenizer file is needed on this machine only.
+    text is the end id alone. ``folder`` must be shared by all executors and hold no earlier output. The tokenizer file
+    is needed on this machine only.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     docs = corpus.texts(docs, (F.col("doc_id") if order is None else order).alias("order"))
     spark, files = docs.sparkSession, Files(docs.sparkSession)

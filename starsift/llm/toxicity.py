@@ -27,6 +27,7 @@ from starsift.llm.transducers import Transducer
 from starsift.llm.words import Words, slices
 from starsift.sources.parquet import require_columns
 
+# The fit runs in one process, on at most this many labelled documents and this many of their most telling terms.
 MAX_EXAMPLES = 20_000
 MAX_CANDIDATES = 3_000
 
@@ -151,6 +152,9 @@ class ToxicityModel:
         A match names its clause (from 0), its pattern, its word with the lexicon's terms and rate, and the grammar's
         weight. Only the text enters a score. A null or empty text has no evidence, and scores below one half like
         every text without a match.
+
+        Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other
+        columns are ignored whatever their names, and an empty table gives no rows.
         """
         intercept, by_evidence, by_length = self.curve
         evidence = F.expr("aggregate(matches, 0D, (total, match) -> total + match.weight * match.rate)")

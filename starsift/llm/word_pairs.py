@@ -1,8 +1,8 @@
 """Texts as pairs of consecutive word codes, and the cell of a model that each pair belongs to.
 
-A word's code is its rank if it is among the most frequent, and else 62 bits of its hash. Every word keeps its identity
-either way; ranks merely compress well, and tell which word of a pair is the rarer. A pair belongs to the cell of that
-word, so the pairs of a very common word are spread over all cells.
+A word's code is its rank if it is among the most frequent, and else 62 bits of its hash. No word is lumped with others
+for being rare; ranks merely compress well, and tell which word of a pair is the rarer. A pair belongs to the cell of
+that word, so the pairs of a very common word are spread over all cells.
 """
 
 from collections.abc import Iterator
