@@ -1,12 +1,14 @@
 """The review store: one row per ``review_id``, the input of all analytics and the target of all loads.
 
-It is Parquet that Spark has bucketed by id, with a folder per bucket. A load joins its rows to the buckets that they
-fall into, which stay in place, and writes these anew, merged. Readers therefore always get a plain scan. The same write
-records the old and new values of the reviews that changed, from which reports follow the store.
+It is Parquet that Spark has bucketed by id. A load joins its rows to the buckets that they fall into, which stay in
+place. A bucket in which it overwrites a review is written anew, merged; one that only gains reviews gets another file.
+No id is ever stored twice, so readers always get a plain scan. The same write records the old and new values of the
+reviews that changed, from which reports follow the store.
 """
 
 import copy
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,6 +26,9 @@ BUCKET_BYTES = 128 * 1024**2
 MIN_BUCKETS = 8
 _TYPICAL_REVIEW_BYTES = 200
 
+# A bucket with this many files is written anew instead of getting another.
+MAX_FILES_PER_BUCKET = 16
+
 _POSITION = "struct<batch_id: bigint, row_seq: bigint>"
 
 # Kept beside each review so that loads can be repeated and arrive in any order. Null until a load touches the row.
@@ -97,7 +102,8 @@ class ReviewStore(VersionedTable):
     @contextmanager
     def buckets_of(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The stored rows that could share an id with ``rows``. In the block, a join on it leaves them in place."""
-        with self._open(parts_of(rows, _bucket(self._buckets)) if self.version.number else []) as stored:
+        buckets = parts_of(rows, _bucket(self._buckets)) if self.version.number else []
+        with self._open(self._parts_of(buckets)) as stored:
             yield stored
 
     def start_with(self, reviews: DataFrame, count: int = 0) -> None:
@@ -113,7 +119,7 @@ class ReviewStore(VersionedTable):
         """
         counts = dict(incoming.groupBy(_bucket(self._buckets).cast("string")).count().collect())
         buckets = self._buckets_for(sum(counts.values()))
-        touched = list(counts if buckets == self._buckets else self.version.parts)
+        touched = self._to_rewrite(incoming, counts) if buckets == self._buckets else list(self.version.parts)
         with self._open(touched) as stored:
             old, new = (
                 rows.repartition(buckets, "review_id").select("review_id", F.struct(*self.layout).alias(name))
@@ -134,11 +140,33 @@ class ReviewStore(VersionedTable):
     def _buckets(self) -> int:
         return self.version.notes.get("buckets", MIN_BUCKETS)
 
+    def _by_bucket(self) -> dict[str, list[str]]:
+        """The parts of each bucket. A part is named after its bucket and the version that wrote it."""
+        parts = defaultdict(list)
+        for part in self.version.parts:
+            parts[part.partition("-")[0]].append(part)
+        return parts
+
+    def _parts_of(self, buckets: Iterable[str]) -> list[str]:
+        parts = self._by_bucket()
+        return [part for bucket in buckets for part in parts[bucket]]
+
+    def _to_rewrite(self, incoming: DataFrame, buckets: Iterable[str]) -> list[str]:
+        """The parts of those buckets that hold one of the incoming ids, or too many files. Only ids are read."""
+        parts = self._by_bucket()
+        if not any(parts[bucket] for bucket in buckets):
+            return []
+        with self._open(self._parts_of(buckets)) as stored:
+            known = incoming.repartition(self._buckets, "review_id").join(stored.hint("merge"), "review_id", "semi")
+            overwritten = parts_of(known, _bucket(self._buckets))
+        crowded = [bucket for bucket in buckets if len(parts[bucket]) >= MAX_FILES_PER_BUCKET]
+        return self._parts_of({*overwritten, *crowded})
+
     def _buckets_for(self, more_reviews: int) -> int:
         """Hashing fills buckets evenly, so the size of any one tells the size of the store."""
         size, buckets = more_reviews * _TYPICAL_REVIEW_BYTES, self._buckets
-        if folders := list(self.version.parts.values()):
-            size += self._files.size(self.locate(folders[0])) * len(folders)
+        if filled := list(self._by_bucket().values()):
+            size += sum(self._files.size(self.locate(self.version.parts[part])) for part in filled[0]) * len(filled)
         elif self._origin and not self.version.number:
             size += self._files.size(self._origin)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -148,7 +176,7 @@ class ReviewStore(VersionedTable):
 
     @contextmanager
     def _open(self, parts: list[str]) -> Iterator[DataFrame]:
-        if paths := {part: self.locate(self.version.parts[part]) for part in parts if part in self.version.parts}:
+        if paths := {part: self.locate(self.version.parts[part]) for part in parts}:
             with bucketed_parts(self.spark, paths, ddl(self.layout), "review_id", self._buckets) as stored:
                 yield stored.drop("part")
         else:
@@ -168,8 +196,9 @@ class ReviewStore(VersionedTable):
     def _write(self, rows: DataFrame, buckets: int, replaced: list[str]) -> Version:
         folder = self.new_folder()
         write_bucketed(rows, self.locate(folder), "review_id", buckets, partition_by="part")
-        parts = self._parts_after(folder, replaced)
-        changes = parts.pop("changes", None)
+        written = self._parts_in(folder)
+        changes, number = written.pop("changes", None), self.version.number + 1
+        parts = self._parts_except(replaced) | {f"{bucket}-{number}": path for bucket, path in written.items()}
         return self.successor(parts, buckets=buckets, changes=changes)
 
 

@@ -97,7 +97,7 @@ class VersionedTable(Versions):
         folder = self.new_folder()
         parted = conform(rows, self.layout).withColumn("part", part).hint("rebalance", "part")
         parted.write.parquet(self.locate(folder), partitionBy="part")
-        self.publish(self.successor(self._parts_after(folder, replaced), **notes))
+        self.publish(self.successor(self._parts_except(replaced) | self._parts_in(folder), **notes))
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder without publishing it."""
@@ -105,11 +105,14 @@ class VersionedTable(Versions):
         rows.write.parquet(self.locate(folder))
         return folder
 
-    def _parts_after(self, folder: str, replaced: Iterable[str]) -> dict[str, str]:
-        """The partitions that stay, and those that were written to a folder."""
-        replaced, names = set(replaced), self._files.names(self.locate(folder))
-        written = {name.removeprefix("part="): join(folder, name) for name in names if name.startswith("part=")}
-        return {part: kept for part, kept in self.version.parts.items() if part not in replaced} | written
+    def _parts_except(self, replaced: Iterable[str]) -> dict[str, str]:
+        replaced = set(replaced)
+        return {part: folder for part, folder in self.version.parts.items() if part not in replaced}
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        """The partitions that a write has made in a folder."""
+        names = self._files.names(self.locate(folder))
+        return {name.removeprefix("part="): join(folder, name) for name in names if name.startswith("part=")}
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:

@@ -131,16 +131,25 @@ def test_a_small_load_rewrites_one_bucket_and_shuffles_only_its_own_rows(spark,
         write_bucketed(rows, *arguments, **settings)
 
     monkeypatch.setattr(store_module, "write_bucketed", write)
-    load = frame(spark, "review_predictions", [stored_row("a")])
+    load = frame(spark, "review_predictions", [stored_row(written_store.reviews().first().review_id)])
     upserts.upsert_reviews(written_store, load)
     with written_store.buckets_of(load) as stored:
         plans.append(plan_of(load.join(joins.never_broadcast(stored), "review_id", "left_anti")))
 
-    assert len(written_store.version.parts.items() - before.items()) == 1
+    assert len(written_store.version.parts.items() ^ before.items()) == 2
     for plan in plans:
         assert plan.count(") Exchange") == 1 and "Bucketed: true" in plan and "Broadcast" not in plan
 
 
+def test_new_reviews_rewrite_nothing_until_their_bucket_has_too_many_files(spark, written_store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FILES_PER_BUCKET", 2)
+    first, stored = written_store.version.parts.items(), written_store.reviews().count()
+    upserts.upsert_reviews(written_store, frame(spark, "review_predictions", [stored_row(f"a{n}") for n in range(99)]))
+    assert first < written_store.version.parts.items()
+    upserts.upsert_reviews(written_store, frame(spark, "review_predictions", [stored_row(f"b{n}") for n in range(99)]))
+    assert len(written_store.version.parts) == len(first) and written_store.reviews().count() == stored + 198
+
+
 def test_a_limit_too_high_to_apply_early_still_gives_the_top_rows(spark):
     top = ranking.top_rows(skewed(spark), ["key"], ["id DESC"], 2_000, "place").where("key = 0").collect()
     hot_ids = [row_id for row_id in reversed(range(30_000)) if row_id % 3 == 0 or row_id % 1000 == 0]
