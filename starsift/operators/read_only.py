@@ -29,6 +29,8 @@ def _refuse_other_access(rows: DataFrame, name: str, body: str, parameters: dict
     stand_in = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in rows.dtypes)
     query = f"WITH {name} AS (SELECT {stand_in}) {body}"
 
+    if "${" in body:
+        raise InputError(f"A query may read nothing but {name}, and Spark would fill in ${{...}} from its environment.")
     # Analysis would already open the files that a name like parquet.`path` points to.
     for node in _nodes(json.loads(spark._jsparkSession.sessionState().sqlParser().parsePlan(query).toJSON())):
         if node["class"].endswith(".UnresolvedRelation") and "," in node["multipartIdentifier"]:

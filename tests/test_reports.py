@@ -132,6 +132,7 @@ def test_sql_on_the_store_cannot_write(spark, shop, statement):
         "SELECT word FROM parquet.`{shop}/stop_words.parquet`",
         "SELECT word FROM IDENTIFIER('parquet.' || '`{shop}/stop_words.parquet`')",
         "SELECT id FROM someone_elses_view",
+        "SELECT '${{env:HOME}}'",
     ],
 )
 def test_sql_on_the_store_runs_no_program_and_reads_nothing_else(spark, shop, statement, wrapping):
