@@ -38,6 +38,10 @@ CELLS_PER_BUCKET = 4
 # A cell whose pairs occur more often than this is copied for scoring, and each copy serves a part of the documents.
 TOKENS_PER_COPY = 1_500_000
 
+# Logarithms are rounded to this many binary places. Their sums then compress, and are exact in any order.
+_MODEL_BITS = 26
+_UNIGRAM_BITS = 36
+
 _SUMS = pa.schema(
     {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "unigram": pa.float64(), "log": pa.float64()}
 )
@@ -183,6 +187,22 @@ def _read_cell(cell: Delivery) -> tuple[np.ndarray, Records]:
     return words, {"key": keys, "context": contexts, "dish": dishes, "customers": pairs["customers"]}
 
 
+def _spread(doc_ids: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
+    return mix(doc_ids.view(np.uint64)).view(np.int64) % parts
+
+
+def _on_grid(values: np.ndarray, bits: int) -> np.ndarray:
+    return np.rint(values * 2.0**bits) / 2.0**bits
+
+
+def _add_up(delivery: Delivery) -> Iterator[pa.RecordBatch]:
+    """One row per document from what each cell has found for it."""
+    sums = delivery.all("sums")
+    owners, doc_ids = pd.factorize(sums.pop("doc_id"))
+    totals = [np.bincount(owners, values).astype(values.dtype) for values in sums.values()]
+    yield pa.record_batch([doc_ids, *totals], schema=_SUMS)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """What tasks need to score texts. Copy k of cell i is the shard ``k * cells + i``."""
@@ -201,8 +221,7 @@ class _Scorer:
             shards, pairs = word_pairs.fold(bundle.codes[bundle.contexts], bundle.codes[bundle.dishes], self.cells)
             doc_ids = np.repeat(bundle.doc_ids, bundle.lengths)
             crowded = np.flatnonzero(copies[shards] > 1)
-            lots = mix(doc_ids[crowded].view(np.uint64)).view(np.int64)
-            shards[crowded] += lots % copies[shards[crowded]] * self.cells
+            shards[crowded] += _spread(doc_ids[crowded], copies[shards[crowded]]) * self.cells
             yield parcels.scatter(shards, "tokens", pairs | {"doc_id": doc_ids})
 
     def _words_of(self, tokens: Records, shard: int) -> np.ndarray:
@@ -244,11 +263,11 @@ class _Scorer:
             backoff = (sampling.strength + sampling.discount * facts[f"own_tables {sweep}"]) / len(self.roots)
             masses += backoff[contexts] * parent[dishes]
         # Every token is followed by one, so a word's count is also the number of customers in its restaurant.
-        logs = np.log10(masses / (sampling.strength + facts["count"])[contexts])
-        unigram = np.log10((facts["count"] + 1) / (self.tokens + distinct + 1))[dishes]
+        logs = _on_grid(np.log10(masses / (sampling.strength + facts["count"])[contexts]), _MODEL_BITS)
+        unigram = _on_grid(np.log10((facts["count"] + 1) / (self.tokens + distinct + 1)), _UNIGRAM_BITS)[dishes]
         known = _sum_by(owners, (facts["count"] > 0)[dishes], len(doc_ids))
         sums = [doc_ids, np.bincount(owners), known, np.bincount(owners, unigram), np.bincount(owners, logs)]
-        yield pa.record_batch(sums, schema=_SUMS)
+        yield parcels.scatter(_spread(doc_ids, self.cells), "sums", dict(zip(_SUMS.names, sums)))
 
     def _own_masses(self, cell: Delivery, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         """For each token, the customers of its pair less the discount for their tables, averaged over the seatings."""
@@ -330,11 +349,12 @@ class PitmanYorModel:
         copies = F.broadcast(spark.createDataFrame(list(scorer.copies.items()), "shard int, copies int"))
         copy_shards = f"explode(sequence(shard, shard + (coalesce(copies, 1) - 1) * {scorer.cells}, {scorer.cells}))"
         cells = self._cells.join(copies, "shard", "left").withColumn("shard", F.expr(copy_shards)).drop("copies")
-        sums = parcels.deliver_to(tokens, cells.unionByName(facts), scorer.score, _SUMS)
-        return sums.groupBy("doc_id").agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-            F.sum("unigram").alias("unigram_log10_probability"),
-            F.sum("log").alias("log10_probability"),
-            F.pow(10, -F.sum("log") / F.sum("n_tokens")).alias("perplexity"),
+        sums = parcels.relayed(parcels.deliver_to(tokens, cells.unionByName(facts), scorer.score), scorer.cells)
+        return parcels.deliver(sums, _add_up, _SUMS).selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            "unigram AS unigram_log10_probability",
+            "log AS log10_probability",
+            "pow(10, -log / n_tokens) AS perplexity",
         )
