@@ -11,6 +11,7 @@ common strings are passed over as anchors in favour of the varying text beside t
 
 import json
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from uuid import uuid4
@@ -25,8 +26,8 @@ from starsift.llm import corpus, extension, parcels, spans, suffix_arrays
 from starsift.llm.staging import ScratchFolder, bucket_count, releasing_shuffles, task_count
 from starsift.llm.suffix_arrays import ANCHOR_BYTES, MAX_WINDOW, Sampler
 from starsift.llm.words import bundles, cut_at, raw_bytes, slices
-from starsift.sources.bucketed import read_bucketed, write_bucketed
-from starsift.sources.files import Files, join
+from starsift.sources.bucketed import bucketed_parts, write_bucketed
+from starsift.sources.files import Files, join, literal
 
 WINDOW = 100
 BUCKET_BYTES = 24 << 20
@@ -41,6 +42,9 @@ _PROBE_STRIDE = 509
 _MIN_PROBES = 4
 _MAX_COMMON = 100_000
 
+# Parcels as they lie in a folder, whose name gives their kind.
+_STORED = "shard int, weight long, payload binary"
+
 
 @dataclass
 class _State:
@@ -95,40 +99,37 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> DataFrame:
         """Like ``match``, and the batch joins the index. An ``add`` that fails leaves the index as it was."""
         batch, state = corpus.texts(batch), self._state
-        staying, carried = list(state.levels), corpus.text_bytes(batch)
+        staying, merging, carried = list(state.levels), [], corpus.text_bytes(batch)
         while staying and staying[-1][1] <= _LEVEL_RATIO * carried:
-            carried += staying.pop()[1]
+            level, size = staying.pop()
+            merging.append(level)
+            carried += size
         name = f"batch-{state.batches + 1:06d}-{uuid4().hex[:8]}"
-        found = self._scan(batch, name, merging=len(state.levels) - len(staying))
+        found = self._scan(batch, name, merging)
         after = replace(state, batches=state.batches + 1, levels=[*staying, (name, carried)])
         if not self._files.create_whole(self._state_path(self._folder, after.batches), json.dumps(asdict(after))):
             raise ConcurrentWriteError(f"Another job added a batch to {self._folder} first.")
         self._state = after
         return found
 
-    def _scan(self, batch: DataFrame, name: str, merging: int | None) -> DataFrame:
-        """Write the batch's spans and, unless ``merging`` is None, its array merged with that many newest levels."""
+    def _scan(self, batch: DataFrame, name: str, merging: list[str] | None) -> DataFrame:
+        """Write the batch's spans and, unless ``merging`` is None, its array merged with the levels named there."""
         window, shards, buckets = self._state.window, self._state.shards, self._state.buckets
         sampler = Sampler(window, np.array(self._state.common, np.int64))
         entries = parcels.sent_by(partial(_send_entries, sampler, shards), batch, shards)
-        levels = [
-            self._read(path).withColumn("kind", F.lit("merging" if age < (merging or 0) else "staying"))
-            for age, path in enumerate(reversed(self.levels))
-        ]
         handle = partial(_scan_shard, window, merging is not None)
-        if levels:
-            scanned = parcels.deliver_to(reduce(DataFrame.unionByName, levels), entries, handle)
-        else:
-            scanned = parcels.deliver(entries.repartition(buckets, "shard"), handle)
-        with releasing_shuffles(self._spark):
+        paths = {level: join(self._folder, level, "kind=level") for level, _ in self._state.levels}
+        paths = {level: path for level, path in paths.items() if self._files.exists(path)}
+        with releasing_shuffles(self._spark), ExitStack() as stack:
+            if paths:
+                levels = stack.enter_context(bucketed_parts(self._spark, paths, _STORED, "shard", buckets))
+                role = F.when(F.col("part").isin(merging or []), "merging").otherwise("staying")
+                scanned = parcels.deliver_to(levels.withColumn("kind", role), entries, handle)
+            else:
+                scanned = parcels.deliver(entries.repartition(buckets, "shard"), handle)
             write_bucketed(scanned, join(self._folder, name), "shard", buckets, partition_by="kind")
-        return spans.span_rows(self._read(f"{name}/kind=spans"))
-
-    def _read(self, part: str) -> DataFrame:
-        path, columns = join(self._folder, part), "shard int, weight long, payload binary"
-        if not self._files.exists(path):
-            return self._spark.createDataFrame([], columns).limit(0)
-        return read_bucketed(self._spark, path, columns, "shard", self._state.buckets)
+        written = filter(self._files.exists, [join(self._folder, name, "kind=spans")])
+        return spans.span_rows(self._spark.read.schema(_STORED).parquet(*map(literal, written)))
 
 
 def _common_strings(docs: DataFrame) -> list[int]:
