@@ -307,7 +307,8 @@ class PitmanYorModel:
         shards = CELLS_PER_BUCKET * task_count(spark, corpus.text_bytes(docs), CELL_BYTES * CELLS_PER_BUCKET)
         buckets = bucket_count(spark, shards, CELLS_PER_BUCKET)
         ranked = spark.sparkContext.broadcast(word_pairs.rank_words(docs, shards))
-        counts = parcels.sent_by(partial(_send_pairs, ranked, shards), docs, shards).repartition(buckets, "shard")
+        counts = parcels.sent_by(partial(_send_pairs, ranked, shards), docs, shards, parcels.summed)
+        counts = counts.repartition(buckets, "shard")
         with releasing_shuffles(spark):
             write_bucketed(parcels.deliver(counts, partial(_build_cell, shards)), path, "shard", buckets)
         cells = read_bucketed(spark, path, parcels.PARCELS, "shard", buckets)

@@ -4,12 +4,14 @@ A record per word or per anchor would cost several times its content as a Spark
 that it has for one shard into one row, a parcel. Spark groups the parcels by shard, and a function gets each group.
 
 With millions of shards, a task would have a record or two for each. It therefore never addresses more than ``FAN_OUT``
-of them. Beyond that it packs by ranges of shards, and relays pool and repack these parcels for narrower ranges.
+of them. Beyond that it packs by ranges of shards, and relays pool and repack these parcels for narrower ranges. A
+relay can collapse repeated records again, so that what every task sends for one key does not pile up in its shard.
 """
 
 import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -163,26 +165,42 @@ def deliver_to(resident: DataFrame, parcels: DataFrame, handle: Handler, schema:
     return resident.groupBy("shard").cogroup(parcels.groupBy("shard")).applyInArrow(receive, from_arrow_schema(schema))
 
 
-def _relay(delivery: Delivery) -> Iterator[pa.RecordBatch]:
+# Takes the shards, kind and records that a relay has pooled, and yields the parcels that go on.
+Forward = Callable[[np.ndarray, str, Records], Iterable[pa.RecordBatch]]
+
+
+def _as_they_are(shards: np.ndarray, kind: str, records: Records) -> Iterator[pa.RecordBatch]:
+    yield scatter(shards, kind, records)
+
+
+def summed(shards: np.ndarray, kind: str, records: Records) -> Iterator[pa.RecordBatch]:
+    """A ``Forward`` that adds up the last column over records that agree in all others."""
+    *keys, amount = records
+    totals = pa.table(records | {"shard": shards}).group_by(["shard", *keys], use_threads=False)
+    shards, *columns = (values.to_numpy() for values in totals.aggregate([(amount, "sum")]).columns)
+    yield scatter(shards, kind, dict(zip(records, columns)))
+
+
+def _relay(forward: Forward, delivery: Delivery) -> Iterator[pa.RecordBatch]:
     for kind in delivery.kinds():
         if "/" in kind:
             records = delivery.all(kind)
-            yield scatter(records.pop("shard"), kind.partition("/")[0], records)
+            yield from forward(records.pop("shard"), kind.partition("/")[0], records)
         else:
             yield from delivery.unopened(kind)
 
 
-def relayed(parcels: DataFrame, shards: int) -> DataFrame:
+def relayed(parcels: DataFrame, shards: int, forward: Forward = _as_they_are) -> DataFrame:
     """Parcels for so many shards, all with their final address. Each factor of ``FAN_OUT`` takes one more shuffle."""
     while shards > FAN_OUT:
-        parcels, shards = deliver(parcels, _relay), -(-shards // FAN_OUT)
+        parcels, shards = deliver(parcels, partial(_relay, forward)), -(-shards // FAN_OUT)
     return parcels
 
 
-def sent_by(send: Callable, docs: DataFrame, shards: int) -> DataFrame:
+def sent_by(send: Callable, docs: DataFrame, shards: int, forward: Forward = _as_they_are) -> DataFrame:
     """The ``relayed`` parcels that a function makes from the Arrow batches of each task's documents.
 
     What goes into which parcel depends on the order of the rows. They are sorted, so that a task which is repeated
     after the loss of an executor sends exactly what the shards that are already done have received.
     """
-    return relayed(docs.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS), shards)
+    return relayed(docs.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS), shards, forward)

@@ -152,15 +152,25 @@ def _without_copies(sites: Records, window: int) -> tuple[Records, Records]:
     return parcels.select(sites, ~copies), extension.covered(sites, copies, window)
 
 
+def _forward_sites(
+    window: int, shard_count: int, shards: np.ndarray, kind: str, sites: Records
+) -> Iterator[pa.RecordBatch]:
+    """Send sites on. Copies among them are settled here, and travel as spans to any shard."""
+    distinct, settled = _without_copies(sites | {"shard": shards}, window)
+    sites.clear()
+    if parcels.size(settled):
+        yield parcels.parcel(settled["doc_id"].sum() % shard_count, "spans", settled)
+    yield parcels.scatter(distinct.pop("shard"), kind, distinct)
+
+
 def _send_sites(
     cover: Cover, shards: int, hot_keys: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     found = map(partial(_sites, cover, shards, hot_keys), slices(batches))
     for bundle in bundles(found, parcels.size, _SITES_PER_BUNDLE):
-        sites, settled = _without_copies(parcels.concat(bundle), cover.window)
+        sites = parcels.concat(bundle)
         bundle.clear()
-        yield parcels.parcel(settled["doc_id"].sum() % shards, "spans", settled)
-        yield parcels.scatter(sites.pop("shard"), "sites", sites)
+        yield from _forward_sites(cover.window, shards, sites.pop("shard"), "sites", sites)
 
 
 def _extend_sites(cover: Cover, delivery: parcels.Delivery) -> Iterator[pa.RecordBatch]:
@@ -187,7 +197,8 @@ def _repeated_spans(docs: DataFrame, cover: Cover) -> DataFrame:
     hot_keys = np.sort(hottest.toArrow()["hot"].to_numpy())
 
     offsets = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
-    sites = parcels.sent_by(partial(_send_sites, cover, shards, hot_keys), corpus.attach(docs, offsets), shards)
+    send, forward = partial(_send_sites, cover, shards, hot_keys), partial(_forward_sites, cover.window, shards)
+    sites = parcels.sent_by(send, corpus.attach(docs, offsets), shards, forward)
     schema = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()))
     return parcels.deliver(sites, partial(_extend_sites, cover), schema)
 

@@ -116,7 +116,8 @@ class SuffixIndex:
         """Write the batch's spans and, unless ``merging`` is None, its array merged with the levels named there."""
         window, shards, buckets = self._state.window, self._state.shards, self._state.buckets
         sampler = Sampler(window, np.array(self._state.common, np.int64))
-        entries = parcels.sent_by(partial(_send_entries, sampler, shards), batch, shards)
+        send, forward = partial(_send_entries, sampler, shards), partial(_forward_entries, window, shards)
+        entries = parcels.sent_by(send, batch, shards, forward)
         handle = partial(_scan_shard, window, merging is not None)
         paths = {level: join(self._folder, level, "kind=level") for level, _ in self._state.levels}
         paths = {level: path for level, path in paths.items() if self._files.exists(path)}
@@ -146,17 +147,24 @@ def _common_strings(docs: DataFrame) -> list[int]:
     return suffix_arrays.anchor_hashes(np.frombuffer(strings, np.uint8))[::ANCHOR_BYTES].tolist()
 
 
+def _forward_entries(
+    window: int, shard_count: int, shards: np.ndarray, kind: str, entries: parcels.Records
+) -> Iterator[pa.RecordBatch]:
+    """Send entries on. Copies among them are settled here, and travel as spans to any shard."""
+    copies = suffix_arrays.later_copies(entries)
+    if copies.any():
+        settled = extension.covered(entries, copies, window)
+        yield parcels.parcel(settled["doc_id"].sum() % shard_count, "spans", settled)
+    distinct = parcels.select(entries, ~copies)
+    entries.clear()
+    yield parcels.scatter(shards[~copies], kind, distinct)
+
+
 def _send_entries(sampler: Sampler, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of entries for their shards. Copies among a task's entries are settled here, and travel as spans."""
     for bundle in bundles(sampler.entries(batches), parcels.size, _ENTRIES_PER_BUNDLE):
         entries = parcels.concat(bundle)
         bundle.clear()
-        copies = suffix_arrays.later_copies(entries)
-        if copies.any():
-            settled = extension.covered(entries, copies, sampler.window)
-            yield parcels.parcel(settled["doc_id"].sum() % shards, "spans", settled)
-        entries = parcels.select(entries, ~copies)
-        yield parcels.scatter(entries.pop("hash") % np.uint64(shards), "entries", entries)
+        yield from _forward_entries(sampler.window, shards, entries.pop("hash") % np.uint64(shards), "entries", entries)
 
 
 def _scan_shard(window: int, inserting: bool, delivery: parcels.Delivery) -> Iterator[pa.RecordBatch]:
@@ -207,6 +215,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, batches: int =
     Strings are judged on the input and never cross documents. A null, empty or shorter text loses nothing, and of
     equal texts the first stays. The result has the columns of ``cut_bytes``, and does not depend on the number of
     ``batches`` in which the corpus passes through a temporary index.
+
+    Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     docs = corpus.texts(docs)
     scratch = ScratchFolder(docs.sparkSession)

@@ -55,7 +55,7 @@ def rank_words(docs: DataFrame, shards: int) -> np.ndarray:
         yield pa.record_batch(parcels.select({"word": words, "count": counts}, (counts > 1) & (words != END)))
 
     schema = pa.schema({"word": pa.int64(), "count": pa.int64()})
-    words = stage(parcels.deliver(parcels.sent_by(count, docs, shards), add_up, schema))
+    words = stage(parcels.deliver(parcels.sent_by(count, docs, shards, parcels.summed), add_up, schema))
     words = words.withColumn("grade", F.floor(8 * F.log2("count")))
     grades = words.groupBy("grade").agg(F.count("*")).orderBy(F.desc("grade")).collect()
     fitting = [grade for (grade, _), total in zip(grades, np.cumsum([n for _, n in grades])) if total <= RANKED_WORDS]
