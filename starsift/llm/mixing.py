@@ -1,66 +1,48 @@
 """Mixing sources to target weights with a proportionate-fair (Pfair) schedule.
 
-Each source is a stream of its documents in a seeded random order, cut into blocks of equal size. Block k (from 0) of a
-source with weight w is released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Giving every slot to the
-released block with the earliest deadline meets all deadlines, and so after any number t of slots every source has had
-less than one block more or fewer than w * t (Baruah, Cohen, Plaxton and Varvel, 1996).
+Each source is a stream of its documents in a seeded random order, cut into blocks of equal size. ``pfair`` gives each
+block a release time and a deadline from its source's weight, and a slot by earliest deadline first. After any number of
+slots, every source is then less than one block away from its exact share.
 
-With whole-number shares the schedule repeats after their sum. Only that one period is worked out in sequence; Spark
-places all blocks from it, and a source that holds most of the corpus is spread over as many tasks as it needs.
+Documents find their blocks by running totals and their slots by a join on the block, so a source that holds most of the
+corpus is spread over as many tasks as it needs.
 """
 
-import heapq
-import itertools
 import math
 import statistics
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.llm import corpus
+from starsift.llm import corpus, pfair
 from starsift.llm.ordering import with_total_before
 from starsift.llm.staging import stage
+from starsift.operators.joins import never_broadcast
 from starsift.sources.parquet import require_columns
 
 BLOCK_CHARS = 8192
 
-# Weights are a setting, and every task gets a copy of one period of the schedule. These bound both.
+# Weights are a setting, of which every task gets a copy.
 MAX_SOURCES = 10_000
-MAX_PERIOD = 200_000
+
+# A source that is read more often than this has its epochs dealt to several tasks.
+EPOCHS_PER_TASK = 64
 
 Source = str | None
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """Positive whole numbers in proportion to the weights: exactly if ``MAX_PERIOD`` allows it, and else rounded."""
+    """The least whole numbers that are exactly in proportion to the positive weights, as these are printed."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise InputError("Target weights must be finite and not negative.")
     exact = {source: Fraction(str(weight)) for source, weight in sorted(weights.items(), key=repr) if weight > 0}
     total = sum(exact.values())
-    period = min(math.lcm(*[(weight / total).denominator for weight in exact.values()]), MAX_PERIOD)
-    quotas = {source: weight / total * period for source, weight in exact.items()}
-    shares = {source: math.floor(quota) for source, quota in quotas.items()}
-    for source in sorted(quotas, key=lambda source: -(quotas[source] % 1))[: period - sum(shares.values())]:
-        shares[source] += 1
-    return {source: share for source, share in shares.items() if share}
-
-
-def earliest_deadline_first(shares: list[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the index of the source that gets it and its block. Ties go to the first source."""
-    period = sum(shares)
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-        yield source, block
+    period = math.lcm(*[(weight / total).denominator for weight in exact.values()])
+    return {source: int(weight / total * period) for source, weight in exact.items()}
 
 
 @dataclass(frozen=True)
@@ -101,26 +83,21 @@ class Streams:
         return {source: size**exponent for source, size in self.sizes.items()}
 
     def tempered_quotas(self, exponent: float = 0.5) -> dict[Source, int]:
-        """Blocks per source such that those up to the median size are read once, and larger ones are tempered.
-
-        Quotas that add up to more than a period are rounded up to a common unit, which keeps them exact as weights.
-        """
+        """Blocks per source such that those up to the median size are read once, and larger ones are tempered."""
         blocks = self.blocks()
         median = statistics.median(blocks.values() or [1])
-        quotas = {source: min(count, median * (count / median) ** exponent) for source, count in blocks.items()}
-        unit = math.ceil(sum(quotas.values()) / (MAX_PERIOD - len(quotas)))
-        return {source: unit * math.ceil(quota / unit) for source, quota in quotas.items()}
+        return {source: min(size, math.ceil(median * (size / median) ** exponent)) for source, size in blocks.items()}
 
 
-def _period_table(shares: list[int], slots: int) -> pa.Table:
-    """One period of the schedule, as far as it is used: which ``turn`` of which source falls into each ``phase``."""
-    turns = list(itertools.islice(earliest_deadline_first(shares), slots))
-    columns = {
-        "owner": pa.array([source for source, _ in turns], pa.int32()),
-        "turn": pa.array([block for _, block in turns], pa.int64()),
-        "phase": pa.array(range(len(turns)), pa.int64()),
-    }
-    return pa.table(columns)
+def _with_epochs(documents: DataFrame, most_epochs: int) -> DataFrame:
+    """Each document once per ``epoch`` in which it opens before the ``needed`` length of its stream."""
+    last = "(needed - 1 - offset) DIV stream"
+    if most_epochs <= EPOCHS_PER_TASK:
+        return documents.withColumn("epoch", F.expr(f"explode(sequence(0, {last}))"))
+    runs = documents.withColumn("first", F.expr(f"explode(sequence(0, {last}, {EPOCHS_PER_TASK}))"))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    epochs = f"explode(sequence(first, least(first + {EPOCHS_PER_TASK - 1}, {last})))"
+    return runs.repartition(tasks, "doc_id", "first").withColumn("epoch", F.expr(epochs))
 
 
 def mix_sources(streams: Streams, weights: Mapping[Source, float], slots: int) -> DataFrame:
@@ -134,31 +111,29 @@ def mix_sources(streams: Streams, weights: Mapping[Source, float], slots: int) -
     """
     spark, chars = streams.documents.sparkSession, streams.block_chars
     shares = whole_shares({source: weight for source, weight in weights.items() if source in streams.sizes})
-    period = sum(shares.values())
-    # A source's blocks within the slots end here at the latest. The filter on the slot below trims the last one.
+    fair = pfair.Shares(shares.values())
+    # The last block that a source releases may get no slot, and then drops out in the join.
+    needed = {source: blocks * chars for source, blocks in zip(shares, fair.released_before(slots))}
     targets = [
-        (owner, source, share, streams.sizes[source], -(-slots * share // period) * chars)
+        (owner, source, share / fair.total, streams.sizes[source], needed[source])
         for owner, (source, share) in enumerate(shares.items())
     ]
-    targets = spark.createDataFrame(targets, "owner int, name string, share long, stream long, needed long")
+    targets = spark.createDataFrame(targets, "owner long, name string, weight double, stream long, needed long")
     wanted = streams.documents.join(F.broadcast(targets), F.expr("source <=> name")).where("offset < needed")
     pieces = (
-        wanted.withColumn("epoch", F.explode(F.expr("sequence(0, (needed - 1 - offset) DIV stream)")))
+        _with_epochs(wanted, max((-(-needed[source] // streams.sizes[source]) for source in shares), default=0))
         .withColumn("opens", F.expr("epoch * stream + offset"))
         .withColumn("block", F.explode(F.expr(f"sequence(opens DIV {chars}, (opens + size - 1) DIV {chars})")))
-        .withColumns({"turn": F.expr("block % share"), "begins": F.expr(f"greatest(opens, block * {chars})")})
+        .withColumn("begins", F.expr(f"greatest(opens, block * {chars})"))
     )
-    phases = spark.createDataFrame(_period_table(list(shares.values()), slots))
-    placed = pieces.join(F.broadcast(phases), ["owner", "turn"])
-    placed = placed.withColumn("slot", F.expr(f"block DIV share * {period} + phase")).where(F.col("slot") < slots)
-    return placed.selectExpr(
+    return pieces.join(never_broadcast(pfair.schedule(spark, fair, slots)), ["owner", "block"]).selectExpr(
         "doc_id",
         "source",
-        f"share / {period} AS weight",
+        "weight",
         "epoch",
         "block",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        "release",
+        "deadline",
         "slot",
         f"slot * {chars} + begins % {chars} AS position",
         "begins - opens AS start",

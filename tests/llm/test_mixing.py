@@ -1,5 +1,6 @@
 """The fairness of the schedule, and that its pieces make up whole blocks and documents."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.errors import InputError
-from starsift.llm import mixing
+from starsift.llm import mixing, pfair
 
 
 def documents(spark, counts: dict):
@@ -27,21 +28,59 @@ def largest_lag(order: list, shares: dict) -> Fraction:
     return worst
 
 
+def one_slot_at_a_time(shares: list[int], slots: int) -> list[int]:
+    """Earliest deadline first, straight from its definition."""
+    weights, served, order = [Fraction(share, sum(shares)) for share in shares], Counter(), []
+    for slot in range(slots):
+        released = [source for source, weight in enumerate(weights) if math.floor(served[source] / weight) <= slot]
+        order.append(min(released, key=lambda source: math.ceil((served[source] + 1) / weights[source])))
+        served[order[-1]] += 1
+    return order
+
+
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.lists(st.sampled_from([1, 1, 2, 3, 7, 40]), min_size=1, max_size=9))
 def test_no_source_is_ever_a_whole_block_off(shares):
-    order = [source for source, _ in mixing.earliest_deadline_first(shares)]
-    assert largest_lag(order, dict(enumerate(shares))) < 1
+    blocks = pfair.Shares(shares).earliest_deadline_first(range(sum(shares)), [0] * len(shares))
+    assert largest_lag([block.owner for block in blocks], dict(enumerate(shares))) < 1
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.integers(1, 12) | st.integers(1, 400), min_size=1, max_size=9), st.integers(0, 150))
+def test_the_schedule_can_be_taken_up_at_any_slot(shares, start):
+    fair = pfair.Shares(shares)
+    blocks = fair.earliest_deadline_first(range(start, 200), [room for _, room in fair.rooms(range(start))])
+    assert [block.owner for block in blocks] == one_slot_at_a_time(shares, 200)[start:]
+
+
+@pytest.mark.parametrize("shares", [[1], [1, 1, 2, 3, 5, 97, 211, 211], [3**50, 2**80, 10**22, 1]])
+def test_segments_join_up_to_the_sequential_schedule(spark, monkeypatch, shares):
+    monkeypatch.setattr(pfair, "SEGMENT_SLOTS", 11)
+    monkeypatch.setattr(pfair, "SLOTS_PER_SOURCE", 1)
+    rows = sorted(pfair.schedule(spark, pfair.Shares(shares), 1_200).collect())
+    assert [(row.slot, row.owner) for row in rows] == list(enumerate(one_slot_at_a_time(shares, 1_200)))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_irrational_weights_hold_after_ten_billion_slots():
+    fair, start = pfair.Shares(mixing.whole_shares({"a": 2**0.5, "b": 1, "c": math.pi / 1_000}).values()), 10**10
+    rooms = [room for _, room in fair.rooms(range(start - 1_000, start))]
+    slots = range(start, start + 3_000)
+    for slot, block in zip(slots, fair.earliest_deadline_first(slots, rooms)):
+        weight = Fraction(fair.shares[block.owner], fair.total)
+        assert abs(block.number - weight * slot) < 1 and abs(block.number + 1 - weight * (slot + 1)) < 1
 
 
-def test_weights_become_exact_shares_where_they_can():
+def test_weights_become_exact_shares():
     assert mixing.whole_shares({"a": 0.5, "b": 0.3, None: 0.2, "c": 0}) == {"a": 5, "b": 3, None: 2}
-    assert mixing.whole_shares({"a": 2**0.5, "b": 1}) == {"a": 117_157, "b": 82_843}
+    assert mixing.whole_shares({"a": 1e-12, "b": 1}) == {"a": 1, "b": 10**12}
     with pytest.raises(InputError):
         mixing.whole_shares({"a": -1})
 
 
-def test_the_mix_is_fair_and_its_blocks_are_full(spark, set_conf):
+@pytest.mark.parametrize("epochs_per_task", [2, mixing.EPOCHS_PER_TASK])
+def test_the_mix_is_fair_and_its_blocks_are_full(spark, set_conf, monkeypatch, epochs_per_task):
+    monkeypatch.setattr(mixing, "EPOCHS_PER_TASK", epochs_per_task)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     docs = documents(spark, {"web": 400, "books": 12, None: 40, "unwanted": 5})
     shares = {"web": 5, "books": 3, None: 2}
