@@ -8,6 +8,10 @@
 A large bucket is cut into blocks, and its leader joins every one. Members that prove to be connected with the leader
 need no comparison with each other. Only the rest, the strays, then meet all blocks. A huge group of near copies thus
 costs work in proportion to its size, and yet no link within a bucket is lost.
+
+Boilerplate fills buckets with texts that are all strays. Where it is cheaper than letting them meet, their members are
+regrouped by their rarest shingles, of which near duplicates must share one (prefix filtering; Chaudhuri, Ganti and
+Kaushik, 2006). Texts that have only the boilerplate in common then meet nobody, and again no link is lost.
 """
 
 import itertools
@@ -17,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import corpus, prob_minhash
@@ -25,11 +29,17 @@ from starsift.llm.components import least_connected
 from starsift.llm.prob_minhash import Bag, Shingles
 from starsift.llm.staging import stage
 from starsift.llm.words import slices
+from starsift.operators.joins import lookup_join
 
 # A block holds this much text on average. Short texts count as _LEAST_BYTES, which also bounds its number of members.
 BLOCK_BYTES = 2 << 20
 _LEAST_BYTES = 4096
 
+# Regrouping is considered for buckets with more blocks of strays than this.
+STRAY_BLOCKS = 4
+
+_OWN_BLOCK = "pmod(xxhash64(doc_id), blocks)"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -95,9 +105,8 @@ def _verify(tiles: DataFrame, matching: Matching) -> DataFrame:
     return ordered.mapInArrow(run, "bucket long, doc_id long, root long")
 
 
-def _bucket_members(representatives: DataFrame) -> DataFrame:
+def _bucket_members(entries: DataFrame) -> DataFrame:
     """Each ``doc_id`` in each ``bucket`` that it shares, with the bucket's ``leader`` and its number of ``blocks``."""
-    entries = representatives.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.sum("bytes").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("membership")
     )
@@ -112,29 +121,85 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     return stage(members.join(leaders.hint("merge"), "bucket", "left"))
 
 
-def _links(docs: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
-    """Verified links that connect all members of a bucket which any chain of similar members connects."""
-    candidates = stage(corpus.attach(docs, members.select("doc_id").distinct()))
+def _list_shingles(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 1 << 18):
+        shingles = Shingles.of(batch["text"], matching.shingle_words)
+        owners = np.repeat(np.arange(len(batch)), np.diff(shingles.first))
+        shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
+        labels = {name: batch[name].take(owners) for name in ("doc_id", "bytes")}
+        yield pa.record_batch(labels | {"bucket": shingles.elements.view(np.int64), "share": shares})
 
-    def verify(places: DataFrame) -> DataFrame:
-        return _verify(candidates.join(places.hint("shuffle_hash"), "doc_id"), matching)
 
-    own_block = "pmod(xxhash64(doc_id), blocks)"
-    blocks = f"explode(if(doc_id = leader, sequence(0, blocks - 1), array({own_block}))) AS tile"
-    within = stage(verify(members.selectExpr("doc_id", "bucket", blocks, "doc_id <=> leader AS leads")))
+def _rarest_shingles(docs: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``doc_id`` with a ``bucket`` for each shingle that could be the rarest it shares with a near duplicate.
+
+    The similarity never exceeds the share that common shingles have of either text's weight. So the rarest of them,
+    together with all that are more frequent, holds at least the threshold's share in both texts.
+    """
+    schema = "doc_id long, bytes int, bucket long, share double"
+    entries = stage(docs.mapInArrow(partial(_list_shingles, matching), schema))
+    recurring = stage(entries.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"))
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
+    ranked = lookup_join(entries, recurring, "bucket").withColumn("held", F.sum("share").over(frequent_first))
+    return stage(ranked.where(F.col("held") >= matching.threshold - 1e-6).select("doc_id", "bytes", "bucket"))
 
-    large = members.where("blocks > 1")
-    strays = stage(large.join(within.hint("merge"), ["bucket", "doc_id"]).where("root != leader"))
-    if strays.count() == 0:
-        return within.select("doc_id", "root")
-    grids = stage(strays.groupBy("bucket").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("rows"))).hint("merge")
-    along_row = "transform(sequence(0, blocks - 1), block -> pmod(xxhash64(doc_id), rows) * blocks + block)"
-    along_column = f"transform(sequence(0, rows - 1), row -> row * blocks + {own_block})"
-    across = [
-        side.join(grids, "bucket").selectExpr("doc_id", "bucket", f"explode({tiles}) AS tile", "false AS leads")
-        for side, tiles in ((strays, along_row), (large, along_column))
-    ]
-    return within.union(verify(DataFrame.union(*across))).select("doc_id", "root")
+
+def _verify_places(texts: DataFrame, places: DataFrame, matching: Matching) -> DataFrame:
+    return _verify(texts.join(places.hint("shuffle_hash"), "doc_id"), matching)
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Buckets whose blocks have been verified ``within`` themselves. ``grids`` has the ``rows`` of strays of each."""
+
+    members: DataFrame
+    within: DataFrame
+    strays: DataFrame
+    grids: DataFrame
+
+    @classmethod
+    def verified(cls, texts: DataFrame, members: DataFrame, matching: Matching) -> "_Blocks":
+        tiles = f"explode(if(doc_id = leader, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS tile"
+        places = members.selectExpr("doc_id", "bucket", tiles, "doc_id <=> leader AS leads")
+        within = stage(_verify_places(texts, places, matching))
+        large = members.where("blocks > 1")
+        strays = stage(large.join(within.hint("merge"), ["bucket", "doc_id"]).where("root != leader"))
+        grids = stage(strays.groupBy("bucket").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("rows")))
+        return cls(large, within.select("doc_id", "root"), strays, grids)
+
+    def places_across(self, grids: DataFrame) -> DataFrame:
+        """The tiles in which the strays of some buckets meet all their blocks."""
+        along_row = "transform(sequence(0, blocks - 1), block -> pmod(xxhash64(doc_id), rows) * blocks + block)"
+        along_column = f"transform(sequence(0, rows - 1), row -> row * blocks + {_OWN_BLOCK})"
+        sides = [
+            side.join(grids.hint("merge"), "bucket").selectExpr("doc_id", "bucket", f"explode({tiles}) AS tile")
+            for side, tiles in ((self.strays, along_row), (self.members, along_column))
+        ]
+        return DataFrame.union(*sides).withColumn("leads", F.lit(False))
+
+
+def _regrouped(texts: DataFrame, blocks: _Blocks, matching: Matching) -> DataFrame | None:
+    """New buckets for the members of those with many strays, or None if they would take more text to verify."""
+    crowded = blocks.members.join(blocks.grids.where(F.col("rows") > STRAY_BLOCKS).hint("merge"), "bucket")
+    crowd = stage(crowded.groupBy("doc_id", "bytes").agg(F.sum(2 * F.col("rows") * F.col("bytes")).alias("load")))
+    members = _bucket_members(_rarest_shingles(corpus.attach(texts, crowd.drop("load")), matching))
+    cheaper = (members.agg(F.sum("bytes")).first()[0] or 0) < crowd.agg(F.sum("load")).first()[0]
+    return members if cheaper else None
+
+
+def _links(docs: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
+    """Verified links that connect all members of a bucket which any chain of similar members connects."""
+    texts = stage(corpus.attach(docs, members.select("doc_id").distinct()))
+    blocks = _Blocks.verified(texts, members, matching)
+    most_rows = blocks.grids.agg(F.max("rows")).first()[0]
+    if most_rows is None:
+        return blocks.within
+    links, places = blocks.within, blocks.places_across(blocks.grids)
+    if most_rows > STRAY_BLOCKS and (regrouped := _regrouped(texts, blocks, matching)) is not None:
+        finer = _Blocks.verified(texts, regrouped, matching)
+        places = blocks.places_across(blocks.grids.where(F.col("rows") <= STRAY_BLOCKS))
+        links, places = links.union(finer.within), places.union(finer.places_across(finer.grids))
+    return links.union(_verify_places(texts, places, matching).select("doc_id", "root"))
 
 
 def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -154,5 +219,6 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     firsts = stage(signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
     signed = stage(signed.join(firsts.hint("merge"), "digest").drop("digest"))
 
-    roots = least_connected(_links(docs, _bucket_members(signed.where("doc_id = node")), matching))
+    entries = signed.where("doc_id = node").select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
+    roots = least_connected(_links(docs, _bucket_members(entries), matching))
     return signed.join(roots.hint("merge"), "node", "left").selectExpr("doc_id", "coalesce(root, node) AS class_id")

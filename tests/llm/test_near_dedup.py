@@ -102,6 +102,25 @@ def test_cutting_buckets_into_blocks_loses_no_link(spark, monkeypatch):
     assert classes(spark, texts) == expected and 10 < len(set(expected.values())) < 40
 
 
+def test_texts_that_share_only_boilerplate_are_regrouped_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4 * 4096)
+    regroup, regrouped = near_dedup._regrouped, []
+
+    def watched(*arguments):
+        regrouped.append(regroup(*arguments))
+        return regrouped[-1]
+
+    monkeypatch.setattr(near_dedup, "_regrouped", watched)
+    rng = random.Random(5)
+    boilerplate = corpora.prose(rng, 100)
+    texts = {number: f"{boilerplate} own{number} {corpora.prose(rng, 30)}" for number in range(90)}
+    texts |= {100 + number: corpora.edited(rng, texts[number], 1) for number in range(10)}
+    texts |= {200 + number: f"{boilerplate} {corpora.prose(rng, 3 * number)}" for number in range(1, 9)}
+    expected = brute_force(texts)
+    assert classes(spark, texts) == expected and 85 < len(set(expected.values())) < 100
+    assert {row.doc_id for row in regrouped[0].collect()}.isdisjoint(range(10, 90))
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(4)
     shuffled = rng.sample(range(100), 40)
