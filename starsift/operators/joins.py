@@ -1,20 +1,24 @@
 """Joins: balanced when one key holds a large share of the rows, null-safe, or onto a fixed list of keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 2_000
+HOT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *lengths]))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows of flat columns are small enough to copy to every executor. They are measured, not estimated."""
-    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *lengths])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -27,19 +31,28 @@ def key_set(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else never_broadcast(keys.distinct())
 
 
+def _hot_hashes(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The ``hot_hash`` of the commonest keys: at most ``HOT_KEYS``, whose lookup rows take at most ``HOT_BYTES``."""
+    hashed = F.xxhash64(key).alias("hot_hash")
+    commonest = facts.groupBy(hashed).count().orderBy(F.desc("count"), "hot_hash").limit(HOT_KEYS)
+    sizes = lookup.select(hashed, _row_bytes(lookup).alias("bytes")).where(F.col("bytes") <= HOT_BYTES)
+    bytes_so_far = F.expr("sum(bytes) OVER (ORDER BY count DESC, hot_hash)")
+    measured = sizes.join(F.broadcast(commonest), "hot_hash").withColumn("fits", bytes_so_far <= HOT_BYTES)
+    return materialize(measured.where("fits").select("hot_hash"))
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join skewed ``facts`` to a materialised ``lookup`` with one row per non-null key.
 
-    A small lookup is broadcast. Of a large one, only the rows for the ``HOT_KEYS`` commonest keys are, and the other
-    facts are shuffled: none of their keys can hold more than one in ``HOT_KEYS`` rows. ``how`` is an inner or a left
-    join type.
+    A small lookup is broadcast. Of a large one, only the rows for the commonest keys are, as many as are measured to
+    fit, and the other facts are shuffled. ``how`` is an inner or a left join type.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(commonest.select(key)))
-    hot = facts.join(hot_keys, key, "left_semi").join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key, how)
-    return hot.unionByName(facts.join(hot_keys, key, "left_anti").join(never_broadcast(lookup), key, how))
+    hashes, is_hot = F.broadcast(_hot_hashes(facts, lookup, key)), F.xxhash64(key) == F.col("hot_hash")
+    hot_facts, hot_rows = (side.join(hashes, is_hot, "left_semi") for side in (facts, lookup))
+    others = facts.join(hashes, is_hot, "left_anti").join(never_broadcast(lookup), key, how)
+    return hot_facts.join(F.broadcast(hot_rows), key, how).unionByName(others)
 
 
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:

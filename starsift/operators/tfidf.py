@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
@@ -21,14 +21,25 @@ MIN_REVIEWS_PER_TERM = 2
 MAX_SHARED_TERMS = 500_000
 
 
+def _may_be_among_commonest(totals: DataFrame, limit: int) -> Column:
+    """True for the ``limit`` commonest terms, and for those that are less than a tenth rarer than the last of them.
+
+    A top-k alone would send k terms from every partition to one task. This cut needs a histogram of at most 512 rows.
+    """
+    grade = F.floor(8 * F.log2("occurrences"))
+    histogram = totals.groupBy(grade.alias("grade")).count()
+    ranked = histogram.selectExpr("grade", "sum(count) OVER (ORDER BY grade DESC) - count AS commoner")
+    return grade >= ranked.where(F.col("commoner") < limit).agg(F.min("grade")).scalar()
+
+
 def vocabulary_table(
     reviews: DataFrame, text: str, stop_words: Iterable[str], max_terms: int = VOCABULARY_TERMS
 ) -> DataFrame:
     """The most frequent terms among those in at least two reviews, numbered alphabetically, with their smoothed idf."""
     is_term = F.col("term") != ALL_DOCUMENTS
+    totals = term_totals(reviews, text, stop_words).where(f"review_count >= {MIN_REVIEWS_PER_TERM}")
     kept = (
-        term_totals(reviews, text, stop_words)
-        .where(f"review_count >= {MIN_REVIEWS_PER_TERM}")
+        totals.where(~is_term | _may_be_among_commonest(totals, max_terms + 1))
         .orderBy(is_term, F.desc("occurrences"), "term")
         .limit(max_terms + 1)
         .selectExpr("*", "max(review_count) OVER () AS documents")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import joins, ranking, scoring, upserts
+from starsift.operators import joins, ranking, scoring, tfidf, upserts
 from starsift.plans import analytics, exports, modelling, predictions, profiles, reports, text
 from starsift.sources import store as store_module
 from starsift.sources import tables
@@ -177,3 +177,29 @@ def test_a_join_too_large_to_broadcast_is_complete_and_spreads_its_hot_key(spark
     joined = joins.lookup_join(facts, lookup, "key", how)
     assert sorted(joined.collect()) == sorted(facts.join(lookup, "key", how).collect())
     assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_hot_rows_are_broadcast_only_as_far_as_their_bytes_fit(spark, set_conf, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_BYTES", 1_500)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = skewed(spark, 9_000).repartition(8)
+    lookup = spark.range(1_000).selectExpr("id AS key", "repeat('x', 1000) AS value")
+
+    joined = joins.lookup_join(facts, lookup, "key").select("key", F.spark_partition_id()).collect()
+    assert len(joined) == 9_000
+    assert sorted(key for key, _ in set(joined)) == [0] * 8 + list(range(1, 1_000))
+
+
+def test_cutting_the_vocabulary_by_a_histogram_reads_the_texts_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    texts = spark.range(80).selectExpr("repeat(concat('w', id DIV 2, ' '), 100 + int(id DIV 2) * 9) AS text")
+    vocabulary = tfidf.vocabulary_table(texts.mapInArrow(counted, texts.schema), "text", [], max_terms=3)
+    assert sorted(row.term for row in vocabulary.collect()) == ["w38", "w39", "w39 w39"]
+    assert reads.value == 80
