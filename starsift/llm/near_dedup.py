@@ -1,7 +1,8 @@
 """Classes of near duplicates, by ProbMinHash signatures, banding and exact verification.
 
 1. Documents with the same weighted shingles are copies; the first stands for all of them from then on.
-2. Representatives that agree in a band of their signatures share a bucket. Buckets with the same members count once.
+2. Representatives that agree in a band of their signatures share a bucket. Buckets with the same members count once,
+   and those with much the same are united, so that a near copy does not travel once for every band.
 3. A task verifies a block of a bucket at a time, and reports only links that join two classes, never all pairs.
 4. The classes are the connected components of the links.
 
@@ -111,14 +112,28 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.sum("bytes").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("membership")
     )
     distinct = sizes.where("size > 1").groupBy("size", "load", "membership").agg(F.min("bucket").alias("bucket"))
-    buckets = stage(distinct.select("bucket", "size", F.ceil(F.col("load") / BLOCK_BYTES).alias("blocks")))
-    members = stage(entries.join(buckets.hint("merge"), "bucket"))
+    members = stage(entries.join(stage(distinct.drop("membership")).hint("merge"), "bucket"))
 
     # The member that meets most others over all its bands is likely to be similar to most, and so leaves few strays.
     reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach")).hint("merge")
     leader = F.max_by("doc_id", F.struct("reach", "doc_id")).alias("leader")
-    leaders = stage(members.where("blocks > 1").join(reach, "doc_id").groupBy("bucket").agg(leader))
-    return stage(members.join(leaders.hint("merge"), "bucket", "left"))
+    leaders = stage(members.join(reach, "doc_id").groupBy("bucket").agg(leader))
+    united = _united(stage(members.join(leaders.hint("merge"), "bucket")))
+    return stage(united.withColumn("blocks", F.ceil(F.col("load") / BLOCK_BYTES)).drop("load"))
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """Make one bucket of all that have the same leader, if it fits into a block or has no more pairs than they have."""
+    followers = members.groupBy("leader", "doc_id", "bytes").agg(
+        F.min("bucket").alias("first"), F.sum(F.col("load").cast("double") * F.col("bytes")).alias("pairs")
+    )
+    followers = stage(followers)
+    unions = followers.groupBy("leader").agg(
+        F.min("first").alias("bucket"), F.sum("bytes").alias("load"), F.sqrt(F.sum("pairs")).alias("affordable")
+    )
+    unions = stage(unions.where(f"load <= greatest(affordable, {BLOCK_BYTES})")).hint("merge")
+    together, apart = followers.join(unions, "leader"), members.join(unions, "leader", "left_anti")
+    return DataFrame.union(*[side.select("bucket", "doc_id", "bytes", "leader", "load") for side in (together, apart)])
 
 
 def _list_shingles(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +175,7 @@ class _Blocks:
     @classmethod
     def verified(cls, texts: DataFrame, members: DataFrame, matching: Matching) -> "_Blocks":
         tiles = f"explode(if(doc_id = leader, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS tile"
-        places = members.selectExpr("doc_id", "bucket", tiles, "doc_id <=> leader AS leads")
+        places = members.selectExpr("doc_id", "bucket", tiles, "doc_id = leader AS leads")
         within = stage(_verify_places(texts, places, matching))
         large = members.where("blocks > 1")
         strays = stage(large.join(within.hint("merge"), ["bucket", "doc_id"]).where("root != leader"))

@@ -102,6 +102,32 @@ def test_cutting_buckets_into_blocks_loses_no_link(spark, monkeypatch):
     assert classes(spark, texts) == expected and 10 < len(set(expected.values())) < 40
 
 
+def test_a_large_group_of_near_copies_does_not_travel_once_per_band(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 50 * 4096)
+    verify, sent = near_dedup._verify_places, []
+
+    def watched(texts, places, matching):
+        sent.append(places.count())
+        return verify(texts, places, matching)
+
+    monkeypatch.setattr(near_dedup, "_verify_places", watched)
+    rng = random.Random(6)
+    original = corpora.prose(rng, 400)
+    texts = {number: corpora.edited(rng, original, 2) for number in range(400)}
+    assert classes(spark, texts) == dict.fromkeys(texts, 0)
+    assert sum(sent) < 5 * len(texts)
+
+
+def test_buckets_that_have_little_but_their_leader_in_common_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4)
+    buckets = {1: [0, *range(10, 20)], 2: [0, *range(20, 30)], 3: range(40, 50), 4: range(41, 51)}
+    entries = [(doc_id, 1, bucket) for bucket, doc_ids in buckets.items() for doc_id in doc_ids]
+    members = near_dedup._bucket_members(spark.createDataFrame(entries, "doc_id long, bytes int, bucket long"))
+    assert sorted(members.select("bucket", "doc_id", "blocks").collect()) == [
+        (bucket, doc_id, 3) for bucket in (1, 2, 3) for doc_id in (buckets | {3: range(40, 51)})[bucket]
+    ]
+
+
 def test_texts_that_share_only_boilerplate_are_regrouped_and_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4 * 4096)
     regroup, regrouped = near_dedup._regrouped, []
