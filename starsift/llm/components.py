@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.staging import stage
+from starsift.llm.staging import stage, summary_by
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has a second link, to a smaller or a greater one."""
+    ends = edges.selectExpr("posexplode(array(node, root)) AS (side, id)")
+    return ends.groupBy("id").agg(F.expr("min(side) = 0 AND count(*) > 1 AS forks")).where("forks").count() == 0
 
 
 def least_connected(links: DataFrame) -> DataFrame:
@@ -11,17 +17,14 @@ def least_connected(links: DataFrame) -> DataFrame:
 
     Roots have no row. In every step a node hands its other smaller neighbours over to its least one, and itself moves
     on to that one's least neighbour, so chains halve. A node with very many links is reduced before the shuffle where
-    it is grouped, and both joins read written tables, whose hot keys adaptive execution can split.
+    it is grouped, and adaptive execution can split it in both joins.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node > root")
-    while True:
-        edges = stage(edges.distinct())
-        parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("links")))
+    while not _are_stars(edges := stage(edges.distinct())):
+        parents = summary_by(edges, "node", F.min("root").alias("parent"))
         above = parents.selectExpr("node AS parent", "parent AS grandparent")
-        parents = stage(parents.join(above.hint("merge"), "parent", "left"))
-        if parents.where("links > 1 OR grandparent IS NOT NULL").count() == 0:
-            return edges
-        forks = parents.where("links > 1").hint("merge")
-        handed_over = edges.join(forks, "node").where("root > parent").selectExpr("root AS node", "parent AS root")
-        edges = handed_over.union(parents.selectExpr("node", "coalesce(grandparent, parent) AS root"))
+        handed_over = edges.join(parents, "node").where("root > parent").selectExpr("root AS node", "parent AS root")
+        moved_on = parents.join(above, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS root")
+        edges = handed_over.union(moved_on)
+    return edges

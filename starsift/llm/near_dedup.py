@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starsift.llm import corpus, prob_minhash
 from starsift.llm.components import least_connected
 from starsift.llm.prob_minhash import Bag, Shingles
-from starsift.llm.staging import stage
+from starsift.llm.staging import stage, summary_by
 from starsift.llm.words import slices
 from starsift.operators.joins import lookup_join
 
@@ -112,28 +112,23 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.sum("bytes").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("membership")
     )
     distinct = sizes.where("size > 1").groupBy("size", "load", "membership").agg(F.min("bucket").alias("bucket"))
-    members = stage(entries.join(stage(distinct.drop("membership")).hint("merge"), "bucket"))
+    members = stage(entries.join(distinct.drop("membership").hint("merge"), "bucket"))
 
     # The member that meets most others over all its bands is likely to be similar to most, and so leaves few strays.
     reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach")).hint("merge")
     leader = F.max_by("doc_id", F.struct("reach", "doc_id")).alias("leader")
-    leaders = stage(members.join(reach, "doc_id").groupBy("bucket").agg(leader))
-    united = _united(stage(members.join(leaders.hint("merge"), "bucket")))
+    united = _united(members.join(summary_by(members.join(reach, "doc_id"), "bucket", leader), "bucket"))
     return stage(united.withColumn("blocks", F.ceil(F.col("load") / BLOCK_BYTES)).drop("load"))
 
 
 def _united(members: DataFrame) -> DataFrame:
     """Make one bucket of all that have the same leader, if it fits into a block or has no more pairs than they have."""
-    followers = members.groupBy("leader", "doc_id", "bytes").agg(
-        F.min("bucket").alias("first"), F.sum(F.col("load").cast("double") * F.col("bytes")).alias("pairs")
-    )
-    followers = stage(followers)
-    unions = followers.groupBy("leader").agg(
-        F.min("first").alias("bucket"), F.sum("bytes").alias("load"), F.sqrt(F.sum("pairs")).alias("affordable")
-    )
-    unions = stage(unions.where(f"load <= greatest(affordable, {BLOCK_BYTES})")).hint("merge")
-    together, apart = followers.join(unions, "leader"), members.join(unions, "leader", "left_anti")
-    return DataFrame.union(*[side.select("bucket", "doc_id", "bytes", "leader", "load") for side in (together, apart)])
+    followers = members.groupBy("leader", "doc_id", "bytes").agg(F.expr("collect_list(struct(bucket, load)) AS own"))
+    union = F.expr("struct(min(array_min(own.bucket)) AS bucket, sum(bytes) AS load) AS joint")
+    affordable = F.expr("sqrt(sum(bytes * aggregate(own.load, 0D, (total, load) -> total + load))) AS affordable")
+    buckets = f"inline(if(joint.load <= greatest(affordable, {BLOCK_BYTES}), array(joint), own))"
+    unions = summary_by(followers, "leader", union, affordable)
+    return followers.join(unions, "leader", "left").selectExpr("doc_id", "bytes", "leader", buckets)
 
 
 def _list_shingles(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,9 +226,10 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     sized = docs.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
     schema = "doc_id long, bytes int, digest binary, buckets array<long>"
     signed = stage(sized.mapInArrow(partial(_sign, matching), schema))
-    firsts = stage(signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    signed = stage(signed.join(firsts.hint("merge"), "digest").drop("digest"))
+    copies = signed.groupBy("digest")
+    firsts = copies.agg(F.min(F.struct("doc_id", "bytes", "buckets")).alias("first"))
+    entries = firsts.select("first.doc_id", "first.bytes", F.explode("first.buckets").alias("bucket"))
 
-    entries = signed.where("doc_id = node").select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
     roots = least_connected(_links(docs, _bucket_members(entries), matching))
-    return signed.join(roots.hint("merge"), "node", "left").selectExpr("doc_id", "coalesce(root, node) AS class_id")
+    classes = copies.agg(F.min("doc_id").alias("node")).join(roots.hint("merge"), "node", "left")
+    return signed.join(classes.hint("merge"), "digest").selectExpr("doc_id", "coalesce(root, node) AS class_id")

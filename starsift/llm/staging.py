@@ -2,7 +2,8 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.workspace import new_run_folder, switched_on
 
@@ -21,6 +22,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per ``key``, to be joined back to rows among which a key may be hot.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. Passing the key through an
+    aggregate makes it shuffle the summary once more, which costs far less than staging it.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.min(key).alias(key), *aggregates).drop("_group").hint("merge")
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """Into how many parts to cut work so that none exceeds ``per_task`` and every core has one."""
     return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))

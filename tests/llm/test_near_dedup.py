@@ -8,10 +8,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import near_dedup, prob_minhash
 from starsift.llm.components import least_connected
 from starsift.llm.prob_minhash import Shingles
+from starsift.llm.staging import summary_by
 from tests.llm import corpora
 
 
@@ -154,3 +156,12 @@ def test_components_of_chains_and_stars(spark):
     expected = roots_of({node for link in links for node in link}, links)
     found = least_connected(spark.createDataFrame([*links, (7, 7), links[0]], "a long, b long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_a_hot_key_is_split_where_its_summary_is_joined_back(spark, set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = spark.range(0, 50_000, 1, 8).selectExpr("id", "if(id % 100 = 0, id, 1) AS key")
+    joined = rows.join(summary_by(rows, "key", F.count("*").alias("size")), "key")
+    assert Counter(row.size for row in joined.collect()) == {1: 500, 49_500: 49_500}
+    assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
