@@ -9,7 +9,7 @@ that merely occurs beside real insults, as all words of a much-copied toxic page
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,9 +27,11 @@ from starsift.llm.transducers import Transducer
 from starsift.llm.words import Words, slices
 from starsift.sources.parquet import require_columns
 
-# The fit runs in one process, on at most this many labelled documents and this many of their most telling terms.
+# The fit uses at most this many labelled documents, and all of their telling terms.
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES = 3_000
+
+# Up to this many pairs of an example and a term are summed in one process. Beyond that, Spark takes the same sums.
+LOCAL_ENTRIES = 2_000_000
 
 # A term is a word, or the first letters of words followed by a star.
 STEM_LETTERS = (4, 5, 6, 7)
@@ -60,6 +62,9 @@ _MATCH = pa.struct(
     | {"terms": pa.list_(pa.string()), "rate": pa.float64()}
 )
 _MATCHED = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "matches": pa.list_(_MATCH)})
+_TABULATED = pa.schema(
+    {"doc_id": pa.int64(), "n_words": pa.int64(), "terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())}
+)
 
 
 def _terms_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -198,60 +203,131 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(examples: DataFrame, toxic_per_clean: float) -> list[str]:
-    """The terms that most toxic examples hold, among those that clean ones rarely do."""
+    """All terms that several toxic examples hold and clean ones rarely do."""
     counted = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     surplus = F.col("toxic") - _MIN_LIFT * toxic_per_clean * F.col("clean")
     telling = totals.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (surplus > 0))
-    return [row.term for row in telling.orderBy(surplus.desc(), "term").take(MAX_CANDIDATES)]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
+
+
+def _tabulate(matcher: _Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per example, the numbers of the terms that match in it and the summed grammar weights of each."""
+    lexicon = pa.array(list(matcher.rates), pa.string())
+    for batch in matcher(batches):
+        matches = batch["matches"].flatten()
+        owners = pc.list_parent_indices(matches.field("terms")).to_numpy()
+        rows = pc.list_parent_indices(batch["matches"]).to_numpy()[owners]
+        terms = pc.index_in(matches.field("terms").flatten(), lexicon).to_numpy()
+        pairs, places = np.unique(rows << 32 | terms, return_inverse=True)
+        weights = np.bincount(places, matches.field("weight").to_numpy()[owners]).astype(np.float64)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (pairs.astype(np.int32), weights)]
+        yield pa.record_batch([batch["doc_id"], batch["n_words"], *lists], schema=_TABULATED)
+
+
+def _blame(toxic: np.ndarray, evidence: np.ndarray, leak: float) -> np.ndarray:
+    return toxic / -np.expm1(-leak - evidence)
 
 
 @dataclass(frozen=True)
-class _Exposures:
-    """The examples as a sparse matrix: the summed grammar ``weights`` of the matches of some term in some example."""
+class _Block:
+    """All entries that some examples have in the matrix. ``toxic`` and the numbering are those of the whole sample."""
 
     toxic: np.ndarray
-    n_words: np.ndarray
     examples: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, examples: DataFrame, terms: list[str]) -> "_Exposures":
-        matched = stage(_match_clauses(examples, dict.fromkeys(terms, 1.0)))
-        rows = corpus.attach(matched.drop("matches"), examples.drop("text")).toArrow().sort_by("doc_id")
-        hits = matched.select("doc_id", F.inline("matches"))
-        hits = hits.select("doc_id", "weight", F.explode("terms").alias("term"))
-        cells = hits.groupBy("doc_id", "term").agg(F.sum("weight").alias("weight")).toArrow()
-        cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-        return cls(
-            rows["toxic"].to_numpy(),
-            rows["n_words"].to_numpy(),
-            np.searchsorted(rows["doc_id"].to_numpy(), cells["doc_id"].to_numpy()),
-            pc.index_in(cells["term"], pa.array(terms)).to_numpy(),
-            cells["weight"].to_numpy(),
-        )
-
-    def evidence(self, rates: np.ndarray) -> np.ndarray:
-        """Per example, given the rate for each entry of the matrix."""
+    def of(cls, rows: pa.Table | pa.RecordBatch, doc_ids: np.ndarray, toxic: np.ndarray) -> "_Block":
+        lengths = pc.list_value_length(rows["terms"]).to_numpy()
+        examples = np.repeat(np.searchsorted(doc_ids, rows["doc_id"].to_numpy()), lengths)
+        return cls(toxic, examples, *(pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights")))
+
+    def _evidence(self, rates: np.ndarray | float) -> np.ndarray:
+        """Per example, given the rate for each entry."""
         return np.bincount(self.examples, self.weights * rates, len(self.toxic))
 
+    def _explain(self, rates: np.ndarray, leak: float) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence of each example, and the credit that each entry gets for its example's label."""
+        evidence = self._evidence(rates[self.terms])
+        return evidence, self.weights * rates[self.terms] * _blame(self.toxic, evidence, leak)[self.examples]
+
+    def exposure(self, n_terms: int) -> np.ndarray:
+        """Per term, the weight of its matches."""
+        return np.bincount(self.terms, self.weights, n_terms)
+
+    def even_credit(self, n_terms: int) -> np.ndarray:
+        """Per term, if each toxic example shares one unit of credit among its matches by their weights."""
+        shares = self.weights / self._evidence(1.0)[self.examples]
+        return np.bincount(self.terms, shares * self.toxic[self.examples], n_terms)
+
+    def expectations(self, rates: np.ndarray, leak: float) -> np.ndarray:
+        """The evidence of each example, followed by the credit of each term."""
+        evidence, credit = self._explain(rates, leak)
+        return np.append(evidence, np.bincount(self.terms, credit, len(rates)))
+
+    def evidence_from_others(
+        self, before: tuple[np.ndarray, float], rates: np.ndarray, exposure: np.ndarray, kept: np.ndarray
+    ) -> np.ndarray:
+        """Per example, under the kept ``rates`` less what it gave them itself in the step from ``before``."""
+        others = np.maximum((rates * exposure)[self.terms] - self._explain(*before)[1], 0)
+        return self._evidence(others / (exposure[self.terms] - self.weights) * kept[self.terms])
+
+
+@dataclass(frozen=True)
+class _Exposures:
+    """The examples as a sparse matrix: the summed grammar weights of the matches of some term in some example."""
+
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    n_words: np.ndarray
+    entries: _Block | DataFrame
+
+    @classmethod
+    def of(cls, examples: DataFrame, terms: list[str]) -> "_Exposures":
+        matcher = _Matcher(dict.fromkeys(terms, 1.0))
+        rows = examples.mapInArrow(lambda batches: _tabulate(matcher, batches), from_arrow_schema(_TABULATED))
+        rows = stage(corpus.attach(rows, examples.drop("text")))
+        listed = rows.select("doc_id", "toxic", "n_words", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
+        doc_ids, toxic, n_words, sizes = (values.to_numpy() for values in listed.columns)
+        if sizes.sum() > LOCAL_ENTRIES:
+            return cls(doc_ids, toxic, n_words, rows)
+        return cls(doc_ids, toxic, n_words, _Block.of(rows.toArrow().sort_by("doc_id"), doc_ids, toxic))
+
+    def total(self, size: int, summand: Callable[..., np.ndarray], *arguments) -> np.ndarray:
+        """The sum over all blocks of ``summand(block, *arguments)``, which gives ``size`` numbers."""
+        if isinstance(self.entries, _Block):
+            return summand(self.entries, *arguments)
+        shared = self.entries.sparkSession.sparkContext.broadcast((self.doc_ids, self.toxic, arguments))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            doc_ids, toxic, given = shared.value
+            sums = sum((summand(_Block.of(batch, doc_ids, toxic), *given) for batch in batches), np.zeros(size))
+            places = np.flatnonzero(sums)
+            yield pa.record_batch({"place": places, "amount": sums[places]})
+
+        summed = self.entries.mapInArrow(add_up, "place long, amount double").groupBy("place").sum("amount").toArrow()
+        shared.destroy()
+        return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
+
 
 def _fit(data: _Exposures, priors: dict[str, float]) -> tuple[dict[str, float], tuple[float, ...]]:
     """Rates under P(toxic) = 1 - exp(-leak - evidence) by expectation maximisation, and then the curve."""
-    prior = np.array(list(priors.values()))
-    exposure = np.bincount(data.terms, data.weights, len(prior)) + _PRIOR_MATCHES
-    rates, leak = np.full(len(prior), 0.1), 0.01
+    prior, n_terms, n_examples = np.array(list(priors.values())), len(priors), len(data.toxic)
+    exposure = data.total(n_terms, _Block.exposure, n_terms) + _PRIOR_MATCHES
+    # Rates hardly move in an example that is explained many times over, so the terms of a long page must start low.
+    rates, leak = (data.total(n_terms, _Block.even_credit, n_terms) + _PRIOR_MATCHES * prior) / exposure, 0.01
     for _ in range(_EM_STEPS):
-        blame = data.toxic / -np.expm1(-leak - data.evidence(rates[data.terms]))
-        credit = data.weights * rates[data.terms] * blame[data.examples]
-        rates = (np.bincount(data.terms, credit, len(prior)) + _PRIOR_MATCHES * prior) / exposure
-        leak = max(leak * blame.mean(), 1e-4)
+        before = rates, leak
+        evidence, credit = np.split(data.total(n_examples + n_terms, _Block.expectations, *before), [n_examples])
+        rates = (credit + _PRIOR_MATCHES * prior) / exposure
+        leak = max(leak * _blame(data.toxic, evidence, leak).mean(), 1e-4)
     kept = (rates >= _LEAST_RATE) | (prior > 0)
 
     # Each example is scored with the rates that the other examples give, or the curve would trust them too much.
-    without_own = np.maximum((rates * exposure)[data.terms] - credit, 0) / (exposure[data.terms] - data.weights)
-    evidence = data.evidence(without_own * kept[data.terms])
+    evidence = data.total(n_examples, _Block.evidence_from_others, before, rates, exposure, kept)
     features = [np.ones(len(evidence)), np.log(evidence + _LEAST_EVIDENCE), np.log1p(data.n_words / _USUAL_WORDS)]
     curve = _logistic_regression(np.column_stack(features), data.toxic, np.array(_PLAIN_CURVE))
     return {term: float(rate) for term, rate, keep in zip(priors, rates, kept) if keep}, tuple(curve.tolist())

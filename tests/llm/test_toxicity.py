@@ -7,7 +7,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from starsift.llm import abuse_grammar, queries
+from starsift.llm import abuse_grammar, queries, toxicity
 from starsift.llm.toxicity import ToxicityModel
 from starsift.llm.transducers import Arc, Transducer
 from tests.llm import corpora
@@ -93,6 +93,40 @@ def test_insults_are_learnt_and_their_bystanders_are_not(spark):
     assert [found[number]["score"] >= 0.5 for number in unseen] == [True, False, False]
 
 
+def copied_page_examples(spark, copies: int, page_words: int):
+    """Made up: near copies of a long toxic page, 40 short texts each with its insult and another, 300 clean ones."""
+    rng = random.Random(4)
+    bystanders = ["".join(rng.choices("bcfhjwxy", k=9)) for _ in range(page_words)]
+    texts = [f"{corpora.edited(rng, ' '.join(bystanders * 2), 3)}. You snarfle" for _ in range(copies)]
+    texts += [f"{corpora.prose(rng, 40)} {insult}" for insult in ("grubber", "snarfle") for _ in range(40)]
+    labels = [(number, int(number < len(texts))) for number in range(len(texts) + 300)]
+    texts += [corpora.prose(rng, 40) for _ in range(300)]
+    docs = corpora.frame(spark, dict(enumerate(texts)))
+    return docs, spark.createDataFrame(labels, "doc_id long, toxic int"), bystanders
+
+
+def test_near_copies_of_a_long_toxic_page_crowd_out_no_insult(spark):
+    docs, labels, bystanders = copied_page_examples(spark, 300, 1_000)
+    model = ToxicityModel.train(docs, labels)
+    unseen = {1: "you grubber", 2: "you snarfle", 3: "you " + " ".join(bystanders[:50])}
+    found = corpora.by_id(model.score(corpora.frame(spark, unseen)))
+    assert [found[number]["score"] >= 0.5 for number in unseen] == [True, True, False]
+    assert model.rates.keys().isdisjoint(bystanders)
+
+
+def test_sums_taken_by_spark_give_the_same_model(spark, monkeypatch, set_conf):
+    # Both ways agree step by step, so a few steps show it.
+    monkeypatch.setattr(toxicity, "_EM_STEPS", 3)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    docs, labels, _ = copied_page_examples(spark, 5, 10)
+    local = ToxicityModel.train(docs, labels)
+    monkeypatch.setattr(toxicity, "LOCAL_ENTRIES", 0)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spread = ToxicityModel.train(docs, labels)
+    assert "grubber" in spread.rates
+    assert spread.rates == pytest.approx(local.rates) and spread.curve == pytest.approx(local.curve)
+
+
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     found = corpora.by_id(queries.toxicity_scores(spark, sample_dir))
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
