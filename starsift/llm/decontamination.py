@@ -24,13 +24,14 @@ from starsift.errors import InputError
 from starsift.llm import corpus
 from starsift.llm.staging import stage
 from starsift.llm.words import Words, sequence_hashes, slices
-from starsift.operators.joins import BROADCAST_BYTES
+from starsift.operators.joins import BROADCAST_BYTES, fits_broadcast
 from starsift.sources.parquet import require_columns
 
 # The filter has this many 64-bit cells, and a hash sets two bits in one of them.
 FILTER_CELLS = 1 << 20
 
 _HITS = "id long, mask int, seed long, position int, before int, after int, length int, context array<long>"
+_ALL_ITEMS = "array_sort(array_distinct(flatten(collect_list(item_ids))))"
 
 
 @dataclass(frozen=True)
@@ -111,21 +112,23 @@ def _seeds(overlap: Overlap, wanted: Broadcast | None, batches: Iterator[pa.Reco
             )
 
 
-def overlapping_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Every window of a document that overlaps an item: ``doc_id``, its words from ``start`` to ``end``, ``item_id``.
-
-    Of several items that a window overlaps, the least id is named.
-    """
+def _verified_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The overlapping windows, once for each ``item_set`` that they meet, and the ``item_ids`` of each such set."""
     items = require_columns(benchmark, ["item_id", "text"], "The benchmark").where("text IS NOT NULL")
     items = items.selectExpr("CAST(item_id AS long) AS id", "text").mapInArrow(partial(_seeds, overlap, None), _HITS)
     # Items that share a template have equal surroundings for most of its seeds, and these are joined only once.
     surroundings = [F.col(name).alias(f"item_{name}") for name in ("before", "after", "length", "context")]
     usable = items.where(F.col("length") >= min(overlap.least_words, overlap.window))
-    items = stage(usable.groupBy("mask", "seed", *surroundings).agg(F.min("id").alias("item_id")))
+    items = usable.groupBy("mask", "seed", *surroundings).agg(F.array_sort(F.collect_set("id")).alias("item_ids"))
+    # A digest stands for their ids until the hits are verified, so a hit is no larger for being shared by many items.
+    items = stage(items.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    members, items = stage(items.select("item_set", "item_ids").distinct()), items.drop("item_ids")
+    memberships = members.select("item_set", F.explode_outer("item_ids"))
+    members = F.broadcast(members) if fits_broadcast(memberships) else members.hint("merge")
 
     wanted = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
     hits = corpus.texts(docs).withColumnRenamed("doc_id", "id").mapInArrow(partial(_seeds, overlap, wanted), _HITS)
-    row_bytes = 8 * (overlap.reach + overlap.window + 12)
+    row_bytes = 8 * (overlap.reach + overlap.window + 16)
     items = F.broadcast(items) if items.count() * row_bytes <= BROADCAST_BYTES else items.hint("merge")
 
     # ``differing`` has a bit for each word around the hit. A lead is how far before the hit a matching window starts.
@@ -139,30 +142,40 @@ def overlapping_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     )
     compared = hits.join(items, ["mask", "seed"]).withColumn("differing", F.expr(differing))
     windows = compared.withColumn("lead", F.explode(F.expr(leads))).selectExpr(
-        "id AS doc_id", "position - lead AS start", "position - lead + item_length AS end", "item_id"
+        "id AS doc_id", "position - lead AS start", "position - lead + item_length AS end", "item_set"
     )
-    return windows.groupBy("doc_id", "start", "end").agg(F.min("item_id").alias("item_id"))
+    return windows.distinct(), members
+
+
+def overlapping_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Every window of a document that overlaps an item: ``doc_id``, its words from ``start`` to ``end``, ``item_id``.
+
+    A window has a row for each item that it overlaps, or one with a null if none of these has an id.
+    """
+    windows, members = _verified_windows(docs, benchmark, overlap)
+    met = windows.join(members, "item_set").groupBy("doc_id", "start", "end").agg(F.expr(_ALL_ITEMS).alias("item_id"))
+    return met.withColumn("item_id", F.explode_outer("item_id"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Per document whether it is ``contaminated``, the ``item_ids`` met, and the words in overlaps (``n_overlapping``).
 
-    Words compare without regard to case and punctuation. Null and empty texts overlap nothing, on either side. A
-    repeated item counts once, and one without an id contaminates without being listed. With an empty benchmark all
-    documents are clean.
+    Words compare without regard to case and punctuation. Null and empty texts overlap nothing, on either side. Every
+    item met is listed once, also where others hold the same words, and one without an id contaminates without being
+    listed. With an empty benchmark all documents are clean.
 
     Texts of any length are read whole. Rows without an id are left out, rows that share one count once, other columns
     are ignored whatever their names, and an empty table gives no rows.
     """
-    windows = overlapping_windows(docs, benchmark, overlap)
+    windows, members = _verified_windows(docs, benchmark, overlap)
     # The windows are in order, so each adds the words that lie beyond those covered so far.
-    covered = """aggregate(array_sort(collect_list(struct(start, end))), struct(0L AS words, 0 AS reached),
+    covered = """aggregate(array_sort(collect_set(struct(start, end))), struct(0L AS words, 0 AS reached),
         (so_far, next) -> struct(
             so_far.words + greatest(next.end - greatest(next.start, so_far.reached), 0) AS words,
             greatest(next.end, so_far.reached) AS reached)).words"""
-    found = windows.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.expr(covered).alias("n_overlapping")
-    )
+    met = windows.groupBy("doc_id").agg(F.collect_set("item_set").alias("sets"), F.expr(covered).alias("n_overlapping"))
+    met = met.select("doc_id", "n_overlapping", F.explode("sets").alias("item_set")).join(members, "item_set")
+    found = met.groupBy("doc_id", "n_overlapping").agg(F.expr(_ALL_ITEMS).alias("item_ids"))
     doc_ids = docs.selectExpr("CAST(doc_id AS long) AS doc_id").dropna().distinct()
     return corpus.attach(doc_ids, found, "left").selectExpr(
         "doc_id",

@@ -23,8 +23,8 @@ def brute_force(text: str | None, items: list[tuple]) -> tuple[list[int], int]:
         size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
         for start, other in itertools.product(range(len(words) - size + 1), range(len(item) - size + 1)):
             if size >= 8 and sum(map(str.__ne__, words[start : start + size], item[other : other + size])) <= allowed:
-                met[start, start + size] = item_id
-    return sorted(set(met.values())), len({word for window in met for word in range(*window)})
+                met.setdefault((start, start + size), set()).add(item_id)
+    return sorted(set().union(*met.values())), len({word for window in met for word in range(*window)})
 
 
 @pytest.mark.parametrize("settings", [{}, {"FILTER_CELLS": 1, "BROADCAST_BYTES": 0}])
@@ -45,6 +45,19 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, settings):
     assert 40 < sum(row["contaminated"] for row in found.values()) < 120
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_items_that_share_all_their_windows_are_all_listed(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "fits_broadcast", lambda rows: broadcast)
+    words = [f"word{place}" for place in range(60)]
+    passage, question = " ".join(words), " ".join(words[20:33])
+    items = benchmark(spark, [(1, passage), (2, question), (3, passage), (3, passage), (None, passage)])
+    docs = corpora.frame(spark, {1: question, 2: " ".join(words[:13]), 3: passage})
+    found = decontamination.find_contamination(docs, items)
+    assert sorted(found.collect()) == [(1, True, [1, 2, 3], 13), (2, True, [1, 3], 13), (3, True, [1, 2, 3], 60)]
+    windows = decontamination.overlapping_windows(docs, items).where("doc_id = 1")
+    assert sorted(windows.collect()) == [(1, 0, 13, item_id) for item_id in (1, 2, 3)]
+
+
 def test_two_substitutions_are_tolerated_anywhere_and_three_nowhere(spark):
     item = [f"word{place}" for place in range(13)]
     replaced = [*itertools.combinations(range(13), 2), *itertools.combinations(range(13), 3)]
