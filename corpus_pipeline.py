@@ -44,12 +44,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a mix with tempered weights schedules, in the order of that mix.
 
-    Sources up to the median size stay whole. A larger one is cut to the geometric mean of its size and the median.
+    Sources up to the median size stay whole. A larger one is cut to the geometric mean of its size and the median,
+    which it exceeds by the rest of its last document: no text is split.
+
+    A whole document stands where the mix has its middle character. A source is thus off its schedule by up to a block
+    and half its longest document, not by less than a block. Last documents whose middle is past the quota end the mix.
     """
     streams = mixing.Streams.of(docs)
     quotas = streams.tempered_quotas()
     pieces = mixing.mix_sources(streams, quotas, sum(quotas.values()))
-    places = stage(pieces.groupBy("doc_id").agg(F.min("position").alias("position")))
+    pieces = corpus.attach(pieces, streams.documents.selectExpr("doc_id", "size DIV 2 AS middle"))
+    at_middle = F.expr("min(position) FILTER (WHERE middle >= start AND middle < start + length)")
+    at_end = sum(quotas.values()) * streams.block_chars + F.min("position")
+    places = stage(pieces.groupBy("doc_id").agg(F.coalesce(at_middle, at_end).alias("position")))
     rows = corpus.identified(docs).select("doc_id", F.struct(*map(corpus.column, docs.columns)).alias("row"))
     return corpus.attach(rows, places).orderBy("position").select("row.*")
 

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starsift.llm import queries, queries_sql, token_files
+from starsift.llm import mixing, queries, queries_sql, token_files
 from starsift.llm.tokenizing import tokenizer_path
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import corpora
@@ -52,6 +52,28 @@ def test_every_stages_decision_shows_in_the_token_files(spark, tmp_path):
     assert {key: tokenizer.decode(row["ids"][:-1]) for key, row in read.items()} == {key: texts[key] for key in listed}
 
 
+def documents_of_blocks(spark, sizes: dict[str, list[int]]):
+    """For each source, documents that fill exactly so many blocks."""
+    rows = [(source, size, "x" * (size * mixing.BLOCK_CHARS - 1)) for source in sizes for size in sizes[source]]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return spark.createDataFrame(rows, "doc_id long, source string, blocks int, text string")
+
+
+def test_a_long_document_moves_its_source_off_schedule_by_half_its_length(spark):
+    docs = documents_of_blocks(spark, {"books": [20, 20], "news": [1] * 40})
+    written = Counter()
+    for row in corpus_pipeline.balance_sources(spark, docs, "").collect():
+        written[row.source] += row.blocks
+        assert abs(written["books"] - written["news"]) <= 20 / 2 + 1
+    assert written == {"books": 40, "news": 40}
+
+
+def test_a_document_that_lies_mostly_beyond_its_quota_comes_whole_and_last(spark):
+    docs = documents_of_blocks(spark, {"books": [36], "news": [1] * 4, "web": [1] * 4})
+    mixed = corpus_pipeline.balance_sources(spark, docs, "").collect()
+    assert mixed[-1].source == "books" and sorted(mixed) == sorted(docs.collect())
+
+
 @corpora.needs_tokenizers
 def test_rows_that_come_from_no_file_are_encoded_in_the_order_of_their_ids(spark):
     listed = corpus_pipeline.encode_tokens(spark, corpora.frame(spark, {5: "b", 2: "a", 9: None}), "")
