@@ -99,6 +99,31 @@ def _feature_blocks(reviews: DataFrame, vocabulary: Vocabulary, labels: list[str
     return texts.mapInArrow(to_blocks, ddl(dict.fromkeys(BLOCK, "binary"))).rdd
 
 
+def _tree_sum(arrays: RDD) -> np.ndarray:
+    """The total of the arrays. Tasks add them up in the order of their partitions, and only the total is collected.
+
+    ``treeReduce`` would collect the whole last level of its tree, in every pass of a fit.
+    """
+
+    def add_up(place: int, values: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        if (first := next(values, None)) is not None:
+            yield place, sum(values, first)
+
+    def merge(place: int, parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+        return add_up(place, (array for _, array in sorted(parts, key=operator.itemgetter(0))))
+
+    sums, tasks = arrays.mapPartitionsWithIndex(add_up), arrays.getNumPartitions()
+    while tasks > PARTIAL_SUMS_PER_TASK:
+        tasks = math.ceil(tasks / PARTIAL_SUMS_PER_TASK)
+        sums = sums.partitionBy(tasks, lambda place: place // PARTIAL_SUMS_PER_TASK).mapPartitionsWithIndex(merge)
+    if tasks > 1:
+        sums = sums.repartition(1).mapPartitionsWithIndex(merge)
+    ((_, total),) = sums.collect()
+    # Otherwise the shuffled sums of all passes stay on disk until the next garbage collection.
+    sums.cleanShuffleDependencies()
+    return total
+
+
 class _Problem:
     """The objective over cached feature blocks, in coordinates where the intercept is the score of the mean review."""
 
@@ -133,8 +158,7 @@ class _Problem:
     def _sum(self, of_block: Callable[..., np.ndarray], *arguments) -> np.ndarray:
         """One pass over all blocks. Partial sums are merged in a tree, so no process receives many of them."""
         shared = self._blocks.context.broadcast(arguments)
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), PARTIAL_SUMS_PER_TASK)))
         try:
-            return self._blocks.map(lambda block: of_block(block, *shared.value)).treeReduce(operator.add, depth)
+            return _tree_sum(self._blocks.map(lambda block: of_block(block, *shared.value)))
         finally:
             shared.destroy()
