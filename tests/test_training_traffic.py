@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from starsift.operators import training
-from starsift.plans import modelling
+from starsift.plans import export_runs, modelling
 from starsift.schema import LABELS
 from tests import plain
 from tests.builders import STOP_WORDS, as_export, opinions, write_tables
@@ -50,3 +50,7 @@ def test_every_array_is_added_once_also_among_empty_partitions(spark, monkeypatc
 
 def test_the_search_for_a_penalty_collects_one_gradient_per_pass(gradients_per_pass):
     assert gradients_per_pass(modelling.regularisation_search) == 1
+
+
+def test_the_main_run_collects_one_gradient_per_pass(gradients_per_pass):
+    assert gradients_per_pass(export_runs.export_to_model_run) == 1
