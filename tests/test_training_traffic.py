@@ -54,3 +54,7 @@ def test_the_search_for_a_penalty_collects_one_gradient_per_pass(gradients_per_p
 
 def test_the_main_run_collects_one_gradient_per_pass(gradients_per_pass):
     assert gradients_per_pass(export_runs.export_to_model_run) == 1
+
+
+def test_the_storing_run_collects_one_gradient_per_pass(gradients_per_pass):
+    assert gradients_per_pass(export_runs.export_to_store_run) == 1
