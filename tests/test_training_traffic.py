@@ -58,3 +58,7 @@ def test_the_main_run_collects_one_gradient_per_pass(gradients_per_pass):
 
 def test_the_storing_run_collects_one_gradient_per_pass(gradients_per_pass):
     assert gradients_per_pass(export_runs.export_to_store_run) == 1
+
+
+def test_the_holdout_confusion_collects_one_gradient_per_pass(gradients_per_pass):
+    assert gradients_per_pass(export_runs.holdout_confusion) == 1
