@@ -1,7 +1,7 @@
 """The business view of the store: its findings, the report that words them, and the dashboard's panels."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,14 +41,17 @@ class Overview:
 
 
 def overview(reviews: DataFrame, stop_words: Iterable[str], min_reviews: int = MIN_REVIEWS) -> Overview:
-    """Reduce the store in three column-pruned scans: over the negative texts, by product, and by month."""
-    terms, by_product, by_month = in_parallel(
-        reviews.sparkSession,
+    """Reduce the store in two column-pruned scans: over the negative texts, and to tallies by product and by month."""
+    spark = reviews.sparkSession
+    terms, tallies = in_parallel(
+        spark,
         lambda: materialize(complaint_terms(reviews, stop_words)),
-        lambda: materialize(rollups.tally(reviews, *ROLLUP_KEYS["product"])),
-        lambda: materialize(rollups.monthly_tally(reviews)),
+        lambda: materialize(rollups.tallies_side_by_side(reviews, *ROLLUP_KEYS["product"])),
     )
-    return Overview.of_tallies(by_product, by_month, terms, min_reviews)
+    view = Overview.of_tallies(tallies.where("NOT is_month"), tallies.where("is_month"), terms, min_reviews)
+    # Several tables are drawn from each of these two, and need not pass over the product rows again.
+    totals, months = in_parallel(spark, lambda: materialize(view.totals), lambda: materialize(view.months))
+    return replace(view, totals=totals, months=months)
 
 
 def _finding(

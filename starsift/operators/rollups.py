@@ -49,6 +49,13 @@ def monthly_tally(reviews: DataFrame, *keys: str) -> DataFrame:
     return months.withColumn("review_month", month_name("review_date"))
 
 
+def tallies_side_by_side(reviews: DataFrame, *keys: str) -> DataFrame:
+    """The ``MEASURES`` per group and, in the rows marked ``is_month``, per month of ``review_date``, from one scan."""
+    dated = reviews.withColumn("review_date", month_start("review_date"))
+    is_month = (F.grouping("review_date") == 0).alias("is_month")
+    return dated.groupingSets([keys, ["review_date"]], *keys, "review_date").agg(is_month, *measures(reviews))
+
+
 def count_by(reviews: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``review_count`` per group."""
     return tally(reviews, *keys).drop(*LABEL_COUNTS, "rating_tenths")

@@ -42,15 +42,27 @@ _TYPICAL_CURVATURE = 0.05
 _LEAST_CURVATURE = 0.001
 
 
-def class_weights(reviews: DataFrame) -> DataFrame:
-    """Per sentiment, the weight that gives it the same total influence as every other."""
-    counts = reviews.groupBy("sentiment").agg(F.count("*").alias("review_count"))
+def class_weights(reviews: DataFrame, label_sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Per sentiment, the weight that gives it the same total influence as every other.
+
+    The reviews are not read if their ``label_sizes`` are known, as they are after a split.
+    """
+    if label_sizes:
+        sizes = pa.table({"sentiment": list(label_sizes), "review_count": list(label_sizes.values())})
+        counts = reviews.sparkSession.createDataFrame(sizes).where("review_count > 0").coalesce(1)
+    else:
+        counts = reviews.groupBy("sentiment").agg(F.count("*").alias("review_count"))
     return counts.selectExpr("*", "sum(review_count) OVER () / (count(*) OVER () * review_count) AS class_weight")
 
 
-def train(reviews: DataFrame, stop_words: list[str], max_terms: int = VOCABULARY_TERMS) -> SentimentModel:
+def train(
+    reviews: DataFrame,
+    stop_words: list[str],
+    max_terms: int = VOCABULARY_TERMS,
+    label_sizes: Mapping[str, int] | None = None,
+) -> SentimentModel:
     """Learn vocabulary and classifier from the titles and texts of labelled reviews."""
-    return train_each(reviews, stop_words, [1.0], max_terms)[1.0]
+    return train_each(reviews, stop_words, [1.0], max_terms, label_sizes=label_sizes)[1.0]
 
 
 def train_each(
@@ -59,13 +71,14 @@ def train_each(
     penalties: Sequence[float],
     max_terms: int = VOCABULARY_TERMS,
     tolerance: float = TOLERANCE,
+    label_sizes: Mapping[str, int] | None = None,
 ) -> dict[float, SentimentModel]:
     """One model per penalty. They share vocabulary and feature vectors, and are fitted side by side."""
     if not penalties or min(penalties) <= 0:
         raise TrainingError("Training needs a penalty, and each must be greater than 0.")
     label_rows, vocabulary = in_parallel(
         reviews.sparkSession,
-        lambda: class_weights(reviews).take(MAX_LABELS + 1),
+        lambda: class_weights(reviews, label_sizes).take(MAX_LABELS + 1),
         lambda: Vocabulary.learn(reviews, TITLE_AND_TEXT, stop_words, max_terms),
     )
     weights = {row.sentiment: row.class_weight for row in label_rows}

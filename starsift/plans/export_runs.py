@@ -24,6 +24,7 @@ from starsift.sources.store import ReviewStore
 from starsift.workspace import in_parallel, materialize
 
 MIN_ROWS_PER_LABEL = 2
+COUNTED_ACTIONS = ("inserted", "updated")
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ class ExportRun:
 
     metrics: DataFrame
     store_report: dict | None
+    load_actions: dict[str, int] | None
 
 
 def _clean_split_train(
@@ -45,7 +47,7 @@ def _clean_split_train(
         rows = split.train_sizes.get(label, 0) + split.test_sizes.get(label, 0)
         if rows < MIN_ROWS_PER_LABEL:
             raise TrainingError(f"The export has {rows} usable {label} reviews; each label needs {MIN_ROWS_PER_LABEL}.")
-    return reviews, split, training.train(reviews.where(split.is_training), stop_words)
+    return reviews, split, training.train(reviews.where(split.is_training), stop_words, label_sizes=split.train_sizes)
 
 
 def _write_reports(scored: DataFrame, weights: DataFrame, stop_words: list[str], output: OutputFolder) -> None:
@@ -73,15 +75,18 @@ def _write_reports(scored: DataFrame, weights: DataFrame, stop_words: list[str],
     in_parallel(output.spark, write_predictions, write_review_reports, write_model_reports)
 
 
-def _store_scored(scored: DataFrame, store: ReviewStore, output: OutputFolder) -> dict:
-    """Upsert all scored reviews, or none of them if the store would refuse one."""
-    rows, bad_rows = scored.agg(F.count("*"), F.count_if(store_rules.is_refused())).first()
+def _store_scored(
+    scored: DataFrame, store: ReviewStore, output: OutputFolder, rows: int, bad_rows: int
+) -> tuple[dict, dict[str, int]]:
+    """Upsert all scored reviews, or none if the store would refuse one. Returns a report and ``COUNTED_ACTIONS``."""
     output.table("quarantine/refused_rows", store_rules.refused(scored if bad_rows else scored.limit(0)))
     if bad_rows:
         _log.error("Nothing was stored: %d rows break the store's rules, see %s", bad_rows, output.path("quarantine"))
         store.ensure_written()
+        actions = dict.fromkeys(COUNTED_ACTIONS, 0)
     else:
-        upserts.upsert_reviews(store, scored)
+        action = upserts.load_action(since=store.version.number)
+        actions = upserts.upsert_reviews(store, scored, **{name: action == name for name in COUNTED_ACTIONS})
     report = {
         "status": upserts.ROLLED_BACK if bad_rows else upserts.COMMITTED,
         "input_rows": rows,
@@ -89,7 +94,7 @@ def _store_scored(scored: DataFrame, store: ReviewStore, output: OutputFolder) -
         "processed_rows": 0 if bad_rows else rows,
     }
     output.json("store_load.json", report)
-    return report
+    return report, actions
 
 
 def run_export(
@@ -109,9 +114,10 @@ def run_export(
     output = OutputFolder(spark, output_dir)
     raw = export if isinstance(export, DataFrame) else exports.read_export(spark, export, output)
     reviews, split, model = _clean_split_train(raw, LABELLED_REVIEW, stop_words, output, seed)
-    scored, saved = in_parallel(
+    validation = {"rows": F.count("*"), "bad_rows": F.count(F.when(store_rules.is_refused(), 1))} if store else {}
+    (scored, totals), saved = in_parallel(
         spark,
-        lambda: score_split(reviews, split, model, output),
+        lambda: score_split(reviews, split, model, output, **validation),
         lambda: save_model(spark, model, output.path("model")),
     )
 
@@ -126,15 +132,15 @@ def run_export(
         size_columns = [F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()]
         return evaluation.with_scores(counts).select(*size_columns, *evaluation.SCORES)
 
-    def store_reviews() -> dict | None:
-        return _store_scored(scored, store, output) if store else None
+    def store_reviews() -> tuple[dict | None, dict | None]:
+        return _store_scored(scored, store, output, **totals) if store else (None, None)
 
     def report() -> None:
         if reports:
             _write_reports(scored, scoring.coefficients(saved, model.labels), stop_words, output)
 
-    metrics, store_report, _ = in_parallel(spark, measure, store_reviews, report)
-    return ExportRun(metrics, store_report)
+    metrics, (store_report, load_actions), _ = in_parallel(spark, measure, store_reviews, report)
+    return ExportRun(metrics, store_report, load_actions)
 
 
 def export_to_model_run(
@@ -173,13 +179,10 @@ def run_to_insights(
     """
     spark, output = store.spark, OutputFolder(store.spark, output_dir)
     stop_words = tables.standard_stop_words() if stop_words is None else stop_words
-    action = upserts.load_action(since=store.version.number)
     run = run_export(spark, export, stop_words, output.root, store, reports=False, seed=seed)
-    counts = store.read().agg(
-        F.lit(run.store_report["processed_rows"]).cast("bigint").alias("processed"),
-        *[F.count_if(action == name).alias(name) for name in ("inserted", "updated")],
-    )
-    loaded = counts.select(as_rows(*[{"finding": F.lit(name), "item_count": name} for name in counts.columns]))
+    counts = {"processed": run.store_report["processed_rows"]} | run.load_actions
+    rows = [{"finding": F.lit(name), "item_count": F.lit(count).cast("bigint")} for name, count in counts.items()]
+    loaded = spark.range(1, numPartitions=1).select(as_rows(*rows))
     findings = analyse_store(spark, store.path, stop_words, output.path("report"), min_reviews)
     return findings.unionByName(loaded, allowMissingColumns=True)
 

@@ -1,8 +1,9 @@
 """Jobs that train the sentiment model on the review store and examine it."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.errors import TrainingError
@@ -16,6 +17,7 @@ from starsift.sources.models import load_model, save_model
 from starsift.sources.outputs import OutputFolder
 from starsift.sources.parquet import no_rows
 from starsift.sources.tables import read_table, stop_words, stored_reviews
+from starsift.workspace import write_with_totals
 
 TEST_MONTHS = 6
 PENALTY_FACTORS = (0.1, 1.0, 10.0)
@@ -47,10 +49,15 @@ def model_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None =
     return strongest
 
 
-def score_split(reviews: DataFrame, split: splitting.Split, model: scoring.Model, output: OutputFolder) -> DataFrame:
-    """Predict all reviews once, into the table ``scored_reviews``, which also says which of them were held out."""
+def score_split(
+    reviews: DataFrame, split: splitting.Split, model: scoring.Model, output: OutputFolder, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """Predict all reviews once, into the table ``scored_reviews``, which also says which of them were held out.
+
+    Returns that table, and the ``totals`` over it.
+    """
     scored = model.score(reviews, TITLE_AND_TEXT).select(*SCORED_REVIEW, split.name.alias("split_name"))
-    return output.table("scored_reviews", scored)
+    return write_with_totals(partial(output.table, "scored_reviews"), scored, **totals)
 
 
 def prediction_files(scored: DataFrame, words: list[str]) -> dict[str, DataFrame]:
@@ -66,7 +73,7 @@ def train_and_score_reviews(
     output = OutputFolder(spark, output_dir)
     reviews, words = stored_reviews(spark, data_dir), stop_words(spark, data_dir)
     split = splitting.stratified_split(reviews, seed=seed)
-    scored = score_split(reviews, split, training.train(reviews.where(split.is_training), words), output)
+    scored, _ = score_split(reviews, split, training.train(reviews.where(split.is_training), words), output)
     output.csv_set(prediction_files(scored, words))
     return scored.select("review_id", "sentiment", "split_name", "predicted_sentiment")
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from starsift.schema import SCORED_REVIEW, STORED_REVIEW, ddl
 from starsift.sources.bucketed import bucketed_parts, write_bucketed
 from starsift.sources.parquet import conform, is_parquet_table, read_parquet
 from starsift.sources.versions import Version, VersionedTable, parts_of
+from starsift.workspace import write_with_totals
 
 # The number of buckets doubles, in a load that rewrites them all, whenever they would outgrow this size.
 BUCKET_BYTES = 128 * 1024**2
@@ -112,10 +114,11 @@ class ReviewStore(VersionedTable):
         rows = conform(reviews, self.layout).repartition(buckets, "review_id").withColumn("part", _bucket(buckets))
         self.publish(self._write(rows, buckets, []))
 
-    def prepare_merge(self, incoming: DataFrame, resolve: dict[str, str]) -> Version:
+    def prepare_merge(self, incoming: DataFrame, resolve: dict[str, str], **counted: Column) -> tuple[Version, dict]:
         """Write the next version without publishing it. ``incoming`` is materialised and holds each id once.
 
         ``resolve`` gives every column but the id as SQL over the structs ``old`` and ``new``, of which one may be null.
+        Also returns how many of the written reviews meet each of the ``counted`` conditions.
         """
         counts = dict(incoming.groupBy(_bucket(self._buckets).cast("string")).count().collect())
         buckets = self._buckets_for(sum(counts.values()))
@@ -127,7 +130,9 @@ class ReviewStore(VersionedTable):
             )
             merged = old.join(new.hint("merge"), "review_id", "full")
             resolved = merged.selectExpr("review_id", "old", *[f"{value} AS {name}" for name, value in resolve.items()])
-            return self._write(self._with_changes(resolved, buckets), buckets, touched)
+            totals = {name: F.count(F.when(F.isnull("change_type") & test, 1)) for name, test in counted.items()}
+            write = partial(self._write, buckets=buckets, replaced=touched)
+            return write_with_totals(write, self._with_changes(resolved, buckets), **totals)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass all rows through ``change``, each with its stored values in a further struct ``old``, in one step."""

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.errors import InputError
 
@@ -41,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_with_totals(write: Callable[[DataFrame], Any], rows: DataFrame, /, **totals: Column) -> tuple[Any, dict]:
+    """What ``write(rows)`` returns, and the named aggregates over those rows, taken in the same pass.
+
+    ``write`` must run the rows once and not shuffle them: only in a job's last stage does a repeated task count once.
+    """
+    if not totals:
+        return write(rows), {}
+    observation = Observation()
+    written = write(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return written, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block. Lost partitions are recomputed."""
