@@ -21,7 +21,7 @@ from starsift.schema import SCORED_REVIEW, STORED_REVIEW, ddl
 from starsift.sources.bucketed import bucketed_parts, write_bucketed
 from starsift.sources.parquet import conform, is_parquet_table, read_parquet
 from starsift.sources.versions import Version, VersionedTable, parts_of
-from starsift.workspace import write_with_totals
+from starsift.workspace import materialize, write_with_totals
 
 # The number of buckets doubles, in a load that rewrites them all, whenever they would outgrow this size.
 BUCKET_BYTES = 128 * 1024**2
@@ -31,6 +31,9 @@ _TYPICAL_REVIEW_BYTES = 200
 # A bucket with this many files is written anew instead of getting another.
 MAX_FILES_PER_BUCKET = 16
 
+# A load with more ids per bucket than this looks up about so many first, and the others only where it found none.
+FIRST_IDS_PER_BUCKET = 128
+
 _POSITION = "struct<batch_id: bigint, row_seq: bigint>"
 
 # Kept beside each review so that loads can be repeated and arrive in any order. Null until a load touches the row.
@@ -115,18 +118,18 @@ class ReviewStore(VersionedTable):
         self.publish(self._write(rows, buckets, []))
 
     def prepare_merge(self, incoming: DataFrame, resolve: dict[str, str], **counted: Column) -> tuple[Version, dict]:
-        """Write the next version without publishing it. ``incoming`` is materialised and holds each id once.
+        """Write the next version without publishing it. ``incoming`` holds each id once.
 
         ``resolve`` gives every column but the id as SQL over the structs ``old`` and ``new``, of which one may be null.
         Also returns how many of the written reviews meet each of the ``counted`` conditions.
         """
-        counts = dict(incoming.groupBy(_bucket(self._buckets).cast("string")).count().collect())
-        buckets = self._buckets_for(sum(counts.values()))
-        touched = self._to_rewrite(incoming, counts) if buckets == self._buckets else list(self.version.parts)
+        incoming, size = write_with_totals(materialize, conform(incoming, self.layout), rows=F.count("*"))
+        buckets = self._buckets_for(size["rows"])
+        touched = self._to_rewrite(incoming, size["rows"]) if buckets == self._buckets else list(self.version.parts)
         with self._open(touched) as stored:
             old, new = (
                 rows.repartition(buckets, "review_id").select("review_id", F.struct(*self.layout).alias(name))
-                for name, rows in (("old", stored), ("new", conform(incoming, self.layout)))
+                for name, rows in (("old", stored), ("new", incoming))
             )
             merged = old.join(new.hint("merge"), "review_id", "full")
             resolved = merged.selectExpr("review_id", "old", *[f"{value} AS {name}" for name, value in resolve.items()])
@@ -156,17 +159,38 @@ class ReviewStore(VersionedTable):
         parts = self._by_bucket()
         return [part for bucket in buckets for part in parts[bucket]]
 
-    def _to_rewrite(self, incoming: DataFrame, buckets: Iterable[str]) -> list[str]:
-        """The parts of those buckets that hold one of the incoming ids, or too many files. Only ids are read."""
-        parts = self._by_bucket()
-        if not any(parts[bucket] for bucket in buckets):
+    def _to_rewrite(self, incoming: DataFrame, count: int) -> list[str]:
+        """The parts of those buckets that hold one of the ``count`` incoming ids, or too many files.
+
+        One stored id settles a bucket, so a large load tries its lowest ids first. The files are sorted by id, and
+        Parquet skips their pages outside the range that is asked for.
+        """
+        if not self.version.parts:
             return []
-        with self._open(self._parts_of(buckets)) as stored:
-            known = incoming.repartition(self._buckets, "review_id").join(stored.hint("merge"), "review_id", "semi")
-            overwritten = parts_of(known, _bucket(self._buckets))
+        parts, overwritten = self._by_bucket(), set()
+        if count > FIRST_IDS_PER_BUCKET * self._buckets:
+            is_low = self._is_among_lowest(incoming)
+            buckets, lookups = set(parts), [incoming.where(is_low), incoming.where(~is_low)]
+        else:
+            buckets, lookups = set(parts_of(incoming, _bucket(self._buckets))), [incoming]
+        for rows in lookups:
+            overwritten.update(self._buckets_holding(rows, buckets - overwritten))
         crowded = [bucket for bucket in buckets if len(parts[bucket]) >= MAX_FILES_PER_BUCKET]
         return self._parts_of({*overwritten, *crowded})
 
+    def _is_among_lowest(self, rows: DataFrame) -> Column:
+        """True up to the last of the first ids of one bucket. Hashing gives every other about as many in that range."""
+        ids = rows.where(_bucket(self._buckets) == 0).select("review_id").dropna().orderBy("review_id")
+        return F.col("review_id") <= max((row.review_id for row in ids.take(FIRST_IDS_PER_BUCKET)), default="")
+
+    def _buckets_holding(self, rows: DataFrame, buckets: Iterable[str]) -> list[str]:
+        """Those of the buckets in which an id of ``rows`` is stored. Only ids are read."""
+        if not (parts := self._parts_of(buckets)):
+            return []
+        with self._open(parts) as stored:
+            known = rows.repartition(self._buckets, "review_id").join(stored.hint("merge"), "review_id", "semi")
+            return parts_of(known, _bucket(self._buckets))
+
     def _buckets_for(self, more_reviews: int) -> int:
         """Hashing fills buckets evenly, so the size of any one tells the size of the store."""
         size, buckets = more_reviews * _TYPICAL_REVIEW_BYTES, self._buckets

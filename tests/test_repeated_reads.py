@@ -1,16 +1,19 @@
 """Jobs read and shuffle no row more often than they must, and odd rows count as they always do."""
 
+import re
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import insights, rollups, splitting, training, upserts
 from starsift.plans import export_runs
+from starsift.sources import store as store_module
 from starsift.sources import tables
 from starsift.sources.store import ReviewStore
 from starsift.workspace import materialize, write_with_totals
-from tests.builders import STOP_WORDS, as_export, frame, opinions, stored_row, write_tables
+from tests.builders import STOP_WORDS, as_export, batch_row, frame, opinions, stored_row, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -74,3 +77,56 @@ def test_totals_over_no_rows_are_those_of_an_empty_table(spark):
     nothing = spark.range(9).where("id > 9").distinct()
     _, totals = write_with_totals(materialize, nothing, count=F.count("*"), last=F.max("id"))
     assert totals == {"count": 0, "last": None}
+
+
+@pytest.fixture
+def pushed_filters(monkeypatch, capsys):
+    """Gather the filters of every Parquet scan behind the rows that the store hands to the named function."""
+
+    def watch(name: str) -> list[str]:
+        filters, function = [], getattr(store_module, name)
+
+        def explained(rows: DataFrame, *arguments):
+            rows.explain("formatted")
+            filters.extend(re.findall("PushedFilters: .*", capsys.readouterr().out))
+            return function(rows, *arguments)
+
+        monkeypatch.setattr(store_module, name, explained)
+        return filters
+
+    return watch
+
+
+def numbered(spark, numbers, **values) -> DataFrame:
+    return frame(spark, "review_predictions", [stored_row(f"{number:05d}", **values) for number in numbers])
+
+
+def test_a_load_with_many_overwrites_looks_up_only_the_lowest_stored_ids(spark, tmp_path, pushed_filters):
+    store = ReviewStore(spark, tmp_path)
+    store.start_with(numbered(spark, range(0, 4_000, 2)))
+    filters = pushed_filters("parts_of")
+    upserts.upsert_reviews(store, numbered(spark, range(4_000), brand="Zeta"))
+    assert len(filters) == 1 and "LessThanOrEqual(review_id," in filters[0]
+    assert store.reviews().groupBy("brand").count().collect() == [("Zeta", 4_000)]
+
+
+def test_a_large_load_finds_single_overwrites_at_both_ends_and_rewrites_no_other_bucket(spark, tmp_path):
+    store, overwrites = ReviewStore(spark, tmp_path), numbered(spark, [0, 3_998], brand="Zeta")
+    store.start_with(numbered(spark, range(0, 4_000, 2)).union(frame(spark, "review_predictions", [stored_row(None)])))
+    before = store.version.parts
+    upserts.upsert_reviews(store, overwrites.union(numbered(spark, range(1, 4_000, 2), brand="Zeta")))
+    assert sorted(store.reviews().groupBy("brand").count().collect()) == [("Acme", 1_999), ("Zeta", 2_002)]
+    hit = overwrites.selectExpr(f"pmod(hash(review_id), {len(before)})").collect()
+    assert before.keys() - store.version.parts.keys() == {f"{bucket}-1" for (bucket,) in hit}
+
+
+def test_a_resumed_load_fetches_rows_only_from_the_range_of_unsettled_batches(spark, tmp_path, pushed_filters):
+    rows = [batch_row(batch, batch, "a", brand=str(batch)) for batch in range(1, 7)]
+    data = write_tables(tmp_path / "data", prediction_batches=2 * rows + [batch_row(0, 9, "b") | {"batch_id": None}])
+    store, batches = ReviewStore(spark, tmp_path / "store"), tables.read_table(spark, data, "prediction_batches")
+    upserts.load_batches(store, batches.where("batch_id IS NULL"))
+    upserts.load_batches(store, batches.where("batch_id IN (1, 2, 4, 6)"))
+    filters = pushed_filters("materialize")
+    upserts.load_batches(store, batches)
+    assert filters and all("GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,5)" in scan for scan in filters)
+    assert store.read().select("review_id", "brand", "times_written").collect() == [("a", "6", 6)]
