@@ -14,6 +14,9 @@ REVIEW_CONTENT = ("name", "reviews_text", "reviews_title", "reviews_rating", "re
 
 OPTIONAL_COLUMNS = ("reviews_do_recommend", "reviews_did_purchase", "reviews_num_helpful")
 
+# The values of a text with more rows are counted in several shares, each with about so many per column at most.
+ROWS_PER_SHARE = 1_000
+
 
 def all_values(export: DataFrame) -> list[str]:
     """Every column of an export as a string expression, whatever its name and type."""
@@ -81,26 +84,40 @@ def repetition_profile(export: DataFrame) -> DataFrame:
     return with_every_key(totals, "grouped_by", list(groupings))
 
 
+def _in_shares(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal the filled values of each ``text_key`` out to as many shares as its ``text_rows`` call for.
+
+    Equal values get the same ``share``, so the distinct counts of the shares add up. With one share, rows stay whole.
+    """
+    shares = {name: f"pmod(xxhash64({name}), ceil(text_rows / {ROWS_PER_SHARE}))" for name in columns}
+    dealt = rows.withColumn("share", F.explode(F.array_distinct(F.array(*map(F.expr, shares.values())))))
+    values = [f"if(share = {share} AND {name} != '', {name}, NULL) AS {name}" for name, share in shares.items()]
+    return dealt.selectExpr("text_key", "share", *values)
+
+
 def repeated_texts(export: DataFrame) -> DataFrame:
     """Each text held by several rows, with the number of products, ratings and usernames it appears under.
 
-    Counting goes by fingerprints, and every (text, attribute, value) is a shuffle key of its own, so even the commonest
-    text spreads over all tasks. A second scan then fetches the texts that recur.
+    A first scan shuffles only 8-byte hashes. It rules out the texts that occur once, and tells which are so common that
+    their values must be spread over many tasks. Counting goes by fingerprints, so a shared hash changes no result.
     """
     counted = {"product_count": "name", "rating_count": "reviews_rating", "user_count": "reviews_username"}
-    keyed = _with_text(export).withColumn("text_key", fingerprint("reviews_text"))
-    values = (
-        keyed.select("text_key", F.posexplode(F.array(F.lit("row"), *counted.values())).alias("attribute", "value"))
-        .where("value != ''")
-        .groupBy("text_key", "attribute", "value")
-        .count()
-    )
-    counts = values.groupBy("text_key").agg(
-        F.expr("max(count) FILTER (WHERE attribute = 0) AS row_count"),
-        *[F.expr(f"count_if(attribute = {place}) AS {name}") for place, name in enumerate(counted, start=1)],
+    columns = ["reviews_text", *counted.values()]
+    hashed = _with_text(export).select(F.xxhash64("reviews_text").alias("text_hash"), *columns)
+    recurring = materialize(hashed.groupBy("text_hash").agg(F.count("*").alias("text_rows")).where("text_rows > 1"))
+    keyed = lookup_join(hashed, recurring, "text_hash").withColumn("text_key", fingerprint("reviews_text"))
+
+    text = F.max("reviews_text").alias("reviews_text")
+    counts = {"row_count": F.count("reviews_text")} | {name: F.size(F.collect_set(of)) for name, of in counted.items()}
+    return (
+        _in_shares(keyed, columns)
+        .groupBy("text_key", "share")
+        .agg(text, *[count.alias(name) for name, count in counts.items()])
+        .groupBy("text_key")
+        .agg(text, *[F.sum(name).alias(name) for name in counts])
+        .where("row_count > 1")
+        .drop("text_key")
     )
-    recurring = materialize(counts.where("row_count > 1"))
-    return lookup_join(keyed.select("text_key", "reviews_text"), recurring, "text_key").drop("text_key").distinct()
 
 
 def optional_metadata(reviews: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators import insights, rollups, splitting, training, upserts
-from starsift.plans import export_runs
+from starsift.operators import insights, joins, profiling, rollups, splitting, training, upserts
+from starsift.plans import export_runs, profiles, profiles_sql
 from starsift.sources import store as store_module
 from starsift.sources import tables
 from starsift.sources.store import ReviewStore
 from starsift.workspace import materialize, write_with_totals
-from tests.builders import STOP_WORDS, as_export, batch_row, frame, opinions, stored_row, write_tables
-from tests.compare import assert_same_rows
+from tests.builders import STOP_WORDS, as_export, batch_row, frame, opinions, raw_row, stored_row, write_tables
+from tests.compare import assert_same_rows, run_sql
 
 
 def counting(rows: DataFrame, reads) -> DataFrame:
@@ -130,3 +130,56 @@ def test_a_resumed_load_fetches_rows_only_from_the_range_of_unsettled_batches(sp
     upserts.load_batches(store, batches)
     assert filters and all("GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,5)" in scan for scan in filters)
     assert store.read().select("review_id", "brand", "times_written").collect() == [("a", "6", 6)]
+
+
+def shuffled_rows(plan) -> int:
+    """The rows written by all shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_a_text_that_occurs_once_is_shuffled_once(spark, monkeypatch):
+    steps = []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(profiling, "materialize", recorded)
+    rows = [raw_row(reviews_text=f"text {n}", reviews_username="ann") for n in [0, *range(500)]]
+    repeated = profiling.repeated_texts(frame(spark, "review_export", rows))
+    assert repeated.collect() == [("text 0", 2, 1, 1, 1)]
+    assert 500 <= sum(shuffled_rows(step._jdf.queryExecution().executedPlan()) for step in [*steps, repeated]) <= 505
+
+
+@pytest.fixture
+def odd_texts_dir(tmp_path) -> str:
+    texts = [None, "", " ", "Good", "good", "Good ", "Good"]
+    rows = [
+        raw_row(
+            reviews_text=texts[n % 7],
+            name=[None, "", "Good"][n % 3],
+            reviews_rating=[None, "", "5", "5.0"][n % 4],
+            reviews_username=f"user{n % 40}" if n % 5 else None,
+        )
+        for n in range(200)
+    ]
+    bare = raw_row(reviews_text="Bare", name=None, reviews_rating="")
+    return write_tables(tmp_path, review_export=[*rows, *rows[:50], bare, bare, raw_row(reviews_text="Once")])
+
+
+@pytest.mark.parametrize(("rows_per_share", "broadcast_bytes"), [(1_000, 10**6), (3, 10**6), (3, 0)])
+def test_repeated_texts_are_exact_in_any_shares(spark, odd_texts_dir, monkeypatch, rows_per_share, broadcast_bytes):
+    monkeypatch.setattr(profiling, "ROWS_PER_SHARE", rows_per_share)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    assert_same_rows(profiles.repeated_texts(spark, odd_texts_dir), run_sql(profiles_sql.REPEATED_TEXTS, odd_texts_dir))
+
+
+def test_texts_that_share_a_hash_are_counted_apart(spark, odd_texts_dir, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert_same_rows(profiles.repeated_texts(spark, odd_texts_dir), run_sql(profiles_sql.REPEATED_TEXTS, odd_texts_dir))
